@@ -1,0 +1,17 @@
+"""How big a DataFrame is, judged from file sizes and without running it."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of everything that ``rows`` reads. Inputs of unknown size count as huge."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(leaves.apply(index).computeStats().sizeInBytes())) for index in range(leaves.size()))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the optimizer's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit

@@ -1,0 +1,153 @@
+"""The tables and views that reports read, over a warehouse or a folder of plain Parquet tables."""
+
+from __future__ import annotations
+
+from datetime import date
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from weatherloom import schemas
+from weatherloom.functions.dates import date_text_between
+from weatherloom.operators import series, staging
+from weatherloom.operators.dashboard import filter_fact
+from weatherloom.sources.downloads import LineTables
+from weatherloom.sources.warehouse import Warehouse
+
+# The name under which SQL users find each table or view, and the attribute that holds it.
+VIEWS = {
+    "lake_observations": "raw_observations",
+    "lake_stations": "raw_stations",
+    "measurements": "measurements",
+    "staged_measurements": "staged_measurements",
+    "staged_stations": "staged_stations",
+    "daily_weather": "fact",
+    "daily_summary": "summary",
+}
+
+
+class Dataset:
+    """A folder of ``<name>.parquet`` tables, each a file or a folder. The later layers are lazy views."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = str(folder).rstrip("/")
+
+    @cached_property
+    def raw_observations(self) -> DataFrame:
+        return self._read("raw_observations", schemas.RAW_OBSERVATIONS)
+
+    @cached_property
+    def raw_stations(self) -> DataFrame:
+        return self._read("raw_stations", schemas.RAW_STATIONS)
+
+    @cached_property
+    def observation_lines(self) -> DataFrame:
+        return self._read("observation_lines", schemas.OBSERVATION_LINES)
+
+    @cached_property
+    def station_lines(self) -> DataFrame:
+        return self._read("station_lines", schemas.STATION_LINES)
+
+    @cached_property
+    def observation_updates(self) -> DataFrame:
+        return self._read("observation_updates", schemas.OBSERVATION_UPDATES)
+
+    @cached_property
+    def dashboard_filters(self) -> DataFrame:
+        return self._read("dashboard_filters", schemas.DASHBOARD_FILTERS)
+
+    @cached_property
+    def downloads(self) -> LineTables:
+        return LineTables(self.observation_lines, self.station_lines)
+
+    @cached_property
+    def measurements(self) -> DataFrame:
+        return staging.to_measurements(self.raw_observations)
+
+    @cached_property
+    def staged_measurements(self) -> DataFrame:
+        return staging.stage_measurements(self.measurements)
+
+    @cached_property
+    def staged_stations(self) -> DataFrame:
+        return staging.stage_stations(self.raw_stations)
+
+    @cached_property
+    def fact(self) -> DataFrame:
+        return staging.fact_rows(self.staged_measurements, self.staged_stations)
+
+    @cached_property
+    def summary(self) -> DataFrame:
+        return staging.daily_summary(self.fact)
+
+    @cached_property
+    def positions(self) -> DataFrame:
+        return series.station_positions(self.staged_stations)
+
+    def fact_between(self, start: date, end: date) -> DataFrame:
+        """The fact rows of a range of days, skipping the files and row groups of other days."""
+        measurements = staging.to_measurements(self.raw_observations.where(date_text_between(start, end)))
+        return staging.fact_rows(staging.stage_measurements(measurements), self.staged_stations)
+
+    def station_days(self, *elements: str) -> DataFrame:
+        """One row per station and day; naming the ``elements`` needed spares reading the others."""
+        return series.station_days(self.staged_measurements, elements)
+
+    def station_months(self, *elements: str) -> DataFrame:
+        return series.station_months(self.station_days(*elements))
+
+    def view(self, name: str) -> DataFrame:
+        """Offer one of ``VIEWS`` to SQL under its name, and return it."""
+        rows = getattr(self, VIEWS[name])
+        rows.createOrReplaceTempView(name)
+        return rows
+
+    def register_views(self) -> None:
+        """Offer all of ``VIEWS`` to SQL."""
+        for name in VIEWS:
+            self.view(name)
+
+    def _read(self, name: str, columns: StructType) -> DataFrame:
+        return self.spark.read.schema(columns).parquet(f"{self.folder}/{name}.parquet").select(*columns.names)
+
+
+class StoredDataset(Dataset):
+    """A warehouse. Layers that have been built are read as stored; the others stay views."""
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse.spark, warehouse.root)
+        self.warehouse = warehouse
+
+    @cached_property
+    def raw_observations(self) -> DataFrame:
+        return self.warehouse.raw_observations()
+
+    @cached_property
+    def raw_stations(self) -> DataFrame:
+        return self.warehouse.stations.read()
+
+    @cached_property
+    def measurements(self) -> DataFrame:
+        table = self.warehouse.measurements
+        return table.read().select(*schemas.MEASUREMENTS.names) if table.version else super().measurements
+
+    @cached_property
+    def fact(self) -> DataFrame:
+        table = self.warehouse.fact
+        return table.read() if table.version else super().fact
+
+    @cached_property
+    def summary(self) -> DataFrame:
+        table = self.warehouse.summary
+        return table.read() if table.version else super().summary
+
+    def fact_between(self, start: date, end: date) -> DataFrame:
+        return filter_fact(self.fact, start=start, end=end)
+
+
+def open_data(spark: SparkSession, folder: str) -> Dataset:
+    """Open ``folder`` as a warehouse if it is one, else as a folder of Parquet tables."""
+    warehouse = Warehouse(spark, folder)
+    return StoredDataset(warehouse) if warehouse.exists() else Dataset(spark, folder)
