@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from weatherloom.functions.text import quoted
+
 # Code and name of every kept country, by continent. A station's id starts with its country's code.
 COUNTRIES = {
     "North America": {"US": "United States", "CA": "Canada", "MX": "Mexico"},
@@ -32,24 +34,26 @@ KEPT_CODES = tuple(NAME_BY_CODE)
 UNKNOWN = "Unknown"
 
 
-def country_code(station_id: Column | str = "station_id") -> Column:
-    """The first two characters of a station's id."""
-    return F.substring(station_id, 1, 2).alias("country_code")
+def country_code() -> Column:
+    """The first two characters of ``station_id``."""
+    return F.expr("substring(station_id, 1, 2) AS country_code")
 
 
-def is_kept(code: Column) -> Column:
-    """True for the code of a kept country; case matters."""
-    return code.isin(*KEPT_CODES)
+def is_kept() -> Column:
+    """True if ``country_code`` is that of a kept country; case matters."""
+    return F.expr(f"country_code IN ({quoted(KEPT_CODES)})")
 
 
-def country_name(code: Column) -> Column:
+def country_name(code: str = "country_code") -> Column:
+    """The name of the country whose code the SQL expression ``code`` gives."""
     return _look_up(NAME_BY_CODE, code).alias("country_name")
 
 
-def continent(code: Column) -> Column:
+def continent(code: str = "country_code") -> Column:
+    """The continent of the country whose code the SQL expression ``code`` gives."""
     return _look_up(CONTINENT_BY_CODE, code).alias("continent")
 
 
-def _look_up(labels: Mapping[str, str], code: Column) -> Column:
-    entries = ", ".join(f"{key!r}, {label!r}" for key, label in labels.items())
-    return F.coalesce(F.try_element_at(F.expr(f"map({entries})"), code), F.lit(UNKNOWN))
+def _look_up(labels: Mapping[str, str], code: str) -> Column:
+    entries = ", ".join(quoted(entry) for entry in labels.items())
+    return F.expr(f"coalesce(try_element_at(map({entries}), {code}), '{UNKNOWN}')")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 # The five whole years that reports and normals cover unless told otherwise.
 STUDY_YEARS = (2020, 2024)
+STUDY_SPAN = (date(STUDY_YEARS[0], 1, 1), date(STUDY_YEARS[1], 12, 31))
 
 # Integer arithmetic is several times faster than a pattern-based parser, and never raises.
 _REAL_DATE = """
@@ -33,18 +35,34 @@ def with_real_date(rows: DataFrame) -> DataFrame:
     return dated.drop("_number", "_year", "_month", "_day")
 
 
-def date_text_between(start: date | None, end: date | None) -> Column:
+def date_text_between(start: date, end: date) -> Column:
     """A range test on the raw ``date`` text, which Parquet can answer from its statistics.
 
     It passes every real date in the range, and may pass malformed text as well.
     """
-    low, high = (day.isoformat().replace("-", "") for day in (start or date.min, end or date.max))
-    return F.col("date").between(low, high)
+    low, high = (day.isoformat().replace("-", "") for day in (start, end))
+    return F.expr(f"date BETWEEN '{low}' AND '{high}'")
 
 
-def year_span(first_year: int, last_year: int) -> tuple[date, date]:
-    """The first and the last day of a run of years."""
-    return date(first_year, 1, 1), date(last_year, 12, 31)
+def is_between(start: date, end: date) -> Column:
+    """True if ``measurement_date`` lies from ``start`` to ``end``, both included."""
+    return F.expr(f"measurement_date BETWEEN DATE '{start}' AND DATE '{end}'")
+
+
+def is_on(days: Iterable[date]) -> Column:
+    """True if ``measurement_date`` is one of ``days``; never null."""
+    listed = ", ".join(f"DATE '{day}'" for day in sorted(days))
+    return F.expr(f"measurement_date IS NOT NULL AND measurement_date IN ({listed})" if listed else "false")
+
+
+def distinct_days(rows: DataFrame) -> list[date]:
+    """The days that ``rows`` are dated on. The calendar bounds their number, however many rows there are."""
+    return sorted(day for (day,) in rows.select("measurement_date").dropna().distinct().collect())
+
+
+def year_span(year: int) -> tuple[date, date]:
+    """The first and the last day of a year."""
+    return date(year, 1, 1), date(year, 12, 31)
 
 
 def with_month(rows: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from weatherloom.functions.text import is_blank
+from weatherloom.functions.text import is_blank, quoted
 
 # The main elements and their standard units.
 UNITS = {"TMAX": "celsius", "TMIN": "celsius", "PRCP": "mm", "SNOW": "mm", "SNWD": "mm"}
@@ -19,57 +19,65 @@ MAIN_ELEMENTS = tuple(UNITS)
 TEMPERATURES = ("TMAX", "TMIN")
 
 
+def is_element(*elements: str) -> Column:
+    """True if ``element`` is exactly one of ``elements``; null if it is null."""
+    return F.expr(f"element IN ({quoted(elements)})")
+
+
 def is_flagged() -> Column:
     """True for a reading that failed a quality check."""
     return ~is_blank("q_flag")
 
 
 def has_value() -> Column:
-    return F.col("data_value").isNotNull() & (F.col("data_value") != MISSING_VALUE)
+    """True for a reading whose value is neither null nor the mark for a missing one."""
+    return F.expr(f"data_value IS NOT NULL AND data_value != {MISSING_VALUE}")
 
 
 def is_clean() -> Column:
     """True for a reading of a main element that has a value and passed the quality checks."""
-    return F.col("element").isin(*MAIN_ELEMENTS) & has_value() & ~is_flagged()
+    return is_element(*MAIN_ELEMENTS) & has_value() & is_blank("q_flag")
 
 
 def standard_value() -> Column:
     """``data_value`` in degrees Celsius or millimetres."""
-    value = F.col("data_value").cast("double")
-    return F.when(F.col("element").isin(*REPORTED_IN_TENTHS), value / 10).otherwise(value).alias("measurement_value")
+    return F.expr(f"data_value / if(element IN ({quoted(REPORTED_IN_TENTHS)}), 10, 1) AS measurement_value")
 
 
 def unit() -> Column:
     """The standard unit of ``element``; null for anything but a main element."""
-    element = F.col("element")
-    return F.when(element.isin(*TEMPERATURES), "celsius").when(element.isin(*MAIN_ELEMENTS), "mm").alias("unit")
+    cases = " ".join(f"WHEN '{element}' THEN '{name}'" for element, name in UNITS.items())
+    return F.expr(f"CASE element {cases} END AS unit")
 
 
-def tenths(value: Column | str) -> Column:
+def tenths(value: str) -> Column:
     """A standard value as a whole number of tenths.
 
     Whole numbers add up exactly in a double, in any order, up to 2**53. Unlike a long the sum
     cannot overflow, and unlike a decimal it stays a primitive in generated code.
     """
-    return F.rint((F.col(value) if isinstance(value, str) else value) * 10)
+    return F.expr(_tenths(value))
 
 
-def exact_sum(value: Column | str) -> Column:
-    """The sum of standard values, exact to the tenth."""
-    return F.sum(tenths(value)) / 10
+def exact_sum(value: str, weight: str = "1") -> Column:
+    """The sum of standard values, each counted ``weight`` times, exact to the tenth."""
+    return F.expr(f"sum({_tenths(value)} * {weight}) / 10")
 
 
-def exact_mean(value: Column | str) -> Column:
+def exact_mean(value: str) -> Column:
     """The mean of standard values, rounded once, so equal means compare equal."""
-    return F.try_divide(F.sum(tenths(value)), F.count(value) * 10)
+    return F.expr(f"try_divide(sum({_tenths(value)}), count({value}) * 10)")
 
 
-def exact_difference(value: Column | str, other: Column | str) -> Column:
+def exact_difference(value: str, other: str) -> Column:
     """``value`` minus ``other``, exact to the tenth."""
-    return (tenths(value) - tenths(other)) / 10
+    return F.expr(f"({_tenths(value)} - {_tenths(other)}) / 10")
 
 
-def severity(value: Column | str = "measurement_value") -> Column:
+def severity(value: str = "measurement_value") -> Column:
     """A value signed so that higher is more extreme: negated for TMIN, unchanged otherwise."""
-    value = F.col(value) if isinstance(value, str) else value
-    return F.when(F.col("element") == "TMIN", -value).otherwise(value)
+    return F.expr(f"if(element = 'TMIN', 0 - {value}, {value})")
+
+
+def _tenths(value: str) -> str:
+    return f"rint({value} * 10)"

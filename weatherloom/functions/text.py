@@ -1,7 +1,9 @@
-"""White space and blank text."""
+"""White space, blank text and literals."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,11 +16,17 @@ def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def is_blank(text: Column | str) -> Column:
+def is_blank(column: str) -> Column:
     """True for null, empty or all-white-space text; never null."""
-    return F.isnull(text) | (strip(text) == "")
+    # All white space sorts before '!', so one comparison settles ordinary text without trimming it.
+    return F.expr(f"{column} IS NULL OR ({column} < '!' AND btrim({column}, '{WHITE_SPACE}') = '')")
 
 
-def matches(text: Column, pattern: str) -> Column:
+def matches(column: str, pattern: str) -> Column:
     """True if the whole text matches; false for null."""
-    return F.coalesce(text.rlike(rf"\A(?:{pattern})\z"), F.lit(False))
+    return F.expr(rf"{column} IS NOT NULL AND {column} RLIKE r'\A(?:{pattern})\z'")
+
+
+def quoted(constants: Iterable[str]) -> str:
+    """The library's own constants as a list of SQL literals. Not meant for text from outside."""
+    return ", ".join(f"'{constant}'" for constant in constants)

@@ -10,49 +10,39 @@ from weatherloom.functions.readings import is_flagged
 from weatherloom.operators.ranking import first_row
 from weatherloom.schemas import READING_KEY
 
-_STATION_DETAILS = ("latitude", "longitude", "elevation_m", "station_name")
+_STATION_NUMBERS = ("latitude", "longitude", "elevation_m")
+_STATION_DETAILS = (*_STATION_NUMBERS, "station_name")
 
 
 def latest_first() -> list[Column]:
-    """The order in which deliveries of one reading overrule each other."""
+    """The order in which deliveries of one reading overrule each other. Rows that were never delivered come last."""
     return [F.desc("received_at"), F.desc("update_id")]
 
 
-def without_loaded_keys(batch: DataFrame, loaded: DataFrame) -> DataFrame:
-    """The batch's rows whose station, day and element are not loaded. Null elements equal each other."""
-    keys = loaded.select(*(F.col(name).alias(f"loaded_{name}") for name in READING_KEY)).distinct()
-    same_key = [
-        F.col("station_id") == F.col("loaded_station_id"),
-        F.col("measurement_date") == F.col("loaded_measurement_date"),
-        F.col("element").eqNullSafe(F.col("loaded_element")),
-    ]
-    return batch.join(keys, same_key, "left_anti")
-
-
-def without_loaded_dates(batch: DataFrame, loaded: DataFrame) -> DataFrame:
-    """The batch's rows of days on which nothing with an element is loaded, from any station."""
-    return on_dates(batch, loaded.where(F.col("element").isNotNull()), "left_anti")
+def latest_deliveries(updates: DataFrame) -> DataFrame:
+    """The latest delivery of each station, day and element."""
+    return first_row(updates, READING_KEY, latest_first())
 
 
-def on_dates(rows: DataFrame, dated: DataFrame, how: str = "left_semi") -> DataFrame:
-    """The rows on (or with 'left_anti' not on) a day that occurs in ``dated``.
+def without_loaded_keys(batch: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The batch's rows whose station, day and element are not loaded. Null elements equal each other.
 
-    The calendar bounds the distinct days to a few million at the very most, so they are broadcast.
+    Loaded keys are made distinct, so only the batch can be skewed, and that side Spark can split.
     """
-    days = F.broadcast(dated.select("measurement_date").distinct())
-    return rows.join(days, "measurement_date", how).select(*rows.columns)
+    keys = loaded.selectExpr(*(f"{name} AS loaded_{name}" for name in READING_KEY)).distinct()
+    same_key = "station_id = loaded_station_id AND measurement_date = loaded_measurement_date"
+    return batch.join(keys, F.expr(f"{same_key} AND element <=> loaded_element"), "left_anti")
 
 
 def upsert_latest(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """``stored`` with each updated reading replaced by its latest delivery.
+    """``stored`` with all the rows of each delivered reading replaced by its latest delivery.
 
     Stored rows that came from a delivery compete with the new ones, so the outcome is the same
     however the updates are batched, ordered or repeated.
     """
-    stored = stored.select(*updates.columns)
-    delivered = F.col("update_id").isNotNull()
-    winners = first_row(updates.unionByName(stored.where(delivered)), READING_KEY, latest_first())
-    return without_loaded_keys(stored.where(~delivered), updates).unionByName(winners)
+    stored = stored.selectExpr(*updates.columns)
+    winners = latest_deliveries(updates.union(stored.where("update_id IS NOT NULL")))
+    return without_loaded_keys(stored.where("update_id IS NULL"), updates).union(winners)
 
 
 def merge_stations(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -60,50 +50,50 @@ def merge_stations(old: DataFrame, new: DataFrame) -> DataFrame:
 
     Retired stations keep their old details, so that their past readings still find a station.
     """
-    before, after = F.col("before"), F.col("after")
     both = _one_per_station(old, "before").join(_one_per_station(new, "after"), "station_id", "full")
     status = (
-        F.when(before.isNull(), "added").when(after.isNull(), "retired").when(before == after, "unchanged").otherwise("changed")
-    )
-    details = F.coalesce(after, before)
-    return both.select(
-        "station_id", country_code(), *(details[name].alias(name) for name in _STATION_DETAILS), status.alias("status")
+        F.when(F.isnull("before"), "added")
+        .when(F.isnull("after"), "retired")
+        .when(F.col("before") == F.col("after"), "unchanged")
+        .otherwise("changed")
     )
+    details = (F.expr(f"coalesce(after, before).{name} AS {name}") for name in _STATION_DETAILS)
+    return both.select("station_id", country_code(), *details, status.alias("status"))
 
 
 def republication_diff(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The readings that a republished yearly file adds, removes or changes, for the years on both sides.
+    """The readings that a republished yearly file adds, removes or changes.
 
-    A reading has changed if its set of value and quality flag pairs has; repeats and order don't matter.
+    A reading has changed if its set of value and quality flag pairs has; repeats and order don't
+    matter. Both sides are counted per pair, so no reading's rows are ever joined or listed.
     """
     key = ["file_year", "station_id", "date", "element"]
-    years = [row.file_year for row in new.select("file_year").intersect(old.select("file_year")).collect()]
 
     def side(rows: DataFrame, is_new: bool) -> DataFrame:
         flag = F.when(is_flagged(), F.col("q_flag")).alias("flag")
-        return rows.where(F.col("file_year").isin(years)).select(*key, "data_value", flag, F.lit(is_new).alias("is_new"))
+        return rows.dropna(subset=key).select(*key, "data_value", flag, F.lit(is_new).alias("is_new"))
 
     variants = (
         side(old, False)
-        .unionByName(side(new, True))
-        .dropna(subset=key)
+        .union(side(new, True))
         .groupBy(*key, "data_value", "flag")
-        .agg(F.count_if(~F.col("is_new")).alias("old_rows"), F.count_if("is_new").alias("new_rows"))
+        .agg(F.expr("count_if(NOT is_new) AS old_rows"), F.expr("count_if(is_new) AS new_rows"))
     )
-    change_type = F.when(F.col("old_rows") == 0, "added").when(F.col("new_rows") == 0, "removed").otherwise("changed")
+    change_type = "CASE WHEN old_rows = 0 THEN 'added' WHEN new_rows = 0 THEN 'removed' ELSE 'changed' END"
     return (
         variants.groupBy(*key)
         .agg(
             F.sum("old_rows").alias("old_rows"),
             F.sum("new_rows").alias("new_rows"),
-            F.bool_or(F.least("old_rows", "new_rows") == 0).alias("differs"),
+            F.expr("bool_or(least(old_rows, new_rows) = 0) AS differs"),
         )
         .where("differs")
-        .select(*key, change_type.alias("change_type"), "old_rows", "new_rows")
+        .selectExpr(*key, f"{change_type} AS change_type", "old_rows", "new_rows")
     )
 
 
 def _one_per_station(stations: DataFrame, name: str) -> DataFrame:
-    numbers = {column: F.nanvl(column, F.lit(None)) for column in _STATION_DETAILS[:3]}
-    first = first_row(stations.withColumns(numbers), ["station_id"], [F.asc_nulls_last(column) for column in _STATION_DETAILS])
+    numbers = (f"nanvl({number}, NULL) AS {number}" for number in _STATION_NUMBERS)
+    order = [F.asc_nulls_last(column) for column in _STATION_DETAILS]
+    first = first_row(stations.selectExpr("station_id", *numbers, "station_name"), ["station_id"], order)
     return first.select("station_id", F.struct(*_STATION_DETAILS).alias(name))

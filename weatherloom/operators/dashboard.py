@@ -1,71 +1,92 @@
 """What the dashboard shows: means, trends, seasons, extremes and filtered tiles.
 
-Every fact row weighs the same, repeats included. Whatever can be answered from the small daily
-summary takes that; only station counts, spreads and records need the fact rows themselves.
+Every fact row weighs the same, repeats included, but no report reads the fact rows themselves. They
+start from *totals*: rows with a ``reading_count`` and a ``value_sum``, either the daily summary or
+``station_totals``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from datetime import date
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weatherloom.functions.countries import KEPT_CODES
-from weatherloom.functions.dates import with_month
-from weatherloom.functions.readings import TEMPERATURES, exact_mean, severity, tenths
+from weatherloom.functions.readings import TEMPERATURES, is_element, severity
+from weatherloom.functions.text import quoted
 from weatherloom.operators.ranking import first_row, top_rows
+from weatherloom.operators.staging import listings
 
 # Meteorological seasons of the northern hemisphere, starting with December to February.
 SEASONS = ("winter", "spring", "summer", "autumn")
 
+# Tenths within a band and days before the end of the calendar each fit into this many bits of a long.
+_BITS = 24
+
 
 def filter_fact(
-    fact: DataFrame,
-    countries: Collection[str] = (),
-    continents: Collection[str] = (),
-    elements: Collection[str] = (),
-    start: date | None = None,
-    end: date | None = None,
+    fact: DataFrame, countries: Collection[str] = (), continents: Collection[str] = (), elements: Collection[str] = ()
 ) -> DataFrame:
-    """The fact rows that meet all the given conditions. An empty list or absent bound restricts nothing."""
+    """The fact rows that meet all the given conditions. An empty list restricts nothing."""
     for column, chosen in (("country_code", countries), ("continent", continents), ("element", elements)):
         if chosen:
-            fact = fact.where(F.col(column).isin(*chosen))
-    # The month is implied by the date, but only a test of the partition columns skips whole folders.
-    month = F.col("measurement_year") * 12 + F.col("measurement_month")
-    if start:
-        fact = fact.where((F.col("measurement_date") >= start) & (month >= start.year * 12 + start.month))
-    if end:
-        fact = fact.where((F.col("measurement_date") <= end) & (month <= end.year * 12 + end.month))
+            fact = fact.where(F.col(column).isin(list(chosen)))
     return fact
 
 
-def country_means(fact: DataFrame) -> DataFrame:
+def station_totals(staged_measurements: DataFrame, staged_stations: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Totals per station, country, hemisphere, element and ``keys``, with the ``square_sum`` of the tenths.
+
+    Readings are added up before they meet the station list. So the list needs no broadcast, and a
+    station that floods the lake is a single row by the time of the join.
+    """
+    sums = staged_measurements.groupBy("station_id", "element", *keys).agg(
+        F.expr("count(*) AS readings"),
+        F.expr("sum(rint(measurement_value * 10)) AS total"),
+        F.expr("sum(rint(measurement_value * 10) * rint(measurement_value * 10)) AS squares"),
+    )
+    stations = listings(staged_stations.selectExpr("*", "latitude < 0 AS south"), "country_name", "continent", "south")
+    return sums.join(stations, "station_id").selectExpr(
+        "station_id",
+        "country_name",
+        "continent",
+        "south",
+        "element",
+        *keys,
+        "readings * listings AS reading_count",
+        "total * listings / 10 AS value_sum",
+        "squares * listings AS square_sum",
+    )
+
+
+def country_means(by_station: DataFrame) -> DataFrame:
     """Each country's mean maximum temperature, with the readings and stations behind it."""
-    return _means_with_stations(_of(fact, "TMAX"), ["country_name", "continent"], "mean_tmax")
+    return _tmax(by_station).groupBy("country_name", "continent").agg(*_tile(), _station_count())
 
 
-def level_means(summary: DataFrame) -> DataFrame:
+def level_means(totals: DataFrame) -> DataFrame:
     """The mean maximum temperature of every country, every continent and the world."""
-    regions = _regions(country=F.col("country_name"), continent=F.col("continent"), world=F.lit("World"))
-    return _of(summary, "TMAX").select("*", regions).groupBy("level", "region").agg(*_tmax_tile())
+    regions = _regions(country="country_name", continent="continent", world="'World'")
+    return _tmax(totals).select("*", regions).groupBy("level", "region").agg(*_tile())
 
 
-def rank_countries(fact: DataFrame, count: int = 5) -> DataFrame:
+def rank_countries(totals: DataFrame, count: int = 5) -> DataFrame:
     """The ``count`` hottest and coldest countries by mean maximum temperature; ties go by name."""
-    means = _of(fact, "TMAX").groupBy("country_name").agg(exact_mean("measurement_value").alias("mean_tmax"))
-    both = means.withColumn("ranking", F.explode(F.array(F.lit("hottest"), F.lit("coldest"))))
-    most_extreme = F.when(F.col("ranking") == "hottest", -F.col("mean_tmax")).otherwise(F.col("mean_tmax"))
+    means = _tmax(totals).groupBy("country_name").agg(_mean().alias("mean_tmax"))
+    both = means.selectExpr("*", "explode(array('hottest', 'coldest')) AS ranking")
+    most_extreme = F.expr("if(ranking = 'hottest', -mean_tmax, mean_tmax)")
     ranked = top_rows(both, ["ranking"], [most_extreme, "country_name"], count)
     return ranked.select("ranking", "place", "country_name", "mean_tmax")
 
 
-def global_trend(fact: DataFrame) -> DataFrame:
+def global_trend(by_station_year: DataFrame) -> DataFrame:
     """The yearly means of TMAX and TMIN, and their change from the calendar year before."""
-    dated = _of(fact, *TEMPERATURES).where(F.col("measurement_year").isNotNull())
-    means = _means_with_stations(dated, ["element", "measurement_year"], "mean_value")
+    means = (
+        _temperatures(by_station_year, "measurement_year")
+        .groupBy("element", "measurement_year")
+        .agg(*_tile("mean_value"), _station_count())
+    )
     year_before = Window.partitionBy("element").orderBy("measurement_year").rangeBetween(-1, -1)
     change = F.col("mean_value") - F.max("mean_value").over(year_before)
     return means.select(
@@ -76,69 +97,77 @@ def global_trend(fact: DataFrame) -> DataFrame:
 def continent_trend(summary: DataFrame) -> DataFrame:
     """Each continent's yearly mean maximum temperature; ``day_count`` shows how complete the year is."""
     return (
-        _dated(_of(summary, "TMAX"))
-        .groupBy("continent", "measurement_year")
-        .agg(*_tmax_tile(), F.count_distinct("measurement_date").alias("day_count"))
+        _tmax(summary)
+        .where("measurement_date IS NOT NULL")
+        .groupBy("continent", F.year("measurement_date").alias("measurement_year"))
+        .agg(*_tile(), F.count_distinct("measurement_date").alias("day_count"))
     )
 
 
-def seasonality(summary: DataFrame) -> DataFrame:
+def seasonality(monthly_totals: DataFrame) -> DataFrame:
     """Each continent's mean maximum and minimum temperature by calendar month, all years together."""
-    is_tmax = F.col("element") == "TMAX"
-    return (
-        _dated(_of(summary, *TEMPERATURES))
-        .groupBy("continent", "measurement_month")
-        .agg(
-            _summary_mean(is_tmax).alias("mean_tmax"),
-            _summary_mean(~is_tmax).alias("mean_tmin"),
-            F.sum(F.when(is_tmax, F.col("reading_count")).otherwise(0)).alias("tmax_count"),
-            F.sum(F.when(~is_tmax, F.col("reading_count")).otherwise(0)).alias("tmin_count"),
-        )
-    )
+    means = (_mean(f"element = '{name}'").alias(f"mean_{name.lower()}") for name in TEMPERATURES)
+    counts = (F.expr(f"sum(if(element = '{name}', reading_count, 0)) AS {name.lower()}_count") for name in TEMPERATURES)
+    dated = _temperatures(monthly_totals, "measurement_month")
+    return dated.groupBy("continent", "measurement_month").agg(*means, *counts)
 
 
-def season_means(fact: DataFrame) -> DataFrame:
+def season_means(by_station_month: DataFrame) -> DataFrame:
     """Mean and sample standard deviation of temperatures by continent and local season.
 
     South of the equator the seasons are shifted by half a year.
     """
-    northern_month = F.col("measurement_month") + F.when(F.col("latitude") < 0, 6).otherwise(0)
-    return (
-        _of(fact, *TEMPERATURES)
-        .where(F.col("measurement_date").isNotNull())
-        .groupBy("continent", (northern_month % 12 / 3).cast("int").alias("quarter"), "element")
+    season = F.expr(f"get(array({quoted(SEASONS)}), int((measurement_month + if(south, 6, 0)) % 12 / 3)) AS season")
+    sums = (
+        _temperatures(by_station_month, "measurement_month")
+        .groupBy("continent", season, "element")
         .agg(
-            F.count("*").alias("reading_count"),
-            exact_mean("measurement_value").alias("mean_value"),
-            F.stddev_samp("measurement_value").alias("stddev_value"),
+            F.expr("sum(reading_count) AS reading_count"),
+            F.expr("sum(rint(value_sum * 10)) AS total"),
+            F.expr("sum(square_sum) AS squares"),
         )
-        .withColumn("season", F.get(F.lit(list(SEASONS)), "quarter"))
-        .select("continent", "season", "element", "reading_count", "mean_value", "stddev_value")
     )
+    # Both sums are whole numbers, so equal readings give a spread of exactly zero.
+    spread = "greatest(squares - total * (total / reading_count), 0)"
+    return sums.selectExpr(
+        "continent",
+        "season",
+        "element",
+        "reading_count",
+        "total / (reading_count * 10) AS mean_value",
+        f"sqrt(try_divide({spread}, reading_count - 1)) / 10 AS stddev_value",
+    )
+
 
+def extreme_records(staged_measurements: DataFrame, staged_stations: DataFrame) -> DataFrame:
+    """The highest TMAX and lowest TMIN of each country and continent, with where and when it was first read.
 
-def extreme_records(fact: DataFrame) -> DataFrame:
-    """The highest TMAX and lowest TMIN of each country and continent, with where and when it was first read."""
-    order = [severity().desc(), F.col("measurement_date").asc_nulls_last(), "station_id", "station_name"]
+    Each station's own record is found first, so only those meet the station list.
+    """
     record = ["element", "measurement_value", "station_id", "station_name", "measurement_date"]
-    temperatures = _of(fact, *TEMPERATURES).select("continent", "country_name", *record)
-    countries = first_row(temperatures, ["continent", "country_name", "element"], order)
-    regions = countries.select(_regions(continent=F.col("continent"), country=F.col("country_name")), *record)
+    order = [severity().desc(), F.asc_nulls_last("measurement_date"), "station_id", "station_name"]
+    names = staged_stations.groupBy("station_id", "country_name", "continent").agg(
+        F.min("station_name").alias("station_name")
+    )
+    by_station = _station_records(staged_measurements).join(names, "station_id")
+    regions = by_station.select(_regions(continent="continent", country="country_name"), *record)
     return first_row(regions, ["level", "region", "element"], order)
 
 
 def rolling_country_means(summary: DataFrame, days: int = 30) -> DataFrame:
     """Each country's daily mean maximum temperature, and the mean of all its readings of the last ``days``."""
     daily = (
-        _dated(_of(summary, "TMAX"))
+        _tmax(summary)
+        .where("measurement_date IS NOT NULL")
+        .repartition("country_name")
         .groupBy("country_name", "measurement_date")
-        .agg(F.sum(tenths("value_sum")).alias("total"), F.sum("reading_count").alias("readings"))
+        .agg(F.expr("sum(rint(value_sum * 10)) AS total"), F.expr("sum(reading_count) AS readings"))
     )
     span = Window.partitionBy("country_name").orderBy(F.unix_date("measurement_date")).rangeBetween(1 - days, 0)
     return daily.select(
         "country_name",
         "measurement_date",
-        (F.col("total") / (F.col("readings") * 10)).alias("day_mean"),
+        F.expr("total / (readings * 10) AS day_mean"),
         (F.sum("total").over(span) / (F.sum("readings").over(span) * 10)).alias("rolling_mean"),
         F.count("*").over(span).cast("int").alias("window_days"),
     )
@@ -151,67 +180,75 @@ def filtered_tiles(summary: DataFrame, filters: DataFrame) -> DataFrame:
     equi-join with a summary whose size the calendar bounds. An undated summary row matches only
     filters with no date bounds.
     """
-
-    def unrestricted(name: str) -> Column:
-        return F.col(name).isNull() | (F.size(name) == 0)
-
-    kept = F.lit(list(KEPT_CODES))
-    allowed = F.when(unrestricted("countries"), kept).otherwise(F.array_intersect(kept, "countries"))
-    selections = filters.select("filter_id", F.explode(allowed).alias("country_code"), "continents", "start_date", "end_date")
-
-    day = F.col("measurement_date")
-    selected = (
-        _of(summary, "TMAX")
-        .join(selections, "country_code")
-        .where(unrestricted("continents") | F.array_contains("continents", F.col("continent")))
-        .where(F.col("start_date").isNull() | (day >= F.col("start_date")))
-        .where(F.col("end_date").isNull() | (day <= F.col("end_date")))
+    kept = f"array({quoted(KEPT_CODES)})"
+    selections = filters.selectExpr(
+        "filter_id",
+        f"explode(if(size(countries) > 0, array_intersect({kept}, countries), {kept})) AS country_code",
+        "if(size(continents) > 0, array_distinct(continents), NULL) AS continents",
+        "start_date",
+        "end_date",
     )
-    yearly = selected.groupBy("filter_id", "country_name", "continent", F.year(day).alias("year")).agg(
-        (F.sum(tenths("value_sum")) / 10).alias("value_sum"), F.sum("reading_count").alias("reading_count")
-    )
-    tiles = F.array(
-        F.struct(F.lit("country").alias("tile"), F.col("country_name").alias("region"), F.lit(None).alias("measurement_year")),
-        F.struct(F.lit("trend").alias("tile"), F.col("continent").alias("region"), F.col("year").alias("measurement_year")),
+    yearly = (
+        _tmax(summary)
+        .join(selections, "country_code")
+        .where("start_date IS NULL OR measurement_date >= start_date")
+        .where("end_date IS NULL OR measurement_date <= end_date")
+        .where("continents IS NULL OR array_contains(continents, continent)")
+        .groupBy("filter_id", "country_name", "continent", F.year("measurement_date").alias("year"))
+        .agg(F.expr("sum(rint(value_sum * 10)) / 10 AS value_sum"), F.expr("sum(reading_count) AS reading_count"))
     )
+    tiles = "stack(2, 'country', country_name, int(NULL), 'trend', continent, year) AS (tile, region, measurement_year)"
     return (
-        yearly.select("*", F.inline(tiles))
-        .where((F.col("tile") == "country") | F.col("measurement_year").isNotNull())
+        yearly.selectExpr("*", tiles)
+        .where("tile = 'country' OR measurement_year IS NOT NULL")
         .groupBy("filter_id", "tile", "region", "measurement_year")
-        .agg(*_tmax_tile())
+        .agg(*_tile())
     )
 
 
-def _of(rows: DataFrame, *elements: str) -> DataFrame:
-    return rows.where(F.col("element").isin(*elements))
+def _station_records(staged_measurements: DataFrame) -> DataFrame:
+    """Each station's most extreme temperatures and their first day, one per very wide band of values.
+
+    Value and day are packed into one long. Its maximum is a hash aggregate, whereas that of a
+    struct would sort every reading. Bands keep the packing exact for any value.
+    """
+    size, last_day = 2**_BITS, "DATE '9999-12-31'"
+    scored = staged_measurements.where(is_element(*TEMPERATURES)).withColumn("score", F.rint(severity() * 10))
+    earliness = f"coalesce(datediff({last_day}, measurement_date) + 1, 0)"
+    best = scored.groupBy("station_id", "element", F.expr(f"floor(score / {size}) AS band")).agg(
+        F.expr(f"max(bigint(pmod(score, {size})) * {size} + {earliness}) AS packed")
+    )
+    unpacked = best.selectExpr(
+        "station_id",
+        "element",
+        f"(double(band) * {size} + packed div {size}) / 10 AS score",
+        f"date_sub({last_day}, int(nullif(packed % {size}, 0)) - 1) AS measurement_date",
+    )
+    return unpacked.withColumn("measurement_value", severity("score"))
 
 
-def _dated(summary: DataFrame) -> DataFrame:
-    return with_month(summary.where(F.col("measurement_date").isNotNull()))
+def _tmax(totals: DataFrame) -> DataFrame:
+    return totals.where(is_element("TMAX"))
 
 
-def _regions(**levels: Column) -> Column:
+def _temperatures(totals: DataFrame, dated_by: str) -> DataFrame:
+    return totals.where(is_element(*TEMPERATURES)).where(f"{dated_by} IS NOT NULL")
+
+
+def _regions(**levels: str) -> Column:
     """Repeat a row once per level, as ``level`` and ``region``."""
-    return F.inline(
-        F.array(*(F.struct(F.lit(level).alias("level"), region.alias("region")) for level, region in levels.items()))
-    )
+    pairs = ", ".join(f"'{level}', {region}" for level, region in levels.items())
+    return F.expr(f"stack({len(levels)}, {pairs}) AS (level, region)")
 
 
-def _summary_mean(selected: Column | None = None) -> Column:
-    """Aggregate over summary rows: the mean of the fact rows behind them."""
-    total, count = tenths("value_sum"), F.col("reading_count")
-    if selected is not None:
-        total, count = F.when(selected, total), F.when(selected, count)
-    return F.sum(total) / (F.sum(count) * 10)
+def _mean(selected: str = "true") -> Column:
+    """Aggregate over totals: the mean of the fact rows behind the selected ones."""
+    return F.expr(f"sum(if({selected}, rint(value_sum * 10), NULL)) / (sum(if({selected}, reading_count, NULL)) * 10)")
 
 
-def _tmax_tile() -> list[Column]:
-    return [_summary_mean().alias("mean_tmax"), F.sum("reading_count").alias("reading_count")]
+def _tile(mean_name: str = "mean_tmax") -> list[Column]:
+    return [_mean().alias(mean_name), F.expr("sum(reading_count) AS reading_count")]
 
 
-def _means_with_stations(fact: DataFrame, keys: list[str], mean_name: str) -> DataFrame:
-    return fact.groupBy(*keys).agg(
-        exact_mean("measurement_value").alias(mean_name),
-        F.count("*").alias("reading_count"),
-        F.count_distinct("station_id").alias("station_count"),
-    )
+def _station_count() -> Column:
+    return F.expr("count(DISTINCT station_id) AS station_count")

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import reduce
+from itertools import chain
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weatherloom.functions.countries import CONTINENTS
 from weatherloom.functions.readings import MAIN_ELEMENTS
-from weatherloom.schemas import READING_KEY, TEST_RESULTS
+from weatherloom.functions.text import quoted
+from weatherloom.operators.staging import listings
+from weatherloom.schemas import READING_KEY
+from weatherloom.session import materialize
 
 # An unexpected value is worth a warning; the other failures are errors.
 SEVERITY = {"not_null": "error", "unique": "error", "accepted_values": "warn"}
@@ -54,9 +59,21 @@ SOURCE_TESTS = {
 
 
 def offending_values(tables: Mapping[str, DataFrame], suite: Mapping[str, Expectations]) -> DataFrame:
-    """One row per ``source``, test, column and offending value, with the rows that have it."""
-    parts = [_offences(tables[name], tests).select(F.lit(name).alias("source"), "*") for name, tests in suite.items()]
-    return reduce(DataFrame.unionByName, parts)
+    """One row per ``source``, test, column and offending value, with the rows that have it.
+
+    All of a table's tests that judge single rows share one scan, and only offences are shuffled.
+    """
+    offences = [
+        found.select(F.lit(name).alias("source"), "*")
+        for name, tests in suite.items()
+        for found in _candidates(tables[name], tests)
+    ]
+    return (
+        reduce(DataFrame.union, offences)
+        .groupBy("source", "test", "column_name", "value")
+        .agg(F.count("*").alias("row_count"))
+        .where("test != 'unique' OR row_count > 1")
+    )
 
 
 def run_suite(tables: Mapping[str, DataFrame], suite: Mapping[str, Expectations]) -> DataFrame:
@@ -64,60 +81,72 @@ def run_suite(tables: Mapping[str, DataFrame], suite: Mapping[str, Expectations]
 
     Failures are rows for ``not_null``, and distinct offending values for the other tests.
     """
-    declared = [
-        F.struct(*(F.lit(value).alias(name) for name, value in zip(TEST_RESULTS.names, (model, column, test, severity))))
+    declared = ", ".join(
+        f"({quoted([model, column, test])}, 0L)"
         for model, tests in suite.items()
-        for test, severity in SEVERITY.items()
+        for test in SEVERITY
         for column in getattr(tests, test)
-    ]
-    spark = next(iter(tables.values())).sparkSession
-    found = (
-        offending_values(tables, suite)
-        .groupBy(F.col("source").alias("model"), "column_name", "test")
-        .agg(F.sum(F.when(F.col("test") == "not_null", F.col("row_count")).otherwise(1)).alias("failures"))
     )
+    found = offending_values(tables, suite).selectExpr(
+        "source AS model", "column_name", "test", "if(test = 'not_null', row_count, 1) AS failures"
+    )
+    severity = F.expr(f"map({quoted(chain(*SEVERITY.items()))})[test] AS severity")
     return (
-        spark.range(1, numPartitions=1)
-        .select(F.inline(F.array(*declared)))
-        .join(found, ["model", "column_name", "test"], "left")
-        .fillna(0, ["failures"])
-        .withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise(F.col("severity")))
-        .select(*TEST_RESULTS.names)
+        found.union(found.sparkSession.sql(f"VALUES {declared}"))
+        .groupBy("model", "column_name", "test", severity)
+        .agg(F.sum("failures").alias("failures"))
+        .selectExpr("*", "if(failures = 0, 'pass', severity) AS status")
     )
 
 
-def grain_violations(fact: DataFrame) -> DataFrame:
-    """The stations, days and elements with more than one fact row, and whether those rows agree."""
-    return (
-        fact.groupBy(*READING_KEY)
+def grain_violations(staged_measurements: DataFrame, staged_stations: DataFrame) -> DataFrame:
+    """The stations, days and elements with more than one fact row, and whether those rows agree.
+
+    Nearly every key has one row, so counting distinct values everywhere would shuffle the table
+    twice. Lowest and highest value settle most keys, and a second scan looks at the rest only.
+    """
+    keys = materialize(
+        staged_measurements.groupBy(*READING_KEY)
         .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("measurement_value").alias("distinct_values"),
+            F.count("*").alias("readings"),
             F.min("measurement_value").alias("value_min"),
             F.max("measurement_value").alias("value_max"),
         )
-        .where(F.col("row_count") > 1)
+        .join(listings(staged_stations), "station_id")
+        .where("readings * listings > 1"),
+        "repeated-keys",
+    )
+    renamed = [F.col(name).alias(f"key_{name}") for name in READING_KEY]
+    unsettled = keys.where("readings > 2 AND value_min < value_max").select(*renamed)
+    counted = (
+        staged_measurements.join(unsettled, _same_key(), "left_semi")
+        .groupBy(*renamed)
+        .agg(F.count_distinct("measurement_value").alias("distinct_values"))
+    )
+    return keys.join(counted, _same_key(), "left").selectExpr(
+        *READING_KEY,
+        "readings * listings AS row_count",
+        "coalesce(distinct_values, if(value_min = value_max, 1, 2)) AS distinct_values",
+        "value_min",
+        "value_max",
     )
 
 
-def _offences(rows: DataFrame, tests: Expectations) -> DataFrame:
-    """All tests that judge single rows share one scan; each ``unique`` test is an aggregate of its own."""
-    checks = [("not_null", name, F.col(name).isNull()) for name in tests.not_null]
+def _same_key() -> Column:
+    return F.expr(" AND ".join(f"{name} <=> key_{name}" for name in READING_KEY))
+
+
+def _candidates(rows: DataFrame, tests: Expectations) -> Iterator[DataFrame]:
+    """``test``, ``column_name`` and ``value`` of each failing row, and of each value that must be unique."""
+    checks = [("not_null", name, F.isnull(name)) for name in tests.not_null]
     checks += [("accepted_values", name, ~F.col(name).isin(*values)) for name, values in tests.accepted_values.items()]
-    parts = []
     if checks:
+        failing = rows.where(reduce(or_, (fails for _, _, fails in checks)))
         offences = F.array(*(F.when(fails, _offence(test, name)) for test, name, fails in checks))
-        failing = rows.where(reduce(Column.__or__, (fails for _, _, fails in checks)))
-        parts.append(_counted(failing.select(F.explode(F.array_compact(offences)).alias("offence"))))
+        yield failing.select(F.inline(offences)).where("test IS NOT NULL")
     for name in tests.unique:
-        present = rows.where(F.col(name).isNotNull()).select(_offence("unique", name).alias("offence"))
-        parts.append(_counted(present).where(F.col("row_count") > 1))
-    return reduce(DataFrame.unionByName, parts)
+        yield rows.where(F.isnotnull(name)).select(F.inline(F.array(_offence("unique", name))))
 
 
 def _offence(test: str, column: str) -> Column:
-    return F.struct(F.lit(test).alias("test"), F.lit(column).alias("column_name"), F.col(column).cast("string").alias("value"))
-
-
-def _counted(offences: DataFrame) -> DataFrame:
-    return offences.select("offence.*").groupBy("test", "column_name", "value").agg(F.count("*").alias("row_count"))
+    return F.expr(f"struct('{test}' AS test, '{column}' AS column_name, string({column}) AS value)")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from weatherloom.functions.countries import country_code
 from weatherloom.functions.dates import with_month
 from weatherloom.functions.geo import cell_latitude, cell_longitude, wrap_longitude
-from weatherloom.functions.readings import TEMPERATURES, severity
+from weatherloom.functions.readings import TEMPERATURES, is_element, severity
 from weatherloom.operators.graph import connected_components
 from weatherloom.operators.ranking import top_rows
 from weatherloom.operators.series import by_date, element_values, run_origin, runs
@@ -20,7 +20,7 @@ RANKED_ELEMENTS = ("TMAX", "TMIN", "PRCP", "SNOW")
 MIN_HISTORY_DAYS = 60
 
 # Steps in latitude and longitude to half of the eight touching cells; the other half is their reverse.
-_FORWARD_STEPS = "array(struct(0 north, 1 east), struct(1 north, -1 east), struct(1 north, 0 east), struct(1 north, 1 east))"
+_FORWARD_STEPS = "stack(4, 0, 1, 1, -1, 1, 0, 1, 1) AS (north, east)"
 
 
 def mark_hot_days(days: DataFrame, percentile: int = 90) -> DataFrame:
@@ -63,7 +63,7 @@ def record_days(days: DataFrame) -> DataFrame:
     )
     # The record that a day beats was set on the new best before it.
     beaten = new_bests.withColumns(
-        {"previous_value": F.lag("measurement_value").over(month), "previous_date": F.lag("measurement_date").over(month)}
+        {f"previous_{name}": F.lag(f"measurement_{name}").over(month) for name in ("value", "date")}
     )
     return beaten.where(F.col("history") >= MIN_HISTORY_DAYS).select(
         "station_id",
@@ -86,12 +86,31 @@ def standing_records(days: DataFrame) -> DataFrame:
     )
 
 
-def top_extreme_days(days: DataFrame, staged_stations: DataFrame, count: int = 10) -> DataFrame:
-    """Each country's hottest, coldest, wettest and snowiest days at listed stations; ties go to the earlier day."""
-    listed = days.join(staged_stations.select("station_id").distinct(), "station_id", "left_semi")
-    values = element_values(listed, RANKED_ELEMENTS).withColumn("country_code", country_code())
-    ranked = top_rows(values, ["country_code", "element"], [severity().desc(), "measurement_date", "station_id"], count)
-    return ranked.select("country_code", "element", "place", "station_id", "measurement_date", "measurement_value")
+def top_extreme_days(staged_measurements: DataFrame, staged_stations: DataFrame, count: int = 10) -> DataFrame:
+    """Each country's hottest, coldest, wettest and snowiest days at listed stations; ties go to the earlier day.
+
+    If ``count`` stations each reach some value, so do ``count`` days. A first scan finds that floor
+    for every country and element, and the second then shuffles only the few readings that reach it.
+    """
+    group = ["country_code", "element"]
+    readings = staged_measurements.where(is_element(*RANKED_ELEMENTS)).where("measurement_date IS NOT NULL")
+    listed = staged_stations.select("station_id").distinct()
+    best = F.max(severity()).alias("score")
+
+    station_bests = readings.groupBy("station_id", "element").agg(best).join(listed, "station_id", "left_semi")
+    leaders = top_rows(station_bests.select("*", country_code()), group, [F.desc("score")], count)
+    # At most one row per kept country and ranked element, so it is safe to broadcast.
+    floors = F.broadcast(leaders.where(F.col("place") == count).select(*group, F.col("score").alias("floor")))
+
+    days = (
+        readings.join(floors, group, "left")
+        .where(F.isnull("floor") | (severity() >= F.col("floor")))
+        .groupBy(*group, "station_id", "measurement_date")
+        .agg(best)
+        .join(listed, "station_id", "left_semi")
+    )
+    ranked = top_rows(days, group, [F.desc("score"), "measurement_date", "station_id"], count)
+    return ranked.select(*group, "place", "station_id", "measurement_date", severity("score").alias("measurement_value"))
 
 
 def hot_cell_days(days: DataFrame, positions: DataFrame) -> DataFrame:
@@ -117,7 +136,7 @@ def regional_heat_events(cell_days: DataFrame) -> DataFrame:
     spell = F.unix_date(run_origin(*cell)).cast("bigint") * (180 * 360) + _cell_number()
     spells = materialize(cell_days.withColumn("node", spell), "hot-cell-days")
 
-    beside = spells.select("*", F.inline(F.expr(_FORWARD_STEPS))).select(
+    beside = spells.selectExpr("*", _FORWARD_STEPS).select(
         (F.col("cell_lat") + F.col("north")).alias("cell_lat"),
         wrap_longitude(F.col("cell_lon") + F.col("east")).alias("cell_lon"),
         "measurement_date",

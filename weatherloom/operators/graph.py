@@ -3,7 +3,9 @@
 The method is that of Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE
 2020). Each pass merges every node into the neighbour with the lowest hash, which removes a constant
 share of the nodes whatever the graph's shape. So even a chain takes only logarithmically many
-passes, and no task ever holds a whole component.
+passes, and no task ever holds a whole component. Once what is left has been counted and is small,
+it is finished in one step, as in Łącki, Mirrokni and Włodarczyk, "Connected components at scale via
+local contractions" (2018).
 """
 
 from __future__ import annotations
@@ -13,47 +15,64 @@ from pyspark.sql import functions as F
 
 from weatherloom.session import materialize
 
+# This many edges take about 16 MB and a second in one task.
+SMALL_REMAINDER = 1_000_000
 
-def connected_components(links: DataFrame) -> DataFrame:
+
+def connected_components(links: DataFrame, small_remainder: int = SMALL_REMAINDER) -> DataFrame:
     """Label every linked ``node`` with a ``component``, which is the id of one of its members.
 
     ``links`` has the bigint columns ``node`` and ``other``; direction and repeats don't matter.
     Nodes without a link to another node are left out.
     """
-    both_ways = F.inline(F.array(F.struct("node", "other"), F.struct(F.col("other").alias("node"), F.col("node").alias("other"))))
-    edges = _store(links.select(both_ways))
+    edges = links.where("node != other").selectExpr("stack(2, node, other, other, node) AS (node, other)")
     merges = []
-    while not edges.isEmpty():
-        merge = _merge_into_neighbours(edges, seed=len(merges))
-        merges.append(merge)
-        edges = _store(_contract(edges, merge))
+    while True:
+        merges.append(_merge_into_neighbours(edges, seed=len(merges)))
+        edges = materialize(_contract(edges, merges[-1]), "edges")
+        remaining = edges.count()
+        if remaining <= small_remainder:
+            break
 
-    if not merges:
-        return edges.select("node", F.col("other").alias("component"))
     # From the last, smallest graph back to the first, so each join is no larger than its own pass.
-    labels = merges.pop()
+    labels = _finish(edges) if remaining else merges.pop()
     for merge in reversed(merges):
-        later = labels.select(F.col("node").alias("component"), F.col("component").alias("final"))
-        labels = merge.join(later, "component", "left").select("node", F.coalesce("final", "component").alias("component"))
+        later = labels.selectExpr("node AS component", "component AS final")
+        labels = merge.join(later, "component", "left").selectExpr("node", "coalesce(final, component) AS component")
     return labels
 
 
-def _store(edges: DataFrame) -> DataFrame:
-    return materialize(edges.where(F.col("node") != F.col("other")).distinct(), "edges")
-
-
 def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the one with the lowest hash among itself and its neighbours."""
-    candidate = F.col("candidate")
     return (
-        edges.select("node", F.explode(F.array("node", "other")).alias("candidate"))
+        edges.selectExpr("node", "explode(array(node, other)) AS candidate")
         .groupBy("node")
-        .agg(F.min_by(candidate, F.xxhash64(F.lit(seed), candidate)).alias("component"))
+        .agg(F.expr(f"min_by(candidate, xxhash64({seed}, candidate)) AS component"))
     )
 
 
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
     """Rename both ends of each edge. Edges are stored both ways, so each step may also swap the ends."""
     for _ in range(2):
-        edges = edges.join(merge, "node").select(F.col("other").alias("node"), F.col("component").alias("other"))
-    return edges
+        edges = edges.join(merge, "node").selectExpr("other AS node", "component AS other")
+    return edges.where("node != other").distinct()
+
+
+def _finish(edges: DataFrame) -> DataFrame:
+    """Label a graph that is known to be small, by hooking roots together and flattening the trees."""
+
+    # Defined here and importing for itself, so that executors don't need this package.
+    def label(batches):
+        import numpy as np
+        import pyarrow as pa
+
+        table = pa.Table.from_batches(list(batches))
+        nodes, ends = np.unique(np.stack([column.to_numpy() for column in table.columns]), return_inverse=True)
+        roots = np.arange(len(nodes))
+        while (roots[ends[0]] != roots[ends[1]]).any():
+            np.minimum.at(roots, roots[ends[0]], roots[ends[1]])
+            while (roots[roots] != roots).any():
+                roots = roots[roots]
+        yield pa.record_batch({"node": nodes, "component": nodes[roots]})
+
+    return edges.coalesce(1).mapInArrow(label, "node bigint, component bigint")

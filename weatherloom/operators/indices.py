@@ -26,7 +26,7 @@ def temperature_indices(days: DataFrame) -> DataFrame:
     """
     tmax, tmin = F.col("tmax"), F.col("tmin")
     # The day's mean above the base, in twentieths of a degree: a whole number, so its sum is exact.
-    excess = tenths(tmax) + tenths(tmin) - 20 * DEGREE_DAY_BASE
+    excess = tenths("tmax") + tenths("tmin") - 20 * DEGREE_DAY_BASE
     return (
         with_month(days.where(tmax.isNotNull() & tmin.isNotNull()))
         .groupBy("station_id", "measurement_year")

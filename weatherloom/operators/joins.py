@@ -7,24 +7,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weatherloom.operators.sizes import fits_broadcast
+from weatherloom.operators.sizes import fits_broadcast, scanned_bytes
 
-# A station has hundreds of readings, so this many copies of a lookup stay small beside them.
-SALTS = 32
+MAX_SALTS = 64
 
 
-def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join ``rows`` with a much smaller ``lookup``, even if one key holds a large share of the rows.
+def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """Join ``rows`` with a smaller ``lookup``, even if one key holds a large share of the rows.
 
     A lookup that is small enough is broadcast. Otherwise each key is salted by a hash of the
-    ``spread_by`` columns, which is the same when a task is retried and lets filters pass. Nothing
-    after the join can reuse the salted partitioning, so adaptive execution is always free to split
-    a partition that is still too large, such as one of identical copies.
+    ``spread_by`` columns, which is the same when a task is retried and lets filters pass. There
+    are as many salts as keep the lookup's copies to half the size of the rows. Nothing after the
+    join can reuse the salted partitioning, so adaptive execution is always free to split a
+    partition that is still too large, such as one of identical copies.
     """
     if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(on), how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+        return rows.join(F.broadcast(lookup), list(on))
+    salts = min(MAX_SALTS, max(2, scanned_bytes(rows) // (2 * scanned_bytes(lookup) + 1)))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(salts)))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted.join(copies, [*on, "_salt"]).drop("_salt")

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from weatherloom.functions import countries
 from weatherloom.functions.dates import delivery_date, with_real_date
-from weatherloom.functions.readings import MAIN_ELEMENTS, MISSING_VALUE, is_flagged
+from weatherloom.functions.readings import MAIN_ELEMENTS, MISSING_VALUE, is_element, is_flagged
 from weatherloom.functions.text import is_blank, strip
 from weatherloom.operators.ranking import ranked_histogram, top_rows, value_at_rank
-from weatherloom.operators.staging import usable_updates
+from weatherloom.operators.staging import listings, usable_updates
 from weatherloom.schemas import READING_KEY
 
 # A reading that takes more days than this to arrive is late.
@@ -20,7 +20,7 @@ LATE_AFTER_DAYS = 7
 def yearly_quality(observations: DataFrame) -> DataFrame:
     """Each yearly file's missing values, failed quality checks and missing sources."""
     counts = observations.groupBy("file_year").agg(
-        *_quality_counts(), F.count_if(is_blank("s_flag")).alias("blank_source_rows")
+        *quality_counts(), F.count_if(is_blank("s_flag")).alias("blank_source_rows")
     )
 
     def percentage(name: str) -> Column:
@@ -46,7 +46,7 @@ def delivery_quality(updates: DataFrame) -> DataFrame:
         .withColumn("delivery_date", delivery_date())
         .groupBy("delivery_date")
         .agg(
-            *_quality_counts(),
+            *quality_counts(),
             F.count_if(F.col("measurement_date").isNull()).alias("bad_date_rows"),
             F.count_if(F.datediff("delivery_date", "measurement_date") > LATE_AFTER_DAYS).alias("late_rows"),
         )
@@ -55,9 +55,8 @@ def delivery_quality(updates: DataFrame) -> DataFrame:
 
 def top_elements(observations: DataFrame, count: int = 5) -> DataFrame:
     """The most frequent elements of each yearly file; ties go by name."""
-    frequencies = (
-        observations.where(F.col("element").isNotNull()).groupBy("file_year", "element").agg(F.count("*").alias("row_count"))
-    )
+    named = observations.where("element IS NOT NULL")
+    frequencies = named.groupBy("file_year", "element").agg(F.count("*").alias("row_count"))
     ranked = top_rows(frequencies, ["file_year"], [F.desc("row_count"), "element"], count)
     return ranked.select("file_year", "place", "element", "row_count")
 
@@ -118,18 +117,18 @@ def cleaning_funnel(observations: DataFrame, staged_stations: DataFrame) -> Data
     """
     value = F.col("data_value")
     dropped_by = (
-        F.when(~countries.is_kept(countries.country_code()).eqNullSafe(True), "other_country")
+        F.when(~countries.is_kept().eqNullSafe(True), "other_country")
         .when(F.col("date").isNotNull() & F.col("measurement_date").isNull(), "malformed_date")
         .when(is_flagged(), "flagged")
-        .when(~F.col("element").isin(*MAIN_ELEMENTS).eqNullSafe(True), "other_element")
+        .when(~is_element(*MAIN_ELEMENTS).eqNullSafe(True), "other_element")
         .when(value.isNull(), "null_value")
         .when(value == MISSING_VALUE, "sentinel")
     )
-    counted = with_real_date(observations).groupBy("file_year", "station_id", dropped_by.alias("dropped_by")).count()
-    listings = staged_stations.groupBy("station_id").agg(F.count("*").alias("listings"))
+    judged = with_real_date(observations.select("*", countries.country_code()))
+    counted = judged.groupBy("file_year", "station_id", dropped_by.alias("dropped_by")).count()
     fate = F.coalesce("dropped_by", F.when(F.col("listings").isNull(), "no_station"), F.lit("kept"))
     return (
-        counted.join(listings, "station_id", "left")
+        counted.join(listings(staged_stations), "station_id", "left")
         .withColumn("fate", fate)
         .groupBy("file_year", "fate")
         .agg(
@@ -164,9 +163,12 @@ def orphan_stations(staged_measurements: DataFrame, staged_stations: DataFrame,
 def flag_rates(measurements: DataFrame) -> DataFrame:
     """The share of flagged rows and the most frequent flag per country, source and main element."""
     keys = ["country_code", "source", "element"]
-    as_stored = measurements.where(F.col("element").isin(*MAIN_ELEMENTS)).groupBy("country_code", "element", "s_flag", "q_flag").count()
     flags = (
-        as_stored.withColumns({"source": F.coalesce(strip("s_flag"), F.lit("")), "flag": F.when(is_flagged(), strip("q_flag"))})
+        measurements.where(is_element(*MAIN_ELEMENTS))
+        .groupBy("country_code", "element", "s_flag", "q_flag")
+        .count()
+        .withColumn("source", F.coalesce(strip("s_flag"), F.lit("")))
+        .withColumn("flag", F.when(is_flagged(), strip("q_flag")))
         .groupBy(*keys, "flag")
         .agg(F.sum("count").alias("rows"))
     )
@@ -206,14 +208,15 @@ def load_balance(before: DataFrame, appended: DataFrame) -> DataFrame:
     """By country and year, the measurements that a load found, those it added, and the stations of both."""
     added = F.col("added")
     both = before.withColumn("added", F.lit(False)).unionByName(appended.withColumn("added", F.lit(True)))
-    return both.groupBy("country_code", "measurement_year").agg(
+    return both.groupBy("country_code", F.year("measurement_date").alias("measurement_year")).agg(
         F.count_if(~added).alias("rows_before"),
         F.count_if(added).alias("rows_appended"),
         F.count_distinct("station_id").alias("station_count"),
     )
 
 
-def _quality_counts() -> list[Column]:
+def quality_counts() -> list[Column]:
+    """Aggregates over observations: all rows, and those with a null value, the missing mark or a quality flag."""
     return [
         F.count("*").alias("total_rows"),
         F.count_if(F.col("data_value").isNull()).alias("missing_values"),

@@ -45,7 +45,6 @@ def value_at_rank(value: str, rank: Column) -> Column:
     return F.min(F.when(F.col("last_rank") >= rank, F.col(value)))
 
 
-def median_of(values: Column) -> Column:
+def median_of(values: str) -> Column:
     """The median of a short, sorted array; null if it is empty."""
-    size = F.size(values)
-    return (F.get(values, ((size - 1) / 2).cast("int")) + F.get(values, (size / 2).cast("int"))) / 2
+    return F.expr(f"(get({values}, int((size({values}) - 1) / 2)) + get({values}, int(size({values}) / 2))) / 2")

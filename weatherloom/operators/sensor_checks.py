@@ -11,66 +11,100 @@ from weatherloom.operators.ranking import median_of
 from weatherloom.operators.series import by_date, element_values, runs
 from weatherloom.session import materialize
 
+# Neighbours exchange their values in blocks of this many days, not day by day.
+_BLOCK_DAYS = 32
+
 
 def inconsistent_temperatures(days: DataFrame, spike_degrees: int = 10) -> DataFrame:
     """One row per day and ``rule`` broken: a minimum above the maximum, or a one-day spike.
 
     A spike is more than ``spike_degrees`` above both adjacent calendar days, or below both.
     """
-    day = F.col("measurement_date")
-    has_both_sides = F.datediff(F.lead(day).over(by_date()), F.lag(day).over(by_date())) == 2
+    station, limit = by_date(), spike_degrees * 10
+    has_both_sides = F.datediff(F.lead("measurement_date").over(station), F.lag("measurement_date").over(station)) == 2
 
     def spikes(name: str) -> Column:
-        before, after = (tenths(name) - shift(tenths(name)).over(by_date()) for shift in (F.lag, F.lead))
-        limit = spike_degrees * 10
+        before, after = (tenths(name) - F.rint(shift(name).over(station) * 10) for shift in (F.lag, F.lead))
         return has_both_sides & (((before > limit) & (after > limit)) | ((before < -limit) & (after < -limit)))
 
-    rules = {"min_above_max": F.col("tmin") > F.col("tmax"), "tmax_spike": spikes("tmax"), "tmin_spike": spikes("tmin")}
+    rules = {"min_above_max": F.expr("tmin > tmax"), "tmax_spike": spikes("tmax"), "tmin_spike": spikes("tmin")}
     broken = days.withColumns(rules).where(" OR ".join(rules))
     rule = F.explode(F.array_compact(F.array(*(F.when(F.col(name), name) for name in rules))))
     return broken.select("station_id", "measurement_date", rule.alias("rule"), "tmax", "tmin")
 
 
 def stuck_runs(days: DataFrame, min_days: int = 5) -> DataFrame:
-    """The runs of at least ``min_days`` consecutive days on which a thermometer showed one value."""
-    found = runs(element_values(days, TEMPERATURES), ["station_id", "element", "measurement_value"], min_days)
-    return found.select(
-        "station_id", "element", "start_date", "end_date", "day_count", F.col("measurement_value").alias("stuck_value")
+    """The runs of at least ``min_days`` consecutive days on which a thermometer showed one value.
+
+    Only the days that repeat the day before go on to be grouped, and those are few.
+    """
+    station = by_date()
+    follows = F.datediff("measurement_date", F.lag("measurement_date").over(station)) == 1
+    repeated = {
+        name: F.when(follows & (F.col(name) == F.lag(name).over(station)), F.col(name)) for name in ("tmax", "tmin")
+    }
+    repeats = element_values(days.withColumns(repeated), TEMPERATURES)
+    return runs(repeats, ["station_id", "element", "measurement_value"], min_days - 1).selectExpr(
+        "station_id",
+        "element",
+        "date_sub(start_date, 1) AS start_date",
+        "end_date",
+        "day_count + 1 AS day_count",
+        "measurement_value AS stuck_value",
     )
 
 
 def neighbour_outliers(
-    days: DataFrame, positions: DataFrame, degrees: int = 8, reference_days: int = 365, count: int = 5
+    staged_measurements: DataFrame, positions: DataFrame, degrees: int = 8, long_running_days: int = 365, count: int = 5
 ) -> DataFrame:
     """The days whose ``tmax`` is more than ``degrees`` from the median of nearby long-running stations.
 
-    A station's neighbours are its ``count`` nearest stations with at least ``reference_days`` days,
-    chosen once. A day is checked if at least two of them have a value.
+    A station's neighbours are its ``count`` nearest stations with at least ``long_running_days``
+    days, chosen once. A day is checked if at least two of them have a value. Values are fetched by
+    neighbour and block, so a neighbour of very many stations is not one hot key.
     """
-    values = materialize(days.where(F.col("tmax").isNotNull()).select("station_id", "measurement_date", "tmax"), "tmax")
-    reporting = materialize(positions.join(values.groupBy("station_id").count(), "station_id"), "reporting")
-    links = nearest_stations(reporting, reporting.where(F.col("count") >= reference_days), count)
-    compared = with_neighbour_median(values.withColumn("tenths", tenths("tmax")), links, "measurement_date", "tenths", count)
-    return compared.where(
-        (F.col("neighbour_count") >= 2) & (F.abs(F.col("tenths") - F.col("neighbour_median")) > degrees * 10)
-    ).select("station_id", "measurement_date", "tmax", (F.col("neighbour_median") / 10).alias("neighbour_median"), "neighbour_count")
-
+    blocks = materialize(_tmax_blocks(staged_measurements), "tmax-blocks")
+    lengths = blocks.groupBy("station_id").agg(F.sum("day_count").alias("day_count"))
+    reporting = materialize(positions.join(lengths, "station_id"), "reporting")
+    links = nearest_stations(reporting, reporting.where(F.col("day_count") >= long_running_days), count)
+
+    compared = (
+        blocks.select("station_id", "block")
+        .join(links.select("station_id", "neighbour_id"), "station_id")
+        .join(blocks.selectExpr("station_id AS neighbour_id", "block", "tenths AS theirs"), ["neighbour_id", "block"])
+        .groupBy("station_id", "block")
+        .agg(F.collect_list("theirs").alias("theirs"))
+        .where("size(theirs) >= 2")
+        .join(blocks, ["station_id", "block"])
+    )
+    values = [f"get(get(theirs, {place}), offset)" for place in range(count)]
+    limit = degrees * 10
+    return (
+        compared.selectExpr("station_id", "block", "theirs", "posexplode(tenths) AS (offset, own)")
+        # The median lies between the lowest and the highest value, which rules out most days without sorting.
+        .where(" OR ".join(f"abs(own - {value}) > {limit}" for value in values))
+        .withColumn("sorted", F.expr(f"sort_array(array_compact(array({', '.join(values)})))"))
+        .withColumn("median", median_of("sorted"))
+        .where(f"size(sorted) >= 2 AND abs(own - median) > {limit}")
+        .selectExpr(
+            "station_id",
+            f"date_from_unix_date(block * {_BLOCK_DAYS} + offset) AS measurement_date",
+            "own / 10 AS tmax",
+            "median / 10 AS neighbour_median",
+            "size(sorted) AS neighbour_count",
+        )
+    )
 
-def with_neighbour_median(series: DataFrame, links: DataFrame, time: str, value: str, count: int) -> DataFrame:
-    """The rows of ``series`` for which a neighbour has a value, with ``neighbour_median`` and ``neighbour_count``.
 
-    ``series`` has one row per station and ``time``; ``links`` lists at most ``count`` neighbours a
-    station. Values are fetched by neighbour and time, so a neighbour of very many stations is not a hot key.
-    """
-    theirs = series.select(F.col("station_id").alias("neighbour_id"), time, F.col(value).alias("theirs"))
-    # One slot per place keeps this a plain hash aggregate, which a median aggregate would not be.
-    slots = F.array(*(F.max(F.when(F.col("place") == place, F.col("theirs"))) for place in range(1, count + 1)))
-    return (
-        series.join(links, "station_id")
-        .join(theirs, ["neighbour_id", time])
-        .groupBy(*series.columns)
-        .agg(F.count("*").cast("int").alias("neighbour_count"), slots.alias("slots"))
-        .withColumn("slots", F.slice(F.sort_array("slots", asc=False), 1, F.col("neighbour_count")))
-        .withColumn("neighbour_median", median_of(F.col("slots")))
-        .drop("slots")
+def _tmax_blocks(staged_measurements: DataFrame) -> DataFrame:
+    """One row per station and ``block`` of days, with each day's highest TMAX, or null, in ``tenths``."""
+    readings = staged_measurements.where("element = 'TMAX' AND measurement_date IS NOT NULL").selectExpr(
+        "station_id",
+        f"int(floor(unix_date(measurement_date) / {_BLOCK_DAYS})) AS block",
+        f"pmod(unix_date(measurement_date), {_BLOCK_DAYS}) AS offset",
+        "rint(measurement_value * 10) AS value",
+    )
+    slots = ", ".join(f"max(if(offset = {offset}, value, NULL))" for offset in range(_BLOCK_DAYS))
+    return readings.groupBy("station_id", "block").agg(
+        F.expr(f"array({slots}) AS tenths"), F.expr("bit_count(bit_or(shiftleft(1L, offset))) AS day_count")
     )

@@ -9,12 +9,19 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from weatherloom.functions.countries import country_code
 from weatherloom.functions.dates import with_month
-from weatherloom.functions.readings import MAIN_ELEMENTS, UNKNOWN_ELEVATION, exact_difference, exact_mean, exact_sum
+from weatherloom.functions.readings import (
+    MAIN_ELEMENTS,
+    UNKNOWN_ELEVATION,
+    exact_difference,
+    exact_mean,
+    exact_sum,
+    is_element,
+)
 from weatherloom.operators.ranking import first_row
 
 STATION_MONTH = ("station_id", "measurement_year", "measurement_month")
@@ -23,18 +30,17 @@ STATION_MONTH = ("station_id", "measurement_year", "measurement_month")
 COMPLETE_MONTH_DAYS = 20
 
 
-def by_date(*keys: str) -> Window:
+def by_date(*keys: str) -> WindowSpec:
     """A station's days in order, separately for any further ``keys``."""
     return Window.partitionBy("station_id", *keys).orderBy("measurement_date")
 
 
 def station_positions(staged_stations: DataFrame) -> DataFrame:
     """One position per station: its lowest latitude, then longitude, then elevation. Unknown elevations are null."""
-    order = ["latitude", "longitude", F.col("elevation_m").asc_nulls_last()]
-    first = first_row(staged_stations.select("station_id", "latitude", "longitude", "elevation_m"), ["station_id"], order)
-    elevation = F.col("elevation_m")
-    known = (elevation != UNKNOWN_ELEVATION) & (F.abs(elevation) < float("inf"))
-    return first.withColumn("elevation_m", F.when(known, elevation))
+    places = staged_stations.selectExpr("station_id", "latitude", "longitude", "elevation_m")
+    first = first_row(places, ["station_id"], ["latitude", "longitude", F.asc_nulls_last("elevation_m")])
+    known = f"elevation_m != {UNKNOWN_ELEVATION}D AND abs(elevation_m) < double('inf')"
+    return first.withColumn("elevation_m", F.expr(f"if({known}, elevation_m, NULL)"))
 
 
 def station_days(staged_measurements: DataFrame, elements: Collection[str] = ()) -> DataFrame:
@@ -43,13 +49,13 @@ def station_days(staged_measurements: DataFrame, elements: Collection[str] = ())
     Running values sent through the day collapse to the final one: the lowest for TMIN, otherwise
     the highest. With ``elements``, only those are read, and only days that have one of them appear.
     """
-    dated = staged_measurements.where(F.col("measurement_date").isNotNull())
+    dated = staged_measurements.where("measurement_date IS NOT NULL")
     if elements:
-        dated = dated.where(F.col("element").isin(*elements))
+        dated = dated.where(is_element(*elements))
 
     def final_value(element: str) -> Column:
-        value = F.when(F.col("element") == element, F.col("measurement_value"))
-        return (F.min(value) if element == "TMIN" else F.max(value)).alias(element.lower())
+        final = "min" if element == "TMIN" else "max"
+        return F.expr(f"{final}(if(element = '{element}', measurement_value, NULL)) AS {element.lower()}")
 
     days = dated.groupBy("station_id", "measurement_date").agg(*map(final_value, MAIN_ELEMENTS))
     return days.select(
@@ -63,9 +69,9 @@ def station_days(staged_measurements: DataFrame, elements: Collection[str] = ())
 
 def element_values(days: DataFrame, elements: Sequence[str]) -> DataFrame:
     """Station days turned long again: one row per station, day and element that has a value."""
-    pairs = (F.struct(F.lit(name).alias("element"), F.col(name.lower()).alias("measurement_value")) for name in elements)
-    values = days.select("station_id", "measurement_date", F.inline(F.array(*pairs)))
-    return values.where(F.col("measurement_value").isNotNull())
+    pairs = ", ".join(f"'{element}', {element.lower()}" for element in elements)
+    values = f"stack({len(elements)}, {pairs}) AS (element, measurement_value)"
+    return days.selectExpr("station_id", "measurement_date", values).where("measurement_value IS NOT NULL")
 
 
 def station_months(days: DataFrame) -> DataFrame:
@@ -77,7 +83,7 @@ def station_months(days: DataFrame) -> DataFrame:
         with_month(days.repartition("station_id"))
         .groupBy(*STATION_MONTH)
         .agg(
-            *(F.count(name).cast("int").alias(f"{name}_days") for name in ("tmax", "tmin", "prcp")),
+            *(F.expr(f"int(count({name})) AS {name}_days") for name in ("tmax", "tmin", "prcp")),
             exact_mean("tmax").alias("mean_tmax"),
             exact_mean("tmin").alias("mean_tmin"),
             F.max("tmax").alias("highest_tmax"),
@@ -97,14 +103,13 @@ def coverage(staged_measurements: DataFrame) -> DataFrame:
 
     Days are gathered as bits of a long, 64 to a row, which is far less to shuffle than distinct dates.
     """
-    day = F.unix_date("measurement_date")
     blocks = (
-        staged_measurements.where(F.col("measurement_date").isNotNull())
-        .groupBy("station_id", "element", F.shiftright(day, 6))
+        staged_measurements.where("measurement_date IS NOT NULL")
+        .groupBy("station_id", "element", F.expr("shiftright(unix_date(measurement_date), 6)"))
         .agg(
             F.min("measurement_date").alias("first_date"),
             F.max("measurement_date").alias("last_date"),
-            F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(day, F.lit(64)))).alias("days"),
+            F.expr("bit_or(shiftleft(1L, unix_date(measurement_date) & 63)) AS days"),
             F.count("*").alias("row_count"),
         )
     )
@@ -120,10 +125,19 @@ def coverage(staged_measurements: DataFrame) -> DataFrame:
     )
 
 
-def reporting_gaps(days: DataFrame, min_days: int = 7) -> DataFrame:
-    """The silences of at least ``min_days`` between two reports of a station."""
-    previous = F.lag("measurement_date").over(by_date())
-    return days.select(
+def reporting_gaps(staged_measurements: DataFrame, min_days: int = 7) -> DataFrame:
+    """The silences of at least ``min_days`` between two reports of a station.
+
+    No such silence fits inside a block of ``min_days + 1`` days, so only each block's first and last
+    report need to be shuffled.
+    """
+    blocks = (
+        staged_measurements.where("measurement_date IS NOT NULL")
+        .groupBy("station_id", F.expr(f"floor(unix_date(measurement_date) / {min_days + 1})"))
+        .agg(F.min("measurement_date").alias("measurement_date"), F.max("measurement_date").alias("last_date"))
+    )
+    previous = F.lag("last_date").over(by_date())
+    return blocks.select(
         "station_id",
         F.date_add(previous, 1).alias("gap_start"),
         F.date_sub("measurement_date", 1).alias("gap_end"),

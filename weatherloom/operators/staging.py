@@ -6,10 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weatherloom.functions import countries, readings
-from weatherloom.functions.dates import date_text_between, with_month, with_real_date, year_span
-from weatherloom.functions.text import is_blank
+from weatherloom.functions.dates import with_real_date
+from weatherloom.functions.text import is_blank, quoted
 from weatherloom.operators.joins import join_lookup
-from weatherloom.schemas import DELIVERY, FACT, MEASUREMENTS, RAW_OBSERVATIONS, SUMMARY_KEY
+from weatherloom.schemas import DELIVERY, FACT, MEASUREMENTS, SUMMARY_KEY
+
+# What spreads one station's readings over many tasks when the station list is too big to broadcast.
+_SPREAD = ("measurement_date", "measurement_value")
+
+
+def type_dates(observations: DataFrame) -> DataFrame:
+    """The observations of kept countries with a typed date. Text that names no day moves to ``malformed_date``."""
+    kept = observations.select("*", countries.country_code()).where(countries.is_kept())
+    return with_real_date(kept).selectExpr("*", "if(measurement_date IS NULL, date, NULL) AS malformed_date")
 
 
 def to_measurements(observations: DataFrame, *extra: str) -> DataFrame:
@@ -17,56 +26,37 @@ def to_measurements(observations: DataFrame, *extra: str) -> DataFrame:
 
     A null date stays; a malformed one drops its row. Everything else passes unchanged.
     """
-    dated = _dated(observations).where(F.col("date").isNull() | F.col("measurement_date").isNotNull())
-    return dated.select(*MEASUREMENTS.names, *extra)
-
-
-def malformed_dates(observations: DataFrame) -> DataFrame:
-    """The observations of kept countries that ``to_measurements`` drops for their date."""
-    malformed = _dated(observations).where(F.col("date").isNotNull() & F.col("measurement_date").isNull())
-    return malformed.select(*RAW_OBSERVATIONS.names)
-
-
-def measurements_of_year(observations: DataFrame, year: int) -> DataFrame:
-    """The measurements dated in one year, whichever yearly file holds them."""
-    return to_measurements(observations.where(date_text_between(*year_span(year, year))))
+    return type_dates(observations).where("malformed_date IS NULL").selectExpr(*MEASUREMENTS.names, *extra)
 
 
 def usable_updates(updates: DataFrame) -> DataFrame:
     """Delivered rows as measurements, if they say which station, day and element they are for."""
-    measurements = to_measurements(updates, *DELIVERY.names)
-    return measurements.where(F.col("measurement_date").isNotNull() & F.col("element").isNotNull())
+    return to_measurements(updates, *DELIVERY.names).where("measurement_date IS NOT NULL AND element IS NOT NULL")
 
 
 def stage_measurements(measurements: DataFrame, *extra: str) -> DataFrame:
     """The clean readings of the main elements in standard units, and any ``extra`` columns."""
-    return with_month(measurements.where(readings.is_clean())).select(
+    return measurements.where(readings.is_clean()).select(
         "country_code",
         "station_id",
         "measurement_date",
         "element",
         readings.standard_value(),
         readings.unit(),
-        "measurement_year",
-        "measurement_month",
+        F.expr("year(measurement_date) AS measurement_year"),
+        F.expr("month(measurement_date) AS measurement_month"),
         *extra,
     )
 
 
 def stage_stations(stations: DataFrame) -> DataFrame:
     """The named stations of kept countries with valid coordinates, with country name and continent."""
-    code = F.col("country_code")
-    usable = (
-        F.col("latitude").between(-90, 90)
-        & F.col("longitude").between(-180, 180)
-        & ~is_blank("station_name")
-        & countries.is_kept(code)
-    )
-    return stations.where(usable).select(
+    located = stations.where("latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180")
+    return located.where(countries.is_kept() & ~is_blank("station_name")).select(
         "station_id",
         "country_code",
-        countries.country_name(code),
-        countries.continent(code),
+        countries.country_name(),
+        countries.continent(),
         "latitude",
         "longitude",
         "elevation_m",
@@ -76,13 +66,22 @@ def stage_stations(stations: DataFrame) -> DataFrame:
 
 def fact_rows(staged_measurements: DataFrame, staged_stations: DataFrame) -> DataFrame:
     """Every pair of a staged measurement and a staged station with the same id. Repeats stay."""
-    joined = join_lookup(
-        staged_measurements,
-        staged_stations.drop("country_code"),
-        on=["station_id"],
-        spread_by=["measurement_date", "measurement_value"],
-    )
-    return joined.select(*FACT.names)
+    joined = join_lookup(staged_measurements, staged_stations.drop("country_code"), ["station_id"], _SPREAD)
+    return joined.selectExpr(*FACT.names)
+
+
+def listings(staged_stations: DataFrame, *details: str) -> DataFrame:
+    """One row per station and combination of ``details``, with how often it is listed so, as ``listings``.
+
+    Each listing repeats a station's readings in the fact table. Aggregates weigh by this count
+    instead, so they never form those pairs.
+    """
+    return staged_stations.groupBy("station_id", *details).agg(F.expr("count(*) AS listings"))
+
+
+def with_listings(staged_measurements: DataFrame, station_listings: DataFrame) -> DataFrame:
+    """Staged measurements with their station's listings: the fact rows, each standing for ``listings`` of them."""
+    return join_lookup(staged_measurements, station_listings, ["station_id"], _SPREAD)
 
 
 def daily_summary(fact: DataFrame) -> DataFrame:
@@ -90,14 +89,32 @@ def daily_summary(fact: DataFrame) -> DataFrame:
 
     It holds sums and counts instead of means, so any selection of its rows gives an exact mean.
     """
-    return fact.groupBy(*SUMMARY_KEY.names).agg(
-        F.count("*").alias("reading_count"),
-        readings.exact_sum("measurement_value").alias("value_sum"),
-        F.min("measurement_value").alias("value_min"),
-        F.max("measurement_value").alias("value_max"),
-    )
+    return _summarize(fact, SUMMARY_KEY.names, weight="1")
+
 
+def daily_summary_of_views(staged_measurements: DataFrame, staged_stations: DataFrame) -> DataFrame:
+    """The same as ``daily_summary`` of the fact rows, for when those are not stored.
 
-def _dated(observations: DataFrame) -> DataFrame:
-    located = observations.withColumn("country_code", countries.country_code())
-    return with_real_date(located.where(countries.is_kept(F.col("country_code"))))
+    The id's country and the listed one travel as a single number, which groups a third faster than three names.
+    """
+    codes, count = f"array({quoted(countries.KEPT_CODES)})", len(countries.KEPT_CODES)
+    id_index, listed_index = (f"array_position({codes}, {code}) - 1" for code in ("left(station_id, 2)", "country_code"))
+    numbered = staged_stations.selectExpr("station_id", f"int(({id_index}) * {count} + {listed_index}) AS countries")
+    weighted = with_listings(staged_measurements, listings(numbered, "countries"))
+    totals = _summarize(weighted, ["countries", "measurement_date", "element"], weight="listings")
+    listed_code = f"get({codes}, countries % {count})"
+    return totals.select(
+        F.expr(f"get({codes}, int(countries div {count})) AS country_code"),
+        countries.country_name(listed_code),
+        countries.continent(listed_code),
+        "*",
+    ).drop("countries")
+
+
+def _summarize(rows: DataFrame, keys: list[str], weight: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(
+        F.expr(f"sum({weight}) AS reading_count"),
+        readings.exact_sum("measurement_value", weight).alias("value_sum"),
+        F.expr("min(measurement_value) AS value_min"),
+        F.expr("max(measurement_value) AS value_max"),
+    )

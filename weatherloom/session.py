@@ -4,28 +4,49 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-RECOMMENDED_SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
+Result = TypeVar("Result")
+
+# Settings that suit this data. They change speed only, and never overrule a value that is already set.
+TUNING = {
     # Split a hot join key even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Readings compress to about two bytes a row, so a few megabytes are already a full task.
+    # Hash instead of sorting once every partition of one join side has been measured to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Readings compress to about two bytes a row, so a megabyte is already a full task.
     "spark.sql.files.openCostInBytes": "512k",
-    # A table has one folder per month; listing a few hundred is quicker than starting a job for it.
+    # A table has a folder per month; listing a few hundred is quicker than starting a job for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+}
+
+_AT_START = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_PARALLEL_STEPS = 8
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings. The library also works in any other session."""
-    builder = SparkSession.builder.appName("weatherloom").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """A tuned session. The library also works in any other session."""
+    builder = SparkSession.builder.appName("weatherloom").config(map={**_AT_START, **(settings or {})})
+    return tune((builder.master(master) if master else builder).getOrCreate())
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply those of ``TUNING`` that the session leaves unset."""
+    settings = spark.conf
+    for name, value in TUNING.items():
+        if settings.get(name, None) is None:
+            settings.set(name, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,7 +55,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="weatherloom-"))
     return context.getCheckpointDir()
@@ -54,3 +75,15 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     path = scratch_folder(spark, label)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run independent steps at once, so that one's last tasks don't leave the cluster idle.
+
+    Every step runs to its end even if another fails; the first failure is then raised.
+    """
+    if len(steps) < 2:
+        return [step() for step in steps]
+    with ThreadPoolExecutor(_PARALLEL_STEPS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

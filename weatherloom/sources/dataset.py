@@ -6,15 +6,16 @@ from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from weatherloom import schemas
-from weatherloom.functions.dates import date_text_between
-from weatherloom.operators import series, staging
-from weatherloom.operators.dashboard import filter_fact
-from weatherloom.sources.downloads import LineTables
+from weatherloom.functions.dates import date_text_between, with_month
+from weatherloom.operators import dashboard, series, staging
+from weatherloom.sources.inputs import Inputs
+from weatherloom.sources.table import Table
 from weatherloom.sources.warehouse import Warehouse
 
+Span = tuple[date, date]
+
 # The name under which SQL users find each table or view, and the attribute that holds it.
 VIEWS = {
     "lake_observations": "raw_observations",
@@ -27,44 +28,20 @@ VIEWS = {
 }
 
 
-class Dataset:
-    """A folder of ``<name>.parquet`` tables, each a file or a folder. The later layers are lazy views."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = str(folder).rstrip("/")
-
-    @cached_property
-    def raw_observations(self) -> DataFrame:
-        return self._read("raw_observations", schemas.RAW_OBSERVATIONS)
-
-    @cached_property
-    def raw_stations(self) -> DataFrame:
-        return self._read("raw_stations", schemas.RAW_STATIONS)
+class Dataset(Inputs):
+    """A folder of input tables, with the later layers as lazy views.
 
-    @cached_property
-    def observation_lines(self) -> DataFrame:
-        return self._read("observation_lines", schemas.OBSERVATION_LINES)
+    With a ``span`` those layers hold only its days, and skip the files and row groups of others.
+    """
 
-    @cached_property
-    def station_lines(self) -> DataFrame:
-        return self._read("station_lines", schemas.STATION_LINES)
-
-    @cached_property
-    def observation_updates(self) -> DataFrame:
-        return self._read("observation_updates", schemas.OBSERVATION_UPDATES)
-
-    @cached_property
-    def dashboard_filters(self) -> DataFrame:
-        return self._read("dashboard_filters", schemas.DASHBOARD_FILTERS)
-
-    @cached_property
-    def downloads(self) -> LineTables:
-        return LineTables(self.observation_lines, self.station_lines)
+    def __init__(self, spark: SparkSession, folder: str, span: Span | None = None):
+        super().__init__(spark, folder)
+        self.span = span
 
     @cached_property
     def measurements(self) -> DataFrame:
-        return staging.to_measurements(self.raw_observations)
+        observations = self.raw_observations
+        return staging.to_measurements(observations.where(date_text_between(*self.span)) if self.span else observations)
 
     @cached_property
     def staged_measurements(self) -> DataFrame:
@@ -80,16 +57,19 @@ class Dataset:
 
     @cached_property
     def summary(self) -> DataFrame:
-        return staging.daily_summary(self.fact)
+        return staging.daily_summary_of_views(self.staged_measurements, self.staged_stations)
 
     @cached_property
     def positions(self) -> DataFrame:
         return series.station_positions(self.staged_stations)
 
-    def fact_between(self, start: date, end: date) -> DataFrame:
-        """The fact rows of a range of days, skipping the files and row groups of other days."""
-        measurements = staging.to_measurements(self.raw_observations.where(date_text_between(start, end)))
-        return staging.fact_rows(staging.stage_measurements(measurements), self.staged_stations)
+    def station_totals(self, *keys: str) -> DataFrame:
+        """The fact rows' count and sum per station, element and ``keys``."""
+        return dashboard.station_totals(self.staged_measurements, self.staged_stations, keys)
+
+    def totals(self, *keys: str) -> DataFrame:
+        """The fact rows' count and sum by at least country, element and ``keys``, from the cheapest source."""
+        return self.station_totals(*keys)
 
     def station_days(self, *elements: str) -> DataFrame:
         """One row per station and day; naming the ``elements`` needed spares reading the others."""
@@ -109,15 +89,12 @@ class Dataset:
         for name in VIEWS:
             self.view(name)
 
-    def _read(self, name: str, columns: StructType) -> DataFrame:
-        return self.spark.read.schema(columns).parquet(f"{self.folder}/{name}.parquet").select(*columns.names)
-
 
 class StoredDataset(Dataset):
     """A warehouse. Layers that have been built are read as stored; the others stay views."""
 
-    def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse.spark, warehouse.root)
+    def __init__(self, warehouse: Warehouse, span: Span | None = None):
+        super().__init__(warehouse.spark, warehouse.root, span)
         self.warehouse = warehouse
 
     @cached_property
@@ -126,28 +103,31 @@ class StoredDataset(Dataset):
 
     @cached_property
     def raw_stations(self) -> DataFrame:
-        return self.warehouse.stations.read()
+        return self.warehouse.raw_stations()
 
     @cached_property
     def measurements(self) -> DataFrame:
         table = self.warehouse.measurements
-        return table.read().select(*schemas.MEASUREMENTS.names) if table.version else super().measurements
+        return self._stored(table).selectExpr(*schemas.MEASUREMENTS.names) if table.version else super().measurements
 
     @cached_property
     def fact(self) -> DataFrame:
         table = self.warehouse.fact
-        return table.read() if table.version else super().fact
+        return self._stored(table) if table.version else super().fact
 
     @cached_property
     def summary(self) -> DataFrame:
         table = self.warehouse.summary
-        return table.read() if table.version else super().summary
+        return self._stored(table) if table.version else super().summary
+
+    def totals(self, *keys: str) -> DataFrame:
+        return with_month(self.summary) if self.warehouse.summary.version else super().totals(*keys)
 
-    def fact_between(self, start: date, end: date) -> DataFrame:
-        return filter_fact(self.fact, start=start, end=end)
+    def _stored(self, table: Table) -> DataFrame:
+        return table.read_between(*self.span) if self.span else table.read()
 
 
-def open_data(spark: SparkSession, folder: str) -> Dataset:
+def open_data(spark: SparkSession, folder: str, span: Span | None = None) -> Dataset:
     """Open ``folder`` as a warehouse if it is one, else as a folder of Parquet tables."""
     warehouse = Warehouse(spark, folder)
-    return StoredDataset(warehouse) if warehouse.exists() else Dataset(spark, folder)
+    return StoredDataset(warehouse, span) if warehouse.exists() else Dataset(spark, folder, span)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -55,19 +56,16 @@ class TextDownloads:
 
 @dataclass(frozen=True)
 class LineTables:
-    """Downloads that are already held as tables of numbered lines."""
+    """Downloads that are already held as tables of numbered lines. Each table is opened when needed."""
 
-    observations: DataFrame
-    stations: DataFrame
+    all_lines: Callable[[], DataFrame]
+    station_lines: Callable[[], DataFrame]
 
     def years(self) -> set[int]:
-        return {row.file_year for row in self.observations.select("file_year").distinct().collect()}
+        return {year for (year,) in self.all_lines().select("file_year").distinct().collect()}
 
     def observation_lines(self, year: int) -> DataFrame:
-        return self.observations.where(F.col("file_year") == year)
-
-    def station_lines(self) -> DataFrame:
-        return self.stations
+        return self.all_lines().where(f"file_year = {year:d}")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

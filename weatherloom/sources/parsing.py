@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from weatherloom.functions.countries import country_code
 from weatherloom.functions.dates import with_real_date
-from weatherloom.functions.text import is_blank, matches, strip
-from weatherloom.schemas import OBSERVATION, RAW_STATIONS
+from weatherloom.functions.text import is_blank, matches, quoted, strip
+from weatherloom.schemas import OBSERVATION, RAW_OBSERVATIONS, RAW_STATIONS
 
 # First and last character of each field of the fixed-width station list, counted from 1.
 STATION_FIELDS = {
@@ -43,42 +43,35 @@ def read_station_fields(lines: DataFrame) -> DataFrame:
             for name, (first, last) in STATION_FIELDS.items()
         )
     )
-    accepted = F.lit(True)
-    for name in STATION_NUMBERS:
-        accepted &= matches(F.col(name), f"{DECIMAL}|{NOT_A_NUMBER}")
-    numbers = (F.nanvl(F.col(name).try_cast("double"), F.lit(None)).alias(name) for name in STATION_NUMBERS)
+    latitude, longitude, elevation = (matches(name, f"{DECIMAL}|{NOT_A_NUMBER}") for name in STATION_NUMBERS)
+    numbers = (F.expr(f"nanvl(try_cast({name} AS double), NULL) AS {name}") for name in STATION_NUMBERS)
+    accepted = latitude & longitude & elevation
     return fields.select("station_id", country_code(), *numbers, "station_name", accepted.alias("accepted"))
 
 
 def parse_stations(lines: DataFrame) -> DataFrame:
     """The usable lines of the station list as raw stations, unfiltered and with repeats."""
-    return read_station_fields(lines).where("accepted").select(*RAW_STATIONS.names)
+    return read_station_fields(lines).where("accepted").selectExpr(*RAW_STATIONS.names)
 
 
 def parse_observations(lines: DataFrame, header: bool = True) -> DataFrame:
-    """One row per data line of the yearly files, with ``rejected`` telling if it cannot be typed.
+    """One row per data line of the yearly files. Only a rejected line keeps its text, in ``line``.
 
     Blank lines go, and with ``header`` each file's first line, whatever it holds. A line is
-    rejected if it has too many fields or a value that is not an integer; only then is its text
-    kept, in ``line``. All other fields stay as they are: untrimmed, and dates unchecked.
+    rejected if it has too many fields or a value that is not an integer. All other fields stay as
+    they are: untrimmed, and dates unchecked.
     """
-    rejected = _too_many_fields() | _bad_value()
-    return (
-        _split(lines, header)
-        .withColumn("rejected", rejected)
-        .withColumns(
-            {
-                "data_value": F.when(~F.col("rejected"), F.col("data_value").try_cast("bigint")),
-                "line": F.when(F.col("rejected"), F.col("line")),
-            }
-        )
-        .select("file_year", "line_no", *OBSERVATION.names, "rejected", "line")
-    )
+    judged = _split(lines, header).withColumn("rejected", _too_many_fields() | _bad_value())
+    typed = {"data_value": "if(rejected, NULL, try_cast(data_value AS bigint)) AS data_value"}
+    columns = (typed.get(name, name) for name in RAW_OBSERVATIONS.names)
+    return judged.selectExpr(*columns, "line_no", "if(rejected, line, NULL) AS line")
 
 
-def accepted_observations(parsed: DataFrame, *extra: str) -> DataFrame:
-    """The parsed lines that were not rejected, as raw observations with any ``extra`` columns."""
-    return parsed.where(~F.col("rejected")).select(*OBSERVATION.names, "file_year", *extra)
+def accepted_observations(lines: DataFrame, header: bool = True) -> DataFrame:
+    """The data lines that can be typed, as raw observations."""
+    # Exploding a one-element array keeps Catalyst from splitting each line again for every test on it.
+    parsed = parse_observations(lines, header).selectExpr("inline(array(struct(*)))")
+    return parsed.where("line IS NULL").drop("line_no", "line")
 
 
 def faulty_lines(lines: DataFrame, header: bool = True) -> DataFrame:
@@ -90,26 +83,26 @@ def faulty_lines(lines: DataFrame, header: bool = True) -> DataFrame:
         F.when(_too_many_fields(), "too_many_fields")
         .when(_bad_value(), "bad_value")
         .when(F.col("field_count") < FIELD_COUNT, "too_few_fields")
-        .when(~matches(F.col("station_id"), "[A-Z0-9]{11}"), "bad_station_id")
-        .when(F.col("measurement_date").isNull(), "bad_date")
+        .when(~matches("station_id", "[A-Z0-9]{11}"), "bad_station_id")
+        .when(F.isnull("measurement_date"), "bad_date")
         .when(F.year("measurement_date") != F.col("file_year"), "wrong_year")
-        .when(~matches(F.col("element"), "[A-Z0-9]{4}"), "bad_element")
+        .when(~matches("element", "[A-Z0-9]{4}"), "bad_element")
     )
     checked = with_real_date(_split(lines, header)).select("file_year", "line_no", "line", reason.alias("reason"))
-    return checked.where(F.col("reason").isNotNull())
+    return checked.where("reason IS NOT NULL")
 
 
 def _split(lines: DataFrame, header: bool) -> DataFrame:
     """Cut data lines at their commas into text fields. Quotes are ordinary characters."""
     data = lines.where(~is_blank("line"))
     if header:
-        data = data.where(F.col("line_no") != 1)
-    cut = data.withColumn("fields", F.split("line", ",", FIELD_COUNT + 1))
-    fields = {}
-    for index, name in enumerate(OBSERVATION.names):
-        field = F.get("fields", index)
-        fields[name] = F.when(~field.isin(*NULL_TOKENS), field)
-    return cut.withColumns({**fields, "field_count": F.size("fields")}).drop("fields")
+        data = data.where("line_no != 1")
+    fields = (
+        f"if(get(fields, {index}) IN ({quoted(NULL_TOKENS)}), NULL, get(fields, {index})) AS {name}"
+        for index, name in enumerate(OBSERVATION.names)
+    )
+    cut = data.selectExpr("*", f"split(line, ',', {FIELD_COUNT + 1}) AS fields")
+    return cut.selectExpr("file_year", "line_no", "line", *fields, "size(fields) AS field_count")
 
 
 def _too_many_fields() -> Column:
@@ -117,4 +110,4 @@ def _too_many_fields() -> Column:
 
 
 def _bad_value() -> Column:
-    return F.col("data_value").isNotNull() & ~matches(F.col("data_value"), INTEGER)
+    return F.isnotnull("data_value") & ~matches("data_value", INTEGER)

@@ -4,7 +4,7 @@ Spark's overwrite mode deletes before it writes, so a job that stops leaves a ta
 written. Here every write goes to a folder of its own, and a small manifest, written last, lists the
 partition folders that make up the table::
 
-    <table>/write=<id>/measurement_year=2024/measurement_month=7/part-*.parquet
+    <table>/write=<id>/period=2024-07-01/part-*.parquet
     <table>/_versions/0000000042.json
 
 A stopped job therefore changes nothing, and a running reader keeps the version that it opened.
@@ -12,27 +12,31 @@ A stopped job therefore changes nothing, and a running reader keeps the version
 
 from __future__ import annotations
 
+import calendar
 import json
+import threading
 import uuid
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from weatherloom.functions.dates import with_month
+from weatherloom.functions.dates import is_between, is_on
 from weatherloom.operators.sizes import scanned_bytes
-from weatherloom.schemas import MONTH, STRING, schema
 from weatherloom.sources.storage import Folder
 
-Partition = tuple[int | bool | None, ...]
+Marks = Mapping[str, object]
 
-BY_MONTH = tuple(MONTH.names)
+# The partition column of dated tables: the first day of the month, or the day itself.
+PERIOD = "period"
 
-# From this input size on a partition spans many files, and each cluster key gets files of its own.
-CLUSTER_ACROSS_FILES_BYTES = 16 * 2**30
+# From this input size on, a day fills files of its own, and so does a country's element within it.
+LARGE_INPUT_BYTES = 64 * 2**30
+
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -43,133 +47,232 @@ class ConcurrentWriteError(RuntimeError):
 class Layout:
     """A table's columns and how its rows are arranged in files.
 
-    ``partition_by`` names integer or boolean columns. ``optional`` columns are stored as null when
-    the written rows lack them.
+    ``optional`` columns are stored as null when the written rows lack them. ``rejected_text`` names
+    an extra column: rows that have it are set aside by the same write, and hidden from readers.
     """
 
     columns: StructType
-    partition_by: tuple[str, ...] = ()
+    partition_by: str | None = None
     cluster_by: tuple[str, ...] = ()
-    sort_by: tuple[str, ...] = ()
     optional: tuple[str, ...] = ()
+    rejected_text: str | None = None
+
+    @property
+    def levels(self) -> list[str]:
+        """The columns that name a write's folders, outermost first."""
+        return [name for name in (self.partition_by, self.rejected_text and "rejected") if name]
 
 
 class Table:
     """One table, as of the version that was current when it was opened or that it last wrote.
 
-    Wherever partitions are selected, a prefix will do: ``(2024,)`` means every month of 2024.
     ``marks`` are notes that are committed together with the rows, such as a stream's last batch.
+    A dated table is partitioned by ``grain``, 'day' or 'month'. Unless one is given it is chosen
+    by size whenever the table is written whole.
     """
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout):
+    def __init__(self, spark: SparkSession, path: str, layout: Layout, grain: str | None = None):
         self.spark, self.path, self.layout = spark, path, layout
+        self._chosen_grain = grain
         self._versions = Folder(spark, f"{path}/_versions")
+        self._committing = threading.Lock()
         newest = self._versions.find_last("*.json")
         manifest = json.loads(self._versions.read_text(newest)) if newest else {}
         self.version: int = manifest.get("version", 0)
+        self.grain: str = manifest.get("grain", grain or "month")
         self.marks: dict[str, object] = manifest.get("marks", {})
         self.folders: list[str] = manifest.get("folders", [])
 
-    def partitions(self) -> Counter[Partition]:
+    def read(self) -> DataFrame:
+        """The table's rows. An unwritten table is empty."""
+        return self._read(self.folders)
+
+    def read_between(self, start: date, end: date) -> DataFrame:
+        """The rows of a range of days. Other periods' folders are not even listed."""
+        folders = self.folders
+        if self.layout.partition_by == PERIOD:
+            folders = [name for name in folders if self._period_of(start) <= _partition_of(name) <= str(end)]
+        return self._read(folders).where(is_between(start, end))
+
+    def read_days(self, days: Collection[date]) -> DataFrame:
+        """The rows of some days."""
+        return self._read(self._folders_of(days)).where(is_on(days))
+
+    def read_rejected(self) -> DataFrame:
+        """The rows that were set aside, with the text that caused it."""
+        return self._read(self.folders, rejected=True)
+
+    def partitions(self) -> Counter[str]:
         """The partitions that hold rows, each with the number of writes that it is made of."""
-        return Counter(_partition_of(folder) for folder in self.folders)
+        return Counter(_partition_of(name) for name in self.folders if not _is_rejected(name))
+
+    def days_changed_since(self, version: int) -> set[date] | None:
+        """The days whose rows may differ from those of an earlier version; None if any row may."""
+        changed: set[date] = set()
+        for later in range(version + 1, self.version + 1):
+            days = json.loads(self._versions.read_text(_manifest_name(later)))["changed_days"]
+            if days is None:
+                return None
+            changed.update(map(date.fromisoformat, days))
+        return changed
+
+    def replace(self, rows: DataFrame, *, marks: Marks | None = None, gather: bool = True) -> None:
+        """Put ``rows`` in the place of the whole table.
+
+        Rows that already come roughly by partition need no ``gather``, which is a shuffle. A large
+        input is gathered anyway, or each of its many tasks would leave small files for its stragglers.
+        """
+        large = scanned_bytes(rows) >= LARGE_INPUT_BYTES
+        grain = self._chosen_grain or ("day" if large else "month")
+        rows = self._conform(rows, grain)
+        written = self._write(self._gather(rows, large) if gather or large else rows)
+        self._commit(written, self.folders, marks, grain=grain)
 
-    def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
-        """The table's rows, or those of some partitions. An unwritten table is empty."""
-        return self._read(_within(self.folders, partitions))
+    def replace_partition(self, value: object, rows: DataFrame, *, marks: Callable[[], Marks] = dict) -> None:
+        """Put ``rows``, which must all belong there, in the place of one partition.
 
-    def replace(
-        self,
-        rows: DataFrame,
-        partitions: Iterable[Partition] | None = None,
-        *,
-        marks: Mapping[str, object] | None = None,
-        shuffle: bool = True,
-    ) -> None:
-        """Put ``rows`` in the place of the whole table, or of some partitions.
+        ``marks`` is called once the rows are written, so it can tell what the write has observed.
+        """
+        written = self._write(self._conform(rows, self.grain))
+        replaced = [name for name in self.folders if _partition_of(name) == str(value)]
+        if any(_partition_of(name) != str(value) for name in written):
+            raise ValueError(f"Some rows for {self.path} lie outside the partition {value}.")
+        self._commit(written, replaced, marks())
 
-        Pass ``shuffle=False`` if the rows already come grouped by partition.
+    def replace_days(self, days: Collection[date], rows: DataFrame, *, marks: Marks | None = None) -> None:
+        """Put ``rows``, which must all be dated so, in the place of those of some days.
+
+        Other days of the same periods are copied without a shuffle, and other periods stay untouched.
         """
-        partitions = None if partitions is None else set(partitions)
-        written = self._write(rows, shuffle)
-        if _within(written, partitions) != written:
-            raise ValueError(f"Some rows for {self.path} lie outside the partitions that they replace.")
-        replaced = set(_within(self.folders, partitions))
-        self._commit([folder for folder in self.folders if folder not in replaced] + written, marks)
-
-    def append(self, rows: DataFrame, *, marks: Mapping[str, object] | None = None, shuffle: bool = True) -> DataFrame:
-        """Add ``rows``, and return them as stored."""
-        written = self._write(rows, shuffle)
-        self._commit(self.folders + written, marks)
+        replaced = self._folders_of(days)
+        rows = self._gather(self._conform(rows.where(is_on(days)), self.grain), self.grain == "day")
+        if self.layout.partition_by != PERIOD or self.grain != "day":
+            rows = rows.union(self._conform(self._read(replaced).where(~is_on(days)), self.grain))
+        self._commit(self._write(rows) if days else [], replaced if days else [], marks, days=days)
+
+    def append(self, rows: DataFrame, *, marks: Marks | None = None, gather: bool = True) -> DataFrame:
+        """Add ``rows``, and return them as stored. Without ``gather`` they are written where they are."""
+        rows = self._conform(rows, self.grain)
+        written = self._write(self._gather(rows, self.grain == "day") if gather else rows)
+        self._commit(written, [], marks, days=self._days_in(written))
         return self._read(written)
 
+    def compact(self, min_writes: int = 2) -> list[str]:
+        """Rewrite the partitions that are made of ``min_writes`` or more writes, and name them."""
+        scattered = {name for name, writes in self.partitions().items() if writes >= min_writes}
+        replaced = [name for name in self.folders if _partition_of(name) in scattered and not _is_rejected(name)]
+        if replaced:
+            rows = self._conform(self._read(replaced), self.grain)
+            self._commit(self._write(self._gather(rows, self.grain == "day")), replaced, None, days=())
+        return sorted(scattered)
+
     def unused_folders(self) -> list[str]:
         """Folders that this version no longer needs, for the storage's retention rule to expire."""
-        pattern = "/".join(["write=*", *(f"{name}=*" for name in self.layout.partition_by)])
         used = set(self.folders)
-        return [f"{self.path}/{name}" for name in Folder(self.spark, self.path).find(pattern) if name not in used]
-
-    def _read(self, folders: list[str]) -> DataFrame:
-        columns = self.layout.columns
-        if not folders:
+        return [f"{self.path}/{name}" for name in self._find("write=*") if name not in used]
+
+    def _read(self, folders: Iterable[str], rejected: bool = False) -> DataFrame:
+        columns = StructType(list(self.layout.columns))
+        if rejected:
+            columns.add(self.layout.rejected_text, "string")
+        paths = [f"{self.path}/{name}" for name in folders if _is_rejected(name) == rejected]
+        if not paths:
             return empty_rows(self.spark, columns)
-        reader = self.spark.read.schema(schema(columns, write=STRING)).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(*columns.names)
-
-    def _write(self, rows: DataFrame, shuffle: bool) -> list[str]:
-        name = f"write={uuid.uuid4().hex}"
-        partition_by = self.layout.partition_by
-        arranged = self._arrange(self._conform(rows), shuffle)
-        arranged.write.partitionBy(*partition_by).option("compression", "zstd").parquet(f"{self.path}/{name}")
-        return Folder(self.spark, self.path).find("/".join([name, *(f"{column}=*" for column in partition_by)]))
-
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        if self.layout.partition_by == BY_MONTH:
-            rows = with_month(rows)
-        absent = set(self.layout.optional) - set(rows.columns)
-        return rows.selectExpr(
-            *(
-                f"cast({'NULL' if field.name in absent else field.name} AS {field.dataType.simpleString()}) {field.name}"
-                for field in self.layout.columns
-            )
-        )
-
-    def _arrange(self, rows: DataFrame, shuffle: bool) -> DataFrame:
+        reader = self.spark.read.schema(columns)
+        if self.layout.partition_by in columns.names:
+            return reader.option("basePath", self.path).parquet(*paths).selectExpr(*columns.names)
+        return reader.parquet(*paths)
+
+    def _conform(self, rows: DataFrame, grain: str) -> DataFrame:
+        """``rows`` with the declared columns and types, and the columns that name their folder."""
+        layout, present = self.layout, set(rows.columns)
+        columns = [
+            f"cast({'NULL' if name in layout.optional and name not in present else name} AS {kind}) AS {name}"
+            for name, kind in ((field.name, field.dataType.simpleString()) for field in layout.columns)
+        ]
+        if layout.partition_by == PERIOD:
+            columns.append(f"""{"measurement_date" if grain == "day" else "trunc(measurement_date, 'MM')"} AS period""")
+        if layout.rejected_text:
+            text = layout.rejected_text if layout.rejected_text in present else "string(NULL)"
+            columns += [f"{text} AS {layout.rejected_text}", f"{text} IS NOT NULL AS rejected"]
+        return rows.selectExpr(*columns)
+
+    def _gather(self, rows: DataFrame, by_cluster: bool) -> DataFrame:
+        """Bring each partition's rows together. Unlike repartition, rebalance splits a key that is too big."""
         layout = self.layout
-        if shuffle:
-            large = scanned_bytes(rows) >= CLUSTER_ACROSS_FILES_BYTES
-            # Unlike repartition, rebalance splits a key that is too big for one file.
-            rows = rows.hint("rebalance", *layout.partition_by, *(layout.cluster_by if large else ()))
-        order = [*layout.partition_by, *layout.cluster_by, *layout.sort_by]
-        return rows.sortWithinPartitions(*order) if order else rows
-
-    def _commit(self, folders: list[str], marks: Mapping[str, object] | None) -> None:
-        manifest = {"version": self.version + 1, "marks": {**self.marks, **(marks or {})}, "folders": folders}
-        try:
-            self._versions.create_text(f"{manifest['version']:010d}.json", json.dumps(manifest, indent=1))
-        except FileExistsError as error:
-            raise ConcurrentWriteError(f"{self.path} has changed since version {self.version}.") from error
-        self.version, self.marks, self.folders = manifest["version"], manifest["marks"], folders
+        keys = [*layout.levels[:1], *(layout.cluster_by if by_cluster and layout.partition_by else ())]
+        return rows.hint("rebalance", *keys)
+
+    def _write(self, rows: DataFrame) -> list[str]:
+        name, levels = f"write={uuid.uuid4().hex}", self.layout.levels
+        if self.layout.cluster_by:
+            rows = rows.sortWithinPartitions(*levels, *self.layout.cluster_by)
+        rows.write.parquet(f"{self.path}/{name}", partitionBy=levels, compression="zstd")
+        return self._find(name)
+
+    def _find(self, write: str) -> list[str]:
+        return Folder(self.spark, self.path).find("/".join([write, *(f"{name}=*" for name in self.layout.levels)]))
+
+    def _commit(
+        self,
+        added: list[str],
+        removed: list[str],
+        marks: Marks | None,
+        days: Iterable[date] | None = None,
+        grain: str | None = None,
+    ) -> None:
+        with self._committing:
+            manifest = {
+                "version": self.version + 1,
+                "grain": grain or self.grain,
+                "marks": {**self.marks, **(marks or {})},
+                "folders": sorted(set(self.folders).difference(removed).union(added)),
+                "changed_days": None if days is None else sorted(map(str, days)),
+            }
+            try:
+                self._versions.create_text(_manifest_name(manifest["version"]), json.dumps(manifest, indent=1))
+            except FileExistsError as error:
+                raise ConcurrentWriteError(f"{self.path} has changed since version {self.version}.") from error
+            self.version, self.grain = manifest["version"], manifest["grain"]
+            self.marks, self.folders = manifest["marks"], manifest["folders"]
+
+    def _period_of(self, day: date) -> str:
+        return str(day if self.grain == "day" else day.replace(day=1))
+
+    def _folders_of(self, days: Iterable[date]) -> list[str]:
+        if self.layout.partition_by != PERIOD:
+            return self.folders
+        periods = set(map(self._period_of, days))
+        return [name for name in self.folders if _partition_of(name) in periods]
+
+    def _days_in(self, folders: list[str]) -> list[date] | None:
+        periods = set(map(_partition_of, folders))
+        if self.layout.partition_by != PERIOD or _NULL_PARTITION in periods:
+            return None
+        starts = list(map(date.fromisoformat, periods))
+        if self.grain == "day":
+            return starts
+        return [first.replace(day=day + 1) for first in starts for day in range(_month_length(first))]
 
 
 def empty_rows(spark: SparkSession, columns: StructType) -> DataFrame:
     """No rows, in a form that the optimizer recognises as empty."""
-    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in columns)).limit(0)
+    nulls = ", ".join(f"cast(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in columns)
+    return spark.sql(f"SELECT {nulls} LIMIT 0")
+
+
+def _manifest_name(version: int) -> str:
+    return f"{version:010d}.json"
 
 
-def months_of(rows: DataFrame) -> list[Partition]:
-    """The monthly partitions that ``rows`` fall into. The calendar bounds their number."""
-    return [tuple(month) for month in with_month(rows).select(*BY_MONTH).distinct().collect()]
+def _partition_of(folder: str) -> str:
+    levels = folder.split("/")
+    return levels[1].partition("=")[2] if len(levels) > 1 else ""
 
 
-def _partition_of(folder: str) -> Partition:
-    values = (level.partition("=")[2] for level in folder.split("/")[1:])
-    return tuple(None if value == "__HIVE_DEFAULT_PARTITION__" else json.loads(value) for value in values)
+def _is_rejected(folder: str) -> bool:
+    return folder.endswith("/rejected=true")
 
 
-def _within(folders: list[str], partitions: Iterable[Partition] | None) -> list[str]:
-    if partitions is None:
-        return folders
-    wanted = set(partitions)
-    lengths = {len(partition) for partition in wanted}
-    return [folder for folder in folders if any(_partition_of(folder)[:length] in wanted for length in lengths)]
+def _month_length(day: date) -> int:
+    return calendar.monthrange(day.year, day.month)[1]

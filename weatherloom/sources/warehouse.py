@@ -2,52 +2,58 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weatherloom import schemas
-from weatherloom.schemas import BIGINT, BOOLEAN, STRING, schema
-from weatherloom.session import scratch_folder
-from weatherloom.sources.parsing import accepted_observations
+from weatherloom.schemas import BIGINT, STRING, schema
+from weatherloom.session import scratch_folder, tune
+from weatherloom.sources.inputs import Inputs
 from weatherloom.sources.storage import Folder
-from weatherloom.sources.table import BY_MONTH, Layout, Table
+from weatherloom.sources.table import PERIOD, Layout, Table
 
-# Dashboards filter by date, country and element; these are the keys that files can be skipped by.
-CLUSTERED_BY_MONTH = {
-    "partition_by": BY_MONTH,
-    "cluster_by": ("country_code", "element"),
-    "sort_by": ("measurement_date", "station_id"),
-}
+# Dashboards filter by date, country and element, so these are the keys that files can be skipped by.
+CLUSTERED = {"partition_by": PERIOD, "cluster_by": ("country_code", "element")}
+
+SUMMARY_LAYOUT = Layout(schemas.SUMMARY, cluster_by=("element", "measurement_date"))
 
 LAYOUTS = {
     "lake/stations": Layout(schemas.RAW_STATIONS),
-    # Rejected lines get a folder beside their year's rows, so that one pass and one commit land both.
     "lake/observations": Layout(
-        schema(schemas.RAW_OBSERVATIONS, line_no=BIGINT, line=STRING, rejected=BOOLEAN),
-        partition_by=("file_year", "rejected"),
-        optional=("line_no", "line"),
+        schema(schemas.RAW_OBSERVATIONS, line_no=BIGINT), partition_by="file_year", rejected_text="line"
     ),
-    "lake/quarantine": Layout(schema(schemas.OBSERVATION_LINES, reason=STRING), partition_by=("file_year",)),
+    "lake/quarantine": Layout(schema(schemas.OBSERVATION_LINES, reason=STRING), partition_by="file_year"),
+    "lake/station_changes": Layout(schema(schemas.RAW_STATIONS, status=STRING)),
     # A merged row remembers its delivery, so that an older correction can never displace it.
     "marts/measurements": Layout(
-        schema(schemas.MEASUREMENTS, schemas.DELIVERY, schemas.MONTH),
+        schema(schemas.MEASUREMENTS, schemas.DELIVERY),
         optional=tuple(schemas.DELIVERY.names),
-        **CLUSTERED_BY_MONTH,
+        rejected_text="malformed_date",
+        **CLUSTERED,
     ),
-    "marts/malformed_dates": Layout(schemas.RAW_OBSERVATIONS),
-    "marts/station_changes": Layout(schema(schemas.RAW_STATIONS, status=STRING)),
-    "marts/fact": Layout(schemas.FACT, **CLUSTERED_BY_MONTH),
-    "marts/summary": Layout(schemas.SUMMARY, sort_by=("element", "measurement_date", "country_code")),
+    "marts/fact": Layout(schemas.FACT, **CLUSTERED),
+    "marts/summary": SUMMARY_LAYOUT,
     "marts/test_results": Layout(schemas.TEST_RESULTS),
 }
 
+_ARCHIVE_NOTE = "lake/archive.txt"
+
 
 class Warehouse:
-    """Opens tables by name. Each access opens the table anew, at its newest version."""
+    """Opens tables by name. Each access opens the table anew, at its newest version.
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
+    ``grain`` fixes how dated tables are partitioned, by 'day' or 'month'; by default their size decides.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, grain: str | None = None):
+        if grain not in (None, "day", "month"):
+            raise ValueError(f"The grain must be 'day' or 'month', not {grain!r}.")
+        self.spark = tune(spark)
         self.root = str(root).rstrip("/")
+        self.grain = grain
+        self._folder = Folder(spark, self.root)
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> Warehouse:
@@ -55,12 +61,19 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, label))
 
     def exists(self) -> bool:
-        folder = Folder(self.spark, self.root)
-        return folder.has("lake") or folder.has("marts")
+        return self._folder.has("lake") or self._folder.has("marts")
+
+    def adopt(self, archive: str) -> Warehouse:
+        """Start the lake from the ``raw_observations`` and ``raw_stations`` tables in a folder.
+
+        They are read in place and never changed. A year or station list that is landed later hides theirs.
+        """
+        self._folder.create_text(_ARCHIVE_NOTE, str(archive))
+        return self
 
     def table(self, name: str, layout: Layout | None = None) -> Table:
         """One of the standard tables, or with ``layout`` a table of the caller's own."""
-        return Table(self.spark, f"{self.root}/{name}", layout or LAYOUTS[name])
+        return Table(self.spark, f"{self.root}/{name}", layout or LAYOUTS[name], self.grain)
 
     @property
     def stations(self) -> Table:
@@ -75,16 +88,12 @@ class Warehouse:
         return self.table("lake/quarantine")
 
     @property
-    def measurements(self) -> Table:
-        return self.table("marts/measurements")
-
-    @property
-    def malformed_dates(self) -> Table:
-        return self.table("marts/malformed_dates")
+    def station_changes(self) -> Table:
+        return self.table("lake/station_changes")
 
     @property
-    def station_changes(self) -> Table:
-        return self.table("marts/station_changes")
+    def measurements(self) -> Table:
+        return self.table("marts/measurements")
 
     @property
     def fact(self) -> Table:
@@ -98,10 +107,26 @@ class Warehouse:
     def test_results(self) -> Table:
         return self.table("marts/test_results")
 
-    def raw_observations(self, *extra: str) -> DataFrame:
-        """All landed yearly files as one table, with any ``extra`` columns such as ``line_no``."""
-        return accepted_observations(self.observations.read(), *extra)
-
-    def rejected_lines(self) -> DataFrame:
-        """The lines that landing could not type and has set aside."""
-        return self.observations.read().where(F.col("rejected")).select(*schemas.OBSERVATION_LINES.names)
+    def raw_stations(self) -> DataFrame:
+        """The landed station list."""
+        table, archive = self.stations, self._archive()
+        return archive.raw_stations if archive and not table.version else table.read()
+
+    def raw_observations(self) -> DataFrame:
+        """All landed yearly files as one table."""
+        table, archive = self.observations, self._archive()
+        landed = table.read().drop("line_no")
+        if not archive:
+            return landed
+        hidden = [int(name) for name in table.marks if name.isdigit()]
+        return archive.raw_observations.where(~F.col("file_year").isin(hidden)).union(landed)
+
+    def landed_years(self, years: Collection[int]) -> set[int]:
+        """Those of ``years`` that the lake has rows of."""
+        if not self._archive():
+            return set(map(int, self.observations.partitions())).intersection(years)
+        wanted = self.raw_observations().select("file_year").where(F.col("file_year").isin(list(years)))
+        return {year for (year,) in wanted.distinct().collect()}
+
+    def _archive(self) -> Inputs | None:
+        return Inputs(self.spark, self._folder.read_text(_ARCHIVE_NOTE)) if self._folder.has(_ARCHIVE_NOTE) else None
