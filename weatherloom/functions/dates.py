@@ -8,6 +8,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A first and a last day, both included.
+Span = tuple[date, date]
+
 # The five whole years that reports and normals cover unless told otherwise.
 STUDY_YEARS = (2020, 2024)
 STUDY_SPAN = (date(STUDY_YEARS[0], 1, 1), date(STUDY_YEARS[1], 12, 31))
@@ -44,15 +47,15 @@ def date_text_between(start: date, end: date) -> Column:
     return F.expr(f"date BETWEEN '{low}' AND '{high}'")
 
 
-def is_between(start: date, end: date) -> Column:
-    """True if ``measurement_date`` lies from ``start`` to ``end``, both included."""
-    return F.expr(f"measurement_date BETWEEN DATE '{start}' AND DATE '{end}'")
+def is_between(start: date, end: date, column: str = "measurement_date") -> Column:
+    """True if the date lies from ``start`` to ``end``, both included."""
+    return F.expr(f"{column} BETWEEN DATE '{start}' AND DATE '{end}'")
 
 
-def is_on(days: Iterable[date]) -> Column:
-    """True if ``measurement_date`` is one of ``days``; never null."""
+def is_on(days: Iterable[date], column: str = "measurement_date") -> Column:
+    """True if the date is one of ``days``; never null."""
     listed = ", ".join(f"DATE '{day}'" for day in sorted(days))
-    return F.expr(f"measurement_date IS NOT NULL AND measurement_date IN ({listed})" if listed else "false")
+    return F.expr(f"{column} IS NOT NULL AND {column} IN ({listed})" if listed else "false")
 
 
 def distinct_days(rows: DataFrame) -> list[date]:
@@ -60,7 +63,7 @@ def distinct_days(rows: DataFrame) -> list[date]:
     return sorted(day for (day,) in rows.select("measurement_date").dropna().distinct().collect())
 
 
-def year_span(year: int) -> tuple[date, date]:
+def year_span(year: int) -> Span:
     """The first and the last day of a year."""
     return date(year, 1, 1), date(year, 12, 31)
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Observation
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from weatherloom.functions.dates import STUDY_YEARS
 from weatherloom.functions.readings import is_flagged
+from weatherloom.functions.text import quoted
 from weatherloom.operators.changes import merge_stations, republication_diff
 from weatherloom.schemas import RAW_OBSERVATIONS
 from weatherloom.session import side_by_side
@@ -77,6 +78,15 @@ def land_years(
     return {year: SKIPPED if year in present else LANDED if year in available else MISSING for year in sorted(years)}
 
 
+def lake_contents(warehouse: Warehouse, actions: Mapping[str, str]) -> DataFrame:
+    """What ``ingest`` returned as rows of ``target`` and ``action``, with the ``row_count`` that the lake now holds."""
+    pairs = ", ".join(f"({quoted(pair)})" for pair in actions.items())
+    targets = warehouse.spark.sql(f"VALUES {pairs} AS targets(target, action)")
+    years = warehouse.raw_observations().groupBy("file_year").count().selectExpr("string(file_year) AS target", "count")
+    held = years.union(warehouse.raw_stations().selectExpr("'stations'", "count(*)"))
+    return targets.join(held, "target", "left").selectExpr("target", "action", "coalesce(count, 0) AS row_count")
+
+
 def landing_reports(warehouse: Warehouse) -> dict[int, dict[str, int]]:
     """For each year that was landed whole, its rows, missing values, flagged rows and rejected lines."""
     return {int(name): report for name, report in warehouse.observations.marks.items() if name.isdigit()}
@@ -117,5 +127,7 @@ def _land_year(table: Table, downloads: Downloads, year: int, header: bool) -> N
         F.count_if(accepted & is_flagged()).alias("flagged_rows"),
         F.count("line").alias("rejected_lines"),
     )
-    table.replace_partition(year, rows, marks=lambda: {str(year): counts.get})
+    # A number for every line would double the size of the files, so only rejected lines keep theirs.
+    rows = rows.withColumn("line_no", F.when(~accepted, F.col("line_no")))
+    table.replace_partitions([year], rows, marks=lambda: {str(year): counts.get}, gather=False)
     log.info("Landed %d: %s", year, table.marks[str(year)])

@@ -12,9 +12,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from weatherloom.dataset import Dataset
 from weatherloom.operators import staging
 from weatherloom.operators.data_tests import MODEL_TESTS, run_suite
-from weatherloom.sources.dataset import StoredDataset
+from weatherloom.sizes import fits_broadcast, is_large
 from weatherloom.sources.table import Table
 from weatherloom.sources.warehouse import Warehouse
 
@@ -35,11 +36,15 @@ class DataTestRun:
 
 
 def build_fact(warehouse: Warehouse) -> Table:
-    """Offer the two staging views, and replace the fact table by their join."""
-    data, table = StoredDataset(warehouse), warehouse.fact
+    """Offer the two staging views, and replace the fact table by their join.
+
+    While the station list can be broadcast the readings stay in their periods, and nothing is shuffled.
+    """
+    data, table = Dataset(warehouse), warehouse.fact
     sources = _fact_sources(warehouse)
-    rows = staging.fact_rows(data.view("staged_measurements"), data.view("staged_stations"))
-    table.replace(rows, marks=sources, gather=False)
+    readings, stations = data.view("staged_measurements"), data.view("staged_stations")
+    in_periods = fits_broadcast(stations) and (sources["measurements"] > 0 or not is_large(readings))
+    table.replace(staging.fact_rows(readings, stations), marks=sources, gather=not in_periods)
     return table
 
 
@@ -49,9 +54,9 @@ def build_summary(warehouse: Warehouse) -> Table:
     if fact.version:
         rows = staging.daily_summary(fact.read())
     else:
-        data = StoredDataset(warehouse)
+        data = Dataset(warehouse)
         rows = staging.daily_summary_of_views(data.staged_measurements, data.staged_stations)
-    table.replace(rows, marks={"fact": fact.version}, gather=False)
+    table.replace(rows, marks={"fact": fact.version})
     return table
 
 
@@ -89,7 +94,7 @@ def run_data_tests(warehouse: Warehouse) -> DataTestRun:
 
     A failing test neither raises nor removes rows; the caller decides what it means.
     """
-    data, table = StoredDataset(warehouse), warehouse.test_results
+    data, table = Dataset(warehouse), warehouse.test_results
     models = {"measurements": data.staged_measurements, "stations": data.staged_stations, "fact": data.fact}
     table.replace(run_suite(models, MODEL_TESTS), gather=False)
     results = table.read()

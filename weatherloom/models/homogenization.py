@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weatherloom.models.regression import clamp
+from weatherloom.operators.anomalies import monthly_anomalies, station_trends
 from weatherloom.operators.neighbours import nearest_stations
-from weatherloom.operators.series import STATION_MONTH, complete_months
+from weatherloom.operators.series import STATION_MONTH
 from weatherloom.session import materialize
 
 NEIGHBOURS = 7
@@ -40,9 +41,9 @@ _MIN_NOISE = 0.1
 _MONTH = "measurement_year * 12 + measurement_month - 1 AS month"
 
 
-def monthly_series(months: DataFrame) -> DataFrame:
+def monthly_series(complete_months: DataFrame) -> DataFrame:
     """The complete months, numbered in ``month``. They are stored, as every later step reads them."""
-    return materialize(complete_months(months).selectExpr("*", _MONTH), "monthly-series")
+    return materialize(complete_months.selectExpr("*", _MONTH), "monthly-series")
 
 
 def level_shifts(series: DataFrame, positions: DataFrame) -> DataFrame:
@@ -85,6 +86,18 @@ def homogenize(series: DataFrame, shifts: DataFrame) -> DataFrame:
     )
 
 
+def compare_trends(homogenized: DataFrame) -> DataFrame:
+    """Each station's trend in degrees a year: the ``measured_slope``, and the ``adjusted_slope`` with its error."""
+    stored = materialize(homogenized, "homogenized").repartition("station_id")
+    measured, adjusted = (
+        station_trends(monthly_anomalies(stored.selectExpr(*STATION_MONTH, f"{values} AS mean_tmax")))
+        for values in ("mean_tmax", "adjusted_tmax")
+    )
+    return measured.selectExpr("station_id", "month_count", "slope_per_year AS measured_slope").join(
+        adjusted.selectExpr("station_id", "slope_per_year AS adjusted_slope", "standard_error"), "station_id"
+    )
+
+
 def _differences(series: DataFrame, positions: DataFrame) -> DataFrame:
     """Each station's monthly ``difference`` from each of its neighbours, partitioned by station."""
     long_enough = series.groupBy("station_id").count().where(F.col("count") >= MIN_MONTHS)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from weatherloom.models.regression import LinearModel, clamp, fit_least_squares
-from weatherloom.operators.series import STATION_MONTH, complete_months
+from weatherloom.operators.series import STATION_MONTH
 
 _NORTH = "latitude / 90"
 _ANGLE = "radians(30 * measurement_month)"
@@ -26,9 +26,9 @@ FEATURES = (
 )
 
 
-def examples(months: DataFrame, positions: DataFrame) -> DataFrame:
+def examples(complete_months: DataFrame, positions: DataFrame) -> DataFrame:
     """The complete months of listed stations, with the station's position."""
-    return complete_months(months).join(positions, "station_id")
+    return complete_months.join(positions, "station_id")
 
 
 def fit(training: DataFrame) -> LinearModel:

@@ -7,42 +7,40 @@ left is one small linear system per continent, whose coefficients Spark adds up
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import groupby
-
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row, Window
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weatherloom.functions.countries import continent
-from weatherloom.operators.series import complete_months
+from weatherloom.schemas import BIGINT, DOUBLE, INT, STRING, schema
 
-_EFFECTS = pa.schema(
-    {
-        "continent": pa.string(),
-        "measurement_year": pa.int32(),
-        "month_count": pa.int64(),
-        "plain_mean": pa.float64(),
-        "year_effect": pa.float64(),
-    }
-)
+EFFECTS = schema(continent=STRING, measurement_year=INT, month_count=BIGINT, plain_mean=DOUBLE, year_effect=DOUBLE)
 
 
-def year_effects(months: DataFrame) -> DataFrame:
+def year_effects(complete_months: DataFrame) -> DataFrame:
     """Each continent's least-squares ``year_effect``, beside the ``plain_mean`` that it corrects.
 
-    Of all best fits this is the one with the smallest effects, so they add up to zero.
+    The normal equations are the Laplacian of the years' overlaps. Its pseudo-inverse picks, of all
+    best fits, the one with the smallest effects, so they add up to zero.
     """
-    pairs = sorted(_year_pairs(months).collect())
-    effects = [row for _, rows in groupby(pairs, key=lambda pair: pair.continent) for row in _solve(list(rows))]
-    return months.sparkSession.createDataFrame(pa.Table.from_pylist(effects, _EFFECTS))
+
+    # Defined here so that it is sent to the executors whole, and they don't need this package.
+    def solve(pairs: pd.DataFrame) -> pd.DataFrame:
+        years = pairs[pairs.measurement_year == pairs.other_year].sort_values("measurement_year")
+        overlaps = pairs.pivot(index="measurement_year", columns="other_year", values="overlap").fillna(0).to_numpy()
+        overlaps = overlaps - np.diag(overlaps.diagonal())
+        laplacian = np.diag(overlaps.sum(axis=1)) - overlaps
+        effects = np.linalg.pinv(laplacian, rcond=1e-12, hermitian=True) @ years.departure.to_numpy()
+        return years.assign(year_effect=effects)[EFFECTS.names]
+
+    return _year_pairs(complete_months).groupBy("continent").applyInPandas(solve, EFFECTS)
 
 
-def _year_pairs(months: DataFrame) -> DataFrame:
+def _year_pairs(complete_months: DataFrame) -> DataFrame:
     """One row per continent and two years that share a series. A year paired with itself has that year's sums."""
     series = Window.partitionBy("station_id", "measurement_month")
-    centred = complete_months(months).select(
+    centred = complete_months.select(
         continent("left(station_id, 2)"),
         "measurement_year",
         "mean_tmax",
@@ -59,16 +57,3 @@ def _year_pairs(months: DataFrame) -> DataFrame:
             F.sum("departure").alias("departure"),
         )
     )
-
-
-def _solve(pairs: list[Row]) -> Iterator[dict]:
-    """The normal equations are the Laplacian of the years' overlaps, and its pseudo-inverse gives the smallest fit."""
-    years = [pair for pair in pairs if pair.measurement_year == pair.other_year]
-    index = {year.measurement_year: position for position, year in enumerate(years)}
-    overlaps = np.zeros((len(years), len(years)))
-    for pair in pairs:
-        if pair.measurement_year != pair.other_year:
-            overlaps[index[pair.measurement_year], index[pair.other_year]] = pair.overlap
-    laplacian = np.diag(overlaps.sum(axis=1)) - overlaps
-    effects = np.linalg.pinv(laplacian, rcond=1e-12, hermitian=True) @ np.array([year.departure for year in years])
-    return (year.asDict() | {"year_effect": effect} for year, effect in zip(years, effects.tolist()))

@@ -7,12 +7,18 @@ from pyspark.sql import functions as F
 
 from weatherloom.functions.dates import STUDY_YEARS
 from weatherloom.functions.geo import cell_latitude, cell_longitude
-from weatherloom.operators.series import complete_months
+from weatherloom.functions.readings import tenths
+from weatherloom.operators.series import COMPLETE_TOTAL_DAYS, STATION_MONTH
 
 GRID_DEGREES = 5
 
+# A normal is the mean of at least this many years.
+MIN_NORMAL_YEARS = 3
 
-def monthly_anomalies(months: DataFrame, base_years: tuple[int, int] = STUDY_YEARS, min_years: int = 3) -> DataFrame:
+
+def monthly_anomalies(
+    complete_months: DataFrame, base_years: tuple[int, int] = STUDY_YEARS, min_years: int = MIN_NORMAL_YEARS
+) -> DataFrame:
     """Each complete month's ``mean_tmax`` minus the station's normal for that calendar month.
 
     The normal is the mean over ``base_years``, and exists if at least ``min_years`` of them are complete.
@@ -21,8 +27,7 @@ def monthly_anomalies(months: DataFrame, base_years: tuple[int, int] = STUDY_YEA
     in_base = F.when(F.col("measurement_year").between(*base_years), F.col("mean_tmax"))
     normal = F.when(F.count(in_base).over(calendar_month) >= min_years, F.avg(in_base).over(calendar_month))
     return (
-        complete_months(months)
-        .withColumn("normal_tmax", normal)
+        complete_months.withColumn("normal_tmax", normal)
         .where(F.col("normal_tmax").isNotNull())
         .withColumn("anomaly", F.col("mean_tmax") - F.col("normal_tmax"))
     )
@@ -77,3 +82,24 @@ def station_trends(anomalies: DataFrame, years: tuple[int, int] = STUDY_YEARS, m
         )
         .where(F.col("month_count") >= min_months)
     )
+
+
+def precipitation_deficits(months: DataFrame, span_months: int = 3, share: float = 0.75) -> DataFrame:
+    """The stretches of ``span_months`` with less than ``share`` of the station's normal, named by their last month.
+
+    Only stretches whose months are all nearly complete count. The normal is their mean for that time of year.
+    """
+    month_number = F.expr("measurement_year * 12 + measurement_month")
+    stretch = Window.partitionBy("station_id").orderBy(month_number).rangeBetween(1 - span_months, 0)
+    time_of_year = Window.partitionBy("station_id", "measurement_month")
+    total = F.when(F.count("*").over(stretch) == span_months, F.sum(tenths("total_prcp")).over(stretch))
+    normal = F.when(F.count("total").over(time_of_year) >= MIN_NORMAL_YEARS, F.avg("total").over(time_of_year))
+    return (
+        months.where(F.col("prcp_days") >= COMPLETE_TOTAL_DAYS)
+        .withColumn("total", total)
+        .withColumn("normal", normal)
+        .where((F.col("normal") > 0) & (F.col("total") < share * F.col("normal")))
+        .selectExpr(
+            *STATION_MONTH, "total / 10 AS total_prcp", "normal / 10 AS normal_prcp", "total / normal AS share_of_normal"
+        )
+    )

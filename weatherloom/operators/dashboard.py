@@ -25,14 +25,12 @@ SEASONS = ("winter", "spring", "summer", "autumn")
 _BITS = 24
 
 
-def filter_fact(
-    fact: DataFrame, countries: Collection[str] = (), continents: Collection[str] = (), elements: Collection[str] = ()
-) -> DataFrame:
-    """The fact rows that meet all the given conditions. An empty list restricts nothing."""
-    for column, chosen in (("country_code", countries), ("continent", continents), ("element", elements)):
+def in_regions(rows: DataFrame, countries: Collection[str] = (), continents: Collection[str] = ()) -> DataFrame:
+    """The rows that lie both in one of ``countries`` and on one of ``continents``. An empty list restricts nothing."""
+    for column, chosen in (("country_code", countries), ("continent", continents)):
         if chosen:
-            fact = fact.where(F.col(column).isin(list(chosen)))
-    return fact
+            rows = rows.where(F.col(column).isin(list(chosen)))
+    return rows
 
 
 def station_totals(staged_measurements: DataFrame, staged_stations: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

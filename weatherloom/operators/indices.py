@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from weatherloom.functions.countries import country_code
 from weatherloom.functions.dates import with_month
 from weatherloom.functions.readings import exact_sum, tenths
 from weatherloom.operators.ranking import ranked_histogram, value_at_rank
-from weatherloom.operators.series import by_date
+from weatherloom.operators.series import COMPLETE_TOTAL_DAYS, by_date
 
 # The customary thresholds, in degrees Celsius and millimetres.
 FREEZING = 0
@@ -84,7 +84,7 @@ def snow_seasons(days: DataFrame, positions: DataFrame) -> DataFrame:
     """
     day = F.col("measurement_date")
     covered = F.col("snwd") > 0
-    halves = days.groupBy("station_id", F.year(day).alias("year"), (F.month(day) <= 6).alias("first_half")).agg(
+    halves = _by_half_year(days).agg(
         exact_sum("snow").alias("total_snow"),
         F.max("snow").alias("max_snow"),
         F.max("snwd").alias("max_depth"),
@@ -92,10 +92,9 @@ def snow_seasons(days: DataFrame, positions: DataFrame) -> DataFrame:
         F.min(F.when(covered, day)).alias("first_cover"),
         F.max(F.when(covered, day)).alias("last_cover"),
     )
-    season_year = F.col("year") - (F.col("first_half") & (F.col("latitude") >= 0)).cast("int")
     return (
         halves.join(positions, "station_id")
-        .groupBy("station_id", season_year.alias("season_year"))
+        .groupBy("station_id", _season_year(from_july=F.col("latitude") >= 0))
         .agg(
             exact_sum("total_snow").alias("total_snow"),
             F.max("max_depth").alias("max_depth"),
@@ -109,11 +108,37 @@ def snow_seasons(days: DataFrame, positions: DataFrame) -> DataFrame:
     )
 
 
-def country_precipitation(months: DataFrame, staged_stations: DataFrame, min_days: int = 25) -> DataFrame:
-    """Mean, exact median and highest monthly total over a country's listed stations with ``min_days`` readings."""
+def growing_seasons(days: DataFrame, positions: DataFrame, min_days: int = 300) -> DataFrame:
+    """The days between the last frost of spring and the first of autumn, in seasons that had both.
+
+    A northern season is the calendar year; a southern one runs from July to June and is named after
+    its first year. With fewer than ``min_days`` readings a frost may well have been missed, so the season is left out.
+    """
+    frost = F.when(F.col("tmin") < FREEZING, F.col("measurement_date"))
+    halves = _by_half_year(days).agg(
+        F.count("tmin").alias("days"), F.min(frost).alias("first_frost"), F.max(frost).alias("last_frost")
+    )
+    south = F.col("latitude") < 0
+    is_spring = F.col("first_half") != south
+    return (
+        halves.join(positions, "station_id")
+        .groupBy("station_id", _season_year(from_july=south))
+        .agg(
+            F.max(F.when(is_spring, F.col("last_frost"))).alias("last_spring_frost"),
+            F.min(F.when(~is_spring, F.col("first_frost"))).alias("first_autumn_frost"),
+            F.sum("days").alias("days"),
+        )
+        .withColumn("frost_free_days", F.datediff("first_autumn_frost", "last_spring_frost") - 1)
+        .where((F.col("days") >= min_days) & F.isnotnull("frost_free_days"))
+        .drop("days")
+    )
+
+
+def country_precipitation(months: DataFrame, staged_stations: DataFrame) -> DataFrame:
+    """Mean, exact median and highest monthly total over a country's listed stations whose month is nearly complete."""
     keys = ["country_code", "measurement_year", "measurement_month"]
     totals = (
-        months.where(F.col("prcp_days") >= min_days)
+        months.where(F.col("prcp_days") >= COMPLETE_TOTAL_DAYS)
         .join(staged_stations.select("station_id").distinct(), "station_id", "left_semi")
         .withColumn("country_code", country_code())
     )
@@ -131,5 +156,16 @@ def country_precipitation(months: DataFrame, staged_stations: DataFrame, min_day
     )
 
 
+def _by_half_year(days: DataFrame) -> GroupedData:
+    return days.groupBy(
+        "station_id", F.expr("year(measurement_date) AS year"), F.expr("month(measurement_date) <= 6 AS first_half")
+    )
+
+
+def _season_year(from_july: Column) -> Column:
+    """The year in which a half-year's season began, in July where ``from_july`` holds and else in January."""
+    return (F.col("year") - (F.col("first_half") & from_july).cast("int")).alias("season_year")
+
+
 def _days(condition: Column) -> Column:
     return F.count_if(condition).cast("int")

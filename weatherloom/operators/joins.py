@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weatherloom.operators.sizes import fits_broadcast, scanned_bytes
+from weatherloom.sizes import fits_broadcast, scanned_bytes
 
 MAX_SALTS = 64
 

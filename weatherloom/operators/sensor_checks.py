@@ -1,7 +1,9 @@
-"""Checks for wrong temperatures that the source's own quality flags let through."""
+"""Checks for wrong readings that the source's own quality flags let through."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,11 @@ from weatherloom.operators.ranking import median_of
 from weatherloom.operators.series import by_date, element_values, runs
 from weatherloom.session import materialize
 
+# Limits of the snow checks, in degrees Celsius and millimetres.
+TOO_WARM_FOR_SNOW = 7
+HEAVY_SNOWFALL = 100
+DEPTH_TOLERANCE = 25
+
 # Neighbours exchange their values in blocks of this many days, not day by day.
 _BLOCK_DAYS = 32
 
@@ -28,9 +35,30 @@ def inconsistent_temperatures(days: DataFrame, spike_degrees: int = 10) -> DataF
         return has_both_sides & (((before > limit) & (after > limit)) | ((before < -limit) & (after < -limit)))
 
     rules = {"min_above_max": F.expr("tmin > tmax"), "tmax_spike": spikes("tmax"), "tmin_spike": spikes("tmin")}
-    broken = days.withColumns(rules).where(" OR ".join(rules))
-    rule = F.explode(F.array_compact(F.array(*(F.when(F.col(name), name) for name in rules))))
-    return broken.select("station_id", "measurement_date", rule.alias("rule"), "tmax", "tmin")
+    return _broken_rules(days, rules, "tmax", "tmin")
+
+
+def inconsistent_snow(days: DataFrame) -> DataFrame:
+    """One row per day and ``rule`` broken by its amounts of precipitation and snow.
+
+    The rules follow Durre and others, "Comprehensive automated quality assurance of daily surface
+    observations" (2010). Depth and snowfall may be read at different hours, so a rise in depth is
+    held against the snowfall of both days.
+    """
+    snow, snwd = F.col("snow"), F.col("snwd")
+
+    def yesterday(name: str) -> Column:
+        return F.lag(name).over(by_date())
+
+    unexplained_rise = snwd - yesterday("snwd") > snow + yesterday("snow") + DEPTH_TOLERANCE
+    rules = {
+        "negative_amount": F.least("prcp", snow, snwd) < 0,
+        "warm_snowfall": (snow > 0) & (F.col("tmin") >= TOO_WARM_FOR_SNOW),
+        "dry_snowfall": (snow >= HEAVY_SNOWFALL) & (F.col("prcp") == 0),
+        "depth_jump": (F.datediff("measurement_date", yesterday("measurement_date")) == 1) & unexplained_rise,
+    }
+    suspects = days.where("snow IS NOT NULL OR least(prcp, snwd) < 0")
+    return _broken_rules(suspects, rules, "prcp", "snow", "snwd", "tmin")
 
 
 def stuck_runs(days: DataFrame, min_days: int = 5) -> DataFrame:
@@ -96,6 +124,13 @@ def neighbour_outliers(
     )
 
 
+def _broken_rules(days: DataFrame, rules: Mapping[str, Column], *shown: str) -> DataFrame:
+    """One row per day and rule that holds for it, with the ``shown`` columns."""
+    broken = days.withColumns(dict(rules)).where(" OR ".join(rules))
+    rule = F.explode(F.array_compact(F.array(*(F.when(F.col(name), name) for name in rules))))
+    return broken.select("station_id", "measurement_date", rule.alias("rule"), *shown)
+
+
 def _tmax_blocks(staged_measurements: DataFrame) -> DataFrame:
     """One row per station and ``block`` of days, with each day's highest TMAX, or null, in ``tenths``."""
     readings = staged_measurements.where("element = 'TMAX' AND measurement_date IS NOT NULL").selectExpr(

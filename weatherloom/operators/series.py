@@ -7,27 +7,21 @@ steps may safely partition by station alone.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from weatherloom.functions.countries import country_code
 from weatherloom.functions.dates import with_month
-from weatherloom.functions.readings import (
-    MAIN_ELEMENTS,
-    UNKNOWN_ELEVATION,
-    exact_difference,
-    exact_mean,
-    exact_sum,
-    is_element,
-)
+from weatherloom.functions.readings import MAIN_ELEMENTS, UNKNOWN_ELEVATION, exact_difference, exact_mean, exact_sum
 from weatherloom.operators.ranking import first_row
 
 STATION_MONTH = ("station_id", "measurement_year", "measurement_month")
 
-# A month's mean temperature is trusted from this many days on.
+# A month's mean temperature is trusted from this many days on, and its precipitation total from this many.
 COMPLETE_MONTH_DAYS = 20
+COMPLETE_TOTAL_DAYS = 25
 
 
 def by_date(*keys: str) -> WindowSpec:
@@ -43,15 +37,12 @@ def station_positions(staged_stations: DataFrame) -> DataFrame:
     return first.withColumn("elevation_m", F.expr(f"if({known}, elevation_m, NULL)"))
 
 
-def station_days(staged_measurements: DataFrame, elements: Collection[str] = ()) -> DataFrame:
+def station_days(staged_measurements: DataFrame) -> DataFrame:
     """One row per station and day, with a column per main element.
 
-    Running values sent through the day collapse to the final one: the lowest for TMIN, otherwise
-    the highest. With ``elements``, only those are read, and only days that have one of them appear.
+    Running values sent through the day collapse to the final one: the lowest for TMIN, otherwise the highest.
     """
     dated = staged_measurements.where("measurement_date IS NOT NULL")
-    if elements:
-        dated = dated.where(is_element(*elements))
 
     def final_value(element: str) -> Column:
         final = "min" if element == "TMIN" else "max"

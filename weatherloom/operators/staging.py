@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from weatherloom.functions import countries, readings
 from weatherloom.functions.dates import with_real_date
-from weatherloom.functions.text import is_blank, quoted
+from weatherloom.functions.text import is_blank
 from weatherloom.operators.joins import join_lookup
-from weatherloom.schemas import DELIVERY, FACT, MEASUREMENTS, SUMMARY_KEY
+from weatherloom.schemas import DELIVERY, FACT, MEASUREMENTS, SUMMARY, SUMMARY_KEY
 
 # What spreads one station's readings over many tasks when the station list is too big to broadcast.
 _SPREAD = ("measurement_date", "measurement_value")
@@ -95,20 +95,13 @@ def daily_summary(fact: DataFrame) -> DataFrame:
 def daily_summary_of_views(staged_measurements: DataFrame, staged_stations: DataFrame) -> DataFrame:
     """The same as ``daily_summary`` of the fact rows, for when those are not stored.
 
-    The id's country and the listed one travel as a single number, which groups a third faster than three names.
+    Readings are grouped by the code that their station is listed under, and only the totals get its names.
     """
-    codes, count = f"array({quoted(countries.KEPT_CODES)})", len(countries.KEPT_CODES)
-    id_index, listed_index = (f"array_position({codes}, {code}) - 1" for code in ("left(station_id, 2)", "country_code"))
-    numbered = staged_stations.selectExpr("station_id", f"int(({id_index}) * {count} + {listed_index}) AS countries")
-    weighted = with_listings(staged_measurements, listings(numbered, "countries"))
-    totals = _summarize(weighted, ["countries", "measurement_date", "element"], weight="listings")
-    listed_code = f"get({codes}, countries % {count})"
-    return totals.select(
-        F.expr(f"get({codes}, int(countries div {count})) AS country_code"),
-        countries.country_name(listed_code),
-        countries.continent(listed_code),
-        "*",
-    ).drop("countries")
+    listed = listings(staged_stations.withColumnRenamed("country_code", "listed_code"), "listed_code")
+    keys = ["country_code", "listed_code", "measurement_date", "element"]
+    totals = _summarize(with_listings(staged_measurements, listed), keys, weight="listings")
+    named = totals.select("*", countries.country_name("listed_code"), countries.continent("listed_code"))
+    return named.selectExpr(*SUMMARY.names)
 
 
 def _summarize(rows: DataFrame, keys: list[str], weight: str) -> DataFrame:

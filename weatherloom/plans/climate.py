@@ -4,21 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weatherloom.dataset import open_data
 from weatherloom.functions.dates import STUDY_SPAN
 from weatherloom.functions.readings import TEMPERATURES
 from weatherloom.operators import anomalies, extremes, indices
-from weatherloom.sources.dataset import open_data
 
 
 def monthly_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Each station's monthly maximum temperature as a departure from its own normal."""
-    return anomalies.monthly_anomalies(open_data(spark, folder).station_months("TMAX"))
+    return anomalies.monthly_anomalies(open_data(spark, folder).complete_months)
 
 
 def gridded_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly anomalies on a five-degree grid, for maps that dense networks don't dominate."""
     data = open_data(spark, folder)
-    return anomalies.gridded_anomalies(anomalies.monthly_anomalies(data.station_months("TMAX")), data.positions)
+    return anomalies.gridded_anomalies(anomalies.monthly_anomalies(data.complete_months), data.positions)
 
 
 def global_anomaly_series(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,49 +28,60 @@ def global_anomaly_series(spark: SparkSession, folder: str) -> DataFrame:
 
 def station_trends(spark: SparkSession, folder: str) -> DataFrame:
     """Each station's warming or cooling rate over 2020 to 2024, with its standard error."""
-    months = open_data(spark, folder, STUDY_SPAN).station_months("TMAX")
+    months = open_data(spark, folder).between(*STUDY_SPAN).complete_months
     return anomalies.station_trends(anomalies.monthly_anomalies(months))
 
 
 def country_precipitation(spark: SparkSession, folder: str) -> DataFrame:
     """Each country's typical monthly precipitation, from the stations whose month is nearly complete."""
     data = open_data(spark, folder)
-    return indices.country_precipitation(data.station_months("PRCP"), data.staged_stations)
+    return indices.country_precipitation(data.only("PRCP").station_months, data.staged_stations)
 
 
 def annual_temperature_indices(spark: SparkSession, folder: str) -> DataFrame:
     """Each station's frost, ice, summer and tropical days per year, and its heating and cooling degree days."""
-    return indices.temperature_indices(open_data(spark, folder).station_days(*TEMPERATURES))
+    return indices.temperature_indices(open_data(spark, folder).only(*TEMPERATURES).station_days)
 
 
 def annual_precipitation_indices(spark: SparkSession, folder: str) -> DataFrame:
     """Each station's yearly rainfall, its wettest day and five days, and its longest dry spell."""
-    return indices.precipitation_indices(open_data(spark, folder).station_days("PRCP"))
+    return indices.precipitation_indices(open_data(spark, folder).only("PRCP").station_days)
+
+
+def precipitation_deficits(spark: SparkSession, folder: str) -> DataFrame:
+    """The three-month stretches in which a station had less than three quarters of its normal precipitation."""
+    return anomalies.precipitation_deficits(open_data(spark, folder).only("PRCP").station_months)
+
+
+def growing_seasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Each station's frost-free seasons, from the last frost of spring to the first of autumn."""
+    data = open_data(spark, folder)
+    return indices.growing_seasons(data.only("TMIN").station_days, data.positions)
 
 
 def snow_seasons(spark: SparkSession, folder: str) -> DataFrame:
     """Each station's snow seasons: snowfall, days of cover, first and last cover, and greatest depth."""
     data = open_data(spark, folder)
-    return indices.snow_seasons(data.station_days("SNOW", "SNWD"), data.positions)
+    return indices.snow_seasons(data.only("SNOW", "SNWD").station_days, data.positions)
 
 
 def heat_waves(spark: SparkSession, folder: str) -> DataFrame:
     """Each station's runs of days that are unusually hot for the place and the time of year."""
-    return extremes.heat_waves(open_data(spark, folder).station_days("TMAX"))
+    return extremes.heat_waves(open_data(spark, folder).only("TMAX").station_days)
 
 
 def regional_heat_events(spark: SparkSession, folder: str) -> DataFrame:
     """Hot days joined across space and time into events, with their duration and extent."""
     data = open_data(spark, folder)
-    return extremes.regional_heat_events(extremes.hot_cell_days(data.station_days("TMAX"), data.positions))
+    return extremes.regional_heat_events(extremes.hot_cell_days(data.only("TMAX").station_days, data.positions))
 
 
 def record_days(spark: SparkSession, folder: str) -> DataFrame:
     """The days on which a station broke its own heat or cold record for the calendar month."""
-    return extremes.record_days(open_data(spark, folder).station_days(*TEMPERATURES))
+    return extremes.record_days(open_data(spark, folder).only(*TEMPERATURES).station_days)
 
 
 def top_extreme_days(spark: SparkSession, folder: str) -> DataFrame:
     """Each country's ten hottest, coldest, wettest and snowiest station days."""
-    data = open_data(spark, folder)
+    data = open_data(spark, folder).only(*extremes.RANKED_ELEMENTS)
     return extremes.top_extreme_days(data.staged_measurements, data.staged_stations)

@@ -7,61 +7,66 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weatherloom.dataset import open_data
 from weatherloom.functions.dates import STUDY_SPAN
+from weatherloom.functions.readings import TEMPERATURES
 from weatherloom.operators import dashboard
-from weatherloom.sources.dataset import open_data
+from weatherloom.sources.inputs import Inputs
 
 
 def mean_tmax_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """The first tile: each country's mean maximum temperature over 2020 to 2024."""
-    return dashboard.country_means(open_data(spark, folder, STUDY_SPAN).station_totals())
+    data = open_data(spark, folder).between(*STUDY_SPAN).only("TMAX")
+    return dashboard.country_means(data.station_totals())
 
 
 def mean_tmax_levels(spark: SparkSession, folder: str) -> DataFrame:
     """The mean maximum temperature of every country, every continent and the world, over all dates."""
-    return dashboard.level_means(open_data(spark, folder).totals())
+    return dashboard.level_means(open_data(spark, folder).only("TMAX").country_totals())
 
 
 def hottest_coldest_countries(spark: SparkSession, folder: str) -> DataFrame:
     """The five hottest and the five coldest countries over 2020 to 2024."""
-    return dashboard.rank_countries(open_data(spark, folder, STUDY_SPAN).totals())
+    data = open_data(spark, folder).between(*STUDY_SPAN).only("TMAX")
+    return dashboard.rank_countries(data.country_totals())
 
 
 def yearly_trend_global(spark: SparkSession, folder: str) -> DataFrame:
     """How the mean maximum and minimum temperatures moved from 2020 to 2024."""
-    return dashboard.global_trend(open_data(spark, folder, STUDY_SPAN).station_totals("measurement_year"))
+    data = open_data(spark, folder).between(*STUDY_SPAN).only(*TEMPERATURES)
+    return dashboard.global_trend(data.station_totals("measurement_year"))
 
 
 def yearly_trend_by_continent(spark: SparkSession, folder: str) -> DataFrame:
     """The second tile: each continent's mean maximum temperature, year by year."""
-    return dashboard.continent_trend(open_data(spark, folder).summary)
+    return dashboard.continent_trend(open_data(spark, folder).only("TMAX").summary)
 
 
 def extreme_records(spark: SparkSession, folder: str) -> DataFrame:
     """Each continent's and country's highest and lowest temperature, with where and when it was read."""
-    data = open_data(spark, folder)
+    data = open_data(spark, folder).only(*TEMPERATURES)
     return dashboard.extreme_records(data.staged_measurements, data.staged_stations)
 
 
 def seasonality_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """How temperature varies through the calendar months on each continent."""
-    return dashboard.seasonality(open_data(spark, folder).totals("measurement_month"))
+    return dashboard.seasonality(open_data(spark, folder).only(*TEMPERATURES).country_totals("measurement_month"))
 
 
 def season_means(spark: SparkSession, folder: str) -> DataFrame:
     """The level and spread of temperatures by continent and local season."""
-    return dashboard.season_means(open_data(spark, folder).station_totals("measurement_month"))
+    return dashboard.season_means(open_data(spark, folder).only(*TEMPERATURES).station_totals("measurement_month"))
 
 
 def rolling_country_tmax(spark: SparkSession, folder: str) -> DataFrame:
     """Each country's daily mean maximum temperature, smoothed over the trailing 30 days."""
-    return dashboard.rolling_country_means(open_data(spark, folder).summary)
+    return dashboard.rolling_country_means(open_data(spark, folder).only("TMAX").summary)
 
 
 def filtered_dashboard_tiles(spark: SparkSession, folder: str) -> DataFrame:
     """Both tiles for every saved filter, served from the daily summary."""
-    data = open_data(spark, folder)
-    return dashboard.filtered_tiles(data.summary, data.dashboard_filters)
+    summary = open_data(spark, folder).only("TMAX").summary
+    return dashboard.filtered_tiles(summary, Inputs(spark, folder).read("dashboard_filters"))
 
 
 def fact_extract(
@@ -70,8 +75,9 @@ def fact_extract(
     countries: Collection[str] = ("IN", "US", "UK"),
     continents: Collection[str] = ("Asia", "North America"),
     elements: Collection[str] = ("TMAX",),
-    start: date = date(2022, 1, 1),
-    end: date = date(2022, 12, 31),
+    start: date | None = date(2022, 1, 1),
+    end: date | None = date(2022, 12, 31),
 ) -> DataFrame:
-    """The fact rows behind one dashboard selection. An empty list restricts nothing."""
-    return dashboard.filter_fact(open_data(spark, folder, (start, end)).fact, countries, continents, elements)
+    """The fact rows behind one dashboard selection. An empty list or a missing bound restricts nothing."""
+    data = open_data(spark, folder).between(start, end).only(*elements)
+    return dashboard.in_regions(data.fact, countries, continents)

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weatherloom.dataset import open_data
 from weatherloom.operators import sketches
-from weatherloom.sources.dataset import open_data
 
 
 def approx_active_stations(spark: SparkSession, folder: str) -> DataFrame:

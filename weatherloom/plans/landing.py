@@ -3,66 +3,62 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from weatherloom.functions.text import quoted
 from weatherloom.jobs import ingest, workflows
 from weatherloom.operators.profiles import element_profile
+from weatherloom.plans.trials import empty_warehouse, landed_warehouse
+from weatherloom.sources.downloads import LineTables
 from weatherloom.sources.inputs import Inputs
-from weatherloom.sources.warehouse import Warehouse
 
 
 def ingest_station_list(spark: SparkSession, folder: str) -> DataFrame:
     """Parse the fixed-width station list into an empty lake, and return the landed stations."""
-    warehouse = Warehouse.scratch(spark, "station-list")
-    ingest.land_stations(warehouse, Inputs(spark, folder).downloads)
+    warehouse = empty_warehouse(spark)
+    ingest.land_stations(warehouse, LineTables(spark, folder))
     return warehouse.raw_stations()
 
 
 def ingest_yearly_files(spark: SparkSession, folder: str) -> DataFrame:
     """Land every downloaded yearly file in an empty lake, unfiltered, and return the landed rows."""
-    warehouse = Warehouse.scratch(spark, "yearly-files")
-    ingest.land_years(warehouse, Inputs(spark, folder).downloads)
+    warehouse = empty_warehouse(spark)
+    ingest.land_years(warehouse, LineTables(spark, folder))
     return warehouse.raw_observations()
 
 
 def ingest_missing_years(spark: SparkSession, folder: str, first_year: int = 2019, last_year: int = 2025) -> DataFrame:
     """Land what the lake lacks of the station list and some years; tell what became of each, and its rows."""
-    warehouse = Warehouse.scratch(spark, "missing-years").adopt(folder)
-    actions = ingest.ingest(warehouse, Inputs(spark, folder).downloads, range(first_year, last_year + 1))
-    outcomes = spark.sql(f"VALUES {', '.join(f'({quoted(pair)})' for pair in actions.items())} AS t(target, action)")
-    years = warehouse.raw_observations().groupBy("file_year").count().selectExpr("string(file_year) AS target", "count")
-    held = years.union(warehouse.raw_stations().selectExpr("'stations'", "count(*)"))
-    return outcomes.join(held, "target", "left").select("target", "action", F.ifnull("count", F.lit(0)).alias("row_count"))
+    warehouse = landed_warehouse(spark, folder)
+    actions = ingest.ingest(warehouse, LineTables(spark, folder), range(first_year, last_year + 1))
+    return ingest.lake_contents(warehouse, actions)
 
 
 def ingest_forced_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Land every downloaded year again in place of the lake's, and profile the whole lake afterwards."""
-    warehouse = Warehouse.scratch(spark, "forced-refresh").adopt(folder)
-    ingest.land_years(warehouse, Inputs(spark, folder).downloads, force=True)
+    warehouse = landed_warehouse(spark, folder)
+    ingest.land_years(warehouse, LineTables(spark, folder), force=True)
     return element_profile(warehouse.raw_observations())
 
 
 def validate_observation_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the faulty lines of the downloaded files, and return each with its reason."""
-    warehouse = Warehouse.scratch(spark, "validation")
-    return ingest.quarantine_faulty_lines(warehouse, Inputs(spark, folder).observation_lines)
+    warehouse = empty_warehouse(spark)
+    return ingest.quarantine_faulty_lines(warehouse, Inputs(spark, folder).read("observation_lines"))
 
 
 def merge_station_list(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the downloaded station list into the landed one, and tell what changed for each station."""
-    warehouse = Warehouse.scratch(spark, "station-merge").adopt(folder)
-    return ingest.merge_station_list(warehouse, Inputs(spark, folder).downloads)
+    warehouse = landed_warehouse(spark, folder)
+    return ingest.merge_station_list(warehouse, LineTables(spark, folder))
 
 
 def republished_year_diff(spark: SparkSession, folder: str) -> DataFrame:
     """The readings that a newly published yearly file adds, withdraws or corrects, compared with the lake."""
-    warehouse = Warehouse.scratch(spark, "republication").adopt(folder)
-    return ingest.compare_republished_years(warehouse, Inputs(spark, folder).downloads)
+    warehouse = landed_warehouse(spark, folder)
+    return ingest.compare_republished_years(warehouse, LineTables(spark, folder))
 
 
 def files_to_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     """Run every stage from the downloaded text to the dashboard, and return the summary."""
-    warehouse = Warehouse.scratch(spark, "files-to-dashboard")
-    workflows.files_to_dashboard(warehouse, Inputs(spark, folder).downloads, years=None)
+    warehouse = empty_warehouse(spark)
+    workflows.files_to_dashboard(warehouse, LineTables(spark, folder), years=None)
     return warehouse.summary.read()

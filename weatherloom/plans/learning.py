@@ -6,57 +6,67 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weatherloom.functions.dates import STUDY_SPAN, STUDY_YEARS, is_between
+from weatherloom.dataset import open_data
+from weatherloom.functions.dates import STUDY_SPAN, STUDY_YEARS, Span, is_between
+from weatherloom.functions.readings import TEMPERATURES
 from weatherloom.models import flags, forecast, homogenization, location, network, zones
-from weatherloom.sources.dataset import Span, open_data
 
 FIRST_TEST_YEAR = STUDY_YEARS[1]
 
 
 def network_adjusted_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Each continent's yearly maximum temperature, corrected for stations that open, close or miss months."""
-    return network.year_effects(open_data(spark, folder, STUDY_SPAN).station_months("TMAX"))
+    return network.year_effects(open_data(spark, folder).between(*STUDY_SPAN).complete_months)
 
 
 def climate_zones(spark: SparkSession, folder: str) -> DataFrame:
     """The stations clustered into six zones by the yearly cycle of their maximum temperature."""
-    return zones.climate_zones(zones.station_profiles(open_data(spark, folder).station_days("TMAX")))
+    return zones.climate_zones(zones.station_profiles(open_data(spark, folder).only("TMAX").station_days))
 
 
 def tmax_from_location(spark: SparkSession, folder: str, first_test_year: int = FIRST_TEST_YEAR) -> DataFrame:
     """Monthly maximum temperatures estimated from coordinates, elevation and month, beside the real ones."""
-    past, future = (open_data(spark, folder, span) for span in _split(first_test_year))
-    model = location.fit(location.examples(past.station_months("TMAX"), past.positions))
-    return location.predict(model, location.examples(future.station_months("TMAX"), past.positions))
+    data = open_data(spark, folder)
+    past, future = (
+        location.examples(data.between(*span).complete_months, data.positions) for span in _split(first_test_year)
+    )
+    return location.predict(location.fit(past), future)
 
 
 def next_day_tmax(spark: SparkSession, folder: str, first_test_year: int = FIRST_TEST_YEAR) -> DataFrame:
     """A back-test of one-day-ahead forecasts of each station's maximum temperature."""
+    data = open_data(spark, folder).only("TMAX")
     past, (start, end) = _split(first_test_year)
-    model = forecast.fit(forecast.history(open_data(spark, folder, past).station_days("TMAX")))
-    recent = open_data(spark, folder, (start - timedelta(forecast.HISTORY_DAYS), end))
-    return forecast.predict(model, forecast.history(recent.station_days("TMAX")).where(is_between(start, end)))
+    model = forecast.fit(forecast.history(data.between(*past).station_days))
+    recent = data.between(start - timedelta(forecast.HISTORY_DAYS), end)
+    return forecast.predict(model, forecast.history(recent.station_days).where(is_between(start, end)))
 
 
 def quality_flag_scores(spark: SparkSession, folder: str, first_test_year: int = FIRST_TEST_YEAR) -> DataFrame:
     """How likely each temperature reading is to fail the quality checks, beside whether it did."""
-    past, future = (flags.examples(open_data(spark, folder, span).measurements) for span in _split(first_test_year))
+    data = open_data(spark, folder).only(*TEMPERATURES)
+    past, future = (flags.examples(data.between(*span).measurements) for span in _split(first_test_year))
     return flags.predict(flags.fit(past), future)
 
 
 def station_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
     """The months in which a station's maximum temperatures stepped away from its neighbours', and by how much."""
     data = open_data(spark, folder)
-    return homogenization.level_shifts(homogenization.monthly_series(data.station_months("TMAX")), data.positions)
+    return homogenization.level_shifts(homogenization.monthly_series(data.complete_months), data.positions)
 
 
 def homogenize_station_series(spark: SparkSession, folder: str) -> DataFrame:
     """Each station's monthly maximum temperatures, with the level shifts of moves and new instruments removed."""
     data = open_data(spark, folder)
-    series = homogenization.monthly_series(data.station_months("TMAX"))
+    series = homogenization.monthly_series(data.complete_months)
     return homogenization.homogenize(series, homogenization.level_shifts(series, data.positions))
 
 
+def homogenized_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Each station's trend over 2020 to 2024, both as measured and with its level shifts removed."""
+    return homogenization.compare_trends(homogenize_station_series(spark, folder))
+
+
 def _split(first_test_year: int) -> tuple[Span, Span]:
     """The days to learn from, and those to predict."""
     return (date.min, date(first_test_year - 1, 12, 31)), (date(first_test_year, 1, 1), date.max)

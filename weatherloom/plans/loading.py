@@ -4,59 +4,53 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weatherloom.dataset import open_data
 from weatherloom.jobs import load, marts, workflows
 from weatherloom.operators.profiles import load_balance
+from weatherloom.plans.trials import landed_warehouse, loaded_warehouse
 from weatherloom.schemas import MEASUREMENTS
-from weatherloom.sources.dataset import open_data
+from weatherloom.sources.downloads import LineTables
 from weatherloom.sources.inputs import Inputs
-from weatherloom.sources.warehouse import Warehouse
-
-
-def loaded_warehouse(spark: SparkSession, folder: str, label: str) -> Warehouse:
-    """A new warehouse on the folder's lake, with the measurement table built."""
-    warehouse = Warehouse.scratch(spark, label).adopt(folder)
-    load.rebuild_measurements(warehouse)
-    return warehouse
 
 
 def rebuild_measurements(spark: SparkSession, folder: str) -> DataFrame:
     """Build the measurement table from the lake: kept countries, typed dates, partitioned and clustered."""
-    return loaded_warehouse(spark, folder, "rebuild").measurements.read().selectExpr(*MEASUREMENTS.names)
+    return loaded_warehouse(spark, folder).measurements.read().selectExpr(*MEASUREMENTS.names)
 
 
 def daily_load(spark: SparkSession, folder: str, year: int = 2025) -> DataFrame:
     """Land the current year's newest file, and return the readings that this adds to the measurement table."""
-    warehouse = loaded_warehouse(spark, folder, "daily-load")
-    return load.daily_load(warehouse, Inputs(spark, folder).downloads, year).selectExpr(*MEASUREMENTS.names)
+    warehouse = loaded_warehouse(spark, folder)
+    return load.daily_load(warehouse, LineTables(spark, folder), year).selectExpr(*MEASUREMENTS.names)
 
 
 def backfill_year(spark: SparkSession, folder: str, year: int = 2019) -> DataFrame:
     """Load a past year, and count the rows that were there and those added, by country and year."""
-    warehouse = loaded_warehouse(spark, folder, "backfill")
+    warehouse = loaded_warehouse(spark, folder)
     before = warehouse.measurements.read()
-    return load_balance(before, load.backfill_year(warehouse, Inputs(spark, folder).downloads, year))
+    return load_balance(before, load.backfill_year(warehouse, LineTables(spark, folder), year))
 
 
 def load_new_dates(spark: SparkSession, folder: str, year: int = 2025) -> DataFrame:
     """Append the delivered rows of days that the measurement table doesn't hold yet, and return them."""
-    warehouse = loaded_warehouse(spark, folder, "new-dates")
-    appended = load.append_new_dates(warehouse, Inputs(spark, folder).observation_updates, year)
+    warehouse = loaded_warehouse(spark, folder)
+    appended = load.append_new_dates(warehouse, Inputs(spark, folder).read("observation_updates"), year)
     return appended.selectExpr(*MEASUREMENTS.names)
 
 
 def merge_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the delivered rows, and return the whole table. Merged rows have an ``update_id``."""
-    warehouse = loaded_warehouse(spark, folder, "corrections")
-    load.merge_corrections(warehouse, Inputs(spark, folder).observation_updates)
+    warehouse = loaded_warehouse(spark, folder)
+    load.merge_corrections(warehouse, Inputs(spark, folder).read("observation_updates"))
     return warehouse.measurements.read().drop("received_at")
 
 
 def refresh_touched_days(spark: SparkSession, folder: str) -> DataFrame:
     """Carry the delivered rows through to a built dashboard, and return the summary of the days redone."""
-    warehouse = loaded_warehouse(spark, folder, "touched-days")
+    warehouse = loaded_warehouse(spark, folder)
     marts.build_fact(warehouse)
     marts.build_summary(warehouse)
-    days = workflows.apply_corrections(warehouse, Inputs(spark, folder).observation_updates)
+    days = workflows.apply_corrections(warehouse, Inputs(spark, folder).read("observation_updates"))
     return warehouse.summary.read_days(days)
 
 
@@ -72,14 +66,14 @@ def stage_stations(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_fact_table(spark: SparkSession, folder: str) -> DataFrame:
     """Write the fact table, in which every clean reading has its station's details, and return it."""
-    return marts.build_fact(Warehouse.scratch(spark, "fact").adopt(folder)).read()
+    return marts.build_fact(landed_warehouse(spark, folder)).read()
 
 
 def build_dashboard_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Write the small table of daily totals that the dashboard reads, and return it."""
-    return marts.build_summary(Warehouse.scratch(spark, "summary").adopt(folder)).read()
+    return marts.build_summary(landed_warehouse(spark, folder)).read()
 
 
 def run_data_tests(spark: SparkSession, folder: str) -> DataFrame:
     """Run the 25 declared tests on the staging views and the fact rows, and return every result."""
-    return marts.run_data_tests(Warehouse.scratch(spark, "data-tests").adopt(folder)).results
+    return marts.run_data_tests(landed_warehouse(spark, folder)).results

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weatherloom.dataset import open_data
+from weatherloom.functions.dates import distinct_days, is_on
 from weatherloom.functions.readings import TEMPERATURES
-from weatherloom.operators import data_tests, profiles, sensor_checks
-from weatherloom.sources.dataset import open_data
+from weatherloom.operators import audits, data_tests, profiles, sensor_checks, staging
+from weatherloom.sources.inputs import Inputs
 from weatherloom.sources.parsing import read_station_fields
 
 
@@ -27,7 +29,7 @@ def lake_inventory(spark: SparkSession, folder: str) -> DataFrame:
 
 def station_list_profile(spark: SparkSession, folder: str) -> DataFrame:
     """How many stations and countries the downloaded station list yields, and how many lines it loses."""
-    return profiles.station_list_profile(read_station_fields(open_data(spark, folder).station_lines))
+    return profiles.station_list_profile(read_station_fields(Inputs(spark, folder).read("station_lines")))
 
 
 def source_test_failures(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,20 +64,37 @@ def quality_flag_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 def delivery_latency(spark: SparkSession, folder: str) -> DataFrame:
     """How many days each country's readings take to arrive, and so how far back a daily load must look."""
-    return profiles.delivery_latency(open_data(spark, folder).observation_updates)
+    return profiles.delivery_latency(Inputs(spark, folder).read("observation_updates"))
+
+
+def correction_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """How many readings a merge of the deliveries would add, correct, withdraw or restore, without merging them."""
+    data = open_data(spark, folder)
+    updates = staging.usable_updates(Inputs(spark, folder).read("observation_updates"))
+    return audits.merge_outcomes(data.measurements.where(is_on(distinct_days(updates))), updates)
+
+
+def thin_days(spark: SparkSession, folder: str) -> DataFrame:
+    """The days on which a country has less than half of its usual readings, and may need loading again."""
+    return audits.thin_days(open_data(spark, folder).summary)
 
 
 def inconsistent_temperatures(spark: SparkSession, folder: str) -> DataFrame:
     """Unflagged temperatures that contradict the day's other reading or jump away from both adjacent days."""
-    return sensor_checks.inconsistent_temperatures(open_data(spark, folder).station_days(*TEMPERATURES))
+    return sensor_checks.inconsistent_temperatures(open_data(spark, folder).only(*TEMPERATURES).station_days)
+
+
+def inconsistent_snow(spark: SparkSession, folder: str) -> DataFrame:
+    """Unflagged snow and precipitation amounts that contradict each other or the day's temperature."""
+    return sensor_checks.inconsistent_snow(open_data(spark, folder).only("TMIN", "PRCP", "SNOW", "SNWD").station_days)
 
 
 def stuck_sensor_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Thermometers that showed the same value for five days or more."""
-    return sensor_checks.stuck_runs(open_data(spark, folder).station_days(*TEMPERATURES))
+    return sensor_checks.stuck_runs(open_data(spark, folder).only(*TEMPERATURES).station_days)
 
 
 def neighbour_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Unflagged maximum temperatures that disagree with nearby long-running stations on the same day."""
-    data = open_data(spark, folder)
+    data = open_data(spark, folder).only("TMAX")
     return sensor_checks.neighbour_outliers(data.staged_measurements, data.positions)

@@ -1,0 +1,13 @@
+WITH daily AS (
+    SELECT country_code, measurement_date, count(*) AS readings
+    FROM $build_fact_table WHERE measurement_date IS NOT NULL GROUP BY ALL
+),
+calendar AS (
+    SELECT DISTINCT country_code, least(measurement_date + step::INT, last_date) AS measurement_date
+    FROM (SELECT *, max(measurement_date) OVER (PARTITION BY country_code) AS last_date, unnest(range(15)) AS step FROM daily)
+)
+SELECT country_code, measurement_date, coalesce(readings, 0) AS reading_count,
+    sum(readings) OVER (PARTITION BY country_code ORDER BY measurement_date
+        RANGE BETWEEN INTERVAL 14 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING) / 14 AS usual_count
+FROM calendar LEFT JOIN daily USING (country_code, measurement_date)
+QUALIFY usual_count >= 5 AND reading_count < usual_count / 2

@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weatherloom.operators import colocation, neighbours, series
-from weatherloom.sources.dataset import open_data
+from weatherloom.dataset import open_data
+from weatherloom.operators import audits, colocation, neighbours, series
 
 
 def station_days(spark: SparkSession, folder: str) -> DataFrame:
     """One row per station and day, with a column for each main element."""
-    return open_data(spark, folder).station_days()
+    return open_data(spark, folder).station_days
 
 
 def station_months(spark: SparkSession, folder: str) -> DataFrame:
     """Each station's monthly mean and extreme temperatures and precipitation totals."""
-    return open_data(spark, folder).station_months()
+    return open_data(spark, folder).station_months
 
 
 def station_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,6 +23,11 @@ def station_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return series.coverage(open_data(spark, folder).staged_measurements)
 
 
+def network_turnover(spark: SparkSession, folder: str) -> DataFrame:
+    """How many stations each country gains and loses a year, which tells how far its plain trend can be trusted."""
+    return audits.network_turnover(open_data(spark, folder).staged_measurements)
+
+
 def reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """The outages of a week or more in each station's record."""
     return series.reporting_gaps(open_data(spark, folder).staged_measurements)
@@ -30,7 +35,7 @@ def reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def fill_short_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Estimates of the maximum temperature for gaps of up to three days."""
-    return series.interpolate_gaps(open_data(spark, folder).station_days("TMAX"))
+    return series.interpolate_gaps(open_data(spark, folder).only("TMAX").station_days)
 
 
 def nearest_stations(spark: SparkSession, folder: str) -> DataFrame:

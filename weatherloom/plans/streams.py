@@ -4,65 +4,64 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weatherloom.plans.loading import loaded_warehouse
+from weatherloom.plans.trials import empty_warehouse, landed_warehouse, loaded_warehouse
 from weatherloom.schemas import MEASUREMENTS, OBSERVATION
 from weatherloom.sources.inputs import Inputs
-from weatherloom.sources.warehouse import Warehouse
 from weatherloom.streaming import conditions, loading, monitoring
 
 
 def stream_land_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Land arriving CSV lines in an empty lake, and return the accepted ones with their line numbers."""
-    warehouse = Warehouse.scratch(spark, "land-lines")
+    warehouse = empty_warehouse(spark)
     loading.land_lines(warehouse, Inputs(spark, folder).stream("observation_lines")).awaitTermination()
     return warehouse.observations.read().selectExpr("file_year", "line_no", *OBSERVATION.names)
 
 
 def stream_load_new_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Load the delivered readings that the measurement table lacks, and return the appended rows."""
-    warehouse = loaded_warehouse(spark, folder, "new-keys")
+    warehouse = loaded_warehouse(spark, folder)
     loading.load_new_keys(warehouse, _deliveries(spark, folder)).awaitTermination()
     return warehouse.measurements.read().where("update_id IS NOT NULL").selectExpr(*MEASUREMENTS.names, "update_id")
 
 
 def stream_latest_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Current conditions: each station's newest clean reading of every main element."""
-    warehouse = Warehouse.scratch(spark, "latest-readings")
+    warehouse = empty_warehouse(spark)
     conditions.keep_latest_readings(warehouse, _deliveries(spark, folder)).awaitTermination()
     return conditions.latest_readings(warehouse)
 
 
 def stream_dashboard_summary(spark: SparkSession, folder: str) -> DataFrame:
     """A live daily summary of delivered readings, in which corrections replace what they correct."""
-    warehouse = Warehouse.scratch(spark, "live-summary").adopt(folder)
+    warehouse = landed_warehouse(spark, folder)
     conditions.keep_summary(warehouse, _deliveries(spark, folder)).awaitTermination()
     return conditions.live_summary(warehouse)
 
 
 def stream_record_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The delivered temperatures that beat their station's record for the calendar month."""
-    warehouse = Warehouse.scratch(spark, "record-alerts").adopt(folder)
+    warehouse = landed_warehouse(spark, folder)
     conditions.raise_record_alerts(warehouse, _deliveries(spark, folder)).awaitTermination()
     return conditions.record_alerts(warehouse)
 
 
 def stream_daily_range(spark: SparkSession, folder: str) -> DataFrame:
     """Each station day's temperature range, from a maximum and a minimum that arrive separately."""
-    warehouse = Warehouse.scratch(spark, "daily-range")
+    warehouse = empty_warehouse(spark)
     conditions.pair_temperatures(warehouse, _deliveries(spark, folder)).awaitTermination()
     return conditions.daily_ranges(warehouse)
 
 
 def stream_quality_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's delivery: its rows, and how many are missing, flagged, badly dated or late."""
-    warehouse = Warehouse.scratch(spark, "quality-monitor")
+    warehouse = empty_warehouse(spark)
     monitoring.monitor_quality(warehouse, _deliveries(spark, folder)).awaitTermination()
     return monitoring.delivery_reports(warehouse)
 
 
 def stream_reporting_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Each station's unbroken stretches of deliveries, so that those that fall silent stand out."""
-    warehouse = Warehouse.scratch(spark, "sessions")
+    warehouse = empty_warehouse(spark)
     monitoring.track_sessions(warehouse, _deliveries(spark, folder)).awaitTermination()
     return monitoring.reporting_sessions(warehouse)
 

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+# From this size on an input is read by dozens of tasks, and a few stray files from each add up.
+LARGE_BYTES = 8 * 2**30
+
 
 def scanned_bytes(rows: DataFrame) -> int:
     """The size of everything that ``rows`` reads. Inputs of unknown size count as huge."""
@@ -11,6 +14,11 @@ def scanned_bytes(rows: DataFrame) -> int:
     return sum(int(str(leaves.apply(index).computeStats().sizeInBytes())) for index in range(leaves.size()))
 
 
+def is_large(rows: DataFrame) -> bool:
+    """Whether ``rows`` reads at least ``LARGE_BYTES``."""
+    return scanned_bytes(rows) >= LARGE_BYTES
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the optimizer's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weatherloom.schemas import STATION_LINES
+from weatherloom.sources.inputs import Inputs
 from weatherloom.sources.storage import Folder
 from weatherloom.sources.table import empty_rows
 
@@ -50,29 +49,33 @@ class TextDownloads:
 
     def _yearly_files(self) -> dict[int, str]:
         # Where both exist the plain file wins: unlike a gzipped one, it can be read in parallel.
-        names = reversed(self.folder.find("[0-9][0-9][0-9][0-9].{csv,csv.gz}"))
+        names = sorted(self.folder.find("[0-9][0-9][0-9][0-9].{csv,csv.gz}"), reverse=True)
         return {int(name[:4]): name for name in names if self.folder.size(name) > 0}
 
 
-@dataclass(frozen=True)
 class LineTables:
-    """Downloads that are already held as tables of numbered lines. Each table is opened when needed."""
+    """Downloads that a folder already holds as the Parquet tables ``observation_lines`` and ``station_lines``."""
 
-    all_lines: Callable[[], DataFrame]
-    station_lines: Callable[[], DataFrame]
+    def __init__(self, spark: SparkSession, path: str):
+        self.inputs = Inputs(spark, path)
 
     def years(self) -> set[int]:
-        return {year for (year,) in self.all_lines().select("file_year").distinct().collect()}
+        return {year for (year,) in self.inputs.read("observation_lines").select("file_year").distinct().collect()}
 
     def observation_lines(self, year: int) -> DataFrame:
-        return self.all_lines().where(f"file_year = {year:d}")
+        return self.inputs.read("observation_lines").where(f"file_year = {year:d}")
+
+    def station_lines(self) -> DataFrame:
+        return self.inputs.read("station_lines")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of one text file, numbered in file order from 1.
 
     A large file is read in parallel splits that cannot know how many lines precede them. Numbering
-    restarts at each split's byte offset, which leaves gaps but takes neither a shuffle nor a second pass.
+    restarts at each split's byte offset, which leaves gaps but takes neither a shuffle nor a second
+    pass. A gzipped file has only one split, so its lines are spread out before any work is done on them.
     """
     line_no = F.col("_metadata.file_block_start") + F.monotonically_increasing_id() % _ROW_IN_TASK + 1
-    return spark.read.text(path).select(line_no.alias("line_no"), F.col("value").alias("line"))
+    lines = spark.read.text(path).select(line_no.alias("line_no"), F.col("value").alias("line"))
+    return lines.hint("rebalance", "line_no") if path.endswith(".gz") else lines

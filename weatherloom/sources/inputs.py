@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 
 from weatherloom import schemas
-from weatherloom.sources.downloads import LineTables
 
 SCHEMAS = {
     "raw_observations": schemas.RAW_OBSERVATIONS,
@@ -20,41 +17,14 @@ SCHEMAS = {
 
 
 class Inputs:
-    """Reads each table with its declared schema, and only when it is asked for."""
+    """Reads the tables of ``SCHEMAS``, each with its declared schema."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
 
-    @cached_property
-    def raw_observations(self) -> DataFrame:
-        return self.read("raw_observations")
-
-    @cached_property
-    def raw_stations(self) -> DataFrame:
-        return self.read("raw_stations")
-
-    @cached_property
-    def observation_lines(self) -> DataFrame:
-        return self.read("observation_lines")
-
-    @cached_property
-    def station_lines(self) -> DataFrame:
-        return self.read("station_lines")
-
-    @cached_property
-    def observation_updates(self) -> DataFrame:
-        return self.read("observation_updates")
-
-    @cached_property
-    def dashboard_filters(self) -> DataFrame:
-        return self.read("dashboard_filters")
-
-    @cached_property
-    def downloads(self) -> LineTables:
-        return LineTables(lambda: self.observation_lines, lambda: self.station_lines)
-
     def read(self, table: str) -> DataFrame:
+        """The table as it is now."""
         columns = SCHEMAS[table]
         return self.spark.read.schema(columns).parquet(f"{self.folder}/{table}.parquet").selectExpr(*columns.names)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import uuid
 
 from pyspark.sql import SparkSession
@@ -11,13 +12,18 @@ class Folder:
     """A folder on HDFS, an object store or the local disk. Nothing here ever removes a file."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self.path = str(path).rstrip("/")
-        self._jvm = spark._jvm
-        self._path_type = self._jvm.org.apache.hadoop.fs.Path
-        self._root = self._path_type(self.path)
-        self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    def __truediv__(self, name: str) -> Folder:
+        inner = copy.copy(self)
+        inner.path = f"{self.path}/{name}"
+        return inner
 
     def has(self, name: str) -> bool:
+        """Whether a file or folder of that name exists."""
         return self._files.exists(self._child(name))
 
     def find(self, pattern: str) -> list[str]:
@@ -31,9 +37,11 @@ class Folder:
         return found[len(found) - 1].getPath().getName() if found else None
 
     def size(self, name: str) -> int:
+        """A file's length in bytes."""
         return self._files.getFileStatus(self._child(name)).getLen()
 
     def read_text(self, name: str) -> str:
+        """The content of a small file."""
         stream = self._files.open(self._child(name))
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -41,7 +49,7 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
-        """Make a new file appear whole or not at all. An existing file is never replaced."""
+        """Make a new file appear whole or not at all. Raises ``FileExistsError`` instead of replacing one."""
         draft, target = self._child(f"draft-{uuid.uuid4().hex}"), self._child(name)
         stream = self._files.create(draft, False)
         try:
@@ -52,7 +60,7 @@ class Folder:
             raise FileExistsError(f"{self.path}/{name}")
 
     def _child(self, name: str):
-        return self._path_type(self._root, name)
+        return self._hadoop_path(f"{self.path}/{name}")
 
     def _glob(self, pattern: str):
         return self._files.globStatus(self._child(pattern)) or []

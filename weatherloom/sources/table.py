@@ -1,10 +1,10 @@
 """Parquet tables whose changes become visible all at once.
 
 Spark's overwrite mode deletes before it writes, so a job that stops leaves a table missing or half
-written. Here every write goes to a folder of its own, and a small manifest, written last, lists the
+written. Here Spark writes to a new folder every time, and a small manifest, written last, lists the
 partition folders that make up the table::
 
-    <table>/write=<id>/period=2024-07-01/part-*.parquet
+    <table>/write=v42-<id>/period=2024-07-01/part-*.parquet
     <table>/_versions/0000000042.json
 
 A stopped job therefore changes nothing, and a running reader keeps the version that it opened.
@@ -12,95 +12,70 @@ A stopped job therefore changes nothing, and a running reader keeps the version
 
 from __future__ import annotations
 
-import calendar
-import json
 import threading
 import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Mapping
-from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from weatherloom.functions.dates import is_between, is_on
-from weatherloom.operators.sizes import scanned_bytes
+from weatherloom.schemas import DATE, STRING, schema
+from weatherloom.sizes import scanned_bytes
+from weatherloom.sources.layout import PERIOD, REJECTED, Grain, Layout
+from weatherloom.sources.manifests import Manifest
 from weatherloom.sources.storage import Folder
 
 Marks = Mapping[str, object]
 
-# The partition column of dated tables: the first day of the month, or the day itself.
-PERIOD = "period"
-
-# From this input size on, a day fills files of its own, and so does a country's element within it.
-LARGE_INPUT_BYTES = 64 * 2**30
+# Rows whose days aren't known are taken to cover this many when a grain is chosen for them.
+_USUAL_RECORD_DAYS = 5 * 365
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-class ConcurrentWriteError(RuntimeError):
-    """Another job changed the table after this one had opened it."""
-
-
-@dataclass(frozen=True)
-class Layout:
-    """A table's columns and how its rows are arranged in files.
-
-    ``optional`` columns are stored as null when the written rows lack them. ``rejected_text`` names
-    an extra column: rows that have it are set aside by the same write, and hidden from readers.
-    """
-
-    columns: StructType
-    partition_by: str | None = None
-    cluster_by: tuple[str, ...] = ()
-    optional: tuple[str, ...] = ()
-    rejected_text: str | None = None
-
-    @property
-    def levels(self) -> list[str]:
-        """The columns that name a write's folders, outermost first."""
-        return [name for name in (self.partition_by, self.rejected_text and "rejected") if name]
+class RejectedRowsError(ValueError):
+    """A strict table was given rows that it would have had to set aside."""
 
 
 class Table:
     """One table, as of the version that was current when it was opened or that it last wrote.
 
-    ``marks`` are notes that are committed together with the rows, such as a stream's last batch.
-    A dated table is partitioned by ``grain``, 'day' or 'month'. Unless one is given it is chosen
-    by size whenever the table is written whole.
+    Unless a ``grain`` is given, a dated table's is chosen by size whenever it is written whole. A
+    ``strict`` table refuses a write that would set rows aside.
+
+    Writes ``gather`` each partition's rows, which is a shuffle and keeps the files few. Rows that
+    already come by partition can do without.
     """
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout, grain: str | None = None):
-        self.spark, self.path, self.layout = spark, path, layout
-        self._chosen_grain = grain
-        self._versions = Folder(spark, f"{path}/_versions")
+    def __init__(self, folder: Folder, layout: Layout, grain: Grain | None = None, strict: bool = False):
+        self.spark, self.path, self.layout = folder.spark, folder.path, layout
+        self._folder, self._versions = folder, folder / "_versions"
+        self._fixed_grain, self._strict = grain, strict
         self._committing = threading.Lock()
-        newest = self._versions.find_last("*.json")
-        manifest = json.loads(self._versions.read_text(newest)) if newest else {}
-        self.version: int = manifest.get("version", 0)
-        self.grain: str = manifest.get("grain", grain or "month")
-        self.marks: dict[str, object] = manifest.get("marks", {})
-        self.folders: list[str] = manifest.get("folders", [])
+        self._manifest = Manifest.load(self._versions)
 
-    def read(self) -> DataFrame:
-        """The table's rows. An unwritten table is empty."""
-        return self._read(self.folders)
+    @property
+    def version(self) -> int:
+        """The number of writes so far."""
+        return self._manifest.version
 
-    def read_between(self, start: date, end: date) -> DataFrame:
-        """The rows of a range of days. Other periods' folders are not even listed."""
-        folders = self.folders
-        if self.layout.partition_by == PERIOD:
-            folders = [name for name in folders if self._period_of(start) <= _partition_of(name) <= str(end)]
-        return self._read(folders).where(is_between(start, end))
+    @property
+    def marks(self) -> Marks:
+        """The notes that writes have committed together with their rows."""
+        return self._manifest.marks
 
-    def read_days(self, days: Collection[date]) -> DataFrame:
-        """The rows of some days."""
-        return self._read(self._folders_of(days)).where(is_on(days))
+    @property
+    def grain(self) -> Grain | None:
+        """The length of a dated table's periods, once it has been written."""
+        return self._manifest.grain and Grain(self._manifest.grain)
 
-    def read_rejected(self) -> DataFrame:
-        """The rows that were set aside, with the text that caused it."""
-        return self._read(self.folders, rejected=True)
+    @property
+    def folders(self) -> list[str]:
+        """The folders that hold this version's files, relative to ``path``."""
+        return self._manifest.folders
 
     def partitions(self) -> Counter[str]:
         """The partitions that hold rows, each with the number of writes that it is made of."""
@@ -110,149 +85,154 @@ class Table:
         """The days whose rows may differ from those of an earlier version; None if any row may."""
         changed: set[date] = set()
         for later in range(version + 1, self.version + 1):
-            days = json.loads(self._versions.read_text(_manifest_name(later)))["changed_days"]
+            days = Manifest.load(self._versions, later).changed_days
             if days is None:
                 return None
             changed.update(map(date.fromisoformat, days))
         return changed
 
-    def replace(self, rows: DataFrame, *, marks: Marks | None = None, gather: bool = True) -> None:
-        """Put ``rows`` in the place of the whole table.
+    def unused_folders(self) -> list[str]:
+        """Folders that this version doesn't need, for the storage's retention rule to expire."""
+        used = set(self.folders)
+        return [f"{self.path}/{name}" for name in self._find("write=*") if name not in used]
 
-        Rows that already come roughly by partition need no ``gather``, which is a shuffle. A large
-        input is gathered anyway, or each of its many tasks would leave small files for its stragglers.
-        """
-        large = scanned_bytes(rows) >= LARGE_INPUT_BYTES
-        grain = self._chosen_grain or ("day" if large else "month")
-        rows = self._conform(rows, grain)
-        written = self._write(self._gather(rows, large) if gather or large else rows)
-        self._commit(written, self.folders, marks, grain=grain)
+    def read(self) -> DataFrame:
+        """The table's rows. An unwritten table is empty."""
+        return self._read(self.folders)
 
-    def replace_partition(self, value: object, rows: DataFrame, *, marks: Callable[[], Marks] = dict) -> None:
-        """Put ``rows``, which must all belong there, in the place of one partition.
+    def read_partitions(self, values: Iterable[object]) -> DataFrame:
+        """The rows with one of ``values`` in the partition column."""
+        return self._read(self._folders_of(values))
+
+    def read_days(self, days: Collection[date]) -> DataFrame:
+        """The rows of some days. Other periods' folders are not even listed."""
+        return self._read(self._folders_on(days)).where(is_on(days, self.layout.dated_by))
+
+    def read_between(self, start: date, end: date) -> DataFrame:
+        """The rows of a range of days, both ends included."""
+        return self._read(self._folders_between(start, end)).where(is_between(start, end, self.layout.dated_by))
+
+    def read_rejected(self) -> DataFrame:
+        """The rows that were set aside, with the text that caused it."""
+        return self._read(self.folders, rejected=True)
+
+    def replace(self, rows: DataFrame, *, marks: Marks | None = None, gather: bool = True) -> None:
+        """Put ``rows`` in the place of the whole table."""
+        grain = self._choose_grain(rows)
+        self._commit(self._write(rows, grain, gather), self.folders, grain, marks)
+
+    def replace_partitions(
+        self, values: Collection[object], rows: DataFrame, *, marks: Callable[[], Marks] = dict, gather: bool = True
+    ) -> None:
+        """Put ``rows``, which must all belong there, in the place of some partitions.
 
         ``marks`` is called once the rows are written, so it can tell what the write has observed.
         """
-        written = self._write(self._conform(rows, self.grain))
-        replaced = [name for name in self.folders if _partition_of(name) == str(value)]
-        if any(_partition_of(name) != str(value) for name in written):
-            raise ValueError(f"Some rows for {self.path} lie outside the partition {value}.")
-        self._commit(written, replaced, marks())
+        written = self._write(rows, None, gather)
+        if strays := set(map(_partition_of, written)).difference(map(str, values)):
+            raise ValueError(f"Some rows for {self.path} lie in other partitions: {sorted(strays)}.")
+        self._commit(written, self._folders_of(values), None, marks())
 
     def replace_days(self, days: Collection[date], rows: DataFrame, *, marks: Marks | None = None) -> None:
-        """Put ``rows``, which must all be dated so, in the place of those of some days.
-
-        Other days of the same periods are copied without a shuffle, and other periods stay untouched.
-        """
-        replaced = self._folders_of(days)
-        rows = self._gather(self._conform(rows.where(is_on(days)), self.grain), self.grain == "day")
-        if self.layout.partition_by != PERIOD or self.grain != "day":
-            rows = rows.union(self._conform(self._read(replaced).where(~is_on(days)), self.grain))
-        self._commit(self._write(rows) if days else [], replaced if days else [], marks, days=days)
+        """Make ``rows`` the only ones of some days. Periods without any of those days stay untouched."""
+        grain = self.grain or self._choose_grain(rows, len(days))
+        replaced = self._folders_on(days)
+        written = self._rewrite(replaced, is_on(days, self.layout.dated_by), rows, grain) if days else []
+        self._commit(written, replaced, grain, marks, days)
+
+    def replace_between(self, start: date, end: date, rows: DataFrame, *, marks: Marks | None = None) -> None:
+        """Make ``rows`` the only ones of a range of days. Periods outside it stay untouched."""
+        grain = self.grain or self._choose_grain(rows)
+        replaced = self._folders_between(start, end)
+        written = self._rewrite(replaced, is_between(start, end, self.layout.dated_by), rows, grain)
+        self._commit(written, replaced, grain, marks)
 
     def append(self, rows: DataFrame, *, marks: Marks | None = None, gather: bool = True) -> DataFrame:
-        """Add ``rows``, and return them as stored. Without ``gather`` they are written where they are."""
-        rows = self._conform(rows, self.grain)
-        written = self._write(self._gather(rows, self.grain == "day") if gather else rows)
-        self._commit(written, [], marks, days=self._days_in(written))
+        """Add ``rows``, and return them as stored."""
+        grain = self.grain or self._choose_grain(rows)
+        written = self._write(rows, grain, gather)
+        self._commit(written, [], grain, marks, _days_in(written, grain))
         return self._read(written)
 
     def compact(self, min_writes: int = 2) -> list[str]:
         """Rewrite the partitions that are made of ``min_writes`` or more writes, and name them."""
-        scattered = {name for name, writes in self.partitions().items() if writes >= min_writes}
-        replaced = [name for name in self.folders if _partition_of(name) in scattered and not _is_rejected(name)]
-        if replaced:
-            rows = self._conform(self._read(replaced), self.grain)
-            self._commit(self._write(self._gather(rows, self.grain == "day")), replaced, None, days=())
-        return sorted(scattered)
+        scattered = sorted(name for name, writes in self.partitions().items() if writes >= min_writes)
+        if replaced := [name for name in self._folders_of(scattered) if not _is_rejected(name)]:
+            self._commit(self._write(self._read(replaced), self.grain), replaced, self.grain, changed_days=())
+        return scattered
 
-    def unused_folders(self) -> list[str]:
-        """Folders that this version no longer needs, for the storage's retention rule to expire."""
-        used = set(self.folders)
-        return [f"{self.path}/{name}" for name in self._find("write=*") if name not in used]
+    def _folders_of(self, values: Iterable[object]) -> list[str]:
+        wanted = set(map(str, values))
+        return [name for name in self.folders if _partition_of(name) in wanted]
+
+    def _folders_on(self, days: Iterable[date]) -> list[str]:
+        return self._folders_of(map(self.grain.start_of, days)) if self.folders else []
+
+    def _folders_between(self, start: date, end: date) -> list[str]:
+        return [name for name in self.folders if str(self.grain.start_of(start)) <= _partition_of(name) <= str(end)]
+
+    def _find(self, write: str) -> list[str]:
+        return self._folder.find("/".join([write, *(f"{name}=*" for name in self.layout.levels)]))
 
     def _read(self, folders: Iterable[str], rejected: bool = False) -> DataFrame:
-        columns = StructType(list(self.layout.columns))
-        if rejected:
-            columns.add(self.layout.rejected_text, "string")
+        layout = self.layout
+        columns = schema(layout.columns, **{layout.rejected_text: STRING}) if rejected else layout.columns
         paths = [f"{self.path}/{name}" for name in folders if _is_rejected(name) == rejected]
         if not paths:
             return empty_rows(self.spark, columns)
-        reader = self.spark.read.schema(columns)
-        if self.layout.partition_by in columns.names:
-            return reader.option("basePath", self.path).parquet(*paths).selectExpr(*columns.names)
-        return reader.parquet(*paths)
-
-    def _conform(self, rows: DataFrame, grain: str) -> DataFrame:
-        """``rows`` with the declared columns and types, and the columns that name their folder."""
-        layout, present = self.layout, set(rows.columns)
-        columns = [
-            f"cast({'NULL' if name in layout.optional and name not in present else name} AS {kind}) AS {name}"
-            for name, kind in ((field.name, field.dataType.simpleString()) for field in layout.columns)
-        ]
-        if layout.partition_by == PERIOD:
-            columns.append(f"""{"measurement_date" if grain == "day" else "trunc(measurement_date, 'MM')"} AS period""")
-        if layout.rejected_text:
-            text = layout.rejected_text if layout.rejected_text in present else "string(NULL)"
-            columns += [f"{text} AS {layout.rejected_text}", f"{text} IS NOT NULL AS rejected"]
-        return rows.selectExpr(*columns)
-
-    def _gather(self, rows: DataFrame, by_cluster: bool) -> DataFrame:
-        """Bring each partition's rows together. Unlike repartition, rebalance splits a key that is too big."""
-        layout = self.layout
-        keys = [*layout.levels[:1], *(layout.cluster_by if by_cluster and layout.partition_by else ())]
-        return rows.hint("rebalance", *keys)
-
-    def _write(self, rows: DataFrame) -> list[str]:
-        name, levels = f"write={uuid.uuid4().hex}", self.layout.levels
-        if self.layout.cluster_by:
-            rows = rows.sortWithinPartitions(*levels, *self.layout.cluster_by)
-        rows.write.parquet(f"{self.path}/{name}", partitionBy=levels, compression="zstd")
-        return self._find(name)
-
-    def _find(self, write: str) -> list[str]:
-        return Folder(self.spark, self.path).find("/".join([write, *(f"{name}=*" for name in self.layout.levels)]))
+        reader = self.spark.read
+        if layout.partition_by:
+            return reader.schema(columns).option("basePath", self.path).parquet(*paths).selectExpr(*columns.names)
+        if self.grain is Grain.DAY:
+            # With the date taken from the folder's name, Spark prunes partitions for any filter on it.
+            rows = reader.schema(schema(columns, **{PERIOD: DATE})).option("basePath", self.path).parquet(*paths)
+            return rows.withColumn(layout.dated_by, rows[PERIOD]).selectExpr(*columns.names)
+        return reader.schema(columns).parquet(*paths)
+
+    def _choose_grain(self, rows: DataFrame, days: int = _USUAL_RECORD_DAYS) -> Grain | None:
+        if not self.layout.dated_by:
+            return None
+        return self._fixed_grain or Grain.for_volume(scanned_bytes(rows) / max(days, 1))
+
+    def _rewrite(self, folders: list[str], selected: Column, rows: DataFrame, grain: Grain) -> list[str]:
+        """Write the selected ``rows``, together with what ``folders`` hold outside the selection."""
+        return self._write(rows.where(selected), grain, copied=self._read(folders).where(~selected))
+
+    def _write(
+        self, rows: DataFrame, grain: Grain | None, gather: bool = True, copied: DataFrame | None = None
+    ) -> list[str]:
+        """Write to a new folder and list its partitions. ``copied`` rows come from the table, so need no shuffle."""
+        layout, name = self.layout, f"write=v{self.version + 1}-{uuid.uuid4().hex}"
+        rows = layout.conform(rows, grain)
+        if gather:
+            rows = layout.gather(rows)
+        if copied is not None:
+            rows = rows.union(layout.conform(copied, grain))
+        layout.write(rows, f"{self.path}/{name}")
+        written = self._find(name)
+        if self._strict and any(map(_is_rejected, written)):
+            raise RejectedRowsError(f"Nothing was changed, because of the rejected rows in {self.path}/{name}.")
+        return written
 
     def _commit(
         self,
-        added: list[str],
-        removed: list[str],
-        marks: Marks | None,
-        days: Iterable[date] | None = None,
-        grain: str | None = None,
+        added: Iterable[str],
+        removed: Iterable[str],
+        grain: Grain | None,
+        marks: Marks | None = None,
+        changed_days: Iterable[date] | None = None,
     ) -> None:
         with self._committing:
-            manifest = {
-                "version": self.version + 1,
-                "grain": grain or self.grain,
-                "marks": {**self.marks, **(marks or {})},
-                "folders": sorted(set(self.folders).difference(removed).union(added)),
-                "changed_days": None if days is None else sorted(map(str, days)),
-            }
-            try:
-                self._versions.create_text(_manifest_name(manifest["version"]), json.dumps(manifest, indent=1))
-            except FileExistsError as error:
-                raise ConcurrentWriteError(f"{self.path} has changed since version {self.version}.") from error
-            self.version, self.grain = manifest["version"], manifest["grain"]
-            self.marks, self.folders = manifest["marks"], manifest["folders"]
-
-    def _period_of(self, day: date) -> str:
-        return str(day if self.grain == "day" else day.replace(day=1))
-
-    def _folders_of(self, days: Iterable[date]) -> list[str]:
-        if self.layout.partition_by != PERIOD:
-            return self.folders
-        periods = set(map(self._period_of, days))
-        return [name for name in self.folders if _partition_of(name) in periods]
-
-    def _days_in(self, folders: list[str]) -> list[date] | None:
-        periods = set(map(_partition_of, folders))
-        if self.layout.partition_by != PERIOD or _NULL_PARTITION in periods:
-            return None
-        starts = list(map(date.fromisoformat, periods))
-        if self.grain == "day":
-            return starts
-        return [first.replace(day=day + 1) for first in starts for day in range(_month_length(first))]
+            folders = sorted(set(self.folders).difference(removed).union(added))
+            manifest = Manifest(
+                version=self.version + 1,
+                grain=grain if folders else None,
+                folders=folders,
+                marks={**self.marks, **(marks or {})},
+                changed_days=None if changed_days is None else sorted(map(str, changed_days)),
+            )
+            manifest.save(self._versions)
+            self._manifest = manifest
 
 
 def empty_rows(spark: SparkSession, columns: StructType) -> DataFrame:
@@ -261,18 +241,18 @@ def empty_rows(spark: SparkSession, columns: StructType) -> DataFrame:
     return spark.sql(f"SELECT {nulls} LIMIT 0")
 
 
-def _manifest_name(version: int) -> str:
-    return f"{version:010d}.json"
-
-
 def _partition_of(folder: str) -> str:
     levels = folder.split("/")
     return levels[1].partition("=")[2] if len(levels) > 1 else ""
 
 
 def _is_rejected(folder: str) -> bool:
-    return folder.endswith("/rejected=true")
+    return folder.endswith(f"/{REJECTED}=true")
 
 
-def _month_length(day: date) -> int:
-    return calendar.monthrange(day.year, day.month)[1]
+def _days_in(folders: Iterable[str], grain: Grain | None) -> list[date] | None:
+    """The days of the folders' periods; None if some of their rows have no date."""
+    periods = set(map(_partition_of, folders))
+    if not grain or _NULL_PARTITION in periods:
+        return None
+    return [day for period in periods for day in grain.days_from(date.fromisoformat(period))]

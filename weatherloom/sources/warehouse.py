@@ -9,20 +9,22 @@ from pyspark.sql import functions as F
 
 from weatherloom import schemas
 from weatherloom.schemas import BIGINT, STRING, schema
-from weatherloom.session import scratch_folder, tune
+from weatherloom.session import tune
 from weatherloom.sources.inputs import Inputs
+from weatherloom.sources.layout import Grain, Layout
 from weatherloom.sources.storage import Folder
-from weatherloom.sources.table import PERIOD, Layout, Table
+from weatherloom.sources.table import Table
 
 # Dashboards filter by date, country and element, so these are the keys that files can be skipped by.
-CLUSTERED = {"partition_by": PERIOD, "cluster_by": ("country_code", "element")}
-
-SUMMARY_LAYOUT = Layout(schemas.SUMMARY, cluster_by=("element", "measurement_date"))
+CLUSTERED = {"dated_by": "measurement_date", "cluster_by": ("country_code", "element")}
 
 LAYOUTS = {
     "lake/stations": Layout(schemas.RAW_STATIONS),
     "lake/observations": Layout(
-        schema(schemas.RAW_OBSERVATIONS, line_no=BIGINT), partition_by="file_year", rejected_text="line"
+        schema(schemas.RAW_OBSERVATIONS, line_no=BIGINT),
+        partition_by="file_year",
+        optional=("line_no",),
+        rejected_text="line",
     ),
     "lake/quarantine": Layout(schema(schemas.OBSERVATION_LINES, reason=STRING), partition_by="file_year"),
     "lake/station_changes": Layout(schema(schemas.RAW_STATIONS, status=STRING)),
@@ -34,7 +36,8 @@ LAYOUTS = {
         **CLUSTERED,
     ),
     "marts/fact": Layout(schemas.FACT, **CLUSTERED),
-    "marts/summary": SUMMARY_LAYOUT,
+    # However many readings there are, a year's summary has only some 50,000 rows.
+    "marts/summary": Layout(schemas.SUMMARY, grain=Grain.YEAR, **CLUSTERED),
     "marts/test_results": Layout(schemas.TEST_RESULTS),
 }
 
@@ -44,89 +47,100 @@ _ARCHIVE_NOTE = "lake/archive.txt"
 class Warehouse:
     """Opens tables by name. Each access opens the table anew, at its newest version.
 
-    ``grain`` fixes how dated tables are partitioned, by 'day' or 'month'; by default their size decides.
+    Args:
+        grain: How dated tables are partitioned: by 'day', 'month' or 'year'. By default their size decides.
+        strict: Fail on a line that cannot be typed or a malformed date, instead of setting the row aside.
     """
 
-    def __init__(self, spark: SparkSession, root: str, grain: str | None = None):
-        if grain not in (None, "day", "month"):
-            raise ValueError(f"The grain must be 'day' or 'month', not {grain!r}.")
+    def __init__(self, spark: SparkSession, root: str, grain: str | None = None, strict: bool = False):
         self.spark = tune(spark)
-        self.root = str(root).rstrip("/")
-        self.grain = grain
-        self._folder = Folder(spark, self.root)
-
-    @classmethod
-    def scratch(cls, spark: SparkSession, label: str) -> Warehouse:
-        """An empty warehouse in the cluster's shared folder."""
-        return cls(spark, scratch_folder(spark, label))
+        self._folder = Folder(spark, root)
+        self.root = self._folder.path
+        self._grain = Grain(grain) if grain else None
+        self._strict = strict
 
     def exists(self) -> bool:
-        return self._folder.has("lake") or self._folder.has("marts")
+        """Whether the root holds any table."""
+        return bool(self._folder.find("{lake,marts,live,*.parquet}"))
 
     def adopt(self, archive: str) -> Warehouse:
-        """Start the lake from the ``raw_observations`` and ``raw_stations`` tables in a folder.
+        """Start the lake from the Parquet tables ``raw_observations`` and ``raw_stations`` in another folder.
 
-        They are read in place and never changed. A year or station list that is landed later hides theirs.
+        They are read in place and never changed. A year or station list that is landed later hides
+        theirs. Such tables in the root folder itself count as adopted.
         """
         self._folder.create_text(_ARCHIVE_NOTE, str(archive))
         return self
 
     def table(self, name: str, layout: Layout | None = None) -> Table:
         """One of the standard tables, or with ``layout`` a table of the caller's own."""
-        return Table(self.spark, f"{self.root}/{name}", layout or LAYOUTS[name], self.grain)
+        layout = layout or LAYOUTS[name]
+        return Table(self._folder / name, layout, layout.grain or self._grain, self._strict)
 
     @property
     def stations(self) -> Table:
+        """The landed station list."""
         return self.table("lake/stations")
 
     @property
     def observations(self) -> Table:
+        """The landed yearly files. Its marks hold the report of each year that was landed whole."""
         return self.table("lake/observations")
 
     @property
     def quarantine(self) -> Table:
+        """The faulty lines that the last validation found."""
         return self.table("lake/quarantine")
 
     @property
     def station_changes(self) -> Table:
+        """What the last merge of the station list did to each station."""
         return self.table("lake/station_changes")
 
     @property
     def measurements(self) -> Table:
+        """The readings of kept countries, with typed dates and otherwise uncleaned."""
         return self.table("marts/measurements")
 
     @property
     def fact(self) -> Table:
+        """The clean readings with their stations' details."""
         return self.table("marts/fact")
 
     @property
     def summary(self) -> Table:
+        """The fact table's totals by country, day and element."""
         return self.table("marts/summary")
 
     @property
     def test_results(self) -> Table:
+        """The results of the last run of the data tests."""
         return self.table("marts/test_results")
 
     def raw_stations(self) -> DataFrame:
-        """The landed station list."""
-        table, archive = self.stations, self._archive()
-        return archive.raw_stations if archive and not table.version else table.read()
+        """The lake's station list, landed or adopted."""
+        table = self.stations
+        archived = None if table.version else self._archived("raw_stations")
+        return table.read() if archived is None else archived
 
     def raw_observations(self) -> DataFrame:
-        """All landed yearly files as one table."""
-        table, archive = self.observations, self._archive()
-        landed = table.read().drop("line_no")
-        if not archive:
-            return landed
+        """All the lake's yearly files, landed or adopted, as one table."""
+        table, archived = self.observations, self._archived("raw_observations")
+        if archived is None:
+            return table.read().drop("line_no")
+        if not table.version:
+            return archived
         hidden = [int(name) for name in table.marks if name.isdigit()]
-        return archive.raw_observations.where(~F.col("file_year").isin(hidden)).union(landed)
+        return archived.where(~F.col("file_year").isin(hidden)).union(table.read().drop("line_no"))
 
     def landed_years(self, years: Collection[int]) -> set[int]:
         """Those of ``years`` that the lake has rows of."""
-        if not self._archive():
+        if self._archived("raw_observations") is None:
             return set(map(int, self.observations.partitions())).intersection(years)
         wanted = self.raw_observations().select("file_year").where(F.col("file_year").isin(list(years)))
         return {year for (year,) in wanted.distinct().collect()}
 
-    def _archive(self) -> Inputs | None:
-        return Inputs(self.spark, self._folder.read_text(_ARCHIVE_NOTE)) if self._folder.has(_ARCHIVE_NOTE) else None
+    def _archived(self, table: str) -> DataFrame | None:
+        if self._folder.has(_ARCHIVE_NOTE):
+            return Inputs(self.spark, self._folder.read_text(_ARCHIVE_NOTE)).read(table)
+        return Inputs(self.spark, self.root).read(table) if self._folder.has(f"{table}.parquet") else None

@@ -9,41 +9,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from weatherloom.dataset import Dataset
 from weatherloom.functions.dates import delivery_date, distinct_days
 from weatherloom.functions.readings import TEMPERATURES, exact_difference, is_element, severity
 from weatherloom.operators import staging
 from weatherloom.operators.changes import latest_deliveries, latest_first
 from weatherloom.operators.extremes import standing_records
+from weatherloom.operators.joins import join_lookup
 from weatherloom.operators.ranking import first_row
-from weatherloom.schemas import BIGINT, DATE, DELIVERY, DOUBLE, INT, MEASUREMENTS, STRING, schema
-from weatherloom.sources.dataset import StoredDataset
-from weatherloom.sources.table import PERIOD, Layout, Table
-from weatherloom.sources.warehouse import CLUSTERED, SUMMARY_LAYOUT, Warehouse
+from weatherloom.schemas import BIGINT, DATE, DELIVERY, DOUBLE, INT, MEASUREMENTS, STRING, SUMMARY, schema
+from weatherloom.sources.layout import Grain, Layout
+from weatherloom.sources.table import Table
+from weatherloom.sources.warehouse import CLUSTERED, Warehouse
 from weatherloom.streaming.runner import Batch, start_stream
 
 _STATION_DAY = schema(station_id=STRING, measurement_date=DATE)
 _READING = schema(_STATION_DAY, element=STRING, measurement_value=DOUBLE)
 
 LAYOUTS = {
-    "latest_readings": Layout(schema(_READING, DELIVERY, unit=STRING)),
+    "latest_readings": Layout(
+        schema(_READING, DELIVERY, unit=STRING, country_code=STRING), partition_by="country_code"
+    ),
     "deliveries": Layout(schema(MEASUREMENTS, DELIVERY), **CLUSTERED),
-    "summary": SUMMARY_LAYOUT,
+    "summary": Layout(SUMMARY, grain=Grain.YEAR, **CLUSTERED),
     "records": Layout(schema(station_id=STRING, element=STRING, measurement_month=INT, record_value=DOUBLE)),
     "record_alerts": Layout(schema(schema(update_id=BIGINT), _READING, record_value=DOUBLE)),
     "temperature_pairs": Layout(
-        schema(_STATION_DAY, tmax=DOUBLE, tmin=DOUBLE, tmax_arrived=DATE, tmin_arrived=DATE), partition_by=PERIOD
+        schema(_STATION_DAY, tmax=DOUBLE, tmin=DOUBLE, tmax_arrived=DATE, tmin_arrived=DATE),
+        dated_by="measurement_date",
     ),
 }
 
 
 def keep_latest_readings(warehouse: Warehouse, updates: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep each station's newest clean reading of every main element. Rows dated after their arrival are ignored."""
+    """Keep each station's newest clean reading of every main element. Rows dated after their arrival are ignored.
+
+    Weather services deliver by country, so that is the part of the table that a batch rewrites.
+    """
 
     def upsert(batch: Batch) -> None:
         table = _table(warehouse, "latest_readings")
-        both = table.read().unionByName(batch.rows)
+        countries = [code for (code,) in batch.rows.select("country_code").distinct().collect()]
+        both = table.read_partitions(countries).unionByName(batch.rows)
         newest = first_row(both, ["station_id", "element"], [F.desc("measurement_date"), *latest_first()])
-        table.replace(newest, gather=False)
+        table.replace_partitions(countries, newest)
 
     current = _clean(updates).where(F.col("measurement_date") <= delivery_date())
     rows = current.selectExpr(*LAYOUTS["latest_readings"].columns.names)
@@ -85,12 +94,14 @@ def raise_record_alerts(warehouse: Warehouse, updates: DataFrame, every: str | N
     """
     records = _table(warehouse, "records")
     if not records.version:
-        records.replace(standing_records(StoredDataset(warehouse).station_days(*TEMPERATURES)), gather=False)
+        records.replace(standing_records(Dataset(warehouse).only(*TEMPERATURES).station_days), gather=False)
 
     def alert(batch: Batch) -> None:
         table = _table(warehouse, "record_alerts")
         if not batch.is_in(table):
-            table.append(_beating(records.read(), batch.rows), marks=batch.mark)
+            key = ["station_id", "element", "measurement_month"]
+            compared = join_lookup(batch.rows, records.read(), key, spread_by=["update_id"])
+            table.append(compared.where(severity() > severity("record_value")), marks=batch.mark)
 
     return start_stream(warehouse, "record_alerts", _clean(updates).where(is_element(*TEMPERATURES)), alert, every)
 
@@ -139,15 +150,3 @@ def _table(warehouse: Warehouse, name: str) -> Table:
 
 def _clean(updates: DataFrame) -> DataFrame:
     return staging.stage_measurements(staging.usable_updates(updates), *DELIVERY.names)
-
-
-def _beating(records: DataFrame, readings: DataFrame) -> DataFrame:
-    """The readings beyond their record.
-
-    The records outnumber a batch, so they are first cut down to those that its most extreme readings
-    beat. Few are left, and a station that floods the batch meets only those.
-    """
-    key = ["station_id", "element", "measurement_month"]
-    extremes = readings.groupBy(*key).agg(F.max(severity()).alias("most_severe"))
-    beaten = records.join(extremes, key).where(F.col("most_severe") > severity("record_value"))
-    return beaten.join(readings, key).where(severity() > severity("record_value"))

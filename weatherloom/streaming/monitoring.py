@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weatherloom.operators.profiles import delivery_quality
 from weatherloom.schemas import BIGINT, DATE, STRING, UTC_TIME, schema
-from weatherloom.sources.table import Layout, Table
+from weatherloom.sources.layout import Layout
+from weatherloom.sources.table import Table
 from weatherloom.sources.warehouse import Warehouse
 from weatherloom.streaming.runner import Batch, start_stream
 
@@ -16,10 +19,11 @@ from weatherloom.streaming.runner import Batch, start_stream
 SESSION_GAP_HOURS = 72
 
 _COUNTS = ("total_rows", "missing_values", "sentinel_values", "q_flagged_rows", "bad_date_rows", "late_rows")
+_STRETCH = schema(station_id=STRING, first_seen=UTC_TIME, last_seen=UTC_TIME, row_count=BIGINT)
 
 LAYOUTS = {
     "delivery_quality": Layout(schema(delivery_date=DATE, **dict.fromkeys(_COUNTS, BIGINT))),
-    "sessions": Layout(schema(station_id=STRING, first_seen=UTC_TIME, last_seen=UTC_TIME, row_count=BIGINT)),
+    "sessions": Layout(schema(_STRETCH, last_day=DATE), dated_by="last_day"),
 }
 
 
@@ -41,12 +45,19 @@ def delivery_reports(warehouse: Warehouse) -> DataFrame:
 
 
 def track_sessions(warehouse: Warehouse, updates: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep each station's unbroken stretches of deliveries. A late row may join two of them."""
+    """Keep each station's unbroken stretches of deliveries. A late row may join two of them.
+
+    Sessions are stored by their last day. Those that ended too long before a batch's earliest row
+    cannot change, so the work of a batch doesn't grow with the history.
+    """
 
     def extend(batch: Batch) -> None:
         table = _table(warehouse, "sessions")
-        if not batch.is_in(table):
-            table.replace(_join_up(table.read().union(_stretches(batch.rows))), marks=batch.mark, gather=False)
+        (since,) = batch.rows.selectExpr(f"date(min(received_at) - INTERVAL {SESSION_GAP_HOURS} HOURS)").first()
+        if since and not batch.is_in(table):
+            recent = table.read_between(since, date.max).drop("last_day")
+            sessions = _join_up(recent.union(_stretches(batch.rows))).selectExpr("*", "date(last_seen) AS last_day")
+            table.replace_between(since, date.max, sessions, marks=batch.mark)
 
     rows = updates.where("station_id IS NOT NULL").select("station_id", "received_at")
     return start_stream(warehouse, "sessions", rows, extend, every)
@@ -55,7 +66,7 @@ def track_sessions(warehouse: Warehouse, updates: DataFrame, every: str | None =
 def reporting_sessions(warehouse: Warehouse) -> DataFrame:
     """What ``track_sessions`` has stored, open sessions included, by UTC day."""
     sessions = _table(warehouse, "sessions").read()
-    return sessions.selectExpr("station_id", "date(first_seen) AS first_day", "date(last_seen) AS last_day", "row_count")
+    return sessions.selectExpr("station_id", "date(first_seen) AS first_day", "last_day", "row_count")
 
 
 def _table(warehouse: Warehouse, name: str) -> Table:
@@ -74,7 +85,7 @@ def _stretches(arrivals: DataFrame) -> DataFrame:
             F.max("received_at").alias("last_seen"),
             F.count("*").alias("row_count"),
         )
-        .select(*LAYOUTS["sessions"].columns.names)
+        .select(*_STRETCH.names)
     )
 
 
