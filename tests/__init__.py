@@ -1,0 +1,5 @@
+"""Tests of the library. All stations and readings in them are made up."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support")

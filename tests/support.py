@@ -2,17 +2,87 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
+from collections import Counter
+from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from weatherloom.plans.cross_checks import sql_for
 from weatherloom.sources.inputs import SCHEMAS
 
 TOLERANCE = 1e-9
 
+HEADER = "ID,DATE,ELEMENT,DATA_VALUE,M_FLAG,Q_FLAG,S_FLAG,OBS_TIME"
+
+
+def arrow_table(columns: StructType, rows: Iterable[Sequence]) -> pa.Table:
+    """A table from tuples, which may leave out trailing nulls."""
+    return pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], to_arrow_schema(columns))
+
+
+def frame(spark: SparkSession, columns: StructType, rows: Iterable[Sequence]) -> DataFrame:
+    """A DataFrame from tuples, which may leave out trailing nulls."""
+    return spark.createDataFrame(arrow_table(columns, rows), columns)
+
+
+def write_inputs(folder: Path, **tables: Iterable[Sequence]) -> str:
+    """Store tuples as input tables of the given names."""
+    folder.mkdir(exist_ok=True)
+    for name, rows in tables.items():
+        pq.write_table(arrow_table(SCHEMAS[name], rows), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def station_line(
+    station_id: str, latitude: object = 40.0, longitude: object = -100.0, elevation: object = 12.0, name: str = "TOWN"
+) -> str:
+    """A line of the fixed-width station list."""
+    return f"{station_id:11} {latitude:>8} {longitude:>9} {elevation:>6}    {name:30}"
+
+
+def write_downloads(folder: Path, years: Mapping[int, Sequence[str]], stations: Sequence[str] = ()) -> str:
+    """Store lines as text files, each yearly one under a header."""
+    folder.mkdir(exist_ok=True)
+    for year, lines in years.items():
+        (folder / f"{year}.csv").write_text("\n".join([HEADER, *lines]) + "\n")
+    if stations:
+        (folder / "stations.txt").write_text("\n".join(stations) + "\n")
+    return str(folder)
+
+
+def bag(rows: DataFrame, *columns: str) -> Counter:
+    """How often each row occurs, as a tuple; or each value, if one column is named."""
+    found = (rows.selectExpr(*columns) if columns else rows).collect()
+    return Counter(row[0] if len(columns) == 1 else tuple(row) for row in found)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def pandas_by_sql(name: str, folder: str | Path) -> pd.DataFrame:
+    """``by_sql`` as a pandas frame."""
+    return by_sql(name, folder).to_pandas()
+
+
+def by_sql(name: str, folder: str | Path) -> pa.Table:
+    """What a query's SQL gives on a folder's tables."""
+    with duckdb_over(folder) as connection:
+        return connection.sql(sql_for(name)).to_arrow_table()
+
 
 def duckdb_over(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with each of the folder's input tables as a view."""
@@ -27,7 +97,8 @@ def duckdb_over(folder: str | Path) -> duckdb.DuckDBPyConnection:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal column names, types and rows, in any order. Doubles may differ by ``TOLERANCE``."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     doubles = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     order = [(name, "ascending") for name in sorted(actual.column_names, key=doubles.__contains__)]
@@ -35,7 +106,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     for name in actual.column_names:
         if not actual[name].equals(expected[name]):
             for index, (found, wanted) in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist())):
-                assert _same(found, wanted), f"{actual.take([index]).to_pylist()} != {expected.take([index]).to_pylist()}"
+                assert _same(found, wanted), [rows.take([index]).to_pylist() for rows in (actual, expected)]
 
 
 def _same(found: object, wanted: object) -> bool:

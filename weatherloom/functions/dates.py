@@ -15,6 +15,8 @@ Span = tuple[date, date]
 STUDY_YEARS = (2020, 2024)
 STUDY_SPAN = (date(STUDY_YEARS[0], 1, 1), date(STUDY_YEARS[1], 12, 31))
 
+_EPOCH = date(1970, 1, 1)
+
 # Integer arithmetic is several times faster than a pattern-based parser, and never raises.
 _REAL_DATE = """
     CASE WHEN (_number >= 10000000 AND octet_length(date) = 8 OR lpad(string(_number), 8, '0') = date)
@@ -54,8 +56,9 @@ def is_between(start: date, end: date, column: str = "measurement_date") -> Colu
 
 def is_on(days: Iterable[date], column: str = "measurement_date") -> Column:
     """True if the date is one of ``days``; never null."""
-    listed = ", ".join(f"DATE '{day}'" for day in sorted(days))
-    return F.expr(f"{column} IS NOT NULL AND {column} IN ({listed})" if listed else "false")
+    # Compared as numbers, because Spark moves dates of 5 to 14 October 1582 when it pushes them down to Parquet.
+    listed = ", ".join(str((day - _EPOCH).days) for day in sorted(days))
+    return F.expr(f"{column} IS NOT NULL AND unix_date({column}) IN ({listed})" if listed else "false")
 
 
 def distinct_days(rows: DataFrame) -> list[date]:

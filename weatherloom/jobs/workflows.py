@@ -11,7 +11,7 @@ from weatherloom.jobs import load, marts
 from weatherloom.jobs.ingest import DEFAULT_YEARS, ingest
 from weatherloom.session import side_by_side
 from weatherloom.sources.downloads import Downloads
-from weatherloom.sources.warehouse import Warehouse
+from weatherloom.sources.warehouse import LAYOUTS, Warehouse
 
 # A partition that this many appends have added to is rewritten as a whole.
 COMPACT_FROM_WRITES = 8
@@ -58,3 +58,16 @@ def publish(warehouse: Warehouse) -> marts.DataTestRun:
         warehouse.spark, lambda: marts.run_data_tests(warehouse), lambda: marts.refresh_summary(warehouse)
     )
     return tests
+
+
+def compact(warehouse: Warehouse) -> list[str]:
+    """Rewrite every partition that is made of several writes, and list the folders that are no longer needed.
+
+    Nothing is deleted: a running reader may still use those folders, and a running writer may be filling one.
+    """
+    unused = []
+    for name in LAYOUTS:
+        table = warehouse.table(name)
+        table.compact()
+        unused += table.unused_folders()
+    return unused

@@ -63,7 +63,7 @@ def fit_logistic(rows: DataFrame, features: Sequence[str], label: str, ridge: fl
     """
     size = len(features)
     columns = [F.expr(f"double({feature})").alias(f"feature_{index}") for index, feature in enumerate(features)]
-    cells = rows.groupBy(*columns).agg(F.count("*"), F.count_if(label)).collect()
+    cells = rows.groupBy(*columns).agg(F.count("*"), F.count_if(F.expr(label))).collect()
     table = np.array(sorted(cells), dtype=float).reshape(-1, size + 2)
     inputs, totals, positives = table[:, :size], table[:, size], table[:, size + 1]
 

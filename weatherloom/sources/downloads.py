@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weatherloom.schemas import STATION_LINES
+from weatherloom.schemas import OBSERVATION_LINES, STATION_LINES
 from weatherloom.sources.inputs import Inputs
 from weatherloom.sources.storage import Folder
 from weatherloom.sources.table import empty_rows
@@ -69,6 +70,12 @@ class LineTables:
         return self.inputs.read("station_lines")
 
 
+def all_lines(spark: SparkSession, downloads: Downloads) -> DataFrame:
+    """The lines of every downloaded yearly file."""
+    files = map(downloads.observation_lines, sorted(downloads.years()))
+    return reduce(DataFrame.union, files, empty_rows(spark, OBSERVATION_LINES))
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of one text file, numbered in file order from 1.
 
