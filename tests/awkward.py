@@ -22,12 +22,13 @@ LONG_RUNNING = {
 }
 FLOODING = "US000000001"
 
-IDS = [*LONG_RUNNING, "NO000000001", "UK000000001", "US000000404", "us000000001", "US000000001 ", "RS000000001", "US", "", None]
-DATES = ["20220101", "20221231", "20240229", "20241231", "20250101", "20250102", "20191231", "00010101", "15821010", "99991231"]
+IDS = [*LONG_RUNNING, "NO000000001", "UK000000001", "US000000404", "RS000000001"]
+BAD_IDS = ["us000000001", "US000000001 ", "US", "", None]
+DATES = "00010101 15821010 20191231 20220101 20221231 20240229 20241231 20250101 20250102 99991231".split()
 BAD_DATES = ["20230229", "20221301", "00000101", "2022-04-05", "2022040", " 20220101", "+2022010", "２０２２０１０１", "", None]
 ELEMENTS = ["TMAX", "TMAX", "TMIN", "TMIN", "PRCP", "SNOW", "SNWD", "TAVG", "tmax", "TMAX ", None]
 VALUES = [0, -1, 10, 250, 251, 999, -600, 123_456, -9999, None]
-FLAGS = [None, None, None, None, "", " ", "\t", "\v\f", "I", " I", "X", " "]
+FLAGS = [None, None, None, None, "", " ", "\t", "\v\f", "I", " I", "X", "\N{NO-BREAK SPACE}"]
 
 
 def tables() -> dict[str, list[tuple]]:
@@ -46,7 +47,7 @@ def tables() -> dict[str, list[tuple]]:
 
 
 def _odd_reading(chance: random.Random) -> tuple:
-    choices = (IDS, DATES * 3 + BAD_DATES, ELEMENTS, VALUES, FLAGS, FLAGS, FLAGS, ["0700", None, "9" * 300])
+    choices = (IDS + BAD_IDS, DATES * 3 + BAD_DATES, ELEMENTS, VALUES, FLAGS, FLAGS, FLAGS, ["0700", None, "9" * 300])
     return tuple(map(chance.choice, choices))
 
 
@@ -104,7 +105,7 @@ def _station_lines() -> list[str]:
 
 
 def _observation_lines(chance: random.Random) -> Iterator[tuple]:
-    broken = ["", " \t", ",,,,,,,", "NA,N/A,NULL,null,NaN", "US000000001", '"US000000001","20250101"', "a,b,c,1,e,f,g,h,i"]
+    broken = ["", " \t", ",,,,,,,", "NA,N/A,NULL,null,NaN", "US0000", '"US000000001","20250101"', "a,b,c,1,e,f,g,h,i"]
     values = ["12.5", "T", " 12", "12 ", "+12", "-", "007", "1" * 19, "1e3", "１２"]
     for year in (2019, 2025):
         readings = (_odd_reading(chance) for _ in range(600))
@@ -115,7 +116,8 @@ def _observation_lines(chance: random.Random) -> Iterator[tuple]:
 
 def _updates(chance: random.Random) -> Iterator[tuple]:
     """Arrivals share instants, straddle midnight, and lie exactly and just over 72 hours apart."""
-    gaps = [timedelta(hours=72), timedelta(microseconds=1), timedelta(hours=72, microseconds=1), timedelta(hours=30)] * 10
+    instant = timedelta(microseconds=1)
+    gaps = [timedelta(hours=72), instant, timedelta(hours=72) + instant, timedelta(hours=30)] * 10
     arrivals = list(itertools.accumulate(gaps, initial=datetime(2024, 12, 28, 23, 59, 59, 999_999)))
     for update_id in chance.sample(range(10_000), 1_500):
         yield update_id, chance.choice(arrivals), *_odd_reading(chance)

@@ -102,7 +102,8 @@ def test_a_task_that_dies_halfway_lands_and_counts_no_line_twice(spark, warehous
             raise RuntimeError("executor lost")
 
     lines = downloads.observation_lines(2023)
-    monkeypatch.setattr(downloads, "observation_lines", lambda _: lines.mapInArrow(die_after_first_attempt, lines.schema))
+    unreliable = lines.mapInArrow(die_after_first_attempt, lines.schema)
+    monkeypatch.setattr(downloads, "observation_lines", lambda _: unreliable)
     ingest.land_years(warehouse, downloads, [2023])
     assert warehouse.raw_observations().count() == ingest.landing_reports(warehouse)[2023]["rows"] == 3
 
@@ -120,8 +121,8 @@ def test_a_backfill_loads_the_file_that_is_already_landed(warehouse, downloads,
 
 
 def test_loading_by_whole_days_skips_new_stations_of_loaded_days(spark, loaded):
-    rows = delivery(spark, (1, CA, "20240101", "TMAX", 1), (2, CA, "20240102", "TMAX", 2), (3, CA, "20250101", "TMAX", 3))
-    assert bag(load.append_new_dates(loaded, rows, 2024), "data_value") == Counter([2])
+    rows = delivery(spark, (1, CA, "20240101", "TMAX"), (2, CA, "20240102", "TMAX"), (3, CA, "20250101", "TMAX"))
+    assert bag(load.append_new_dates(loaded, rows, 2024), "measurement_date") == Counter([date(2024, 1, 2)])
 
 
 def test_an_older_correction_never_displaces_a_newer_one(spark, loaded):

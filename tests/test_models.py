@@ -17,8 +17,8 @@ MONTHS = schema(schema(station_id=STRING), MONTH, mean_tmax=DOUBLE)
 POSITIONS = schema(station_id=STRING, latitude=DOUBLE, longitude=DOUBLE)
 
 
-def root_mean_square(errors) -> float:
-    return float(np.sqrt(np.mean(np.square(np.asarray(errors)))))
+def rms_error(predicted, actual: pd.Series) -> float:
+    return float(np.sqrt(np.square(predicted - actual).to_numpy().mean()))
 
 
 def squared_error(profiles: pd.DataFrame, groups) -> float:
@@ -28,7 +28,8 @@ def squared_error(profiles: pd.DataFrame, groups) -> float:
 def altered_copy(folder: str, target, change: str) -> str:
     """The folder's lake with columns replaced as ``change`` says."""
     with duckdb_over(folder) as connection:
-        connection.sql(f"SELECT * REPLACE ({change}) FROM raw_observations").to_parquet(f"{target}/raw_observations.parquet")
+        altered = connection.sql(f"SELECT * REPLACE ({change}) FROM raw_observations")
+        altered.to_parquet(f"{target}/raw_observations.parquet")
         connection.sql("FROM raw_stations").to_parquet(f"{target}/raw_stations.parquet")
     return str(target)
 
@@ -96,7 +97,7 @@ def test_location_halves_the_error_of_the_overall_mean(spark, sample_folder):
     found = learning.tmax_from_location(spark, sample_folder).toPandas()
     assert len(found) == len(found.merge(months, on=STATION_MONTH)) == (months.measurement_year >= 2024).sum()
     overall_mean = months.query("measurement_year < 2024").mean_tmax.mean()
-    assert root_mean_square(found.mean_tmax - found.predicted_tmax) <= root_mean_square(found.mean_tmax - overall_mean) / 2
+    assert rms_error(found.predicted_tmax, found.mean_tmax) <= rms_error(overall_mean, found.mean_tmax) / 2
 
 
 def test_location_predicts_nothing_without_earlier_years(spark, awkward_folder):
@@ -110,7 +111,7 @@ def test_forecasts_beat_yesterdays_value_and_never_look_ahead(spark, sample_fold
     known = set(zip(days.station_id, days.measurement_date))
     followers = {(name, day) for name, day in known if day.year >= 2024 and (name, day - pd.Timedelta(days=1)) in known}
     assert sorted(zip(found.station_id, found.measurement_date)) == sorted(followers)
-    assert root_mean_square(found.tmax - found.predicted_tmax) <= 0.98 * root_mean_square(found.tmax - found.previous_tmax)
+    assert rms_error(found.predicted_tmax, found.tmax) <= 0.98 * rms_error(found.previous_tmax, found.tmax)
 
     warmer = "if(date >= '20240701' AND data_value != -9999, data_value + 100, data_value) AS data_value"
     altered = learning.next_day_tmax(spark, altered_copy(sample_folder, tmp_path, warmer))

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, plan_of
+from tests.support import plan_of
 from weatherloom import Warehouse
 from weatherloom.operators import staging
 from weatherloom.operators.changes import latest_deliveries, without_loaded_keys
@@ -44,7 +45,8 @@ def flooded(cluster):
 
 
 def task_sizes(rows):
-    return bag(rows.select("*", F.spark_partition_id().alias("task")), "task", "0 * hash(*)").values()
+    """How many of the rows, with all their columns, each task produces."""
+    return Counter(rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist()).values()
 
 
 def shuffles(rows) -> int:

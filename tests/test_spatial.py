@@ -14,6 +14,7 @@ from weatherloom.operators.neighbours import nearest_stations
 from weatherloom.schemas import BIGINT, DOUBLE, STRING, schema
 
 POSITIONS = schema(station_id=STRING, latitude=DOUBLE, longitude=DOUBLE)
+LINKS = schema(node=BIGINT, other=BIGINT)
 
 
 @pytest.fixture(scope="module")
@@ -89,7 +90,7 @@ def test_components_of_a_chain_a_star_and_random_links(spark, small_remainder):
     links = [*chain, *star, *star, *scattered]
     lowest = lowest_linked(2_000, links)
 
-    labels = dict(connected_components(frame(spark, schema(node=BIGINT, other=BIGINT), links), small_remainder).collect())
+    labels = dict(connected_components(frame(spark, LINKS, links), small_remainder).collect())
     assert set(labels) == {node for link in links if link[0] != link[1] for node in link}
     assert all(lowest[node] == lowest[label] for node, label in labels.items())
     assert len(set(labels.values())) == len({lowest[node] for node in labels})

@@ -25,8 +25,8 @@ def test_real_dates_are_those_of_the_calendar(spark):
 
     years = (0, 1, 999, 1582, 1900, 2000, 2023, 2024, 9999)
     texts = [f"{year:04d}{month:02d}{day:02d}" for year in years for month in range(14) for day in range(33)]
-    malformed = ["2024-01-01", "2024011", "020240101", " 20240101", "0240101 ", "+0240101", "-0240101", "240101.0", "", None]
-    expected = {text: calendar_day(text) for text in texts} | dict.fromkeys(malformed)
+    malformed = ["2024-01-01", "2024011", "020240101", " 20240101", "0240101 ", "+0240101", "-0240101", "240101.0"]
+    expected = {text: calendar_day(text) for text in texts} | dict.fromkeys([*malformed, "", None])
     assert dict(with_real_date(frame(spark, schema(date=STRING), zip(expected))).collect()) == expected
 
 
@@ -50,7 +50,7 @@ def test_main_elements_are_converted_to_standard_units(spark):
 
 def test_flagged_and_missing_readings_are_dropped(spark):
     kept = [("USKEPT", "20240101", "TMAX", 0, None, flag) for flag in (None, "", " ", "\t\r\n\f\v")]
-    flagged = [("USGONE", "20240101", "TMAX", 0, None, flag) for flag in ("I", " I", " ", "\0")]
+    flagged = [("USGONE", "20240101", "TMAX", 0, None, flag) for flag in ("I", " I", "\N{NO-BREAK SPACE}", "\0")]
     missing = [("USGONE", "20240101", "TMAX", value) for value in (None, -9999)]
     assert bag(staged(spark, kept + flagged + missing), "station_id") == {"USKEPT": 4}
 
@@ -58,14 +58,14 @@ def test_flagged_and_missing_readings_are_dropped(spark):
 def test_stations_need_a_name_a_kept_country_and_coordinates_in_range(spark):
     kept = [("A", "NZ", -90.0, 180.0, None, " Edge"), ("B", "KE", 90.0, -180.0, -999.9, "Edge")]
     misplaced = [("C", "US", latitude, 0.0, 1.0, "Name") for latitude in (90.0001, float("nan"), None)]
-    others = [("D", "US", 0.0, -180.0001, 1.0, "Name"), ("E", "US", 0.0, 0.0, 1.0, "\t"), ("F", "RS", 0.0, 0.0, 1.0, "X")]
+    others = [("D", "US", 0.0, -180.0001, 1.0, "X"), ("E", "US", 0.0, 0.0, 1.0, "\t"), ("F", "RS", 0.0, 0.0, 1.0, "X")]
     stations = staging.stage_stations(frame(spark, RAW_STATIONS, kept + misplaced + others))
     expected = [("A", "New Zealand", "Oceania"), ("B", "Kenya", "Africa")]
     assert bag(stations, "station_id", "country_name", "continent") == Counter(expected)
 
 
 def test_a_station_listed_twice_doubles_its_readings_in_both_ways_to_the_summary(spark):
-    readings = staged(spark, [("US1", "20240101", "TMAX", 1), ("US1", "20240101", "TMAX", 2), ("US404", None, "TMAX", 9)])
+    readings = staged(spark, [("US1", "20240101", "TMAX", 1), ("US1", "20240101", "TMAX", 2), ("US9", None, "TMAX", 9)])
     stations = staging.stage_stations(frame(spark, RAW_STATIONS, [("US1", "US", 1.0, 1.0, 1.0, name) for name in "AB"]))
     expected = Counter([("US", "United States", "North America", date(2024, 1, 1), "TMAX", 4, 0.6, 0.1, 0.2)])
     assert bag(staging.daily_summary(staging.fact_rows(readings, stations))) == expected

@@ -62,7 +62,7 @@ def test_any_date_filter_prunes_daily_partitions(spark, tmp_path):
 
 
 def test_files_are_sorted_by_country_and_element(spark, warehouse):
-    rows = [(country, "X", JANUARY_1, element) for element in ("TMIN", "PRCP", "TMAX") for country in ("US", "CA", "NZ")]
+    rows = [(code, "X", JANUARY_1, element) for element in ("TMIN", "PRCP", "TMAX") for code in ("US", "CA", "NZ")]
     warehouse.measurements.replace(frame(spark, MEASUREMENTS, rows))
     (file,) = Path(warehouse.measurements.path).rglob("*.parquet")
     stored = [(row["country_code"], row["element"]) for row in pq.ParquetFile(file).read().to_pylist()]

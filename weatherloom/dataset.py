@@ -13,7 +13,7 @@ from weatherloom.functions.dates import Span, date_text_between, with_month
 from weatherloom.operators import dashboard, series, staging
 from weatherloom.schemas import MEASUREMENTS
 from weatherloom.sources.table import Table
-from weatherloom.sources.warehouse import Warehouse
+from weatherloom.sources.warehouse import LAYOUTS, Warehouse
 
 # The name under which SQL users find each table or view, and the attribute that holds it.
 VIEWS = {
@@ -124,9 +124,12 @@ class Dataset:
         return rows
 
     def register_views(self) -> None:
-        """Offer all of ``VIEWS`` to SQL."""
+        """Offer all of ``VIEWS`` to SQL, and the tables that streams keep as ``live_<table>``."""
         for name in VIEWS:
             self.view(name)
+        for name in LAYOUTS:
+            if name.startswith("live/"):
+                self.warehouse.table(name).read().createOrReplaceTempView(name.replace("/", "_"))
 
     def _stored(self, table: Table) -> DataFrame:
         return self._of_elements(table.read_between(*self.span) if self.span else table.read())

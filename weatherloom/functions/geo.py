@@ -30,6 +30,7 @@ def cartesian() -> dict[str, Column]:
 
 
 def squared_length(differences: Sequence[Column]) -> Column:
+    """The squared length of a vector."""
     first, *others = (difference * difference for difference in differences)
     return sum(others, first)
 
@@ -57,4 +58,5 @@ def cell_longitude(degrees: int) -> Column:
 
 
 def wrap_longitude(degrees: Column) -> Column:
+    """The same meridian, from -180 up to but excluding 180."""
     return F.pmod(degrees + 180, F.lit(360)) - 180

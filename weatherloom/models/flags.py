@@ -1,69 +1,43 @@
 """How likely a temperature reading is to fail the quality checks.
 
-Most failed readings lie far from what the same station read on the days around them. Where a
-station has too few readings for that, its country's mean for the month has to do.
+Most failed readings lie far from what the same station read on the days around them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from weatherloom.functions.countries import country_code
 from weatherloom.functions.readings import TEMPERATURES, has_value, is_element, is_flagged
 from weatherloom.models.regression import LinearModel, clamp, fit_logistic
-from weatherloom.session import materialize
 
 EXAMPLE_KEY = ("station_id", "measurement_date", "element", "data_value")
 
-# A month is cut into this many stretches, short enough for the season to stay the same.
-_STRETCHES = 3
+# In whole degrees and with a ceiling, departures take only some twenty values.
+FEATURES = ("1", "int(departure IS NULL)", "least(rint(coalesce(departure, 0)), 20)")
 
-# Departures are in tenths. As whole degrees and with a ceiling they form fewer than 100 combinations.
-FEATURES = (
-    "1",
-    "int(local_departure IS NULL)",
-    "if(local_departure IS NULL, 0, least(round(local_departure / 10), 20))",
-    "if(local_departure IS NULL, least(round(country_departure / 10), 50), 0)",
-)
+# A reading is compared with the others of its third of a month, over which the season hardly changes.
+_STRETCH = "date_add(trunc(measurement_date, 'month'), least(int((day(measurement_date) - 1) / 10), 2))"
+
+# In tenths of a degree. Anything beyond is just as wrong, and could only make a sum overflow.
+_WILDEST_VALUE = 2_000
 
 
 def examples(measurements: DataFrame) -> DataFrame:
-    """Each distinct temperature reading, whether it was ever ``flagged``, and how far it departs from others.
+    """Each distinct temperature reading, whether it was ever ``flagged``, and its ``departure`` in degrees.
 
-    Departures come from values alone, never from flags. The station's own level is a mean without
-    the highest and the lowest value, so a wrong reading doesn't pull it along.
+    Departures come from values alone, never from flags. They are measured from a mean without the
+    highest and the lowest value, so a wrong reading doesn't pull it along, and are null where that leaves nothing.
     """
-    distinct = materialize(
+    stretch = Window.partitionBy("station_id", "element", "stretch")
+    total, low, high, count = (aggregate("value").over(stretch) for aggregate in (F.sum, F.min, F.max, F.count))
+    level = F.when(count > 2, (total - low - high) / (count - 2))
+    return (
         measurements.where(is_element(*TEMPERATURES) & has_value() & F.isnotnull("measurement_date"))
         .groupBy(*EXAMPLE_KEY)
-        .agg(F.bool_or(is_flagged()).alias("flagged")),
-        "temperatures",
-    )
-    stretch = f"least((day(measurement_date) - 1) div {30 // _STRETCHES}, {_STRETCHES - 1})"
-    readings = distinct.selectExpr(
-        "*",
-        f"{clamp('data_value', 2000)} AS value",
-        "trunc(measurement_date, 'MM') AS month",
-        f"{stretch} AS stretch",
-    )
-    local_key = ["station_id", "element", "month", "stretch"]
-    local = readings.groupBy(*local_key).agg(
-        F.expr("try_divide(sum(value) - min(value) - max(value), greatest(count(*) - 2, 0)) AS local_level")
-    )
-    regional_key = ["country_code", "element", "calendar_month"]
-    located = readings.select("*", country_code(), F.month("measurement_date").alias("calendar_month"))
-    # At most one row per kept country, element and calendar month, so it is safe to broadcast.
-    regional = F.broadcast(located.groupBy(*regional_key).agg(F.avg("value").alias("country_level")))
-    return (
-        located.join(regional, regional_key)
-        .join(local, local_key)
-        .selectExpr(
-            *EXAMPLE_KEY,
-            "flagged",
-            "abs(value - local_level) AS local_departure",
-            "abs(value - country_level) AS country_departure",
-        )
+        .agg(F.bool_or(is_flagged()).alias("flagged"))
+        .selectExpr("*", f"{clamp('data_value', _WILDEST_VALUE)} AS value", f"{_STRETCH} AS stretch")
+        .select(*EXAMPLE_KEY, "flagged", (F.abs(F.col("value") - level) / 10).alias("departure"))
     )
 
 

@@ -87,4 +87,4 @@ def fit_logistic(rows: DataFrame, features: Sequence[str], label: str, ridge: fl
 
 def clamp(expression: str, limit: float) -> str:
     """An SQL expression held between ``-limit`` and ``limit``; null stays null."""
-    return f"sign({expression}) * least(abs({expression}), {limit})"
+    return f"sign({expression}) * least(abs(double({expression})), {limit})"

@@ -87,8 +87,10 @@ def _with_worst_fitted(profiles: DataFrame, centres: np.ndarray, count: int) ->
 
 
 def _squared_distances(centres: np.ndarray) -> Column:
-    sums = (" + ".join(f"pow(profile[{month}] - {mean!r}D, 2)" for month, mean in enumerate(row)) for row in centres.tolist())
-    return F.expr(f"cast(array({', '.join(sums)}) AS array<double>)")
+    def to_centre(centre: list[float]) -> str:
+        return " + ".join(f"pow(profile[{month}] - {mean!r}D, 2)" for month, mean in enumerate(centre))
+
+    return F.expr(f"cast(array({', '.join(map(to_centre, centres.tolist()))}) AS array<double>)")
 
 
 def _zone(centres: np.ndarray) -> Column:
@@ -109,7 +111,9 @@ def _starting_centres(profiles: DataFrame, count: int, sample_size: int) -> np.n
     return centres[np.argsort(centres.sum(axis=1), kind="stable")]
 
 
-def _trial(points: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator) -> tuple[float, np.ndarray]:
+def _trial(
+    points: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator
+) -> tuple[float, np.ndarray]:
     """One run of k-means++ (Arthur and Vassilvitskii, 2007) on the sample: its squared error and centres."""
 
     def squares(centres: np.ndarray) -> np.ndarray:

@@ -100,6 +100,9 @@ def precipitation_deficits(months: DataFrame, span_months: int = 3, share: float
         .withColumn("normal", normal)
         .where((F.col("normal") > 0) & (F.col("total") < share * F.col("normal")))
         .selectExpr(
-            *STATION_MONTH, "total / 10 AS total_prcp", "normal / 10 AS normal_prcp", "total / normal AS share_of_normal"
+            *STATION_MONTH,
+            "total / 10 AS total_prcp",
+            "normal / 10 AS normal_prcp",
+            "total / normal AS share_of_normal",
         )
     )

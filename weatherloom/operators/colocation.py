@@ -46,7 +46,9 @@ def colocated_groups(positions: DataFrame, distance_m: int = 500) -> DataFrame:
 
     cells = stations.groupBy("node").agg(F.min("station_id").alias("lowest_id"), F.count("*").alias("members"))
     labelled = cells.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    groups = labelled.groupBy("component").agg(F.min("lowest_id").alias("group_id"), F.sum("members").alias("group_size"))
+    groups = labelled.groupBy("component").agg(
+        F.min("lowest_id").alias("group_id"), F.sum("members").alias("group_size")
+    )
     group_of_cell = labelled.select("node", "component").join(groups, "component")
     return join_lookup(stations, group_of_cell, ["node"], ["station_id"]).select("station_id", "group_id", "group_size")
 
@@ -93,16 +95,14 @@ def _nearby_cells(cells: DataFrame) -> DataFrame:
     for axis in AXES:
         blocks = (F.floor((F.col(f"a.index.{axis}") + step) / _BLOCK) for step in (-_CELL_REACH, _CELL_REACH))
         probes = probes.withColumn(axis, F.explode(F.array(*blocks)))
-    homes = cells.select(F.col("box").alias("b"), *(F.floor(F.col(f"box.index.{axis}") / _BLOCK).alias(axis) for axis in AXES))
+    own_block = (F.floor(F.col(f"box.index.{axis}") / _BLOCK).alias(axis) for axis in AXES)
+    homes = cells.select(F.col("box").alias("b"), *own_block)
     return probes.join(homes, list(AXES)).where(F.col("a.node") < F.col("b.node"))
 
 
 def _judge(pairs: DataFrame, limit: float) -> DataFrame:
     """Drop the pairs of boxes that are surely apart; of the rest, keep the undecided ones' indices."""
-    gaps = [
-        F.greatest(F.col(f"a.low.{axis}") - F.col(f"b.high.{axis}"), F.col(f"b.low.{axis}") - F.col(f"a.high.{axis}"), F.lit(0.0))
-        for axis in AXES
-    ]
+    gaps = [F.expr(f"greatest(a.low.{axis} - b.high.{axis}, b.low.{axis} - a.high.{axis}, 0)") for axis in AXES]
     linked = squared_length([F.col(f"a.sample.{axis}") - F.col(f"b.sample.{axis}") for axis in AXES]) < limit**2
     return (
         pairs.where(squared_length(gaps) < limit**2)

@@ -16,7 +16,6 @@ from weatherloom.functions.readings import MAIN_ELEMENTS
 from weatherloom.functions.text import quoted
 from weatherloom.operators.staging import listings
 from weatherloom.schemas import READING_KEY
-from weatherloom.session import materialize
 
 # An unexpected value is worth a warning; the other failures are errors.
 SEVERITY = {"not_null": "error", "unique": "error", "accepted_values": "warn"}
@@ -100,42 +99,21 @@ def run_suite(tables: Mapping[str, DataFrame], suite: Mapping[str, Expectations]
 
 
 def grain_violations(staged_measurements: DataFrame, staged_stations: DataFrame) -> DataFrame:
-    """The stations, days and elements with more than one fact row, and whether those rows agree.
-
-    Nearly every key has one row, so counting distinct values everywhere would shuffle the table
-    twice. Lowest and highest value settle most keys, and a second scan looks at the rest only.
-    """
-    keys = materialize(
-        staged_measurements.groupBy(*READING_KEY)
-        .agg(
-            F.count("*").alias("readings"),
-            F.min("measurement_value").alias("value_min"),
-            F.max("measurement_value").alias("value_max"),
-        )
-        .join(listings(staged_stations), "station_id")
-        .where("readings * listings > 1"),
-        "repeated-keys",
-    )
-    renamed = [F.col(name).alias(f"key_{name}") for name in READING_KEY]
-    unsettled = keys.where("readings > 2 AND value_min < value_max").select(*renamed)
-    counted = (
-        staged_measurements.join(unsettled, _same_key(), "left_semi")
-        .groupBy(*renamed)
-        .agg(F.count_distinct("measurement_value").alias("distinct_values"))
+    """The stations, days and elements with more than one fact row, and whether those rows agree."""
+    variants = staged_measurements.groupBy(*READING_KEY, "measurement_value").count()
+    keys = variants.groupBy(*READING_KEY).agg(
+        F.sum("count").alias("readings"),
+        F.count("*").alias("distinct_values"),
+        F.min("measurement_value").alias("value_min"),
+        F.max("measurement_value").alias("value_max"),
     )
-    return keys.join(counted, _same_key(), "left").selectExpr(
-        *READING_KEY,
-        "readings * listings AS row_count",
-        "coalesce(distinct_values, if(value_min = value_max, 1, 2)) AS distinct_values",
-        "value_min",
-        "value_max",
+    return (
+        keys.join(listings(staged_stations), "station_id")
+        .selectExpr(*READING_KEY, "readings * listings AS row_count", "distinct_values", "value_min", "value_max")
+        .where("row_count > 1")
     )
 
 
-def _same_key() -> Column:
-    return F.expr(" AND ".join(f"{name} <=> key_{name}" for name in READING_KEY))
-
-
 def _candidates(rows: DataFrame, tests: Expectations) -> Iterator[DataFrame]:
     """``test``, ``column_name`` and ``value`` of each failing row, and of each value that must be unique."""
     checks = [("not_null", name, F.isnull(name)) for name in tests.not_null]

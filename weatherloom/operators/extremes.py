@@ -54,24 +54,28 @@ def heat_waves(days: DataFrame, min_days: int = 3) -> DataFrame:
 
 def record_days(days: DataFrame) -> DataFrame:
     """The days that beat all of a station's earlier days of that calendar month, given enough of them."""
-    month = by_date("element", "measurement_month")
-    best_before = F.max(severity()).over(month.rowsBetween(Window.unboundedPreceding, -1))
+    earlier = by_date("measurement_month").rowsBetween(Window.unboundedPreceding, -1)
+    both = """stack(2, 'TMAX', tmax, tmax_before, tmax_days, 'TMIN', tmin, tmin_before, tmin_days)
+              AS (element, record_value, previous_value, history)"""
     new_bests = (
-        with_month(element_values(days, TEMPERATURES))
-        .withColumns({"history": F.row_number().over(month) - 1, "best_before": best_before})
-        .where(F.col("best_before").isNull() | (severity() > F.col("best_before")))
+        with_month(days)
+        .withColumns(
+            {
+                "tmax_before": F.max("tmax").over(earlier),
+                "tmin_before": F.min("tmin").over(earlier),
+                "tmax_days": F.count("tmax").over(earlier),
+                "tmin_days": F.count("tmin").over(earlier),
+            }
+        )
+        .selectExpr("station_id", "measurement_date", "measurement_month", both)
+        .where("record_value IS NOT NULL")
+        .where(F.isnull("previous_value") | (severity("record_value") > severity("previous_value")))
     )
     # The record that a day beats was set on the new best before it.
-    beaten = new_bests.withColumns(
-        {f"previous_{name}": F.lag(f"measurement_{name}").over(month) for name in ("value", "date")}
-    )
-    return beaten.where(F.col("history") >= MIN_HISTORY_DAYS).select(
-        "station_id",
-        "measurement_date",
-        "element",
-        F.col("measurement_value").alias("record_value"),
-        "previous_value",
-        "previous_date",
+    return (
+        new_bests.withColumn("previous_date", F.lag("measurement_date").over(by_date("measurement_month", "element")))
+        .where(F.col("history") >= MIN_HISTORY_DAYS)
+        .drop("measurement_month", "history")
     )
 
 
@@ -110,7 +114,8 @@ def top_extreme_days(staged_measurements: DataFrame, staged_stations: DataFrame,
         .join(listed, "station_id", "left_semi")
     )
     ranked = top_rows(days, group, [F.desc("score"), "measurement_date", "station_id"], count)
-    return ranked.select(*group, "place", "station_id", "measurement_date", severity("score").alias("measurement_value"))
+    value = severity("score").alias("measurement_value")
+    return ranked.select(*group, "place", "station_id", "measurement_date", value)
 
 
 def hot_cell_days(days: DataFrame, positions: DataFrame) -> DataFrame:

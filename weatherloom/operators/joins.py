@@ -1,4 +1,4 @@
-"""A join for rows whose key may be very unevenly spread."""
+"""Joins that stay even when one key holds many rows, or when each row finds many partners."""
 
 from __future__ import annotations
 
@@ -27,3 +27,12 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(salts)))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies, [*on, "_salt"]).drop("_salt")
+
+
+def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition rows that a join is about to multiply.
+
+    Adaptive execution sizes tasks by their input, so it would pack such rows into far too few. It
+    leaves a stated number of partitions alone.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weatherloom.functions.geo import AXES, cartesian, chord_within, squared_length, whole_metres
+from weatherloom.operators.joins import spread
 from weatherloom.operators.ranking import top_rows
 from weatherloom.session import materialize
 
@@ -40,10 +41,10 @@ def nearest_stations(
     limit = chord_within(radius_m)
     levels = range(1, max(1, math.ceil(math.log2(limit))) + 1)
     pool_by_cube = _in_cubes(pool, levels)
-    sites = _search_radii(stations.select(*AXES).distinct(), pool_by_cube, levels, wanted, limit)
+    sites = _search_radii(spread(stations.select(*AXES).distinct(), AXES), pool_by_cube, levels, wanted, limit)
 
     nearest = top_rows(_within_reach(sites, pool_by_cube), AXES, ["distance_m", "neighbour_id"], wanted)
-    by_site = nearest.groupBy(*AXES).agg(F.sort_array(F.collect_list(F.struct("distance_m", "neighbour_id"))).alias("found"))
+    by_site = nearest.groupBy(*AXES).agg(F.expr("sort_array(collect_list(struct(distance_m, neighbour_id))) AS found"))
 
     others = F.slice(F.filter("found", lambda found: found.neighbour_id != F.col("station_id")), 1, count)
     return (

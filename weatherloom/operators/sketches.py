@@ -22,10 +22,11 @@ def active_stations(observations: DataFrame) -> DataFrame:
 
     A theta sketch keeps the lowest hashes of the ids, so neither repeats nor order move the estimate.
     """
+    stations = F.theta_sketch_agg(F.xxhash64("station_id"), LOG_SKETCH_SIZE)
     sketches = (
         observations.where(F.col("station_id").isNotNull())
         .groupBy(country_code(), "file_year")
-        .agg(F.count("*").alias("rows"), F.theta_sketch_agg(F.xxhash64("station_id"), LOG_SKETCH_SIZE).alias("stations"))
+        .agg(F.count("*").alias("rows"), stations.alias("stations"))
     )
     return (
         sketches.cube("country_code", "file_year")
@@ -51,7 +52,8 @@ def rolling_stations(fact: DataFrame, days: int = 30) -> DataFrame:
 
 def value_quantiles(fact: DataFrame, percentiles: Sequence[int] = (1, 10, 50, 90, 99)) -> DataFrame:
     """Estimated percentiles of each continent's readings of each element. Each is a value that occurs."""
-    estimates = F.percentile_approx("measurement_value", [percentile / 100 for percentile in percentiles], QUANTILE_ACCURACY)
+    shares = [percentile / 100 for percentile in percentiles]
+    estimates = F.percentile_approx("measurement_value", shares, QUANTILE_ACCURACY)
     return (
         fact.groupBy("continent", "element")
         .agg(F.count("*").alias("reading_count"), estimates.alias("estimates"))

@@ -1,7 +1,8 @@
 WITH loaded AS $rebuild_measurements,
 lake AS (
     SELECT * FROM raw_observations
-    UNION ALL BY NAME SELECT * FROM $ingest_yearly_files ANTI JOIN raw_observations USING (file_year) WHERE file_year = 2019
+    UNION ALL BY NAME SELECT * FROM $ingest_yearly_files ANTI JOIN raw_observations USING (file_year)
+        WHERE file_year = 2019
 ),
 batch AS (WITH raw_observations AS (SELECT * FROM lake) SELECT * FROM $rebuild_measurements),
 appended AS (

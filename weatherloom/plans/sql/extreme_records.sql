@@ -4,4 +4,5 @@ SELECT * FROM (
     FROM $build_fact_table WHERE element IN ('TMAX', 'TMIN')
 )
 QUALIFY row_number() OVER (PARTITION BY level, region, element
-    ORDER BY if(element = 'TMAX', -measurement_value, measurement_value), measurement_date NULLS LAST, station_id, station_name) = 1
+    ORDER BY if(element = 'TMAX', -measurement_value, measurement_value), measurement_date NULLS LAST, station_id,
+        station_name) = 1

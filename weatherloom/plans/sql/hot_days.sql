@@ -4,4 +4,5 @@ thresholds AS (
     SELECT station_id, calendar_month, list(tmax ORDER BY tmax)[(count(*) * 9 + 9) // 10] AS threshold
     FROM days GROUP BY ALL HAVING count(*) >= 60
 )
-SELECT station_id, measurement_date, tmax, tmax > threshold AS hot FROM days JOIN thresholds USING (station_id, calendar_month)
+SELECT station_id, measurement_date, tmax, tmax > threshold AS hot
+    FROM days JOIN thresholds USING (station_id, calendar_month)

@@ -1,5 +1,6 @@
 WITH days AS $station_days, temperatures AS $daily_temperatures,
-adjacent AS (SELECT station_id, element, value, unnest([measurement_date - 1, measurement_date + 1]) AS measurement_date FROM temperatures),
+adjacent AS (SELECT station_id, element, value,
+    unnest([measurement_date - 1, measurement_date + 1]) AS measurement_date FROM temperatures),
 broken AS (
     SELECT station_id, measurement_date, 'min_above_max' AS rule FROM days WHERE tmin > tmax
     UNION ALL

@@ -8,6 +8,7 @@ sizes AS (
     UNION ALL SELECT 'parsed', 'stations' FROM $ingest_station_list
 )
 SELECT target,
-    CASE WHEN bool_or(kind = 'held') THEN 'skipped' WHEN bool_or(kind = 'lines') THEN 'landed' ELSE 'missing' END AS action,
+    CASE WHEN bool_or(kind = 'held') THEN 'skipped' WHEN bool_or(kind = 'lines') THEN 'landed'
+        ELSE 'missing' END AS action,
     coalesce(nullif(count(*) FILTER (kind = 'held'), 0), count(*) FILTER (kind = 'parsed')) AS row_count
 FROM targets LEFT JOIN sizes USING (target) GROUP BY target

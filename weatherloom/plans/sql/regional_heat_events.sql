@@ -1,5 +1,6 @@
 WITH RECURSIVE cells AS MATERIALIZED (
-    SELECT measurement_date AS day, least(floor(latitude), 89)::INT AS lat, if(longitude = 180, -180, floor(longitude))::INT AS lon
+    SELECT measurement_date AS day, least(floor(latitude), 89)::INT AS lat,
+        if(longitude = 180, -180, floor(longitude))::INT AS lon
     FROM $hot_days JOIN $station_positions USING (station_id) GROUP BY ALL HAVING avg(hot::INT) > 0.5
 ),
 numbered AS MATERIALIZED (SELECT *, row_number() OVER (ORDER BY day, lat, lon) AS id FROM cells),

@@ -11,4 +11,5 @@ SELECT file_year, station_id, date, element,
     CASE WHEN bool_and(is_new) THEN 'added' WHEN NOT bool_or(is_new) THEN 'removed' ELSE 'changed' END AS change_type,
     count(*) FILTER (NOT is_new) AS old_rows, count(*) FILTER (is_new) AS new_rows
 FROM variants GROUP BY file_year, station_id, date, element
-HAVING list_sort(list(DISTINCT variant) FILTER (is_new)) IS DISTINCT FROM list_sort(list(DISTINCT variant) FILTER (NOT is_new))
+HAVING list_sort(list(DISTINCT variant) FILTER (is_new)) IS DISTINCT
+    FROM list_sort(list(DISTINCT variant) FILTER (NOT is_new))

@@ -1,24 +1,30 @@
 WITH cells AS (
     SELECT 'measurements' AS model, * FROM (
-        SELECT COLUMNS(['station_id', 'country_code', 'measurement_date', 'element', 'measurement_value', 'unit'])::VARCHAR
+        SELECT COLUMNS(['station_id', 'country_code', 'measurement_date', 'element', 'measurement_value',
+            'unit'])::VARCHAR
         FROM $stage_measurements) UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
     UNION ALL SELECT 'stations', * FROM (
         SELECT COLUMNS(* EXCLUDE (elevation_m, station_name))::VARCHAR
         FROM $stage_stations) UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
     UNION ALL SELECT 'fact', * FROM (
-        SELECT COLUMNS(* EXCLUDE (measurement_year, measurement_month, station_name, latitude, longitude, elevation_m))::VARCHAR
+        SELECT COLUMNS(* EXCLUDE (measurement_year, measurement_month, station_name, latitude, longitude,
+            elevation_m))::VARCHAR
         FROM $build_fact_table) UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
 ),
 counted AS (SELECT model, column_name, value, count(*) AS row_count FROM cells GROUP BY ALL),
 declared(model, column_name, test, accepted) AS (
-    SELECT 'measurements', unnest(['station_id', 'country_code', 'measurement_date', 'element', 'measurement_value', 'unit']),
+    SELECT 'measurements',
+        unnest(['station_id', 'country_code', 'measurement_date', 'element', 'measurement_value', 'unit']),
         'not_null', NULL::VARCHAR[]
-    UNION ALL SELECT 'stations', unnest(['station_id', 'country_code', 'country_name', 'continent', 'latitude', 'longitude']),
+    UNION ALL SELECT 'stations',
+        unnest(['station_id', 'country_code', 'country_name', 'continent', 'latitude', 'longitude']),
         'not_null', NULL
-    UNION ALL SELECT 'fact', unnest(['station_id', 'country_code', 'measurement_date', 'element', 'measurement_value', 'unit',
+    UNION ALL SELECT 'fact',
+        unnest(['station_id', 'country_code', 'measurement_date', 'element', 'measurement_value', 'unit',
         'country_name', 'continent']), 'not_null', NULL
     UNION ALL SELECT 'stations', 'station_id', 'unique', NULL
-    UNION ALL SELECT unnest(['measurements', 'fact']), 'element', 'accepted_values', ['TMAX', 'TMIN', 'PRCP', 'SNOW', 'SNWD']
+    UNION ALL SELECT unnest(['measurements', 'fact']), 'element', 'accepted_values',
+        ['TMAX', 'TMIN', 'PRCP', 'SNOW', 'SNWD']
     UNION ALL SELECT 'measurements', 'unit', 'accepted_values', ['celsius', 'mm']
     UNION ALL SELECT 'stations', 'continent', 'accepted_values', (SELECT list(continent) FROM $kept_countries)
 ),

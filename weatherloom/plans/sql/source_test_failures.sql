@@ -1,6 +1,7 @@
 WITH measurements AS $rebuild_measurements,
 offences(source, test, column_name, value) AS (
-    SELECT 'measurements', 'not_null', 'measurement_date', NULL::VARCHAR FROM measurements WHERE measurement_date IS NULL
+    SELECT 'measurements', 'not_null', 'measurement_date', NULL::VARCHAR FROM measurements
+        WHERE measurement_date IS NULL
     UNION ALL SELECT 'measurements', 'not_null', 'element', NULL FROM measurements WHERE element IS NULL
     UNION ALL SELECT 'measurements', 'not_null', 'data_value', NULL FROM measurements WHERE data_value IS NULL
     UNION ALL SELECT 'measurements', 'accepted_values', 'element', element FROM measurements

@@ -4,7 +4,8 @@ WITH daily AS (
 ),
 calendar AS (
     SELECT DISTINCT country_code, least(measurement_date + step::INT, last_date) AS measurement_date
-    FROM (SELECT *, max(measurement_date) OVER (PARTITION BY country_code) AS last_date, unnest(range(15)) AS step FROM daily)
+    FROM (SELECT *, max(measurement_date) OVER (PARTITION BY country_code) AS last_date, unnest(range(15)) AS step
+        FROM daily)
 )
 SELECT country_code, measurement_date, coalesce(readings, 0) AS reading_count,
     sum(readings) OVER (PARTITION BY country_code ORDER BY measurement_date

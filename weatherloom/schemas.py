@@ -8,7 +8,6 @@ STRING = T.StringType()
 INT = T.IntegerType()
 BIGINT = T.LongType()
 DOUBLE = T.DoubleType()
-BOOLEAN = T.BooleanType()
 DATE = T.DateType()
 UTC_TIME = T.TimestampNTZType()
 
@@ -68,5 +67,29 @@ SUMMARY = schema(SUMMARY_KEY, reading_count=BIGINT, value_sum=DOUBLE, value_min=
 
 TEST_RESULTS = schema(model=STRING, column_name=STRING, test=STRING, severity=STRING, failures=BIGINT, status=STRING)
 
+STATION_DAY = schema(station_id=STRING, measurement_date=DATE)
+
+CLEAN_READING = schema(STATION_DAY, element=STRING, measurement_value=DOUBLE)
+
+LATEST_READINGS = schema(CLEAN_READING, DELIVERY, unit=STRING, country_code=STRING)
+
+RECORDS = schema(station_id=STRING, element=STRING, measurement_month=INT, record_value=DOUBLE)
+
+RECORD_ALERTS = schema(schema(update_id=BIGINT), CLEAN_READING, record_value=DOUBLE)
+
+TEMPERATURE_PAIRS = schema(STATION_DAY, tmax=DOUBLE, tmin=DOUBLE, tmax_arrived=DATE, tmin_arrived=DATE)
+
+DELIVERY_QUALITY = schema(
+    delivery_date=DATE,
+    total_rows=BIGINT,
+    missing_values=BIGINT,
+    sentinel_values=BIGINT,
+    q_flagged_rows=BIGINT,
+    bad_date_rows=BIGINT,
+    late_rows=BIGINT,
+)
+
+SESSIONS = schema(station_id=STRING, first_seen=UTC_TIME, last_seen=UTC_TIME, row_count=BIGINT, last_day=DATE)
+
 # What identifies one reading.
 READING_KEY = ("station_id", "measurement_date", "element")

@@ -1,4 +1,4 @@
-"""How big a DataFrame is, judged from file sizes and without running it."""
+"""How big a DataFrame is. PySpark doesn't offer the optimizer's statistics, so they are read from the JVM here."""
 
 from __future__ import annotations
 
@@ -7,6 +7,11 @@ from pyspark.sql import DataFrame
 # From this size on an input is read by dozens of tasks, and a few stray files from each add up.
 LARGE_BYTES = 8 * 2**30
 
+# This many stations take about 100 MB on each executor.
+MAX_BROADCAST_ROWS = 500_000
+# Rows are counted if their estimated size is at most this many times the broadcast threshold.
+_WORTH_COUNTING = 6
+
 
 def scanned_bytes(rows: DataFrame) -> int:
     """The size of everything that ``rows`` reads. Inputs of unknown size count as huge."""
@@ -20,6 +25,11 @@ def is_large(rows: DataFrame) -> bool:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the optimizer's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    """Whether ``rows`` are small enough to be sent to every executor.
+
+    They are if the optimizer's estimate is within ``spark.sql.autoBroadcastJoinThreshold``. If it
+    is not far above, they are counted: that is quick, and may save the shuffle of a far larger table.
+    """
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return estimate <= threshold or (estimate <= _WORTH_COUNTING * threshold and rows.count() <= MAX_BROADCAST_ROWS)

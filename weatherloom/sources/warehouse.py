@@ -39,6 +39,14 @@ LAYOUTS = {
     # However many readings there are, a year's summary has only some 50,000 rows.
     "marts/summary": Layout(schemas.SUMMARY, grain=Grain.YEAR, **CLUSTERED),
     "marts/test_results": Layout(schemas.TEST_RESULTS),
+    "live/latest_readings": Layout(schemas.LATEST_READINGS, partition_by="country_code"),
+    "live/deliveries": Layout(schema(schemas.MEASUREMENTS, schemas.DELIVERY), **CLUSTERED),
+    "live/summary": Layout(schemas.SUMMARY, grain=Grain.YEAR, **CLUSTERED),
+    "live/records": Layout(schemas.RECORDS),
+    "live/record_alerts": Layout(schemas.RECORD_ALERTS),
+    "live/temperature_pairs": Layout(schemas.TEMPERATURE_PAIRS, dated_by="measurement_date"),
+    "live/delivery_quality": Layout(schemas.DELIVERY_QUALITY),
+    "live/sessions": Layout(schemas.SESSIONS, dated_by="last_day"),
 }
 
 _ARCHIVE_NOTE = "lake/archive.txt"
@@ -72,9 +80,9 @@ class Warehouse:
         self._folder.create_text(_ARCHIVE_NOTE, str(archive))
         return self
 
-    def table(self, name: str, layout: Layout | None = None) -> Table:
-        """One of the standard tables, or with ``layout`` a table of the caller's own."""
-        layout = layout or LAYOUTS[name]
+    def table(self, name: str) -> Table:
+        """One of the tables in ``LAYOUTS``."""
+        layout = LAYOUTS[name]
         return Table(self._folder / name, layout, layout.grain or self._grain, self._strict)
 
     @property

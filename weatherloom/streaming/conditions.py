@@ -17,29 +17,10 @@ from weatherloom.operators.changes import latest_deliveries, latest_first
 from weatherloom.operators.extremes import standing_records
 from weatherloom.operators.joins import join_lookup
 from weatherloom.operators.ranking import first_row
-from weatherloom.schemas import BIGINT, DATE, DELIVERY, DOUBLE, INT, MEASUREMENTS, STRING, SUMMARY, schema
-from weatherloom.sources.layout import Grain, Layout
-from weatherloom.sources.table import Table
-from weatherloom.sources.warehouse import CLUSTERED, Warehouse
+from weatherloom.schemas import DELIVERY, LATEST_READINGS, STATION_DAY
+from weatherloom.sources.warehouse import Warehouse
 from weatherloom.streaming.runner import Batch, start_stream
 
-_STATION_DAY = schema(station_id=STRING, measurement_date=DATE)
-_READING = schema(_STATION_DAY, element=STRING, measurement_value=DOUBLE)
-
-LAYOUTS = {
-    "latest_readings": Layout(
-        schema(_READING, DELIVERY, unit=STRING, country_code=STRING), partition_by="country_code"
-    ),
-    "deliveries": Layout(schema(MEASUREMENTS, DELIVERY), **CLUSTERED),
-    "summary": Layout(SUMMARY, grain=Grain.YEAR, **CLUSTERED),
-    "records": Layout(schema(station_id=STRING, element=STRING, measurement_month=INT, record_value=DOUBLE)),
-    "record_alerts": Layout(schema(schema(update_id=BIGINT), _READING, record_value=DOUBLE)),
-    "temperature_pairs": Layout(
-        schema(_STATION_DAY, tmax=DOUBLE, tmin=DOUBLE, tmax_arrived=DATE, tmin_arrived=DATE),
-        dated_by="measurement_date",
-    ),
-}
-
 
 def keep_latest_readings(warehouse: Warehouse, updates: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep each station's newest clean reading of every main element. Rows dated after their arrival are ignored.
@@ -48,20 +29,20 @@ def keep_latest_readings(warehouse: Warehouse, updates: DataFrame, every: str |
     """
 
     def upsert(batch: Batch) -> None:
-        table = _table(warehouse, "latest_readings")
+        table = warehouse.table("live/latest_readings")
         countries = [code for (code,) in batch.rows.select("country_code").distinct().collect()]
         both = table.read_partitions(countries).unionByName(batch.rows)
         newest = first_row(both, ["station_id", "element"], [F.desc("measurement_date"), *latest_first()])
         table.replace_partitions(countries, newest)
 
     current = _clean(updates).where(F.col("measurement_date") <= delivery_date())
-    rows = current.selectExpr(*LAYOUTS["latest_readings"].columns.names)
+    rows = current.selectExpr(*LATEST_READINGS.names)
     return start_stream(warehouse, "latest_readings", rows, upsert, every)
 
 
 def latest_readings(warehouse: Warehouse) -> DataFrame:
     """What ``keep_latest_readings`` has stored."""
-    rows = _table(warehouse, "latest_readings").read()
+    rows = warehouse.table("live/latest_readings").read()
     return rows.selectExpr("station_id", "element", "measurement_date", "measurement_value", "unit", "update_id")
 
 
@@ -73,18 +54,18 @@ def keep_summary(warehouse: Warehouse, updates: DataFrame, every: str | None = N
     """
 
     def refresh(batch: Batch) -> None:
-        days, deliveries = distinct_days(batch.rows), _table(warehouse, "deliveries")
+        days, deliveries = distinct_days(batch.rows), warehouse.table("live/deliveries")
         deliveries.replace_days(days, latest_deliveries(deliveries.read_days(days).unionByName(batch.rows)))
         staged = staging.stage_measurements(deliveries.read_days(days))
         summary = staging.daily_summary_of_views(staged, staging.stage_stations(warehouse.raw_stations()))
-        _table(warehouse, "summary").replace_days(days, summary)
+        warehouse.table("live/summary").replace_days(days, summary)
 
     return start_stream(warehouse, "summary", staging.usable_updates(updates), refresh, every)
 
 
 def live_summary(warehouse: Warehouse) -> DataFrame:
     """What ``keep_summary`` has stored."""
-    return _table(warehouse, "summary").read()
+    return warehouse.table("live/summary").read()
 
 
 def raise_record_alerts(warehouse: Warehouse, updates: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -92,12 +73,12 @@ def raise_record_alerts(warehouse: Warehouse, updates: DataFrame, every: str | N
 
     The records are worked out at the first start and stored, so a restart compares with the same ones.
     """
-    records = _table(warehouse, "records")
+    records = warehouse.table("live/records")
     if not records.version:
         records.replace(standing_records(Dataset(warehouse).only(*TEMPERATURES).station_days), gather=False)
 
     def alert(batch: Batch) -> None:
-        table = _table(warehouse, "record_alerts")
+        table = warehouse.table("live/record_alerts")
         if not batch.is_in(table):
             key = ["station_id", "element", "measurement_month"]
             compared = join_lookup(batch.rows, records.read(), key, spread_by=["update_id"])
@@ -108,34 +89,34 @@ def raise_record_alerts(warehouse: Warehouse, updates: DataFrame, every: str | N
 
 def record_alerts(warehouse: Warehouse) -> DataFrame:
     """What ``raise_record_alerts`` has stored."""
-    return _table(warehouse, "record_alerts").read()
+    return warehouse.table("live/record_alerts").read()
 
 
 def pair_temperatures(warehouse: Warehouse, updates: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep each station day's highest TMAX and lowest TMIN, however far apart they arrive."""
 
     def merge(batch: Batch) -> None:
-        days, table = distinct_days(batch.rows), _table(warehouse, "temperature_pairs")
+        days, table = distinct_days(batch.rows), warehouse.table("live/temperature_pairs")
         lowest = (F.min(name).alias(name) for name in ("tmin", "tmax_arrived", "tmin_arrived"))
         both = table.read_days(days).unionByName(batch.rows)
-        table.replace_days(days, both.groupBy(*_STATION_DAY.names).agg(F.max("tmax").alias("tmax"), *lowest))
+        table.replace_days(days, both.groupBy(*STATION_DAY.names).agg(F.max("tmax").alias("tmax"), *lowest))
 
     halves = {}
     for element in TEMPERATURES:
         halves[element.lower()] = F.when(is_element(element), F.col("measurement_value"))
         halves[f"{element.lower()}_arrived"] = F.when(is_element(element), delivery_date())
-    rows = _clean(updates).where(is_element(*TEMPERATURES)).withColumns(halves).select(*_STATION_DAY.names, *halves)
+    rows = _clean(updates).where(is_element(*TEMPERATURES)).withColumns(halves).select(*STATION_DAY.names, *halves)
     return start_stream(warehouse, "temperature_pairs", rows, merge, every)
 
 
 def daily_ranges(warehouse: Warehouse) -> DataFrame:
     """The days that ``pair_temperatures`` has both readings of, with their range and when they became complete."""
     return (
-        _table(warehouse, "temperature_pairs")
+        warehouse.table("live/temperature_pairs")
         .read()
         .where("tmax IS NOT NULL AND tmin IS NOT NULL")
         .select(
-            *_STATION_DAY.names,
+            *STATION_DAY.names,
             "tmax",
             "tmin",
             exact_difference("tmax", "tmin").alias("temperature_range"),
@@ -144,9 +125,5 @@ def daily_ranges(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _table(warehouse: Warehouse, name: str) -> Table:
-    return warehouse.table(f"live/{name}", LAYOUTS[name])
-
-
 def _clean(updates: DataFrame) -> DataFrame:
     return staging.stage_measurements(staging.usable_updates(updates), *DELIVERY.names)

@@ -27,4 +27,8 @@ def load_new_keys(warehouse: Warehouse, updates: DataFrame, every: str | None =
 
     The table itself is the memory of what was seen, so a repeated batch finds nothing new.
     """
-    return start_stream(warehouse, "load_new_keys", updates, lambda batch: append_new_keys(warehouse, batch.rows), every)
+
+    def load(batch: Batch) -> None:
+        append_new_keys(warehouse, batch.rows)
+
+    return start_stream(warehouse, "load_new_keys", updates, load, every)

@@ -8,24 +8,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from weatherloom.functions.dates import delivery_date
 from weatherloom.operators.profiles import delivery_quality
-from weatherloom.schemas import BIGINT, DATE, STRING, UTC_TIME, schema
-from weatherloom.sources.layout import Layout
-from weatherloom.sources.table import Table
 from weatherloom.sources.warehouse import Warehouse
 from weatherloom.streaming.runner import Batch, start_stream
 
 # A longer silence than this ends a station's session.
 SESSION_GAP_HOURS = 72
 
-_COUNTS = ("total_rows", "missing_values", "sentinel_values", "q_flagged_rows", "bad_date_rows", "late_rows")
-_STRETCH = schema(station_id=STRING, first_seen=UTC_TIME, last_seen=UTC_TIME, row_count=BIGINT)
-
-LAYOUTS = {
-    "delivery_quality": Layout(schema(delivery_date=DATE, **dict.fromkeys(_COUNTS, BIGINT))),
-    "sessions": Layout(schema(_STRETCH, last_day=DATE), dated_by="last_day"),
-}
-
 
 def monitor_quality(warehouse: Warehouse, updates: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep one row of quality counts per delivery day.
@@ -34,14 +24,14 @@ def monitor_quality(warehouse: Warehouse, updates: DataFrame, every: str | None
     """
 
     def publish(batch: Batch) -> None:
-        _table(warehouse, "delivery_quality").replace(batch.rows, gather=False)
+        warehouse.table("live/delivery_quality").replace(batch.rows, gather=False)
 
     return start_stream(warehouse, "delivery_quality", delivery_quality(updates), publish, every, "complete")
 
 
 def delivery_reports(warehouse: Warehouse) -> DataFrame:
     """What ``monitor_quality`` has stored."""
-    return _table(warehouse, "delivery_quality").read()
+    return warehouse.table("live/delivery_quality").read()
 
 
 def track_sessions(warehouse: Warehouse, updates: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -52,11 +42,10 @@ def track_sessions(warehouse: Warehouse, updates: DataFrame, every: str | None =
     """
 
     def extend(batch: Batch) -> None:
-        table = _table(warehouse, "sessions")
+        table = warehouse.table("live/sessions")
         (since,) = batch.rows.selectExpr(f"date(min(received_at) - INTERVAL {SESSION_GAP_HOURS} HOURS)").first()
         if since and not batch.is_in(table):
-            recent = table.read_between(since, date.max).drop("last_day")
-            sessions = _join_up(recent.union(_stretches(batch.rows))).selectExpr("*", "date(last_seen) AS last_day")
+            sessions = _join_up(table.read_between(since, date.max).unionByName(_stretches(batch.rows)))
             table.replace_between(since, date.max, sessions, marks=batch.mark)
 
     rows = updates.where("station_id IS NOT NULL").select("station_id", "received_at")
@@ -65,27 +54,19 @@ def track_sessions(warehouse: Warehouse, updates: DataFrame, every: str | None =
 
 def reporting_sessions(warehouse: Warehouse) -> DataFrame:
     """What ``track_sessions`` has stored, open sessions included, by UTC day."""
-    sessions = _table(warehouse, "sessions").read()
+    sessions = warehouse.table("live/sessions").read()
     return sessions.selectExpr("station_id", "date(first_seen) AS first_day", "last_day", "row_count")
 
 
-def _table(warehouse: Warehouse, name: str) -> Table:
-    return warehouse.table(f"live/{name}", LAYOUTS[name])
-
-
 def _stretches(arrivals: DataFrame) -> DataFrame:
     """One row per station and UTC day. A day is shorter than the gap, so its rows share a session.
 
     This is what keeps a flood from one station away from the window that follows.
     """
-    return (
-        arrivals.groupBy("station_id", F.col("received_at").cast("date"))
-        .agg(
-            F.min("received_at").alias("first_seen"),
-            F.max("received_at").alias("last_seen"),
-            F.count("*").alias("row_count"),
-        )
-        .select(*_STRETCH.names)
+    return arrivals.groupBy("station_id", delivery_date().alias("last_day")).agg(
+        F.min("received_at").alias("first_seen"),
+        F.max("received_at").alias("last_seen"),
+        F.count("*").alias("row_count"),
     )
 
 
@@ -102,5 +83,6 @@ def _join_up(stretches: DataFrame) -> DataFrame:
             F.min("first_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"),
             F.sum("row_count").alias("row_count"),
+            F.max("last_day").alias("last_day"),
         )
     )
