@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from tests import awkward
 from tests.support import write_inputs
 from weatherloom import Warehouse, build_session
+from weatherloom.session import tune
 from weatherloom.sources.inputs import SCHEMAS
 from weatherloom.sources.manifests import Manifest
 
@@ -45,6 +46,18 @@ def spark_without_broadcast(spark) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session")
+def cluster(spark) -> SparkSession:
+    """A session whose size limits are so low that small tables are split as huge ones are."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "32k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "32k")
+    return tune(session)
+
+
 @pytest.fixture(scope="session")
 def sample_folder() -> str:
     """Realistic tables with a quarter of a million readings."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from tests.support import assert_same_rows, duckdb_over, frame, pandas_by_sql
@@ -78,10 +79,11 @@ def test_climate_zones_are_settled_and_beat_a_split_by_annual_mean(spark, spark_
     assert_same_rows(learning.climate_zones(spark_without_broadcast, sample_folder), result)
 
 
-def test_zones_settle_on_all_stations_however_few_the_start_has_seen(spark):
-    points = np.random.default_rng(2).normal(size=(300, 2)).repeat(6, axis=1)
-    rows = spark.createDataFrame(list(enumerate(points.tolist())), "station_id int, profile array<double>")
-    found = zones.climate_zones(rows, count=3, sample_size=4).toPandas().sort_values("station_id")
+def test_zones_settle_even_if_all_stations_have_much_the_same_climate(spark):
+    points = np.random.default_rng(2).normal(0, 0.1, size=(300, 2)).repeat(6, axis=1)
+    rows = spark.createDataFrame(pa.table({"station_id": range(300), "profile": points.tolist()}))
+    found = zones.climate_zones(rows, count=3).toPandas().sort_values("station_id")
+    assert set(found.zone) == {1, 2, 3}
     centres = pd.DataFrame(points).groupby(found.zone.to_numpy()).mean().to_numpy()
     assert np.mean(np.linalg.norm(points[:, None] - centres, axis=2).argmin(axis=1) + 1 == found.zone) >= 0.98
 

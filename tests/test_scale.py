@@ -18,18 +18,6 @@ from weatherloom.session import materialize, shared_folder, side_by_side, tune
 ROWS = 240_000
 
 
-@pytest.fixture(scope="module")
-def cluster(spark):
-    """A session whose size limits are so low that these small tables are handled as huge ones are."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.shuffle.partitions", "32")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "32k")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "32k")
-    return tune(session)
-
-
 @pytest.fixture(scope="module")
 def flooded(cluster):
     """Measurements of which a third are for one station, day and element."""

@@ -43,13 +43,17 @@ def metres(stations) -> np.ndarray:
 
 def lowest_linked(size: int, links) -> list[int]:
     """For each of ``size`` nodes, the lowest one that a chain of links leads to."""
-    groups = [{node} for node in range(size)]
-    for node, other in links:
-        if groups[node] is not groups[other]:
-            groups[node] |= groups[other]
-            for member in list(groups[other]):
-                groups[member] = groups[node]
-    return [min(group) for group in groups]
+    parents = list(range(size))
+
+    def root(node):
+        while parents[node] != node:
+            node = parents[node]
+        return node
+
+    for link in links:
+        low, high = sorted(map(root, link))
+        parents[high] = low
+    return list(map(root, range(size)))
 
 
 @pytest.mark.parametrize(("every", "count", "radius_m"), [(1, 5, 100_000), (7, 2, 3_000)])
@@ -82,15 +86,16 @@ def test_a_crowd_of_stations_is_never_paired_up(spark):
     assert bag(colocated_groups(crowd), "group_id", "group_size") == {("S00000", 40_000): 40_000}
 
 
-@pytest.mark.parametrize("small_remainder", [0, 500])
-def test_components_of_a_chain_a_star_and_random_links(spark, small_remainder):
+@pytest.mark.parametrize("session", ["spark", "cluster"])
+def test_components_of_a_chain_a_star_and_random_links(request, session):
+    spark = request.getfixturevalue(session)
     chain = [(node, node + 1) for node in range(999)]
-    star = [(node, 1_000) for node in range(1_001, 1_500)]
+    star = [(1_000, node) for node in range(2_000, 20_000)]
     scattered = np.random.default_rng(5).integers(1_500, 2_000, (300, 2)).tolist()
     links = [*chain, *star, *star, *scattered]
-    lowest = lowest_linked(2_000, links)
+    lowest = lowest_linked(20_000, links)
 
-    labels = dict(connected_components(frame(spark, LINKS, links), small_remainder).collect())
+    labels = dict(connected_components(frame(spark, LINKS, links)).collect())
     assert set(labels) == {node for link in links if link[0] != link[1] for node in link}
     assert all(lowest[node] == lowest[label] for node, label in labels.items())
     assert len(set(labels.values())) == len({lowest[node] for node in labels})

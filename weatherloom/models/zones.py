@@ -1,8 +1,9 @@
 """Climate zones: k-means over each station's twelve monthly means of the maximum temperature.
 
-Lloyd's passes run on Spark over all stations, and bring back only each zone's mean. They start from
-the best of several trials on a sample of fixed size, which is picked by hash. So they need few
-passes, and the zones don't depend on how the rows happen to be partitioned.
+Lloyd's passes run on Spark over all stations, and bring back only each zone's mean. To start them
+well, Spark first averages the stations on a coarse grid of climates, and the best of several trials
+on those averages is taken. So few passes are needed and, unlike with MLlib's random start, the zones
+don't depend on how the rows happen to be partitioned.
 """
 
 from __future__ import annotations
@@ -12,16 +13,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weatherloom.functions.readings import exact_mean
+from weatherloom.models.regression import clamp
 from weatherloom.operators.series import COMPLETE_MONTH_DAYS
 from weatherloom.session import materialize
 
 MONTHS = 12
-SAMPLE_SIZE = 1_000
-TRIALS = 12
+TRIALS = 24
 
 # The zones are final once no more than this share of the stations would still move.
 SETTLED_SHARE = 0.005
 
+_ANNUAL_MEAN = f"aggregate(profile, 0D, (total, mean) -> total + mean) / {MONTHS}"
+
+# The grid of climates: how warm a place is, how far July is from January, and how far October is
+# from April. It has 51 * 41 * 5 cells, however many stations there are.
+_GRID = (
+    clamp(f"rint({_ANNUAL_MEAN} / 2)", 25),
+    clamp("rint((profile[6] - profile[0]) / 4)", 20),
+    clamp("rint((profile[9] - profile[3]) / 8)", 2),
+)
+
 _TRIAL_PASSES = 100
 
 
@@ -38,33 +49,32 @@ def station_profiles(days: DataFrame) -> DataFrame:
     return profiles.where(F.col("months") == MONTHS).drop("months")
 
 
-def climate_zones(profiles: DataFrame, count: int = 6, sample_size: int = SAMPLE_SIZE) -> DataFrame:
+def climate_zones(profiles: DataFrame, count: int = 6) -> DataFrame:
     """Each station's ``zone``, numbered from 1, and its ``distance`` from the mean of that zone's profiles.
 
     There are fewer than ``count`` zones only if there are fewer distinct profiles.
     """
     profiles = materialize(profiles, "profiles")
-    borders = centres = _starting_centres(profiles, count, max(sample_size, count))
+    borders = centres = _starting_centres(profiles, count)
     if len(borders):
         borders, centres = _settle(profiles, borders)
-    return profiles.select("*", _zone(borders).alias("zone"), _squared_distances(centres).alias("squares")).selectExpr(
+    return profiles.select(
         "station_id",
-        f"aggregate(profile, 0D, (total, mean) -> total + mean) / {MONTHS} AS annual_mean",
-        "zone",
-        "sqrt(squares[zone - 1]) AS distance",
+        F.expr(_ANNUAL_MEAN).alias("annual_mean"),
+        _zone(borders).alias("zone"),
+        F.sqrt(F.element_at(_squared_distances(centres), _zone(borders))).alias("distance"),
     )
 
 
 def _settle(profiles: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Lloyd's passes. Returns the centres that assign the final zones, and those zones' means."""
     earlier = None
-    means = F.expr(f"array({', '.join(f'avg(profile[{month}])' for month in range(MONTHS))}) AS mean")
     while True:
         moved = F.lit(True) if earlier is None else F.col("zone") != _zone(earlier)
         zones = (
             profiles.withColumn("zone", _zone(centres))
             .groupBy("zone")
-            .agg(means, F.count("*").alias("stations"), F.count_if(moved).alias("moved"))
+            .agg(_mean_profile(), F.count("*").alias("stations"), F.count_if(moved).alias("moved"))
             .collect()
         )
         if sum(zone.moved for zone in zones) <= SETTLED_SHARE * sum(zone.stations for zone in zones):
@@ -78,14 +88,34 @@ def _settle(profiles: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.nd
             earlier, centres = centres, found
 
 
+def _starting_centres(profiles: DataFrame, count: int) -> np.ndarray:
+    """The centres of the best trial on the grid of climates, from coldest to hottest."""
+    cells = sorted(profiles.groupBy(*map(F.expr, _GRID)).agg(_mean_profile(), F.count("*").alias("stations")).collect())
+    centres = points = np.array([cell.mean for cell in cells]).reshape(-1, MONTHS)
+    if len(points) > count:
+        weights, random = np.array([cell.stations for cell in cells], dtype=float), np.random.default_rng(0)
+        trials = (_trial(points, weights, count, random) for _ in range(TRIALS))
+        centres = min(trials, key=lambda trial: weights @ _squares(points, trial).min(axis=1))
+    elif cells:
+        centres = _with_worst_fitted(profiles, points, count)
+    return centres[np.argsort(centres.sum(axis=1), kind="stable")]
+
+
 def _with_worst_fitted(profiles: DataFrame, centres: np.ndarray, count: int) -> np.ndarray:
-    """Refill zones that have run empty with the profiles that are farthest from every centre."""
+    """Make up ``count`` centres with the profiles that are farthest from all others, as long as any differs."""
     while len(centres) < count:
-        worst = profiles.orderBy(F.array_min(_squared_distances(centres)).desc(), "station_id").first()
+        misfit = F.array_min(_squared_distances(centres)).alias("misfit")
+        worst = profiles.select("profile", misfit).orderBy(F.desc("misfit"), "profile").first()
+        if worst.misfit < 1e-18:
+            break
         centres = np.vstack([centres, worst.profile])
     return centres
 
 
+def _mean_profile() -> Column:
+    return F.expr(f"array({', '.join(f'avg(profile[{month}])' for month in range(MONTHS))}) AS mean")
+
+
 def _squared_distances(centres: np.ndarray) -> Column:
     def to_centre(centre: list[float]) -> str:
         return " + ".join(f"pow(profile[{month}] - {mean!r}D, 2)" for month, mean in enumerate(centre))
@@ -98,35 +128,20 @@ def _zone(centres: np.ndarray) -> Column:
     return F.array_position(squares, F.array_min(squares)).cast("int")
 
 
-def _starting_centres(profiles: DataFrame, count: int, sample_size: int) -> np.ndarray:
-    """The centres of the best trial on the sample, from coldest to hottest."""
-    distinct = profiles.groupBy("profile").agg(F.count("*").alias("stations"))
-    sample = distinct.orderBy(F.xxhash64("profile"), "profile").limit(sample_size).collect()
-    points = np.array([row.profile for row in sample]).reshape(-1, MONTHS)
-    if len(points) <= count:
-        centres = points
-    else:
-        weights, random = np.array([row.stations for row in sample], dtype=float), np.random.default_rng(0)
-        _, centres = min((_trial(points, weights, count, random) for _ in range(TRIALS)), key=lambda trial: trial[0])
-    return centres[np.argsort(centres.sum(axis=1), kind="stable")]
-
-
-def _trial(
-    points: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """One run of k-means++ (Arthur and Vassilvitskii, 2007) on the sample: its squared error and centres."""
-
-    def squares(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None, :] - centres) ** 2).sum(axis=2)
-
+def _trial(points: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
+    """The centres from one run of k-means++ (Arthur and Vassilvitskii, 2007) on weighted points."""
     centres = points[:0]
     for _ in range(count):
-        chances = weights * squares(centres).min(axis=1) if len(centres) else weights
+        chances = weights * _squares(points, centres).min(axis=1) if len(centres) else weights
         centres = np.vstack([centres, points[random.choice(len(points), p=chances / chances.sum())]])
     for _ in range(_TRIAL_PASSES):
-        members = (squares(centres).argmin(axis=1) == np.arange(count)[:, None]) * weights
+        members = (_squares(points, centres).argmin(axis=1) == np.arange(count)[:, None]) * weights
         sizes = members.sum(axis=1, keepdims=True)
         earlier, centres = centres, np.where(sizes > 0, members @ points / np.maximum(sizes, 1), centres)
         if np.array_equal(earlier, centres):
             break
-    return weights @ squares(centres).min(axis=1), centres
+    return centres
+
+
+def _squares(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return ((points[:, None, :] - centres) ** 2).sum(axis=2)

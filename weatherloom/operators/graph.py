@@ -1,78 +1,72 @@
 """Connected components by randomised contraction.
 
-The method is that of Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE
-2020). Each pass merges every node into the neighbour with the lowest hash, which removes a constant
-share of the nodes whatever the graph's shape. So even a chain takes only logarithmically many
-passes, and no task ever holds a whole component. Once what is left has been counted and is small,
-it is finished in one step, as in Łącki, Mirrokni and Włodarczyk, "Connected components at scale via
-local contractions" (2018).
+The method follows Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE
+2020). Each pass merges every node into the one with the lowest hash that it is linked to, which
+removes a constant share of the nodes whatever the graph's shape. So even a chain takes only
+logarithmically many passes, and no task needs to hold a whole component.
+
+Here a node looks beyond its neighbours, as far as the links in its partition lead. That ends the
+search in one more pass once the graph has shrunk to the size of a partition.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weatherloom.session import materialize
 
-# This many edges take about 16 MB and a second in one task.
-SMALL_REMAINDER = 1_000_000
-
 
-def connected_components(links: DataFrame, small_remainder: int = SMALL_REMAINDER) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Label every linked ``node`` with a ``component``, which is the id of one of its members.
 
     ``links`` has the bigint columns ``node`` and ``other``; direction and repeats don't matter.
     Nodes without a link to another node are left out.
     """
-    edges = links.where("node != other").selectExpr("stack(2, node, other, other, node) AS (node, other)")
-    merges = []
-    while True:
-        merges.append(_merge_into_neighbours(edges, seed=len(merges)))
-        edges = materialize(_contract(edges, merges[-1]), "edges")
-        remaining = edges.count()
-        if remaining <= small_remainder:
-            break
+    links, merges = links.where("node != other"), []
+    while not merges or not links.isEmpty():
+        roots = materialize(_roots_within_partitions(links, seed=len(merges)), "roots")
+        merges.append(roots.where("at_home").groupBy("node").agg(F.min("root").alias("component")))
+        # A node has one row per partition that saw it, so even one with a vast number of links is no hot key.
+        disputed = roots.join(merges[-1], "node").where("root != component")
+        links = disputed.selectExpr("least(root, component) AS node", "greatest(root, component) AS other").distinct()
 
     # From the last, smallest graph back to the first, so each join is no larger than its own pass.
-    labels = _finish(edges) if remaining else merges.pop()
+    labels = merges.pop()
     for merge in reversed(merges):
         later = labels.selectExpr("node AS component", "component AS final")
         labels = merge.join(later, "component", "left").selectExpr("node", "coalesce(final, component) AS component")
     return labels
 
 
-def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the lowest hash among itself and its neighbours."""
-    return (
-        edges.selectExpr("node", "explode(array(node, other)) AS candidate")
-        .groupBy("node")
-        .agg(F.expr(f"min_by(candidate, xxhash64({seed}, candidate)) AS component"))
-    )
-
-
-def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
-    """Rename both ends of each edge. Edges are stored both ways, so each step may also swap the ends."""
-    for _ in range(2):
-        edges = edges.join(merge, "node").selectExpr("other AS node", "component AS other")
-    return edges.where("node != other").distinct()
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    """Label a graph that is known to be small, by hooking roots together and flattening the trees."""
+def _roots_within_partitions(links: DataFrame, seed: int) -> DataFrame:
+    """Each partition's nodes, with the ``root`` of lowest hash that the partition's own links join them to.
 
-    # Defined here and importing for itself, so that executors don't need this package.
-    def label(batches):
-        import numpy as np
-        import pyarrow as pa
+    All of a node's links are sent to the partition where it is ``at_home``, or to several if they are too many.
+    """
 
-        table = pa.Table.from_batches(list(batches))
-        nodes, ends = np.unique(np.stack([column.to_numpy() for column in table.columns]), return_inverse=True)
+    # Defined here so that it is sent to the executors whole, and they don't need this package.
+    def find_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (held := list(batches)):
+            return
+        node, other, node_hash, other_hash = (column.to_numpy() for column in pa.Table.from_batches(held).columns)
+        _, first_seen, ends = np.unique([node_hash, other_hash], return_index=True, return_inverse=True)
+        nodes = np.concatenate([node, other])[first_seen]
         roots = np.arange(len(nodes))
         while (roots[ends[0]] != roots[ends[1]]).any():
-            np.minimum.at(roots, roots[ends[0]], roots[ends[1]])
+            # Hook each link's higher root onto its lower one, then flatten the trees.
+            np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
             while (roots[roots] != roots).any():
                 roots = roots[roots]
-        yield pa.record_batch({"node": nodes, "component": nodes[roots]})
+        yield pa.record_batch({"node": nodes, "root": nodes[roots], "at_home": np.isin(nodes, node)})
 
-    return edges.coalesce(1).mapInArrow(label, "node bigint, component bigint")
+    return (
+        links.selectExpr("stack(2, node, other, other, node) AS (node, other)")
+        .hint("rebalance", "node")
+        .selectExpr("*", f"xxhash64({seed}, node) AS node_hash", f"xxhash64({seed}, other) AS other_hash")
+        .mapInArrow(find_roots, "node bigint, root bigint, at_home boolean")
+    )

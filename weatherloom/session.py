@@ -17,8 +17,6 @@ Result = TypeVar("Result")
 TUNING = {
     # Split a hot join key even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Hash instead of sorting once every partition of one join side has been measured to be small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Readings compress to about two bytes a row, so a megabyte is already a full task.
     "spark.sql.files.openCostInBytes": "512k",
     # A table has a folder per month; listing a few hundred is quicker than starting a job for it.
