@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections import Counter
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import bag, station_line, write_downloads, write_inputs
+from tests.support import arrow_table, bag, station_line, write_downloads, write_inputs
 from weatherloom.cli import COMMANDS, build_parser, main
+from weatherloom.schemas import OBSERVATION, OBSERVATION_UPDATES, RAW_STATIONS
 
 STATION = "US000000001"
 
@@ -47,3 +49,37 @@ def test_a_failed_data_test_sets_the_exit_status_but_stops_nothing(warehouse, tm
     downloads = write_downloads(tmp_path / "downloads", {2024: [f"{STATION},,TMAX,100"]}, [station_line(STATION)])
     assert main(["run", warehouse.root, downloads]) == 1
     assert bag(warehouse.summary.read(), "measurement_date", "value_sum") == Counter([(None, 10.0)])
+
+
+def test_yearly_parquet_files_are_adopted_in_place(warehouse, tmp_path):
+    (tmp_path / "years").mkdir()
+    for year in (2023, 2024):
+        pq.write_table(arrow_table(OBSERVATION, [(STATION, "20231231")]), tmp_path / "years" / f"{year}.parquet")
+    pq.write_table(arrow_table(RAW_STATIONS, [(STATION, "US")]), tmp_path / "stations.parquet")
+    assert main(["adopt", warehouse.root, str(tmp_path / "years"), str(tmp_path / "stations.parquet")]) == 0
+    assert warehouse.landed_years(range(2020, 2030)) == {2023, 2024}
+    assert bag(warehouse.raw_stations(), "station_id") == Counter([STATION])
+
+
+def test_validation_lands_nothing(warehouse, tmp_path, capsys):
+    downloads = write_downloads(tmp_path / "downloads", {2024: [f"{STATION},20240101,TMAX,1.5,,,7,"]})
+    assert main(["validate", warehouse.root, downloads]) == 0
+    assert "bad_value" in capsys.readouterr().out and warehouse.observations.version == 0
+
+
+def test_a_streams_table_can_be_queried_and_its_old_versions_are_listed(warehouse, tmp_path, capsys):
+    deliveries = tmp_path / "observation_updates.parquet"
+    deliveries.mkdir()
+    for day in (1, 2):
+        pq.write_table(arrow_table(OBSERVATION_UPDATES, [(day, datetime(2025, 1, day))]), deliveries / f"{day}.parquet")
+    assert main(["stream", warehouse.root, "quality", str(tmp_path), "--files-per-batch", "1"]) == 0
+    assert main(["compact", warehouse.root]) == 0
+    assert "/live/delivery_quality/write=v1-" in capsys.readouterr().out
+    assert main(["sql", warehouse.root, "SELECT max(delivery_date) FROM live_delivery_quality"]) == 0
+    assert "2025-01-02" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(("command", "paths"), [("run", 2), ("daily", 2), ("adopt", 3), ("rebuild", 1), ("test", 1)])
+def test_a_mistyped_path_is_named_and_creates_nothing(spark, tmp_path, capsys, command, paths):
+    assert main([command, *[str(tmp_path / "mistyped")] * paths]) == 2
+    assert "mistyped" in capsys.readouterr().err and not list(tmp_path.iterdir())

@@ -90,7 +90,8 @@ def test_a_strict_warehouse_fails_on_such_rows(spark, tmp_path, downloads):
 
 
 def test_a_forced_year_without_readings_hides_the_adopted_one(spark, warehouse, tmp_path):
-    warehouse.adopt(write_inputs(tmp_path / "archive", raw_observations=[(*[None] * 8, year) for year in YEARS]))
+    archive = write_inputs(tmp_path / "archive", raw_observations=[(*[None] * 8, year) for year in YEARS])
+    warehouse.adopt(f"{archive}/raw_observations.parquet")
     ingest.land_years(warehouse, TextDownloads(spark, write_downloads(tmp_path / "bare", {2024: []})), force=True)
     assert bag(warehouse.raw_observations(), "file_year") == Counter([2023])
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from weatherloom.operators import staging
 from weatherloom.operators.changes import latest_deliveries, without_loaded_keys
 from weatherloom.plans import climate, dashboard, quality, stations
 from weatherloom.session import materialize, shared_folder, side_by_side, tune
+from weatherloom.sizes import MAX_BROADCAST_ROWS, fits_broadcast
 
 ROWS = 240_000
 
@@ -95,6 +97,23 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark) in file for file in materialize(spark.range(3), "numbers").inputFiles())
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    unconfigured = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    unconfigured.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(unconfigured)
+
+
+@pytest.mark.parametrize(
+    ("threshold", "rows", "fits"),
+    [("1m", 10, True), ("1m", MAX_BROADCAST_ROWS, True), ("1m", MAX_BROADCAST_ROWS + 1, False), ("-1", 10, False)],
+)
+def test_a_lookup_is_broadcast_only_if_its_size_allows(spark, threshold, rows, fits):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert fits_broadcast(session.range(rows)) is fits
+
+
 def test_tuning_never_overrules_the_user(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.files.openCostInBytes", "7m")

@@ -43,7 +43,7 @@ def inbox(spark, tmp_path):
 @pytest.fixture
 def run_in_batches(warehouse, awkward_folder, inbox, run_with_stops):
     """Feeds a table in batches. The second is stored but then stopped before the checkpoint, so it comes again."""
-    warehouse.adopt(awkward_folder)
+    warehouse.adopt(f"{awkward_folder}/raw_observations.parquet", f"{awkward_folder}/raw_stations.parquet")
 
     def run(start, table="observation_updates"):
         rows = pq.read_table(f"{awkward_folder}/{table}.parquet")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
@@ -15,6 +16,8 @@ from weatherloom.session import build_session
 from weatherloom.sources.downloads import TextDownloads, all_lines
 from weatherloom.sources.inputs import Inputs
 from weatherloom.sources.layout import Grain
+from weatherloom.sources.manifests import ConcurrentWriteError
+from weatherloom.sources.table import RejectedRowsError
 from weatherloom.sources.warehouse import Warehouse
 from weatherloom.streaming import conditions, loading, monitoring
 
@@ -36,6 +39,8 @@ ARGUMENTS = {
     "warehouse": {"help": "the warehouse's root folder"},
     "downloads": {"help": "a folder with <year>.csv[.gz] files and a *stations.txt"},
     "inputs": {"help": "a folder with observation_updates.parquet or observation_lines.parquet"},
+    "observations": {"help": "Parquet files that have a file_year column or are named <year>.parquet"},
+    "stations": {"help": "a Parquet file or folder with the station list"},
     "stream": {"choices": STREAMS},
     "query": {"choices": QUERIES, "metavar": "query", "help": "one of: %(choices)s"},
     "statement": {"help": "a Spark SQL query"},
@@ -59,6 +64,11 @@ def _ingest(warehouse: Warehouse, options: Namespace) -> None:
     _show(ingest.lake_contents(warehouse, actions).orderBy("target"))
 
 
+def _adopt(warehouse: Warehouse, options: Namespace) -> None:
+    """Start the lake from Parquet files that you already have, without copying them."""
+    warehouse.adopt(options.observations, options.stations)
+
+
 def _validate(warehouse: Warehouse, options: Namespace) -> None:
     """Put the faulty lines of the yearly files in quarantine, without landing anything."""
     lines = all_lines(warehouse.spark, _downloads(warehouse, options))
@@ -140,6 +150,7 @@ COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "daily": (_daily, ["downloads", "--year", "--no-header", "--grain", "--strict"]),
     "backfill": (_backfill, ["downloads", "--year", "--no-header", "--grain", "--strict"]),
     "ingest": (_ingest, ["downloads", "--years", "--force", "--no-header", "--strict"]),
+    "adopt": (_adopt, ["observations", "stations"]),
     "validate": (_validate, ["downloads", "--no-header"]),
     "merge-stations": (_merge_stations, ["downloads"]),
     "rebuild": (_rebuild, ["--grain", "--strict"]),
@@ -152,6 +163,9 @@ COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "sql": (_sql, ["statement", "--output"]),
 }
 
+# The commands that can be the first on a new warehouse.
+_MAY_CREATE = {_run, _daily, _backfill, _ingest, _adopt, _validate, _stream}
+
 
 def build_parser() -> ArgumentParser:
     """The parser for all of ``COMMANDS``."""
@@ -171,7 +185,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("weatherloom").setLevel(logging.INFO)
-    tests = options.command(Warehouse(build_session(), options.warehouse, options.grain, options.strict), options)
+    warehouse = Warehouse(build_session(), options.warehouse, options.grain, options.strict)
+    try:
+        tests = options.command(warehouse if options.command in _MAY_CREATE else warehouse.require_tables(), options)
+    except (FileNotFoundError, FileExistsError, RejectedRowsError, ConcurrentWriteError) as error:
+        print(f"weatherloom: {error}", file=sys.stderr)
+        return 2
     if tests is None:
         return 0
     _show(tests.results.orderBy("model", "column_name", "test"))

@@ -140,7 +140,4 @@ class Dataset:
 
 def open_data(spark: SparkSession, folder: str) -> Dataset:
     """Open a warehouse, or a folder with the lake as plain Parquet tables, for reading."""
-    warehouse = Warehouse(spark, folder)
-    if not warehouse.exists():
-        raise FileNotFoundError(f"There are no tables in {folder}.")
-    return Dataset(warehouse)
+    return Dataset(Warehouse(spark, folder).require_tables())

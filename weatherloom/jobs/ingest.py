@@ -75,6 +75,8 @@ def land_years(
     table = warehouse.observations
     pending = sorted(available - present)
     side_by_side(warehouse.spark, *(partial(_land_year, table, downloads, year, header) for year in pending))
+    if missing := sorted(set(years) - available - present):
+        log.warning("There is no download for %s.", missing)
     return {year: SKIPPED if year in present else LANDED if year in available else MISSING for year in sorted(years)}
 
 

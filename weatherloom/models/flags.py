@@ -28,6 +28,7 @@ def examples(measurements: DataFrame) -> DataFrame:
 
     Departures come from values alone, never from flags. They are measured from a mean without the
     highest and the lowest value, so a wrong reading doesn't pull it along, and are null where that leaves nothing.
+    A thermometer has only so many distinct values, so even a station that floods the lake has few examples a day.
     """
     stretch = Window.partitionBy("station_id", "element", "stretch")
     total, low, high, count = (aggregate("value").over(stretch) for aggregate in (F.sum, F.min, F.max, F.count))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from weatherloom.models.regression import clamp
 from weatherloom.operators.anomalies import monthly_anomalies, station_trends
+from weatherloom.operators.joins import spread
 from weatherloom.operators.neighbours import nearest_stations
 from weatherloom.operators.series import STATION_MONTH
 from weatherloom.session import materialize
@@ -103,7 +104,7 @@ def _differences(series: DataFrame, positions: DataFrame) -> DataFrame:
     long_enough = series.groupBy("station_id").count().where(F.col("count") >= MIN_MONTHS)
     links = nearest_stations(positions.join(long_enough, "station_id"), count=NEIGHBOURS, radius_m=RADIUS_M)
     theirs = series.selectExpr("station_id AS neighbour_id", "month", "mean_tmax AS theirs")
-    paired = series.join(links, "station_id").join(theirs, ["neighbour_id", "month"])
+    paired = series.join(spread(links, ["station_id"]), "station_id").join(theirs, ["neighbour_id", "month"])
     differences = paired.selectExpr("station_id", "neighbour_id", "month", "mean_tmax - theirs AS difference")
     return materialize(differences, "differences").repartition("station_id")
 

@@ -20,6 +20,8 @@ from weatherloom.operators.graph import connected_components
 from weatherloom.operators.joins import join_lookup
 from weatherloom.session import materialize
 
+MIN_DISTANCE_M = 20
+
 # Each refinement cuts a box into this many parts along each axis.
 _SPLIT = 4
 # Stations in cells more than this many apart along an axis are too far from each other.
@@ -35,22 +37,22 @@ def colocated_groups(positions: DataFrame, distance_m: int = 500) -> DataFrame:
 
     Stations are linked if their distance, in whole metres, is at most ``distance_m``.
     """
+    if distance_m < MIN_DISTANCE_M:
+        raise ValueError(f"Distances below {MIN_DISTANCE_M} m are finer than the station list's coordinates.")
     limit = chord_within(distance_m)
+    # A cell's diagonal is just short of the limit.
     side = 0.999 * limit / math.sqrt(len(AXES))
-    if distance_m < 20:
-        raise ValueError("Distances below 20 m are finer than the station list's coordinates.")
 
     points = positions.withColumns(cartesian()).select("station_id", *AXES)
     stations = materialize(points.withColumn("node", _packed(_box_of(side, 0))), "stations")
     components = connected_components(_linked_cells(stations, side, limit))
 
-    cells = stations.groupBy("node").agg(F.min("station_id").alias("lowest_id"), F.count("*").alias("members"))
-    labelled = cells.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    groups = labelled.groupBy("component").agg(
-        F.min("lowest_id").alias("group_id"), F.sum("members").alias("group_size")
+    # A crowded cell and a sprawling group are both hot keys.
+    labelled = join_lookup(stations, components, ["node"], ["station_id"], "left").selectExpr(
+        "station_id", "coalesce(component, node) AS component"
     )
-    group_of_cell = labelled.select("node", "component").join(groups, "component")
-    return join_lookup(stations, group_of_cell, ["node"], ["station_id"]).select("station_id", "group_id", "group_size")
+    groups = labelled.groupBy("component").agg(F.min("station_id").alias("group_id"), F.count("*").alias("group_size"))
+    return join_lookup(labelled, groups, ["component"], ["station_id"]).drop("component")
 
 
 def _linked_cells(stations: DataFrame, side: float, limit: float) -> DataFrame:

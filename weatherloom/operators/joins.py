@@ -12,8 +12,10 @@ from weatherloom.sizes import fits_broadcast, scanned_bytes
 MAX_SALTS = 64
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
-    """Join ``rows`` with a smaller ``lookup``, even if one key holds a large share of the rows.
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or left join of ``rows`` with a smaller ``lookup``, even if one key holds a large share of the rows.
 
     A lookup that is small enough is broadcast. Otherwise each key is salted by a hash of the
     ``spread_by`` columns, which is the same when a task is retried and lets filters pass. There
@@ -22,11 +24,11 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by
     partition that is still too large, such as one of identical copies.
     """
     if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(on))
+        return rows.join(F.broadcast(lookup), list(on), how)
     salts = min(MAX_SALTS, max(2, scanned_bytes(rows) // (2 * scanned_bytes(lookup) + 1)))
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(salts)))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted.join(copies, [*on, "_salt"]).drop("_salt")
+    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

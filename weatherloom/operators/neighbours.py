@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weatherloom.functions.geo import AXES, cartesian, chord_within, squared_length, whole_metres
-from weatherloom.operators.joins import spread
+from weatherloom.operators.joins import join_lookup, spread
 from weatherloom.operators.ranking import top_rows
 from weatherloom.session import materialize
 
@@ -40,15 +40,15 @@ def nearest_stations(
 
     limit = chord_within(radius_m)
     levels = range(1, max(1, math.ceil(math.log2(limit))) + 1)
-    pool_by_cube = _in_cubes(pool, levels)
+    pool_by_cube = _in_cubes(spread(pool, AXES), levels)
     sites = _search_radii(spread(stations.select(*AXES).distinct(), AXES), pool_by_cube, levels, wanted, limit)
 
-    nearest = top_rows(_within_reach(sites, pool_by_cube), AXES, ["distance_m", "neighbour_id"], wanted)
+    nearest = top_rows(_within_reach(spread(sites, AXES), pool_by_cube), AXES, ["distance_m", "neighbour_id"], wanted)
     by_site = nearest.groupBy(*AXES).agg(F.expr("sort_array(collect_list(struct(distance_m, neighbour_id))) AS found"))
 
     others = F.slice(F.filter("found", lambda found: found.neighbour_id != F.col("station_id")), 1, count)
     return (
-        stations.join(by_site, list(AXES))
+        join_lookup(stations, by_site, AXES, spread_by=["station_id"])
         .select("station_id", F.posexplode(others))
         .select("station_id", (F.col("pos") + 1).alias("place"), "col.neighbour_id", "col.distance_m")
     )
@@ -86,8 +86,7 @@ def _search_radii(sites: DataFrame, pool_by_cube: DataFrame, levels: range, want
         )
     )
     return (
-        _in_cubes(sites, levels)
-        .join(full_cubes, _CUBE, "left")
+        join_lookup(_in_cubes(sites, levels), full_cubes, _CUBE, spread_by=AXES, how="left")
         .groupBy(*AXES)
         .agg(F.least(F.min(to_far_corner) + _ROUNDING_SLACK_M, F.lit(limit)).alias("reach"))
     )
@@ -103,8 +102,9 @@ def _within_reach(sites: DataFrame, pool_by_cube: DataFrame) -> DataFrame:
 
     renamed = {"station_id": "neighbour_id", **{axis: f"other_{axis}" for axis in AXES}}
     squared_chord = squared_length([F.col(axis) - F.col(f"other_{axis}") for axis in AXES])
+    # The optimizer overlooks that the pool has a copy per level, and would broadcast it on too low an estimate.
     return (
-        probes.join(pool_by_cube.withColumnsRenamed(renamed), _CUBE)
+        probes.join(pool_by_cube.withColumnsRenamed(renamed).hint("merge"), _CUBE)
         .where(squared_chord < reach * reach)
         .select(*AXES, "neighbour_id", whole_metres(squared_chord).alias("distance_m"))
     )

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weatherloom.functions.readings import TEMPERATURES, tenths
+from weatherloom.operators.joins import spread
 from weatherloom.operators.neighbours import nearest_stations
 from weatherloom.operators.ranking import median_of
 from weatherloom.operators.series import by_date, element_values, runs
@@ -98,7 +99,7 @@ def neighbour_outliers(
 
     compared = (
         blocks.select("station_id", "block")
-        .join(links.select("station_id", "neighbour_id"), "station_id")
+        .join(spread(links.select("station_id", "neighbour_id"), ["station_id"]), "station_id")
         .join(blocks.selectExpr("station_id AS neighbour_id", "block", "tenths AS theirs"), ["neighbour_id", "block"])
         .groupBy("station_id", "block")
         .agg(F.collect_list("theirs").alias("theirs"))

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from weatherloom.jobs.load import rebuild_measurements
 from weatherloom.session import scratch_folder
+from weatherloom.sources.inputs import Inputs
 from weatherloom.sources.warehouse import Warehouse
 
 
@@ -15,8 +16,9 @@ def empty_warehouse(spark: SparkSession) -> Warehouse:
 
 
 def landed_warehouse(spark: SparkSession, folder: str) -> Warehouse:
-    """A warehouse whose lake is that of ``folder``."""
-    return empty_warehouse(spark).adopt(folder)
+    """A warehouse whose lake is whatever ``folder`` has of ``raw_observations`` and ``raw_stations``."""
+    inputs = Inputs(spark, folder)
+    return empty_warehouse(spark).adopt(inputs.find("raw_observations"), inputs.find("raw_stations"))
 
 
 def loaded_warehouse(spark: SparkSession, folder: str) -> Warehouse:

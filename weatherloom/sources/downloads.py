@@ -36,17 +36,18 @@ class TextDownloads:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
+        self.path = self.folder.resolve()
 
     def years(self) -> set[int]:
         return set(self._yearly_files())
 
     def observation_lines(self, year: int) -> DataFrame:
-        lines = read_lines(self.spark, f"{self.folder.path}/{self._yearly_files()[year]}")
+        lines = read_lines(self.spark, f"{self.path}/{self._yearly_files()[year]}")
         return lines.select(F.lit(year).alias("file_year"), "line_no", "line")
 
     def station_lines(self) -> DataFrame:
         name = self.folder.find_last("*stations.txt")
-        return read_lines(self.spark, f"{self.folder.path}/{name}") if name else empty_rows(self.spark, STATION_LINES)
+        return read_lines(self.spark, f"{self.path}/{name}") if name else empty_rows(self.spark, STATION_LINES)
 
     def _yearly_files(self) -> dict[int, str]:
         # Where both exist the plain file wins: unlike a gzipped one, it can be read in parallel.

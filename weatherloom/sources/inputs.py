@@ -1,10 +1,12 @@
-"""A folder of plain Parquet tables, each named ``<table>.parquet`` and either one file or a folder."""
+"""Plain Parquet tables that others have written. Each is one file or a folder, and has a declared schema."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from weatherloom import schemas
+from weatherloom.sources.storage import Folder
 
 SCHEMAS = {
     "raw_observations": schemas.RAW_OBSERVATIONS,
@@ -17,16 +19,21 @@ SCHEMAS = {
 
 
 class Inputs:
-    """Reads the tables of ``SCHEMAS``, each with its declared schema."""
+    """A folder that holds some of the tables of ``SCHEMAS``, each as ``<table>.parquet``."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = str(folder).rstrip("/")
+        self.folder = Folder(spark, folder)
+        self.path = self.folder.resolve()
+
+    def find(self, table: str) -> str | None:
+        """The table's path, if the folder has it."""
+        return f"{self.path}/{table}.parquet" if self.folder.has(f"{table}.parquet") else None
 
     def read(self, table: str) -> DataFrame:
         """The table as it is now."""
         columns = SCHEMAS[table]
-        return self.spark.read.schema(columns).parquet(f"{self.folder}/{table}.parquet").selectExpr(*columns.names)
+        return self.spark.read.schema(columns).parquet(f"{self.path}/{table}.parquet").selectExpr(*columns.names)
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream, to which files may be added."""
@@ -34,4 +41,13 @@ class Inputs:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A stream insists on a folder unless its path is a pattern, which may name a single file too.
-        return reader.parquet(f"{self.folder}/{{{table}.parquet}}")
+        return reader.parquet(f"{self.path}/{{{table}.parquet}}")
+
+
+def read_archive(spark: SparkSession, table: str, path: str) -> DataFrame:
+    """One of ``SCHEMAS`` from any path. Files named ``<year>.parquet`` need no ``file_year`` column."""
+    columns = SCHEMAS[table]
+    rows = spark.read.schema(columns).parquet(path)
+    if "file_year" in columns.names and Folder(spark, path).find_last("[0-9][0-9][0-9][0-9].parquet"):
+        rows = rows.withColumn("file_year", F.expr("coalesce(file_year, int(left(_metadata.file_name, 4)))"))
+    return rows.selectExpr(*columns.names)

@@ -22,6 +22,13 @@ class Folder:
         inner.path = f"{self.path}/{name}"
         return inner
 
+    def resolve(self) -> str:
+        """The full URI of this path. Raises ``FileNotFoundError`` if nothing is there."""
+        path = self._hadoop_path(self.path)
+        if not self._files.exists(path):
+            raise FileNotFoundError(f"{self.path} doesn't exist.")
+        return self._files.makeQualified(path).toString()
+
     def has(self, name: str) -> bool:
         """Whether a file or folder of that name exists."""
         return self._files.exists(self._child(name))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from weatherloom import schemas
 from weatherloom.schemas import BIGINT, STRING, schema
 from weatherloom.session import tune
-from weatherloom.sources.inputs import Inputs
+from weatherloom.sources.inputs import Inputs, read_archive
 from weatherloom.sources.layout import Grain, Layout
 from weatherloom.sources.storage import Folder
 from weatherloom.sources.table import Table
@@ -49,7 +50,7 @@ LAYOUTS = {
     "live/sessions": Layout(schemas.SESSIONS, dated_by="last_day"),
 }
 
-_ARCHIVE_NOTE = "lake/archive.txt"
+_ARCHIVE_NOTE = "lake/archive.json"
 
 
 class Warehouse:
@@ -67,17 +68,21 @@ class Warehouse:
         self._grain = Grain(grain) if grain else None
         self._strict = strict
 
-    def exists(self) -> bool:
-        """Whether the root holds any table."""
-        return bool(self._folder.find("{lake,marts,live,*.parquet}"))
+    def require_tables(self) -> Warehouse:
+        """Fail unless the root holds some table, so that a mistyped path isn't taken for an empty warehouse."""
+        if not self._folder.find_last("{lake,marts,live,*.parquet}"):
+            raise FileNotFoundError(f"There are no tables in {self.root}.")
+        return self
 
-    def adopt(self, archive: str) -> Warehouse:
-        """Start the lake from the Parquet tables ``raw_observations`` and ``raw_stations`` in another folder.
+    def adopt(self, observations: str | None = None, stations: str | None = None) -> Warehouse:
+        """Start the lake, once, from existing Parquet files or folders of raw observations and raw stations.
 
         They are read in place and never changed. A year or station list that is landed later hides
-        theirs. Such tables in the root folder itself count as adopted.
+        theirs. A ``raw_observations.parquet`` or ``raw_stations.parquet`` in the root counts as adopted.
         """
-        self._folder.create_text(_ARCHIVE_NOTE, str(archive))
+        given = {"raw_observations": observations, "raw_stations": stations}
+        paths = {table: Folder(self.spark, path).resolve() for table, path in given.items() if path}
+        self._folder.create_text(_ARCHIVE_NOTE, json.dumps(paths, indent=1))
         return self
 
     def table(self, name: str) -> Table:
@@ -149,6 +154,7 @@ class Warehouse:
         return {year for (year,) in wanted.distinct().collect()}
 
     def _archived(self, table: str) -> DataFrame | None:
-        if self._folder.has(_ARCHIVE_NOTE):
-            return Inputs(self.spark, self._folder.read_text(_ARCHIVE_NOTE)).read(table)
+        paths = json.loads(self._folder.read_text(_ARCHIVE_NOTE)) if self._folder.has(_ARCHIVE_NOTE) else {}
+        if table in paths:
+            return read_archive(self.spark, table, paths[table])
         return Inputs(self.spark, self.root).read(table) if self._folder.has(f"{table}.parquet") else None
