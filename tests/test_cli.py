@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections import Counter
 from datetime import datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.support import arrow_table, bag, station_line, write_downloads, write_inputs
 from weatherloom.cli import COMMANDS, build_parser, main
+from weatherloom.plans.catalog import QUERIES
 from weatherloom.schemas import OBSERVATION, OBSERVATION_UPDATES, RAW_STATIONS
 
 STATION = "US000000001"
@@ -22,6 +24,11 @@ def test_every_command_explains_itself(command, capsys):
     assert stop.value.code == 0 and "warehouse" in capsys.readouterr().out
 
 
+def test_the_readme_lists_every_command_and_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in (*COMMANDS, *QUERIES) if f"`{name}`" not in readme] == []
+
+
 def test_ingest_takes_the_five_study_years_unforced_by_default():
     options = build_parser().parse_args(["ingest", "warehouse", "downloads"])
     assert (list(options.years), options.force, options.header) == ([2020, 2021, 2022, 2023, 2024], False, True)

@@ -116,11 +116,19 @@ def test_a_stopped_daily_load_adds_each_new_reading_once(loaded, newer_downloads
 
 
 def test_a_backfill_loads_the_file_that_is_already_landed(warehouse, downloads, newer_downloads):
+    load.rebuild_measurements(warehouse)
     ingest.land_years(warehouse, downloads, [2024])
     assert bag(load.backfill_year(warehouse, newer_downloads), "data_value") == Counter([10, 10, 5])
     assert load.backfill_year(warehouse, newer_downloads).isEmpty()
 
 
+def test_a_first_merge_builds_the_table_from_the_whole_lake(spark, warehouse, downloads):
+    ingest.land_years(warehouse, downloads)
+    load.merge_corrections(warehouse, delivery(spark, (1, US, "20240101", "TMAX", 11)))
+    assert bag(warehouse.measurements.read(), "data_value") == Counter([300, 999, 11, 5])
+    assert not load.is_behind_lake(warehouse)
+
+
 def test_loading_by_whole_days_skips_new_stations_of_loaded_days(spark, loaded):
     rows = delivery(spark, (1, CA, "20240101", "TMAX"), (2, CA, "20240102", "TMAX"), (3, CA, "20250101", "TMAX"))
     assert bag(load.append_new_dates(loaded, rows, 2024), "measurement_date") == Counter([date(2024, 1, 2)])

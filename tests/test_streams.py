@@ -12,7 +12,7 @@ from tests.support import arrow_table, assert_same_rows, bag, by_sql
 from weatherloom.jobs.load import rebuild_measurements
 from weatherloom.schemas import MEASUREMENTS, OBSERVATION, OBSERVATION_UPDATES, READING_KEY
 from weatherloom.sources.inputs import Inputs
-from weatherloom.streaming import conditions, loading, monitoring
+from weatherloom.streaming import conditions, loading, monitoring, runner
 
 BATCHES = 3
 
@@ -41,8 +41,9 @@ def inbox(spark, tmp_path):
 
 
 @pytest.fixture
-def run_in_batches(warehouse, awkward_folder, inbox, run_with_stops):
+def run_in_batches(warehouse, awkward_folder, inbox, run_with_stops, monkeypatch):
     """Feeds a table in batches. The second is stored but then stopped before the checkpoint, so it comes again."""
+    monkeypatch.setattr(runner, "COMPACT_EVERY_BATCHES", 2)
     warehouse.adopt(f"{awkward_folder}/raw_observations.parquet", f"{awkward_folder}/raw_stations.parquet")
 
     def run(start, table="observation_updates"):
@@ -69,6 +70,7 @@ def test_each_line_is_landed_or_set_aside_exactly_once(warehouse, awkward_folder
     faulty = by_sql("validate_observation_lines", awkward_folder).to_pylist()
     rejected = Counter(row["line"] for row in faulty if row["reason"] in ("too_many_fields", "bad_value"))
     assert bag(warehouse.observations.read_rejected(), "line") == rejected
+    assert set(warehouse.observations.partitions().values()) == {BATCHES - 1}
 
 
 def test_each_new_key_is_loaded_once_from_one_of_its_deliveries(warehouse, awkward_folder, run_in_batches):

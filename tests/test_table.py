@@ -104,6 +104,7 @@ def test_compaction_joins_appends_without_changing_or_deleting_anything(spark, w
     table = warehouse.measurements
     table.append(readings(spark, [NEW_YEARS_EVE, JANUARY_1]))
     table.append(readings(spark, [JANUARY_2, MARCH_1]))
+    assert table.compact(min_writes=3) == table.compact(small_bytes=100) == []
     assert table.compact() == ["2024-01-01"]
     assert table.partitions() == {"2023-01-01": 1, "2024-01-01": 1}
     assert values(table.read()) == Counter((day, 0) for day in DAYS)

@@ -1,4 +1,7 @@
-"""Run the warehouse's jobs, streams and reports. The exit status is 1 if a data test ends in error."""
+"""Run the warehouse's jobs, streams and reports.
+
+The exit status is 1 if a data test ends in error, and 2 if an argument or an input is refused.
+"""
 
 from __future__ import annotations
 
@@ -109,9 +112,7 @@ def _daily(warehouse: Warehouse, options: Namespace) -> marts.DataTestRun:
 
 def _backfill(warehouse: Warehouse, options: Namespace) -> marts.DataTestRun:
     """Land a past year, by default 2024, unless the lake has it, then load and publish its missing readings."""
-    year = options.year or load.DEFAULT_BACKFILL_YEAR
-    load.backfill_year(warehouse, _downloads(warehouse, options), year, options.header)
-    return workflows.publish(warehouse)
+    return workflows.backfill_run(warehouse, _downloads(warehouse, options), options.year, options.header)
 
 
 def _correct(warehouse: Warehouse, options: Namespace) -> None:
@@ -121,7 +122,7 @@ def _correct(warehouse: Warehouse, options: Namespace) -> None:
 
 
 def _compact(warehouse: Warehouse, _: Namespace) -> None:
-    """Rewrite partitions that appends have scattered, and print the folders that no table needs any more."""
+    """Join the small files that appends have left, and print the folders that no table needs any more."""
     for folder in workflows.compact(warehouse):
         print(folder)
 

@@ -8,12 +8,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from weatherloom.jobs import load, marts
-from weatherloom.jobs.ingest import DEFAULT_YEARS, ingest
+from weatherloom.jobs.ingest import DEFAULT_YEARS, ingest, land_stations
 from weatherloom.session import side_by_side
 from weatherloom.sources.downloads import Downloads
 from weatherloom.sources.warehouse import LAYOUTS, Warehouse
 
-# A partition that this many appends have added to is rewritten as a whole.
+# A partition that this many appends have added to is compacted.
 COMPACT_FROM_WRITES = 8
 
 
@@ -29,7 +29,7 @@ def files_to_dashboard(
     Files that are landed and tables that are current are not done again. ``years=None`` takes every downloaded year.
     """
     ingest(warehouse, downloads, years, force, header)
-    if warehouse.measurements.marks.get("lake") != warehouse.observations.version:
+    if load.is_behind_lake(warehouse):
         load.rebuild_measurements(warehouse)
     return publish(warehouse)
 
@@ -38,11 +38,21 @@ def daily_run(
     warehouse: Warehouse, downloads: Downloads, year: int | None = None, header: bool = True
 ) -> marts.DataTestRun:
     """The morning's run: load the current year's new readings and carry them through to the dashboard."""
+    land_stations(warehouse, downloads)
     load.daily_load(warehouse, downloads, year, header)
     warehouse.measurements.compact(COMPACT_FROM_WRITES)
     return publish(warehouse)
 
 
+def backfill_run(
+    warehouse: Warehouse, downloads: Downloads, year: int | None = None, header: bool = True
+) -> marts.DataTestRun:
+    """Load the missing readings of a past year, by default 2024, and carry them through to the dashboard."""
+    land_stations(warehouse, downloads)
+    load.backfill_year(warehouse, downloads, year or load.DEFAULT_BACKFILL_YEAR, header)
+    return publish(warehouse)
+
+
 def apply_corrections(warehouse: Warehouse, delivery: DataFrame) -> list[date]:
     """Merge a delivery and redo its days, which are returned, in the fact table and the summary."""
     days = load.merge_corrections(warehouse, delivery)
@@ -61,7 +71,7 @@ def publish(warehouse: Warehouse) -> marts.DataTestRun:
 
 
 def compact(warehouse: Warehouse) -> list[str]:
-    """Rewrite every partition that is made of several writes, and list the folders that are no longer needed.
+    """Join the small folders that appends have left in any table, and list those that are no longer needed.
 
     Nothing is deleted: a running reader may still use those folders, and a running writer may be filling one.
     """

@@ -44,8 +44,8 @@ class Folder:
         return found[len(found) - 1].getPath().getName() if found else None
 
     def size(self, name: str) -> int:
-        """A file's length in bytes."""
-        return self._files.getFileStatus(self._child(name)).getLen()
+        """The bytes in a file, or in all of a folder's files."""
+        return self._files.getContentSummary(self._child(name)).getLength()
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""

@@ -30,6 +30,9 @@ from weatherloom.sources.storage import Folder
 
 Marks = Mapping[str, object]
 
+# Compaction joins folders of less than this size.
+SMALL_FOLDER_BYTES = 256 * 2**20
+
 # Rows whose days aren't known are taken to cover this many when a grain is chosen for them.
 _USUAL_RECORD_DAYS = 5 * 365
 
@@ -154,12 +157,23 @@ class Table:
         self._commit(written, [], grain, marks, _days_in(written, grain))
         return self._read(written)
 
-    def compact(self, min_writes: int = 2) -> list[str]:
-        """Rewrite the partitions that are made of ``min_writes`` or more writes, and name them."""
-        scattered = sorted(name for name, writes in self.partitions().items() if writes >= min_writes)
-        if replaced := [name for name in self._folders_of(scattered) if not _is_rejected(name)]:
-            self._commit(self._write(self._read(replaced), self.grain), replaced, self.grain, changed_days=())
-        return scattered
+    def compact(self, min_writes: int = 2, small_bytes: int = SMALL_FOLDER_BYTES) -> list[str]:
+        """Join a partition's small folders wherever it has ``min_writes`` or more, and name those partitions.
+
+        Large folders are left alone, so the work doesn't grow with the table.
+        """
+
+        def piled_up(folders: list[str]) -> list[str]:
+            writes = Counter(map(_without_write, folders))
+            return [name for name in folders if writes[_without_write(name)] >= min_writes]
+
+        small = piled_up([name for name in piled_up(self.folders) if self._folder.size(name) < small_bytes])
+        if small:
+            rows = self._read(small)
+            if self.layout.rejected_text:
+                rows = rows.unionByName(self._read(small, rejected=True), allowMissingColumns=True)
+            self._commit(self._write(rows, self.grain), small, self.grain, changed_days=())
+        return sorted(set(map(_partition_of, small)))
 
     def _folders_of(self, values: Iterable[object]) -> list[str]:
         wanted = set(map(str, values))
@@ -241,9 +255,12 @@ def empty_rows(spark: SparkSession, columns: StructType) -> DataFrame:
     return spark.sql(f"SELECT {nulls} LIMIT 0")
 
 
+def _without_write(folder: str) -> str:
+    return folder.partition("/")[2]
+
+
 def _partition_of(folder: str) -> str:
-    levels = folder.split("/")
-    return levels[1].partition("=")[2] if len(levels) > 1 else ""
+    return _without_write(folder).partition("/")[0].partition("=")[2]
 
 
 def _is_rejected(folder: str) -> bool:

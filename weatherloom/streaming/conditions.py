@@ -83,6 +83,7 @@ def raise_record_alerts(warehouse: Warehouse, updates: DataFrame, every: str | N
             key = ["station_id", "element", "measurement_month"]
             compared = join_lookup(batch.rows, records.read(), key, spread_by=["update_id"])
             table.append(compared.where(severity() > severity("record_value")), marks=batch.mark)
+        batch.tidy(table)
 
     return start_stream(warehouse, "record_alerts", _clean(updates).where(is_element(*TEMPERATURES)), alert, every)
 

@@ -18,6 +18,7 @@ def land_lines(warehouse: Warehouse, lines: DataFrame, every: str | None = None,
         table = warehouse.observations
         if not batch.is_in(table):
             table.append(batch.rows, marks=batch.mark, gather=False)
+        batch.tidy(table)
 
     return start_stream(warehouse, "land_lines", parse_observations(lines, header), land, every)
 
@@ -30,5 +31,6 @@ def load_new_keys(warehouse: Warehouse, updates: DataFrame, every: str | None =
 
     def load(batch: Batch) -> None:
         append_new_keys(warehouse, batch.rows)
+        batch.tidy(warehouse.measurements)
 
     return start_stream(warehouse, "load_new_keys", updates, load, every)

@@ -15,6 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 from weatherloom.sources.table import Marks, Table
 from weatherloom.sources.warehouse import Warehouse
 
+COMPACT_EVERY_BATCHES = 50
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -36,6 +38,11 @@ class Batch:
             raise RuntimeError(f"{table.path} is ahead of the checkpoint of '{self.stream}'; restore them together.")
         return last == self.number
 
+    def tidy(self, table: Table) -> None:
+        """Now and then, join the small folders that appending a batch at a time leaves in ``table``."""
+        if (self.number + 1) % COMPACT_EVERY_BATCHES == 0:
+            table.compact()
+
 
 def start_stream(
     warehouse: Warehouse,
