@@ -20,7 +20,7 @@ LONG_RUNNING = {
     "US000000001": (45.0, -100.0),
     "CA000000001": (0.0, 0.0),
 }
-FLOODING = "US000000001"
+FLOODING, MOVED = "US000000001", "NZ000000002"
 
 IDS = [*LONG_RUNNING, "NO000000001", "UK000000001", "US000000404", "RS000000001"]
 BAD_IDS = ["us000000001", "US000000001 ", "US", "", None]
@@ -36,8 +36,9 @@ def tables() -> dict[str, list[tuple]]:
     chance = random.Random(7)
     odd_rows = [(*_odd_reading(chance), chance.choice([2022, 2024, 2025])) for _ in range(2_500)]
     flood = [(FLOODING, "20220701", "TMAX", value % 300, None, None, "7", None, 2022) for value in range(12_000)]
+    absurd = [("NO000000001", "20240102", element, 10**18 - 1, None, None, None, None, 2024) for element in ELEMENTS]
     return {
-        "raw_observations": [*_records(chance), *odd_rows, *flood],
+        "raw_observations": [*_records(chance), *odd_rows, *flood, *absurd],
         "raw_stations": _stations(),
         "observation_lines": list(_observation_lines(chance)),
         "station_lines": list(enumerate(_station_lines(), start=1)),
@@ -52,7 +53,7 @@ def _odd_reading(chance: random.Random) -> tuple:
 
 
 def _records(chance: random.Random) -> Iterator[tuple]:
-    """Daily readings with seasons, warm spells, gaps, spikes and stuck thermometers."""
+    """Daily readings with seasons, warm spells, gaps, spikes, stuck thermometers and a move."""
     spell = 0.0
     for number in range(1_860):
         day, spell = date(2020, 1, 1) + timedelta(number), 0.8 * spell + chance.gauss(0, 20)
@@ -60,6 +61,7 @@ def _records(chance: random.Random) -> Iterator[tuple]:
             phase = (number + 90 * place) % 500
             season = math.copysign(120, latitude) * math.cos(2 * math.pi * number / 365.25)
             tmax = 111 if phase < 6 else round(130 - season + spell + chance.gauss(0, 5) + 150 * (phase == 50))
+            tmax += 20 * (station == MOVED and number > 900)
             readings = {"TMAX": tmax, "TMIN": tmax - 90, "PRCP": chance.choice([0, 0, 0, 0, 9, 10, 85, 600])}
             if tmax < 30:
                 readings |= {"SNOW": chance.choice([0, 0, 120]), "SNWD": chance.choice([0, 50, 300])}

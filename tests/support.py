@@ -18,10 +18,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from weatherloom.plans.cross_checks import sql_for
+from weatherloom.schemas import DOUBLE, STRING, schema
 from weatherloom.sources.inputs import SCHEMAS
 
 TOLERANCE = 1e-9
 
+POSITIONS = schema(station_id=STRING, latitude=DOUBLE, longitude=DOUBLE)
+
 HEADER = "ID,DATE,ELEMENT,DATA_VALUE,M_FLAG,Q_FLAG,S_FLAG,OBS_TIME"
 
 

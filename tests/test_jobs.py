@@ -73,7 +73,7 @@ def test_landed_targets_are_skipped_unless_forced(warehouse, downloads, newer_do
 def test_rows_that_cannot_be_typed_are_set_aside_and_reported(loaded):
     assert bag(loaded.observations.read_rejected(), "file_year", "line_no", "line") == {(2024, 5, YEARS[2024][3]): 1}
     assert bag(loaded.measurements.read_rejected(), "malformed_date") == Counter(["20230230"])
-    assert ingest.landing_reports(loaded) == {
+    assert loaded.landing_reports() == {
         2023: {"rows": 3, "missing_values": 1, "flagged_rows": 1, "rejected_lines": 0},
         2024: {"rows": 3, "missing_values": 0, "flagged_rows": 0, "rejected_lines": 1},
     }
@@ -106,7 +106,7 @@ def test_a_task_that_dies_halfway_lands_and_counts_no_line_twice(spark, warehous
     unreliable = lines.mapInArrow(die_after_first_attempt, lines.schema)
     monkeypatch.setattr(downloads, "observation_lines", lambda _: unreliable)
     ingest.land_years(warehouse, downloads, [2023])
-    assert warehouse.raw_observations().count() == ingest.landing_reports(warehouse)[2023]["rows"] == 3
+    assert warehouse.raw_observations().count() == warehouse.landing_reports()[2023]["rows"] == 3
 
 
 @pytest.mark.parametrize("after", [False, True], ids=["before commits", "after commits"])

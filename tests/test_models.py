@@ -7,7 +7,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from tests.support import assert_same_rows, duckdb_over, frame, pandas_by_sql
+from tests.support import POSITIONS, assert_same_rows, duckdb_over, frame, pandas_by_sql
 from weatherloom.models import homogenization, network, zones
 from weatherloom.models.regression import fit_least_squares, fit_logistic
 from weatherloom.operators.series import STATION_MONTH
@@ -15,7 +15,6 @@ from weatherloom.plans import learning
 from weatherloom.schemas import DOUBLE, MONTH, STRING, schema
 
 MONTHS = schema(schema(station_id=STRING), MONTH, mean_tmax=DOUBLE)
-POSITIONS = schema(station_id=STRING, latitude=DOUBLE, longitude=DOUBLE)
 
 
 def rms_error(predicted, actual: pd.Series) -> float:

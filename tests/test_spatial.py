@@ -7,13 +7,12 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tests.support import bag, frame
+from tests.support import POSITIONS, bag, frame
 from weatherloom.operators.colocation import colocated_groups
 from weatherloom.operators.graph import connected_components
 from weatherloom.operators.neighbours import nearest_stations
-from weatherloom.schemas import BIGINT, DOUBLE, STRING, schema
+from weatherloom.schemas import BIGINT, schema
 
-POSITIONS = schema(station_id=STRING, latitude=DOUBLE, longitude=DOUBLE)
 LINKS = schema(node=BIGINT, other=BIGINT)
 
 

@@ -18,7 +18,7 @@ from weatherloom.session import side_by_side
 from weatherloom.sources.downloads import Downloads
 from weatherloom.sources.parsing import accepted_observations, faulty_lines, parse_observations, parse_stations
 from weatherloom.sources.table import Table, empty_rows
-from weatherloom.sources.warehouse import Warehouse
+from weatherloom.sources.warehouse import YEAR_REPORT, Warehouse
 
 DEFAULT_YEARS = tuple(range(STUDY_YEARS[0], STUDY_YEARS[1] + 1))
 
@@ -89,11 +89,6 @@ def lake_contents(warehouse: Warehouse, actions: Mapping[str, str]) -> DataFrame
     return targets.join(held, "target", "left").selectExpr("target", "action", "coalesce(count, 0) AS row_count")
 
 
-def landing_reports(warehouse: Warehouse) -> dict[int, dict[str, int]]:
-    """For each year that was landed whole, its rows, missing values, flagged rows and rejected lines."""
-    return {int(name): report for name, report in warehouse.observations.marks.items() if name.isdigit()}
-
-
 def quarantine_faulty_lines(warehouse: Warehouse, lines: DataFrame, header: bool = True) -> DataFrame:
     """Check downloaded lines before landing them. The faulty ones replace the quarantine table, which is returned."""
     table = warehouse.quarantine
@@ -131,5 +126,5 @@ def _land_year(table: Table, downloads: Downloads, year: int, header: bool) -> N
     )
     # A number for every line would double the size of the files, so only rejected lines keep theirs.
     rows = rows.withColumn("line_no", F.when(~accepted, F.col("line_no")))
-    table.replace_partitions([year], rows, marks=lambda: {str(year): counts.get}, gather=False)
-    log.info("Landed %d: %s", year, table.marks[str(year)])
+    table.replace_partitions([year], rows, marks=lambda: {f"{YEAR_REPORT}{year}": counts.get}, gather=False)
+    log.info("Landed %d: %s", year, counts.get)

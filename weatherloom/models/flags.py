@@ -8,8 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from weatherloom.functions.numbers import clamp
 from weatherloom.functions.readings import TEMPERATURES, has_value, is_element, is_flagged
-from weatherloom.models.regression import LinearModel, clamp, fit_logistic
+from weatherloom.models.regression import LinearModel, fit_logistic
 
 EXAMPLE_KEY = ("station_id", "measurement_date", "element", "data_value")
 

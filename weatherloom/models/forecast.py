@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weatherloom.models.regression import LinearModel, clamp, fit_least_squares
+from weatherloom.functions.numbers import clamp
+from weatherloom.models.regression import LinearModel, fit_least_squares
 
 # A forecast looks this far back, so ``history`` needs as many days before the first one that it serves.
 HISTORY_DAYS = 30

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from weatherloom.models.regression import clamp
+from weatherloom.functions.numbers import clamp
 from weatherloom.operators.anomalies import monthly_anomalies, station_trends
 from weatherloom.operators.joins import spread
 from weatherloom.operators.neighbours import nearest_stations

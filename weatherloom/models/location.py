@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from weatherloom.models.regression import LinearModel, clamp, fit_least_squares
+from weatherloom.functions.numbers import clamp
+from weatherloom.models.regression import LinearModel, fit_least_squares
 from weatherloom.operators.series import STATION_MONTH
 
 _NORTH = "latitude / 90"

@@ -83,8 +83,3 @@ def fit_logistic(rows: DataFrame, features: Sequence[str], label: str, ridge: fl
         if np.abs(step).max() < 1e-9:
             break
     return LinearModel(tuple(features), tuple(weights.tolist()), int(totals.sum()))
-
-
-def clamp(expression: str, limit: float) -> str:
-    """An SQL expression held between ``-limit`` and ``limit``; null stays null."""
-    return f"sign({expression}) * least(abs(double({expression})), {limit})"

@@ -12,8 +12,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weatherloom.functions.numbers import clamp
 from weatherloom.functions.readings import exact_mean
-from weatherloom.models.regression import clamp
 from weatherloom.operators.series import COMPLETE_MONTH_DAYS
 from weatherloom.session import materialize
 

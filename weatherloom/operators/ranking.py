@@ -43,8 +43,3 @@ def ranked_histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFr
 def value_at_rank(value: str, rank: Column) -> Column:
     """Aggregate over a ranked histogram: the value at ``rank``, from 1; a fraction is rounded up."""
     return F.min(F.when(F.col("last_rank") >= rank, F.col(value)))
-
-
-def median_of(values: str) -> Column:
-    """The median of a short, sorted array; null if it is empty."""
-    return F.expr(f"(get({values}, int((size({values}) - 1) / 2)) + get({values}, int(size({values}) / 2))) / 2")

@@ -7,10 +7,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weatherloom.functions.numbers import median_of
 from weatherloom.functions.readings import TEMPERATURES, tenths
 from weatherloom.operators.joins import spread
 from weatherloom.operators.neighbours import nearest_stations
-from weatherloom.operators.ranking import median_of
 from weatherloom.operators.series import by_date, element_values, runs
 from weatherloom.session import materialize
 

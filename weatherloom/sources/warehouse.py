@@ -50,6 +50,9 @@ LAYOUTS = {
     "live/sessions": Layout(schemas.SESSIONS, dated_by="last_day"),
 }
 
+# A year that is landed whole leaves its report in a mark whose name starts so.
+YEAR_REPORT = "year "
+
 _ARCHIVE_NOTE = "lake/archive.json"
 
 
@@ -97,7 +100,7 @@ class Warehouse:
 
     @property
     def observations(self) -> Table:
-        """The landed yearly files. Its marks hold the report of each year that was landed whole."""
+        """The landed yearly files."""
         return self.table("lake/observations")
 
     @property
@@ -143,7 +146,7 @@ class Warehouse:
             return table.read().drop("line_no")
         if not table.version:
             return archived
-        hidden = [int(name) for name in table.marks if name.isdigit()]
+        hidden = list(_year_reports(table))
         return archived.where(~F.col("file_year").isin(hidden)).union(table.read().drop("line_no"))
 
     def landed_years(self, years: Collection[int]) -> set[int]:
@@ -153,8 +156,17 @@ class Warehouse:
         wanted = self.raw_observations().select("file_year").where(F.col("file_year").isin(list(years)))
         return {year for (year,) in wanted.distinct().collect()}
 
+    def landing_reports(self) -> dict[int, dict[str, int]]:
+        """For each year that was landed whole, its rows, missing values, flagged rows and rejected lines."""
+        return _year_reports(self.observations)
+
     def _archived(self, table: str) -> DataFrame | None:
         paths = json.loads(self._folder.read_text(_ARCHIVE_NOTE)) if self._folder.has(_ARCHIVE_NOTE) else {}
         if table in paths:
             return read_archive(self.spark, table, paths[table])
         return Inputs(self.spark, self.root).read(table) if self._folder.has(f"{table}.parquet") else None
+
+
+def _year_reports(observations: Table) -> dict[int, dict[str, int]]:
+    marks = observations.marks.items()
+    return {int(name.removeprefix(YEAR_REPORT)): report for name, report in marks if name.startswith(YEAR_REPORT)}
