@@ -77,8 +77,8 @@ def plan_of(rows: DataFrame) -> str:
 
 
 def pandas_by_sql(name: str, folder: str | Path) -> pd.DataFrame:
-    """``by_sql`` as a pandas frame."""
-    return by_sql(name, folder).to_pandas()
+    """``by_sql`` as a pandas frame, in which integers stay exact even beside nulls."""
+    return by_sql(name, folder).to_pandas(integer_object_nulls=True)
 
 
 def by_sql(name: str, folder: str | Path) -> pa.Table:
