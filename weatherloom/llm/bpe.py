@@ -103,8 +103,11 @@ def compile_merges(vocabulary: Mapping[bytes, int], merges: Sequence[tuple[bytes
     for token in reversed(order):
         limits[token] = limits[extensions[token][0]] if extensions[token] else numbers[token] + 1
 
-    after = dict.fromkeys(alphabet, array("i"))
+    after, arcs = dict.fromkeys(alphabet, array("i")), {token: numbers[token] for token in alphabet}
     for left, right in merges:
+        # Earlier merges may leave no path for this one to join. Then its token labels no arc.
+        if left in arcs and right in arcs and not bisect_right(after[left], numbers[right]) & 1:
+            arcs[left + right] = numbers[left + right]
         after[left + right] = after[right]
         after[left] = _without(after[left], numbers[right], limits[right])
         limits[left] = numbers[left + right]
@@ -119,7 +122,7 @@ def compile_merges(vocabulary: Mapping[bytes, int], merges: Sequence[tuple[bytes
         for end, byte in enumerate(token, 1):
             before = automaton.longest.get(node, -1)
             node = automaton.steps.setdefault(node + byte, 256 * (len(automaton.steps) + 1))
-            automaton.longest[node] = numbers.get(token[:end], before)
+            automaton.longest[node] = arcs.get(token[:end], before)
         automaton.shorter.append(before)
     return automaton
 
