@@ -41,4 +41,4 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, min_length: int
         'n_lines', bigint(size(lines)),
         'n_dropped', bigint(coalesce(array_size(dropped), 0))
     ))[0]"""
-    return with_findings(docs, store(dropped, "dropped-lines"), row_key(), F.expr(reassembled))
+    return with_findings(docs, store(dropped, "dropped-lines").hint("merge"), row_key(), F.expr(reassembled))

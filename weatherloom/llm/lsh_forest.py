@@ -92,7 +92,7 @@ def jaccard_classes(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     )
     seats = store(_seats(members.join(originals.drop("digest"), "id"), forest), "seats")
     reports = (
-        texts.join(seats, ["id", "version"])
+        texts.join(seats.hint("merge"), ["id", "version"])
         .dropDuplicates(["id", "version"])
         .selectExpr("id", "copies", "text", "inline(seats)")
         .selectExpr("*", "explode(sequence(0, blocks - 1)) AS partner")
@@ -109,7 +109,7 @@ def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFram
     surplus = store(jaccard_classes(docs, forest).where("NOT kept").select("doc_id"), "surplus")
     rows = docs.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("doc"))
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("doc.text").desc()))
-    kept = rows.join(surplus, "doc_id", "left_anti").withColumn("place", place).where("place = 1")
+    kept = rows.join(surplus.hint("merge"), "doc_id", "left_anti").withColumn("place", place).where("place = 1")
     return kept.select("doc.*").union(docs.where("doc_id IS NULL"))
 
 
