@@ -141,11 +141,11 @@ def test_every_distinct_temperature_reading_is_scored_once(spark, awkward_folder
     assert all(0 <= row.score <= 1 for row in found)
 
 
-def test_planted_shifts_are_found_removed_and_not_blamed_on_neighbours(spark):
-    planted = {("S0", 2022, 7): 1.5, ("S1", 2021, 4): -2.0, ("S1", 2023, 10): 1.0, ("REMOTE", 2022, 1): 3.0}
+def shifted_network(spark, planted, years):
+    """The series of eight neighbours, a remote and a new station with ``planted`` shifts, and their differences."""
     places = [*((f"S{number}", 50 + number / 10, 8.0) for number in range(8)), ("REMOTE", -40.0, 170.0)]
     chance = np.random.default_rng(11)
-    weather = {(year, month): month + chance.normal(0, 2) for year in range(2020, 2025) for month in range(1, 13)}
+    weather = {(year, month): month + chance.normal(0, 2) for year in years for month in range(1, 13)}
 
     def level(station, when):
         return sum(step for (name, *start), step in planted.items() if name == station and tuple(start) <= when)
@@ -156,12 +156,34 @@ def test_planted_shifts_are_found_removed_and_not_blamed_on_neighbours(spark):
         for when, shared in weather.items()
         if (name, when[1]) != ("S2", 5)
     ]
-    series = homogenization.monthly_series(frame(spark, MONTHS, months))
-    shifts = spark.createDataFrame(homogenization.level_shifts(series, frame(spark, POSITIONS, places)).toArrow())
-    comparable = {key: step for key, step in planted.items() if key[0] != "REMOTE"}
-    assert {row[:3]: row.shift for row in shifts.collect()} == pytest.approx(comparable, abs=0.15)
+    series = homogenization.monthly_series(frame(spark, MONTHS, [*months, ("NEW", 2024, 1, 5.0)]))
+    return series, homogenization.neighbour_differences(series, frame(spark, POSITIONS, [*places, ("NEW", 50.0, 8.1)]))
 
-    adjusted = homogenization.homogenize(series, shifts)
-    assert adjusted.count() == len(months)
+
+def test_planted_shifts_are_found_removed_and_not_blamed_on_neighbours(spark):
+    planted = {("S0", 2022, 7): 1.5, ("S1", 2021, 4): -2.0, ("S1", 2023, 10): 1.0, ("REMOTE", 2022, 1): 3.0}
+    series, differences = shifted_network(spark, planted, range(2020, 2025))
+    shifts = homogenization.level_shifts(differences).collect()
+    comparable = {key: step for key, step in planted.items() if key[0] != "REMOTE"}
+    assert {row[:3]: row.shift for row in shifts} == pytest.approx(comparable, abs=0.15)
+
+    adjusted = spark.createDataFrame(homogenization.homogenize(series, differences).toArrow())
+    assert adjusted.count() == series.count()
+    statuses = {row.station_id: (row.status, row.neighbour_count) for row in adjusted.collect()}
+    assert [statuses[name] for name in ("S1", "S2", "REMOTE", "NEW")] == [
+        ("adjusted", 7),
+        ("homogeneous", 7),
+        ("few_neighbours", 0),
+        ("short_record", 0),
+    ]
     trends = homogenization.compare_trends(adjusted).toPandas().set_index("station_id").drop("REMOTE")
     assert np.ptp(trends.adjusted_slope) < 0.06 and np.ptp(trends.measured_slope) > 0.5
+
+
+@pytest.mark.parametrize(("months", "count"), [(60, 4), (264, 10)])
+def test_any_number_of_alternating_shifts_is_found_at_full_size(spark, months, count):
+    apart = months // 12 // (count + 1)
+    planted = {("S3", 2000 + apart * number, 1): 2.0 * (-1) ** number for number in range(1, count + 1)}
+    _, differences = shifted_network(spark, planted, range(2000, 2000 + months // 12))
+    shifts = homogenization.level_shifts(differences).collect()
+    assert {row[:3]: row.shift for row in shifts} == pytest.approx(planted, abs=0.15)

@@ -6,11 +6,15 @@ Alexandersson's standard normal homogeneity test (1986). Each is then measured a
 neighbour on its own, after Menne and Williams (2009), and counts only if most of them show it. That
 keeps one station's shift from being blamed on those around it.
 
-After one join everything runs in windows over a station's months, which the calendar bounds.
+After one join everything runs on a station's months, which the calendar bounds.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,18 +25,8 @@ from weatherloom.operators.neighbours import nearest_stations
 from weatherloom.operators.series import STATION_MONTH
 from weatherloom.session import materialize
 
-NEIGHBOURS = 7
-RADIUS_M = 400_000
-# A station needs this many complete months to be tested, or to serve as a neighbour.
-MIN_MONTHS = 18
-# The shortest stretch that counts as a level of its own.
-MIN_SEGMENT_MONTHS = 6
-# Well above the test's 99% level for records of up to a century.
-CRITICAL_VALUE = 16
-# Smaller shifts, in degrees, are not worth an adjustment.
-MIN_SHIFT = 0.3
-# Every segment is split again this many times over, which finds up to 2**DEPTH - 1 shifts a station.
-DEPTH = 3
+# With a single neighbour, nobody can tell which of the two stations has changed.
+MIN_NEIGHBOURS = 2
 
 # Turns the median step between months into the standard deviation of normal noise.
 _STEP_TO_NOISE = 1.048
@@ -42,21 +36,57 @@ _MIN_NOISE = 0.1
 _MONTH = "measurement_year * 12 + measurement_month - 1 AS month"
 
 
+@dataclass(frozen=True)
+class Limits:
+    """Which stations are compared, and what counts as a shift.
+
+    Attributes:
+        neighbours: How many of the nearest stations within ``radius_m`` a station is compared with.
+        min_months: The complete months that a station needs to be tested, or to serve as a neighbour.
+        min_segment_months: The shortest stretch that is a level of its own. Neighbours must share two such.
+        critical_value: Of the homogeneity test. The default is well above its 99% level for up to a century.
+        min_shift: Smaller shifts, in degrees, are not worth an adjustment.
+    """
+
+    neighbours: int = 7
+    radius_m: int = 400_000
+    min_months: int = 18
+    min_segment_months: int = 6
+    critical_value: float = 16
+    min_shift: float = 0.3
+
+
 def monthly_series(complete_months: DataFrame) -> DataFrame:
     """The complete months, numbered in ``month``. They are stored, as every later step reads them."""
     return materialize(complete_months.selectExpr("*", _MONTH), "monthly-series")
 
 
-def level_shifts(series: DataFrame, positions: DataFrame) -> DataFrame:
+def neighbour_differences(series: DataFrame, positions: DataFrame, limits: Limits = Limits()) -> DataFrame:
+    """Each station's monthly ``difference`` from each of its neighbours, stored and partitioned by station."""
+    long_enough = series.groupBy("station_id").count().where(F.col("count") >= limits.min_months)
+    candidates = positions.join(long_enough, "station_id")
+    links = nearest_stations(candidates, count=limits.neighbours, radius_m=limits.radius_m)
+    theirs = series.selectExpr("station_id AS neighbour_id", "month", "mean_tmax AS theirs")
+    paired = series.join(spread(links, ["station_id"]), "station_id").join(theirs, ["neighbour_id", "month"])
+    differences = paired.selectExpr("station_id", "neighbour_id", "month", "mean_tmax - theirs AS difference")
+    return (
+        materialize(differences, "differences")
+        .repartition("station_id")
+        .withColumn("shared_months", F.count("*").over(Window.partitionBy("station_id", "neighbour_id")))
+        .where(F.col("shared_months") >= 2 * limits.min_segment_months)
+        .drop("shared_months")
+    )
+
+
+def level_shifts(differences: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """One row per shift: the first month at the new level, the ``shift`` in degrees, and the neighbours asked."""
-    differences = _differences(series, positions)
-    segments = _segments(_median_difference(differences))
+    segments = _segments(_median_difference(differences), limits.min_segment_months, limits.critical_value)
     pair = Window.partitionBy("station_id", "neighbour_id").orderBy("segment")
     steps = (
         differences.join(segments, ["station_id", "month"])
         .groupBy("station_id", "neighbour_id", "segment", "previous_segment")
         .agg(F.median("difference").alias("level"), F.count("*").alias("months"))
-        .where(F.col("months") * 2 > MIN_SEGMENT_MONTHS)
+        .where(F.col("months") * 2 > limits.min_segment_months)
         .withColumns({"step": F.col("level") - F.lag("level").over(pair), "compared": F.lag("segment").over(pair)})
         .where("compared = previous_segment")
     )
@@ -72,43 +102,56 @@ def level_shifts(series: DataFrame, positions: DataFrame) -> DataFrame:
             f"round(greatest({low}, 0) + least({high}, 0), 2) AS shift",
             "size(steps) AS neighbour_count",
         )
-        .where(f"neighbour_count >= 2 AND abs(shift) >= {MIN_SHIFT}")
+        .where(f"neighbour_count >= {MIN_NEIGHBOURS} AND abs(shift) >= {limits.min_shift}")
     )
 
 
-def homogenize(series: DataFrame, shifts: DataFrame) -> DataFrame:
-    """Each complete month with its ``adjusted_tmax``: what the station would have read as it stands today."""
-    later = Window.partitionBy("station_id").orderBy(F.desc("month")).rowsBetween(Window.unboundedPreceding, -1)
+def homogenize(series: DataFrame, differences: DataFrame, limits: Limits = Limits()) -> DataFrame:
+    """Each complete month with its ``adjusted_tmax``: what the station would have read as it stands today.
+
+    A tested station's ``status`` is 'adjusted' or 'homogeneous'. One that could not be tested keeps its
+    values and has the reason instead: 'short_record', or 'few_neighbours' as its ``neighbour_count`` shows.
+    """
+    station = Window.partitionBy("station_id")
+    later = station.orderBy(F.desc("month")).rowsBetween(Window.unboundedPreceding, -1)
     adjustment = F.round(F.coalesce(F.sum("shift").over(later), F.lit(0.0)), 2)
+    compared = differences.groupBy("station_id").agg(F.count_distinct("neighbour_id").cast("int").alias("neighbours"))
+    neighbours = F.coalesce("neighbours", F.lit(0))
+    status = (
+        F.when(F.count("*").over(station) < limits.min_months, "short_record")
+        .when(neighbours < MIN_NEIGHBOURS, "few_neighbours")
+        .when(F.count("shift").over(station) > 0, "adjusted")
+        .otherwise("homogeneous")
+    )
     return (
-        series.join(shifts, list(STATION_MONTH), "left")
-        .select(*STATION_MONTH, "mean_tmax", F.isnotnull("shift").alias("starts_level"), adjustment.alias("adjustment"))
-        .withColumn("adjusted_tmax", F.col("mean_tmax") + F.col("adjustment"))
+        series.join(compared, "station_id", "left")
+        .join(level_shifts(differences, limits), list(STATION_MONTH), "left")
+        .select(
+            *STATION_MONTH,
+            "mean_tmax",
+            F.isnotnull("shift").alias("starts_level"),
+            adjustment.alias("adjustment"),
+            (F.col("mean_tmax") + adjustment).alias("adjusted_tmax"),
+            status.alias("status"),
+            neighbours.alias("neighbour_count"),
+        )
     )
 
 
 def compare_trends(homogenized: DataFrame) -> DataFrame:
-    """Each station's trend in degrees a year: the ``measured_slope``, and the ``adjusted_slope`` with its error."""
+    """Each station's trend in degrees a year, as measured and as adjusted, and whether the station could be tested."""
     stored = materialize(homogenized, "homogenized").repartition("station_id")
     measured, adjusted = (
         station_trends(monthly_anomalies(stored.selectExpr(*STATION_MONTH, f"{values} AS mean_tmax")))
         for values in ("mean_tmax", "adjusted_tmax")
     )
-    return measured.selectExpr("station_id", "month_count", "slope_per_year AS measured_slope").join(
-        adjusted.selectExpr("station_id", "slope_per_year AS adjusted_slope", "standard_error"), "station_id"
+    return (
+        measured.selectExpr("station_id", "month_count", "slope_per_year AS measured_slope")
+        .join(adjusted.selectExpr("station_id", "slope_per_year AS adjusted_slope", "standard_error"), "station_id")
+        .join(stored.select("station_id", "status", "neighbour_count").distinct(), "station_id")
     )
 
 
-def _differences(series: DataFrame, positions: DataFrame) -> DataFrame:
-    """Each station's monthly ``difference`` from each of its neighbours, partitioned by station."""
-    long_enough = series.groupBy("station_id").count().where(F.col("count") >= MIN_MONTHS)
-    links = nearest_stations(positions.join(long_enough, "station_id"), count=NEIGHBOURS, radius_m=RADIUS_M)
-    theirs = series.selectExpr("station_id AS neighbour_id", "month", "mean_tmax AS theirs")
-    paired = series.join(spread(links, ["station_id"]), "station_id").join(theirs, ["neighbour_id", "month"])
-    differences = paired.selectExpr("station_id", "neighbour_id", "month", "mean_tmax - theirs AS difference")
-    return materialize(differences, "differences").repartition("station_id")
-
-
 def _median_difference(differences: DataFrame) -> DataFrame:
     """Each month's ``signal``: the median of the centred differences, in units of the station's ``noise``.
 
@@ -128,27 +171,35 @@ def _median_difference(differences: DataFrame) -> DataFrame:
     )
 
 
-def _segments(signals: DataFrame) -> DataFrame:
-    """Each month's ``segment`` and ``previous_segment``, which are named by their first months."""
-    station = Window.partitionBy("station_id")
-    segment = Window.partitionBy("station_id", "segment").orderBy("month")
-    before = segment.rowsBetween(Window.unboundedPreceding, -1)
-    whole = segment.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sums = {
-        "head": F.count("*").over(before),
-        "head_sum": F.sum("signal").over(before),
-        "length": F.count("*").over(whole),
-        "level": F.avg("signal").over(whole),
-    }
-    statistic = F.expr(
-        f"""if(least(head, length - head) >= {MIN_SEGMENT_MONTHS},
-               pow(head_sum - head * level, 2) * length / (head * (length - head)), 0) AS statistic"""
+def _segments(signals: DataFrame, min_months: int, critical_value: float) -> DataFrame:
+    """Each month's ``segment`` and ``previous_segment``, which are named by their first months.
+
+    A segment is split where the test statistic peaks, again and again until none fails the test.
+    """
+
+    # Defined here so that they are sent to the executors whole, which then don't need this package.
+    def segment_starts(signal: np.ndarray) -> np.ndarray:
+        starts, untested = np.zeros(len(signal), np.int32), [(0, len(signal))]
+        while untested:
+            start, stop = untested.pop()
+            part, length = signal[start:stop], stop - start
+            heads = np.arange(min_months, length - min_months + 1)
+            statistics = np.cumsum(part - part.mean())[heads - 1] ** 2 * length / (heads * (length - heads))
+            if len(heads) and statistics.max() >= critical_value:
+                cut = start + heads[statistics.argmax()]
+                starts[cut:stop] = cut
+                untested += [(start, cut), (cut, stop)]
+        return starts
+
+    @F.arrow_udf("array<int>")
+    def split(records: pa.Array) -> pa.Array:
+        return pa.array([segment_starts(record.values.to_numpy()) for record in records], pa.list_(pa.int32()))
+
+    earlier = Window.partitionBy("station_id").orderBy("segment").rangeBetween(Window.unboundedPreceding, -1)
+    return (
+        signals.groupBy("station_id")
+        .agg(F.sort_array(F.collect_list(F.struct("month", "signal"))).alias("record"))
+        .select("station_id", "record", F.posexplode(split("record.signal")).alias("place", "start"))
+        .selectExpr("station_id", "record[place].month AS month", "record[start].month AS segment")
+        .withColumn("previous_segment", F.max("segment").over(earlier))
     )
-    split = f"if(best.statistic >= {CRITICAL_VALUE} AND month >= best.month, best.month, segment) AS segment"
-
-    segmented = signals.withColumn("segment", F.min("month").over(station))
-    for _ in range(DEPTH):
-        tested = segmented.withColumns(sums).withColumn("best", F.max(F.struct(statistic, "month")).over(whole))
-        segmented = tested.selectExpr("station_id", "month", "signal", split)
-    earlier = station.orderBy("segment").rangeBetween(Window.unboundedPreceding, -1)
-    return segmented.select("station_id", "month", "segment", F.max("segment").over(earlier).alias("previous_segment"))

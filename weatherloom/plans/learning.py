@@ -10,6 +10,7 @@ from weatherloom.dataset import open_data
 from weatherloom.functions.dates import STUDY_SPAN, STUDY_YEARS, Span, is_between
 from weatherloom.functions.readings import TEMPERATURES
 from weatherloom.models import flags, forecast, homogenization, location, network, zones
+from weatherloom.models.homogenization import Limits
 
 FIRST_TEST_YEAR = STUDY_YEARS[1]
 
@@ -49,22 +50,27 @@ def quality_flag_scores(spark: SparkSession, folder: str, first_test_year: int =
     return flags.predict(flags.fit(past), future)
 
 
-def station_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
+def station_level_shifts(spark: SparkSession, folder: str, limits: Limits = Limits()) -> DataFrame:
     """The months in which a station's maximum temperatures stepped away from its neighbours', and by how much."""
-    data = open_data(spark, folder)
-    return homogenization.level_shifts(homogenization.monthly_series(data.complete_months), data.positions)
+    _, differences = _compared_series(spark, folder, limits)
+    return homogenization.level_shifts(differences, limits)
 
 
-def homogenize_station_series(spark: SparkSession, folder: str) -> DataFrame:
+def homogenize_station_series(spark: SparkSession, folder: str, limits: Limits = Limits()) -> DataFrame:
     """Each station's monthly maximum temperatures, with the level shifts of moves and new instruments removed."""
-    data = open_data(spark, folder)
-    series = homogenization.monthly_series(data.complete_months)
-    return homogenization.homogenize(series, homogenization.level_shifts(series, data.positions))
+    return homogenization.homogenize(*_compared_series(spark, folder, limits), limits)
 
 
-def homogenized_trends(spark: SparkSession, folder: str) -> DataFrame:
+def homogenized_trends(spark: SparkSession, folder: str, limits: Limits = Limits()) -> DataFrame:
     """Each station's trend over 2020 to 2024, both as measured and with its level shifts removed."""
-    return homogenization.compare_trends(homogenize_station_series(spark, folder))
+    return homogenization.compare_trends(homogenize_station_series(spark, folder, limits))
+
+
+def _compared_series(spark: SparkSession, folder: str, limits: Limits) -> tuple[DataFrame, DataFrame]:
+    """The stations' monthly series, and their differences from their neighbours'."""
+    data = open_data(spark, folder)
+    series = homogenization.monthly_series(data.complete_months)
+    return series, homogenization.neighbour_differences(series, data.positions, limits)
 
 
 def _split(first_test_year: int) -> tuple[Span, Span]:
