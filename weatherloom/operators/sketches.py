@@ -38,16 +38,36 @@ def active_stations(observations: DataFrame) -> DataFrame:
     )
 
 
-def rolling_stations(fact: DataFrame, days: int = 30) -> DataFrame:
-    """For each continent and day, its fact rows and the estimated stations of the last ``days``."""
-    daily = (
-        fact.where(F.col("measurement_date").isNotNull())
-        .groupBy("continent", "measurement_date")
-        .agg(F.count("*").alias("day_rows"), F.hll_sketch_agg("station_id", LOG_SKETCH_SIZE).alias("stations"))
+def rolling_stations(
+    staged_measurements: DataFrame, staged_stations: DataFrame, summary: DataFrame, days: int = 30
+) -> DataFrame:
+    """For each continent and day, its fact rows and the stations of the last ``days``.
+
+    No sketch is needed, so the count is exact. Within a block of ``days`` a station counts from its first
+    reading until ``days`` after its last. Readings shrink to those two dates on the map side; each such
+    stretch then adds one to a running total where it starts and takes one off where it ends.
+    """
+    day = F.unix_date("measurement_date")
+    blocks = (
+        staged_measurements.where("measurement_date IS NOT NULL")
+        .groupBy("station_id", F.floor(day / days))
+        .agg(F.min(day).alias("start"), (F.max(day) + days).alias("end"))
+    )
+    counted_until = F.lag("end").over(Window.partitionBy("station_id").orderBy("start"))
+    changes = (
+        blocks.withColumn("start", F.greatest("start", counted_until))
+        .join(staged_stations.select("station_id", "continent").distinct(), "station_id")
+        .selectExpr("continent", "stack(2, start, 1, end, -1) AS (day, change)", "0L AS day_rows")
+    )
+    readings = summary.where("measurement_date IS NOT NULL").select("continent", day, F.lit(0), "reading_count")
+    return (
+        changes.union(readings)
+        .groupBy("continent", "day")
+        .agg(F.sum("change").alias("change"), F.sum("day_rows").alias("day_rows"))
+        .withColumn("station_estimate", F.sum("change").over(Window.partitionBy("continent").orderBy("day")))
+        .where("day_rows > 0")
+        .selectExpr("continent", "date_from_unix_date(day) AS measurement_date", "day_rows", "station_estimate")
     )
-    span = Window.partitionBy("continent").orderBy(F.unix_date("measurement_date")).rangeBetween(1 - days, 0)
-    estimate = F.hll_sketch_estimate(F.hll_union_agg("stations").over(span))
-    return daily.select("continent", "measurement_date", "day_rows", estimate.alias("station_estimate"))
 
 
 def value_quantiles(fact: DataFrame, percentiles: Sequence[int] = (1, 10, 50, 90, 99)) -> DataFrame:

@@ -15,7 +15,8 @@ def approx_active_stations(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_rolling_stations(spark: SparkSession, folder: str) -> DataFrame:
     """For every day, how many stations on each continent reported in the trailing 30 days."""
-    return sketches.rolling_stations(open_data(spark, folder).fact)
+    data = open_data(spark, folder)
+    return sketches.rolling_stations(data.staged_measurements, data.staged_stations, data.summary)
 
 
 def approx_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
