@@ -12,6 +12,7 @@ search in one more pass once the graph has shrunk to the size of a partition.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,9 @@ from pyspark.sql import functions as F
 
 from weatherloom.session import materialize
 
+# A task takes this many Arrow batches of links at a time, which bounds its memory.
+_BATCHES_AT_ONCE = 100
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Label every linked ``node`` with a ``component``, which is the id of one of its members.
@@ -49,10 +53,11 @@ def _roots_within_partitions(links: DataFrame, seed: int) -> DataFrame:
     All of a node's links are sent to the partition where it is ``at_home``, or to several if they are too many.
     """
 
-    # Defined here so that it is sent to the executors whole, and they don't need this package.
+    # Defined here so that they are sent to the executors whole, which then don't need this package.
     def find_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (held := list(batches)):
-            return
+        return map(roots_of, batched(batches, _BATCHES_AT_ONCE))
+
+    def roots_of(held: tuple[pa.RecordBatch, ...]) -> pa.RecordBatch:
         node, other, node_hash, other_hash = (column.to_numpy() for column in pa.Table.from_batches(held).columns)
         _, first_seen, ends = np.unique([node_hash, other_hash], return_index=True, return_inverse=True)
         nodes = np.concatenate([node, other])[first_seen]
@@ -62,7 +67,7 @@ def _roots_within_partitions(links: DataFrame, seed: int) -> DataFrame:
             np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
             while (roots[roots] != roots).any():
                 roots = roots[roots]
-        yield pa.record_batch({"node": nodes, "root": nodes[roots], "at_home": np.isin(nodes, node)})
+        return pa.record_batch({"node": nodes, "root": nodes[roots], "at_home": np.isin(nodes, node)})
 
     return (
         links.selectExpr("stack(2, node, other, other, node) AS (node, other)")
