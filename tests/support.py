@@ -97,6 +97,15 @@ def duckdb_over(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def assert_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:
+    """The same rows as ``expected``, in any order, with doubles compared to nine decimals."""
+
+    def rounded(rows: Iterable[tuple]) -> Counter:
+        return Counter(tuple(round(cell, 9) if isinstance(cell, float) else cell for cell in row) for row in rows)
+
+    assert rounded(actual.collect()) == rounded(expected)
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal column names, types and rows, in any order. Doubles may differ by ``TOLERANCE``."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))

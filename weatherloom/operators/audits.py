@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections import deque
+from collections.abc import Iterator
+from itertools import pairwise
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +14,7 @@ from weatherloom.functions.countries import country_code
 from weatherloom.functions.readings import has_value, is_flagged
 from weatherloom.operators.changes import latest_deliveries
 from weatherloom.schemas import READING_KEY
+from weatherloom.session import materialize
 
 
 def merge_outcomes(measurements: DataFrame, updates: DataFrame) -> DataFrame:
@@ -16,16 +22,20 @@ def merge_outcomes(measurements: DataFrame, updates: DataFrame) -> DataFrame:
 
     A reading is 'added' if the table lacks it. Otherwise only good values count, those that are
     present and unflagged: it is 'withdrawn' if it loses its good value, 'restored' if it gains one,
-    'corrected' if it gets another, and else 'unchanged'.
+    'corrected' if it gets another, and else 'unchanged'. That includes a reading whose stored row
+    came from a later delivery than any of ``updates``.
     """
     good_value = F.when(has_value() & ~is_flagged(), F.col("data_value"))
-    stored = measurements.groupBy(*READING_KEY).agg(
-        F.count("*").alias("stored_rows"), F.min(good_value).alias("low"), F.max(good_value).alias("high")
+    delivery = F.when(F.isnotnull("update_id"), F.struct("received_at", "update_id"))
+    # A reading has either rows from the lake or one delivered row, so this is one row per reading.
+    stored = measurements.groupBy(*READING_KEY, "received_at", "update_id").agg(
+        F.min(good_value).alias("low"), F.max(good_value).alias("high")
     )
-    delivered = latest_deliveries(updates).select(*READING_KEY, good_value.alias("new"))
+    stored = stored.select(*READING_KEY, "low", "high", delivery.alias("merged"), F.lit(True).alias("is_stored"))
+    delivered = latest_deliveries(updates).select(*READING_KEY, good_value.alias("new"), delivery.alias("offered"))
     outcome = (
-        F.when(F.isnull("stored_rows"), "added")
-        .when(F.expr("new <=> low AND new <=> high"), "unchanged")
+        F.when(F.isnull("is_stored"), "added")
+        .when(F.expr("merged >= offered OR new <=> low AND new <=> high"), "unchanged")
         .when(F.isnull("new"), "withdrawn")
         .when(F.isnull("low"), "restored")
         .otherwise("corrected")
@@ -40,33 +50,51 @@ def merge_outcomes(measurements: DataFrame, updates: DataFrame) -> DataFrame:
 def thin_days(summary: DataFrame, lookback_days: int = 14, share: float = 0.5, min_usual: int = 5) -> DataFrame:
     """The days on which a country has less than ``share`` of its usual readings, as after a broken download.
 
-    Usual is the daily mean of the ``lookback_days`` calendar days before, and must reach
-    ``min_usual`` to mean anything. Empty days inside a country's record count, with zero readings.
+    Usual is the mean of the country's last ``lookback_days`` days that were not thin, so an outage of
+    any length is listed in full. It must reach ``min_usual`` to mean anything. Empty days count, with zero
+    readings, up to the table's last loaded day. A stray date doesn't pass for that: it must have
+    ``min_usual`` readings in all, and follow another such day within a year.
     """
-    country = Window.partitionBy("country_code").orderBy(F.unix_date("measurement_date"))
-    daily = summary.groupBy("country_code", "measurement_date").agg(F.sum("reading_count").alias("reading_count"))
-    # After a longer silence than the lookback nothing is usual any more, so those days need no row.
-    silence = F.coalesce(F.datediff(F.lead("measurement_date").over(country), "measurement_date") - 1, F.lit(0))
-    calendar = (
-        daily.withColumn("empty_days", F.least(silence, F.lit(lookback_days)))
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), "empty_days")))
-        .selectExpr(
-            "country_code",
-            "date_add(measurement_date, offset) AS measurement_date",
-            "if(offset = 0, reading_count, 0) AS reading_count",
-        )
-    )
-    usual = F.sum("reading_count").over(country.rangeBetween(-lookback_days, -1)) / lookback_days
-    return calendar.withColumn("usual_count", usual).where(
-        (F.col("usual_count") >= min_usual) & (F.col("reading_count") < share * F.col("usual_count"))
+    day = F.unix_date("measurement_date").alias("day")
+    counts = summary.where("measurement_date IS NOT NULL").groupBy("country_code", day)
+    daily = materialize(counts.agg(F.sum("reading_count").alias("readings")), "daily-counts")
+    totals = daily.groupBy("day").agg(F.sum("readings").alias("readings"))
+    loaded = sorted(row.day for row in totals.where(F.col("readings") >= min_usual).collect())
+    last_loaded = max((later for earlier, later in pairwise(loaded) if later - earlier <= 366), default=None)
+
+    # Defined here so that they are sent to the executors whole. The calendar bounds a country's rows.
+    def walk(counts: dict[int, int]) -> Iterator[dict]:
+        recent, total = deque([0] * lookback_days), 0
+        for day in range(min(counts), min(counts) if last_loaded is None else last_loaded + 1):
+            readings, usual = counts.get(day, 0), total / lookback_days
+            if usual >= min_usual and readings < share * usual:
+                yield {"day": day, "reading_count": readings, "usual_count": usual}
+            else:
+                recent.append(readings)
+                total += readings - recent.popleft()
+
+    @F.arrow_udf("array<struct<day: int, reading_count: bigint, usual_count: double>>")
+    def find_thin(countries: pa.Array) -> pa.Array:
+        thin = pa.struct([("day", pa.int32()), ("reading_count", pa.int64()), ("usual_count", pa.float64())])
+        return pa.array([list(walk(dict(counts))) for counts in countries.to_pylist()], pa.list_(thin))
+
+    return (
+        daily.groupBy("country_code")
+        .agg(F.map_from_entries(F.collect_list(F.struct("day", "readings"))).alias("counts"))
+        .select("country_code", F.inline(find_thin("counts")))
+        .selectExpr("country_code", "date_from_unix_date(day) AS measurement_date", "reading_count", "usual_count")
     )
 
 
 def network_turnover(staged_measurements: DataFrame) -> DataFrame:
-    """Each country's reporting stations per year, and how many it has gained and lost since the year before."""
+    """Each country's reporting stations per year, and how many it has gained and lost since the year before.
+
+    The year in which a country loses all its stations has a row too. In the first year of the data there
+    is nothing to compare with, so gains and losses are null.
+    """
     station_years = staged_measurements.select("station_id", "measurement_year").dropna().distinct()
     both_years = "stack(2, measurement_year, true, measurement_year + 1, false) AS (measurement_year, current)"
-    return (
+    turnover = (
         station_years.selectExpr("station_id", both_years)
         .groupBy("station_id", "measurement_year")
         .agg(F.expr("bool_or(current) AS reports"), F.expr("bool_or(NOT current) AS reported"))
@@ -76,5 +104,13 @@ def network_turnover(staged_measurements: DataFrame) -> DataFrame:
             F.expr("count_if(NOT reported) AS stations_gained"),
             F.expr("count_if(NOT reports) AS stations_lost"),
         )
-        .where("station_count > 0")
+    )
+    # One row per country and year is few enough for a single window.
+    whole = Window.partitionBy()
+    years = {"first": F.min("measurement_year").over(whole), "last": F.max("measurement_year").over(whole) - 1}
+    changes = (f"if(measurement_year > first, {name}, NULL) AS {name}" for name in ("stations_gained", "stations_lost"))
+    return (
+        turnover.withColumns(years)
+        .where("measurement_year <= last")
+        .selectExpr("country_code", "measurement_year", "station_count", *changes)
     )

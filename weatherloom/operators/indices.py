@@ -109,8 +109,9 @@ def snow_seasons(days: DataFrame, positions: DataFrame) -> DataFrame:
 
 
 def growing_seasons(days: DataFrame, positions: DataFrame, min_days: int = 300) -> DataFrame:
-    """The days between the last frost of spring and the first of autumn, in seasons that had both.
+    """The days between the last frost of spring and the first of autumn.
 
+    Where a half of the season had no frost its date is null, and the days are counted to the season's edge.
     A northern season is the calendar year; a southern one runs from July to June and is named after
     its first year. With fewer than ``min_days`` readings a frost may well have been missed, so the season is left out.
     """
@@ -120,6 +121,9 @@ def growing_seasons(days: DataFrame, positions: DataFrame, min_days: int = 300)
     )
     south = F.col("latitude") < 0
     is_spring = F.col("first_half") != south
+    opening = F.make_date("season_year", "first_month", F.lit(1))
+    free_from = F.coalesce(F.date_add("last_spring_frost", 1), opening)
+    free_until = F.coalesce("first_autumn_frost", F.add_months(opening, 12))
     return (
         halves.join(positions, "station_id")
         .groupBy("station_id", _season_year(from_july=south))
@@ -127,10 +131,11 @@ def growing_seasons(days: DataFrame, positions: DataFrame, min_days: int = 300)
             F.max(F.when(is_spring, F.col("last_frost"))).alias("last_spring_frost"),
             F.min(F.when(~is_spring, F.col("first_frost"))).alias("first_autumn_frost"),
             F.sum("days").alias("days"),
+            F.max(F.when(south, 7).otherwise(1)).alias("first_month"),
         )
-        .withColumn("frost_free_days", F.datediff("first_autumn_frost", "last_spring_frost") - 1)
-        .where((F.col("days") >= min_days) & F.isnotnull("frost_free_days"))
-        .drop("days")
+        .where(F.col("days") >= min_days)
+        .withColumn("frost_free_days", F.datediff(free_until, free_from))
+        .drop("days", "first_month")
     )
 
 

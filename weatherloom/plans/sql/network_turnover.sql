@@ -3,11 +3,13 @@ WITH networks AS (
     FROM $stage_measurements WHERE measurement_year IS NOT NULL GROUP BY ALL
 ),
 compared AS (
-    SELECT later.country_code, later.measurement_year, later.stations, coalesce(earlier.stations, []) AS former
-    FROM networks AS later LEFT JOIN networks AS earlier
-        ON earlier.country_code = later.country_code AND earlier.measurement_year = later.measurement_year - 1
+    SELECT country_code, measurement_year, coalesce(stations, []) AS present, coalesce(former, []) AS past,
+        measurement_year > (SELECT min(measurement_year) FROM networks) AS comparable
+    FROM networks FULL JOIN (
+        SELECT country_code, measurement_year + 1 AS measurement_year, stations AS former FROM networks
+    ) USING (country_code, measurement_year)
 )
-SELECT country_code, measurement_year, len(stations) AS station_count,
-    len(stations) - len(list_intersect(stations, former)) AS stations_gained,
-    len(former) - len(list_intersect(stations, former)) AS stations_lost
-FROM compared
+SELECT country_code, measurement_year, len(present) AS station_count,
+    if(comparable, len(present) - len(list_intersect(present, past)), NULL) AS stations_gained,
+    if(comparable, len(past) - len(list_intersect(present, past)), NULL) AS stations_lost
+FROM compared WHERE measurement_year <= (SELECT max(measurement_year) FROM networks)
