@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from collections import Counter
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
 
-from tests.support import assert_same_rows, bag, frame, station_line, write_downloads, write_inputs
+from tests.support import assert_rows, assert_same_rows, bag, by_sql, frame, station_line, write_downloads, write_inputs
 from weatherloom import Dataset, TextDownloads, Warehouse, open_data
-from weatherloom.jobs import ingest, load, marts, workflows
+from weatherloom.jobs import catalog, history, ingest, load, marts, workflows
 from weatherloom.operators import staging
-from weatherloom.plans import dashboard
+from weatherloom.operators.data_tests import MODEL_TESTS, count_offences, judge
+from weatherloom.plans import dashboard, quality, upkeep
 from weatherloom.schemas import OBSERVATION_UPDATES
-from weatherloom.sources.table import RejectedRowsError
+from weatherloom.sources.table import RejectedRowsError, Table
 
 US, CA = "US000000001", "CA000000001"
 STATIONS = [station_line(US), station_line(CA)]
@@ -126,7 +128,7 @@ def test_a_first_merge_builds_the_table_from_the_whole_lake(spark, warehouse, do
     ingest.land_years(warehouse, downloads)
     load.merge_corrections(warehouse, delivery(spark, (1, US, "20240101", "TMAX", 11)))
     assert bag(warehouse.measurements.read(), "data_value") == Counter([300, 999, 11, 5])
-    assert not load.is_behind_lake(warehouse)
+    assert load.unloaded_years(warehouse) == []
 
 
 def test_loading_by_whole_days_skips_new_stations_of_loaded_days(spark, loaded):
@@ -182,6 +184,113 @@ def test_reports_on_a_warehouse_read_only_the_stored_rows_they_need(spark, loade
     assert bag(extract, "measurement_value") == Counter([30.0])
 
 
+def test_no_later_run_loses_a_merged_or_streamed_row(spark, warehouse, downloads, newer_downloads):
+    workflows.files_to_dashboard(warehouse, downloads)
+    workflows.apply_corrections(warehouse, delivery(spark, (1, US, "20240101", "TMAX", 19)))
+    load.append_new_keys(warehouse, delivery(spark, (2, CA, "20240105", "TMAX", 77)))
+    workflows.daily_run(warehouse, newer_downloads, 2024)
+    expected, folders = Counter([300, 999, 19, 5, 77, 20, 30, 30]), warehouse.measurements.folders
+
+    workflows.files_to_dashboard(warehouse, newer_downloads)
+    assert warehouse.measurements.folders == folders
+    assert bag(warehouse.measurements.read(), "data_value") == expected
+    assert bag(load.rebuild_measurements(warehouse).read(), "data_value") == expected
+    assert 77 not in bag(load.rebuild_measurements(warehouse, keep_delivered=False).read(), "data_value")
+
+
+def test_a_year_that_is_landed_anew_is_reloaded_alone(spark, loaded, tmp_path):
+    load.merge_corrections(loaded, delivery(spark, (1, US, "20240101", "TMAX", 19)))
+    untouched = {name for name in loaded.measurements.folders if "period=2023" in name}
+    lines = [f"{US},20240101,TMAX,11", f"{US},20231231,TMAX,12", f"{US},,TMAX,13", f"{US},2024,TMAX,14"]
+    ingest.land_years(loaded, TextDownloads(spark, write_downloads(tmp_path / "again", {2024: lines})), force=True)
+    assert load.unloaded_years(loaded) == [2024]
+    load.catch_up_with_lake(loaded)
+    assert bag(loaded.measurements.read(), "data_value") == Counter([300, 999, 19, 12, 13])
+    assert bag(loaded.measurements.read_rejected(), "malformed_date") == Counter(["20230230", "2024"])
+    assert untouched < set(loaded.measurements.folders) and load.unloaded_years(loaded) == []
+
+
+def test_one_corrected_reading_is_carried_through_from_its_own_day_alone(spark, loaded, monkeypatch):
+    undated = delivery(spark, (1, US, None, "TMAX", 1), (2, "US404", None, "TMAX", 1))
+    loaded.measurements.append(staging.to_measurements(undated))
+    workflows.publish(loaded)
+    before = {table.path: set(table.folders) for table in (loaded.measurements, loaded.fact, loaded.station_totals)}
+    read_whole = Table.read
+
+    def read_small_table(table):
+        assert table.path not in before
+        return read_whole(table)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "read", read_small_table)
+        load.merge_corrections(loaded, delivery(spark, (3, US, "20230702", "TMAX", 280)))
+        results = workflows.publish(loaded).results
+    for table in (loaded.measurements, loaded.fact, loaded.station_totals):
+        assert len(set(table.folders) - before[table.path]) == 1
+
+    data = Dataset(loaded)
+    models = {"measurements": data.staged_measurements, "stations": data.staged_stations, "fact": data.fact}
+    assert_same_rows(results, judge(count_offences(models, MODEL_TESTS), MODEL_TESTS))
+    assert bag(results.where("failures > 0"), "model", "failures") == Counter([("measurements", 2), ("fact", 1)])
+    tile = dashboard.mean_tmax_by_country(spark, loaded.root)
+    assert all("/marts/station_totals/" in file for file in tile.inputFiles())
+    assert_rows(tile, [("United States", "North America", 15, 4, 1)])
+
+
+def test_a_preview_tells_what_a_merge_then_does_to_a_table_merged_before(spark, loaded):
+    def day(number, hour, value, flag=None):
+        return hour, datetime(2024, 2, 1, hour), US, f"2023070{number}", "TMAX", value, None, flag
+
+    load.merge_corrections(loaded, frame(spark, OBSERVATION_UPDATES, [day(3, 9, 30), day(4, 8, 40)]))
+    updates = [day(1, 1, 300, "X"), day(2, 2, 22), day(3, 3, 33), day(4, 10, 44), day(5, 5, 55)]
+    preview = quality.correction_preview(spark, write_inputs(Path(loaded.root), observation_updates=updates))
+    outcomes = ("withdrawn", "restored", "unchanged", "corrected", "added")
+    assert_rows(preview, [("US", "TMAX", outcome, 1) for outcome in outcomes])
+    load.merge_corrections(loaded, frame(spark, OBSERVATION_UPDATES, updates))
+    merged = Dataset(loaded).between(None, date(2023, 12, 31)).staged_measurements
+    assert bag(merged, "measurement_value") == Counter([2.2, 3.0, 4.4, 5.5])
+
+
+def test_published_names_follow_loads_and_merges_in_any_session(spark, loaded, newer_downloads):
+    for _ in range(2):
+        catalog.publish_catalog(loaded, "published")
+    other = spark.newSession()
+    assert other.table("published.fact_weather_daily").isEmpty()
+
+    reopened = Warehouse(spark, loaded.root)
+    load.daily_load(reopened, newer_downloads, 2024)
+    workflows.apply_corrections(reopened, delivery(spark, (1, US, "20240101", "TMAX", 19)))
+    data = Dataset(loaded)
+    for name, rows in {
+        "ext_measurements": data.raw_observations,
+        "stg_measurements": data.staged_measurements,
+        "stg_stations": data.staged_stations,
+        "fact_weather_daily": data.fact,
+        "dashboard_summary": data.summary,
+    }.items():
+        assert_same_rows(other.table(f"published.{name}"), rows)
+
+
+def test_the_catalog_is_described_as_it_stands_after_a_merge(spark, awkward_folder):
+    found = upkeep.publish_catalog(spark, awkward_folder).collect()
+    assert len({row.table_name for row in found}) == 7
+    for table, query in {"measurements": "merge_corrections", "stg_stations": "stage_stations"}.items():
+        rows = by_sql(query, awkward_folder)
+        expected = {(name, len(rows), rows[name].null_count) for name in rows.column_names if name != "update_id"}
+        assert {(row.column_name, *row[3:]) for row in found if row.table_name == table} == expected
+
+
+def test_the_history_gives_the_table_as_of_any_day_whatever_the_order_of_deliveries(spark, loaded):
+    def delivered(day, hour, value):
+        return frame(spark, OBSERVATION_UPDATES, [(value, datetime(2024, 2, day, hour), US, "20240101", "TMAX", value)])
+
+    for rows in (delivered(9, 0, 13), delivered(5, 23, 12), delivered(5, 1, 11), delivered(9, 0, 13)):
+        history.record_deliveries(loaded, rows)
+    for day, values in {4: [10, 10], 5: [12], 8: [12], 9: [13]}.items():
+        found = history.measurements_as_of(loaded, date(2024, 2, day))
+        assert bag(found, "data_value") == Counter([300, 999, 5, *values])
+
+
 def test_a_folder_without_tables_is_not_taken_for_an_empty_warehouse(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         open_data(spark, str(tmp_path / "mistyped"))

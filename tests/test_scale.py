@@ -13,9 +13,9 @@ from tests.support import plan_of
 from weatherloom import Warehouse
 from weatherloom.operators import staging
 from weatherloom.operators.changes import latest_deliveries, without_loaded_keys
-from weatherloom.plans import climate, dashboard, quality, stations
+from weatherloom.plans import climate, dashboard, estimates, quality, stations
 from weatherloom.session import materialize, shared_folder, side_by_side, tune
-from weatherloom.sizes import MAX_BROADCAST_ROWS, fits_broadcast
+from weatherloom.sizes import fits_broadcast
 
 ROWS = 240_000
 
@@ -59,6 +59,18 @@ def test_a_flooded_key_is_spread_over_the_search_for_new_readings(flooded):
     assert sum(sizes) == ROWS - 160 and max(sizes) < ROWS / 10
 
 
+def test_a_flooded_key_that_is_loaded_already_is_left_out(flooded):
+    assert without_loaded_keys(flooded, flooded.where("station_id != 'US1'")).count() == 160
+
+
+def test_the_search_for_new_readings_shuffles_each_side_once(flooded):
+    assert shuffles(without_loaded_keys(flooded.where("station_id != 'US0'"), flooded)) == 2
+
+
+def test_rolling_stations_need_no_sketch_per_reading(spark, sample_folder):
+    assert not re.search("(ObjectHash|Sort)Aggregate", plan_of(estimates.approx_rolling_stations(spark, sample_folder)))
+
+
 def test_a_flooded_period_is_written_by_many_tasks(cluster, flooded, tmp_path):
     table = Warehouse(cluster, str(tmp_path), "year").measurements
     table.replace(flooded)
@@ -106,7 +118,7 @@ def test_a_cluster_must_name_its_shared_folder():
 
 @pytest.mark.parametrize(
     ("threshold", "rows", "fits"),
-    [("1m", 10, True), ("1m", MAX_BROADCAST_ROWS, True), ("1m", MAX_BROADCAST_ROWS + 1, False), ("-1", 10, False)],
+    [("1m", 10, True), ("1m", 2**17, True), ("1m", 2**17 + 1, False), ("-1", 10, False)],
 )
 def test_a_lookup_is_broadcast_only_if_its_size_allows(spark, threshold, rows, fits):
     session = spark.newSession()
@@ -120,6 +132,13 @@ def test_tuning_never_overrules_the_user(spark):
     assert tune(session).conf.get("spark.sql.files.openCostInBytes") == "7m"
 
 
+def test_a_report_leaves_the_session_as_it_was(spark, sample_folder):
+    session = spark.newSession()
+    before = session.conf.getAll
+    dashboard.mean_tmax_by_country(session, sample_folder)
+    assert session.conf.getAll == before
+
+
 def test_a_failing_step_lets_the_others_finish(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):

@@ -8,7 +8,7 @@ from datetime import date
 from tests.support import bag, frame
 from weatherloom.functions.dates import with_real_date
 from weatherloom.operators import profiles, staging
-from weatherloom.operators.data_tests import Expectations, run_suite
+from weatherloom.operators.data_tests import Expectations, count_offences, judge
 from weatherloom.schemas import RAW_OBSERVATIONS, RAW_STATIONS, STRING, schema
 
 
@@ -76,7 +76,7 @@ def test_nulls_fail_only_the_not_null_test(spark):
     rows = [("a", "x", "1"), ("a", "y", "2"), ("a", "y", "3"), (None, None, "4"), (None, "z", "5")]
     table = frame(spark, schema(code=STRING, kind=STRING, number=STRING), rows)
     tests = Expectations(not_null=("code", "number"), unique=("code", "number"), accepted_values={"kind": ("x",)})
-    results = run_suite({"things": table}, {"things": tests})
+    results = judge(count_offences({"things": table}, {"things": tests}, "number"), {"things": tests})
     assert set(bag(results, "column_name", "test", "failures", "status")) == {
         ("code", "not_null", 2, "error"),
         ("number", "not_null", 0, "pass"),

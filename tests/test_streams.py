@@ -87,6 +87,31 @@ def test_each_new_key_is_loaded_once_from_one_of_its_deliveries(warehouse, awkwa
     assert_same_rows(after.where("update_id IS NULL"), before)
 
 
+@pytest.mark.parametrize(
+    ("start", "table"),
+    [
+        (conditions.keep_latest_readings, "live/latest_readings"),
+        (conditions.keep_summary, "live/deliveries"),
+        (conditions.pair_temperatures, "live/temperature_pairs"),
+    ],
+)
+def test_a_batch_is_evaluated_once_and_rewrites_only_its_own_partition(spark, warehouse, inbox, start, table):
+    evaluated = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            evaluated.add(len(batch))
+            yield batch
+
+    rows = [(key, datetime(2024, 2, 1), f"US{key}", f"202401{key % 20 + 1:02d}", "TMAX", 1) for key in range(60)]
+    for batch in (rows[:1], rows, rows[7:8]):
+        before = set(warehouse.table(table).folders)
+        updates = inbox("observation_updates", arrow_table(OBSERVATION_UPDATES, batch))
+        start(warehouse, updates.mapInArrow(count, updates.schema)).awaitTermination()
+    assert len(before) >= 20 and len(set(warehouse.table(table).folders) - before) == 1
+    assert evaluated.value == 62
+
+
 def test_a_late_row_joins_two_sessions_and_leaves_old_ones_alone(warehouse, inbox):
     def deliver(*arrivals):
         rows = arrow_table(OBSERVATION_UPDATES, [(0, arrival, "US1") for arrival in arrivals])

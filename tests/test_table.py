@@ -15,6 +15,7 @@ from weatherloom import Warehouse
 from weatherloom.schemas import MEASUREMENTS, RAW_OBSERVATIONS
 from weatherloom.sources.layout import Grain
 from weatherloom.sources.manifests import ConcurrentWriteError
+from weatherloom.sources.storage import Folder
 
 NEW_YEARS_EVE, JANUARY_1, JANUARY_2, MARCH_1 = date(2023, 12, 31), date(2024, 1, 1), date(2024, 1, 2), date(2024, 3, 1)
 DAYS = [NEW_YEARS_EVE, JANUARY_1, JANUARY_2, MARCH_1]
@@ -28,9 +29,24 @@ def values(rows):
     return bag(rows, "measurement_date", "data_value")
 
 
-@pytest.mark.parametrize(("bytes_per_day", "grain"), [(0, Grain.YEAR), (350_000, Grain.MONTH), (5e10, Grain.DAY)])
-def test_periods_get_shorter_as_tables_grow(bytes_per_day, grain):
-    assert Grain.for_volume(bytes_per_day) is grain
+def test_readings_have_a_partition_a_day_however_few_they_are(spark, warehouse):
+    warehouse.measurements.append(readings(spark, [JANUARY_1]))
+    assert warehouse.measurements.grain is Grain.DAY and warehouse.summary.grain is Grain.YEAR
+
+
+def test_a_chosen_grain_stays_and_an_append_marks_only_its_own_days(spark, warehouse):
+    Warehouse(spark, warehouse.root, "year").measurements.replace(readings(spark, DAYS))
+    warehouse.measurements.append(readings(spark, [JANUARY_2, None]))
+    assert warehouse.measurements.grain is Grain.YEAR
+    assert warehouse.measurements.days_changed_since(1) == {JANUARY_2, None}
+    assert "GreaterThanOrEqual(measurement_date,2024-01-02)" in plan_of(warehouse.measurements.read_days([JANUARY_2]))
+
+
+def test_an_open_warehouse_finds_new_versions_without_listing_them(spark, warehouse, monkeypatch):
+    assert warehouse.measurements.version == 0
+    Warehouse(spark, warehouse.root).measurements.append(readings(spark, [JANUARY_1]))
+    monkeypatch.delattr(Folder, "find_last")
+    assert warehouse.measurements.version == 1
 
 
 @pytest.mark.parametrize(("grain", "length"), [(Grain.DAY, 1), (Grain.MONTH, 29), (Grain.YEAR, 366)])
@@ -100,13 +116,24 @@ def test_rows_of_another_partition_are_refused(spark, warehouse):
     assert warehouse.observations.version == 0
 
 
-def test_compaction_joins_appends_without_changing_or_deleting_anything(spark, warehouse):
-    table = warehouse.measurements
+def test_compaction_joins_appends_without_changing_or_deleting_anything(spark, tmp_path):
+    table = Warehouse(spark, str(tmp_path), "year").measurements
     table.append(readings(spark, [NEW_YEARS_EVE, JANUARY_1]))
     table.append(readings(spark, [JANUARY_2, MARCH_1]))
-    assert table.compact(min_writes=3) == table.compact(small_bytes=100) == []
+    assert table.compact(min_writes=3) == table.compact(target_bytes=100) == []
     assert table.compact() == ["2024-01-01"]
     assert table.partitions() == {"2023-01-01": 1, "2024-01-01": 1}
     assert values(table.read()) == Counter((day, 0) for day in DAYS)
     assert table.days_changed_since(2) == set()
     assert [Path(folder).exists() for folder in table.unused_folders()] == [True, True]
+
+
+def test_compaction_leaves_one_file_for_each_day_asked_for(spark, warehouse):
+    table = warehouse.measurements
+    table.append(readings(spark, [JANUARY_1] * 2 + [JANUARY_2] * 2).repartition(4), gather=False)
+    others = set(table.read_days([JANUARY_2]).inputFiles())
+    table.append(readings(spark, [JANUARY_1, MARCH_1]))
+    assert table.compact(min_writes=9, days=[JANUARY_1, MARCH_1]) == ["2024-01-01"]
+    assert len(table.read_days([JANUARY_1]).inputFiles()) == 1 and table.read().count() == 6
+    assert set(table.read_days([JANUARY_2]).inputFiles()) == others
+    assert table.compact(days=[JANUARY_1, MARCH_1]) == []

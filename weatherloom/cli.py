@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from weatherloom.dataset import open_data
-from weatherloom.jobs import ingest, load, marts, workflows
+from weatherloom.jobs import catalog, history, ingest, load, marts, workflows
 from weatherloom.plans.catalog import QUERIES
 from weatherloom.session import build_session
 from weatherloom.sources.downloads import TextDownloads, all_lines
@@ -51,8 +51,10 @@ ARGUMENTS = {
     "--year": {"type": int},
     "--force": {"action": "store_true", "help": "land again what the lake already has"},
     "--no-header": {"action": "store_false", "dest": "header", "help": "a yearly file's first line is data"},
-    "--grain": {"choices": list(Grain), "help": "partition dated tables by this period, whatever their size"},
+    "--grain": {"choices": list(Grain), "help": "partition readings by this period instead of by day"},
     "--strict": {"action": "store_true", "help": "fail on a row that cannot be typed, instead of setting it aside"},
+    "--drop-delivered": {"action": "store_true", "help": "also discard the merged and streamed rows"},
+    "--database": {"default": catalog.DEFAULT_DATABASE, "help": "default: %(default)s"},
     "--every": {"help": "keep running with this interval, such as '1 minute', instead of ending once caught up"},
     "--files-per-batch": {"type": int, "help": "the most files that one micro-batch takes"},
     "--output": {"help": "write the whole result to this new folder as Parquet, instead of showing its first rows"},
@@ -84,9 +86,9 @@ def _merge_stations(warehouse: Warehouse, options: Namespace) -> None:
     _show(ingest.merge_station_list(warehouse, _downloads(warehouse, options)).groupBy("status").count())
 
 
-def _rebuild(warehouse: Warehouse, _: Namespace) -> None:
-    """Build the measurement table anew from the lake."""
-    load.rebuild_measurements(warehouse)
+def _rebuild(warehouse: Warehouse, options: Namespace) -> None:
+    """Build the measurement table anew from the lake, keeping the rows that were merged or streamed into it."""
+    load.rebuild_measurements(warehouse, keep_delivered=not options.drop_delivered)
 
 
 def _publish(warehouse: Warehouse, _: Namespace) -> marts.DataTestRun:
@@ -121,6 +123,21 @@ def _correct(warehouse: Warehouse, options: Namespace) -> None:
     print(f"Days redone: {len(days)}")
 
 
+def _history(warehouse: Warehouse, options: Namespace) -> None:
+    """Add deliveries to the history of every reading's versions."""
+    history.record_deliveries(warehouse, Inputs(warehouse.spark, options.inputs).read("observation_updates"))
+
+
+def _grid(warehouse: Warehouse, _: Namespace) -> None:
+    """Interpolate each day's weather to a one-degree grid."""
+    marts.build_grid(warehouse)
+
+
+def _catalog(warehouse: Warehouse, options: Namespace) -> None:
+    """Publish the tables by name in the session's catalog, where every later job keeps them current."""
+    catalog.publish_catalog(warehouse, options.database)
+
+
 def _compact(warehouse: Warehouse, _: Namespace) -> None:
     """Join the small files that appends have left, and print the folders that no table needs any more."""
     for folder in workflows.compact(warehouse):
@@ -154,10 +171,13 @@ COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "adopt": (_adopt, ["observations", "stations"]),
     "validate": (_validate, ["downloads", "--no-header"]),
     "merge-stations": (_merge_stations, ["downloads"]),
-    "rebuild": (_rebuild, ["--grain", "--strict"]),
+    "rebuild": (_rebuild, ["--drop-delivered", "--grain", "--strict"]),
     "publish": (_publish, ["--grain"]),
     "test": (_test, []),
     "correct": (_correct, ["inputs"]),
+    "history": (_history, ["inputs", "--grain"]),
+    "grid": (_grid, []),
+    "catalog": (_catalog, ["--database"]),
     "compact": (_compact, []),
     "stream": (_stream, ["stream", "inputs", "--every", "--files-per-batch", "--grain"]),
     "report": (_report, ["query", "--output"]),

@@ -9,11 +9,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weatherloom.functions.dates import Span, date_text_between, with_month
+from weatherloom.functions.dates import Days, Span, date_text_between, is_on, with_month
 from weatherloom.operators import dashboard, series, staging
-from weatherloom.schemas import MEASUREMENTS
+from weatherloom.schemas import DELIVERY, MEASUREMENTS
+from weatherloom.sources.layout import Grain
 from weatherloom.sources.table import Table
-from weatherloom.sources.warehouse import LAYOUTS, Warehouse
+from weatherloom.sources.warehouse import LAYOUTS, PUBLISHED, Warehouse
 
 # The name under which SQL users find each table or view, and the attribute that holds it.
 VIEWS = {
@@ -109,8 +110,19 @@ class Dataset:
         """The ``mean_tmax`` of the station months that have enough days for it to be trusted."""
         return series.complete_months(self.only("TMAX").station_months)
 
+    def measurements_on(self, days: Days) -> DataFrame:
+        """The measurements of some days, with the delivery that each merged one came from."""
+        if (table := self.warehouse.measurements).version:
+            return self._of_elements(table.read_days(days))
+        undelivered = {field.name: F.lit(None).cast(field.dataType) for field in DELIVERY}
+        return self.measurements.where(is_on(days)).withColumns(undelivered)
+
     def station_totals(self, *keys: str) -> DataFrame:
-        """The fact rows' count and sum per station, element and ``keys``."""
+        """The fact rows' count and sum by at least station, element and ``keys``, which may be year and month."""
+        first, last = self.span or (date.min, date.max)
+        whole_months = first.day == 1 and Grain.MONTH.days_from(last.replace(day=1))[-1] == last
+        if whole_months and (table := self.warehouse.station_totals).version:
+            return self._stored(table)
         return dashboard.station_totals(self.staged_measurements, self.staged_stations, keys)
 
     def country_totals(self, *keys: str) -> DataFrame:
@@ -124,11 +136,11 @@ class Dataset:
         return rows
 
     def register_views(self) -> None:
-        """Offer all of ``VIEWS`` to SQL, and the tables that streams keep as ``live_<table>``."""
+        """Offer all of ``VIEWS`` to SQL, and further tables as ``marts_<table>`` and ``live_<table>``."""
         for name in VIEWS:
             self.view(name)
         for name in LAYOUTS:
-            if name.startswith("live/"):
+            if name.startswith(("live/", "marts/")) and name not in PUBLISHED:
                 self.warehouse.table(name).read().createOrReplaceTempView(name.replace("/", "_"))
 
     def _stored(self, table: Table) -> DataFrame:

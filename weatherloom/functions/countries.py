@@ -32,6 +32,7 @@ NAME_BY_CODE = {code: name for countries in COUNTRIES.values() for code, name in
 CONTINENT_BY_CODE = {code: continent for continent, countries in COUNTRIES.items() for code in countries}
 KEPT_CODES = tuple(NAME_BY_CODE)
 UNKNOWN = "Unknown"
+IS_KEPT_SQL = f"country_code IN ({quoted(KEPT_CODES)})"
 
 
 def country_code() -> Column:
@@ -41,19 +42,20 @@ def country_code() -> Column:
 
 def is_kept() -> Column:
     """True if ``country_code`` is that of a kept country; case matters."""
-    return F.expr(f"country_code IN ({quoted(KEPT_CODES)})")
+    return F.expr(IS_KEPT_SQL)
 
 
 def country_name(code: str = "country_code") -> Column:
     """The name of the country whose code the SQL expression ``code`` gives."""
-    return _look_up(NAME_BY_CODE, code).alias("country_name")
+    return F.expr(label_sql(NAME_BY_CODE, code)).alias("country_name")
 
 
 def continent(code: str = "country_code") -> Column:
     """The continent of the country whose code the SQL expression ``code`` gives."""
-    return _look_up(CONTINENT_BY_CODE, code).alias("continent")
+    return F.expr(label_sql(CONTINENT_BY_CODE, code)).alias("continent")
 
 
-def _look_up(labels: Mapping[str, str], code: str) -> Column:
+def label_sql(labels: Mapping[str, str], code: str = "country_code") -> str:
+    """SQL for the label of the country whose code the SQL expression ``code`` gives."""
     entries = ", ".join(quoted(entry) for entry in labels.items())
-    return F.expr(f"coalesce(try_element_at(map({entries}), {code}), '{UNKNOWN}')")
+    return f"coalesce(try_element_at(map({entries}), {code}), '{UNKNOWN}')"

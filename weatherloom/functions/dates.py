@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 
 # A first and a last day, both included.
 Span = tuple[date, date]
+# Some days. None stands for the rows that have no date.
+Days = Collection[date | None]
 
 # The five whole years that reports and normals cover unless told otherwise.
 STUDY_YEARS = (2020, 2024)
 STUDY_SPAN = (date(STUDY_YEARS[0], 1, 1), date(STUDY_YEARS[1], 12, 31))
 
 _EPOCH = date(1970, 1, 1)
+# Spark moves these ten days when it pushes a filter down to Parquet.
+_REFORM = (date(1582, 10, 5), date(1582, 10, 14))
 
 # Integer arithmetic is several times faster than a pattern-based parser, and never raises.
 _REAL_DATE = """
@@ -54,16 +58,26 @@ def is_between(start: date, end: date, column: str = "measurement_date") -> Colu
     return F.expr(f"{column} BETWEEN DATE '{start}' AND DATE '{end}'")
 
 
-def is_on(days: Iterable[date], column: str = "measurement_date") -> Column:
-    """True if the date is one of ``days``; never null."""
-    # Compared as numbers, because Spark moves dates of 5 to 14 October 1582 when it pushes them down to Parquet.
-    listed = ", ".join(str((day - _EPOCH).days) for day in sorted(days))
-    return F.expr(f"{column} IS NOT NULL AND unix_date({column}) IN ({listed})" if listed else "false")
+def is_on(days: Days, column: str = "measurement_date") -> Column:
+    """True if the date is one of ``days``; never null. Parquet can skip what lies outside their range."""
+    undated = F.isnull(column) if None in days else F.lit(False)
+    if not (dated := sorted(filter(None, days))):
+        return undated
+    first = date.min if _REFORM[0] <= dated[0] <= _REFORM[1] else dated[0]
+    last = date.max if _REFORM[0] <= dated[-1] <= _REFORM[1] else dated[-1]
+    listed = ", ".join(str((day - _EPOCH).days) for day in dated)
+    in_range = F.isnotnull(column) & is_between(first, last, column)
+    return undated | (in_range & F.expr(f"unix_date({column}) IN ({listed})"))
 
 
-def distinct_days(rows: DataFrame) -> list[date]:
-    """The days that ``rows`` are dated on. The calendar bounds their number, however many rows there are."""
-    return sorted(day for (day,) in rows.select("measurement_date").dropna().distinct().collect())
+def distinct_days(rows: DataFrame, column: str = "measurement_date") -> list[date | None]:
+    """The days that ``rows`` are dated on, in order. The calendar bounds their number, however many rows there are."""
+    return sorted((day for (day,) in rows.select(column).distinct().collect()), key=lambda day: day or date.min)
+
+
+def days_between(start: date, end: date) -> list[date]:
+    """Every day from ``start`` to ``end``, both included."""
+    return list(map(date.fromordinal, range(start.toordinal(), end.toordinal() + 1)))
 
 
 def year_span(year: int) -> Span:

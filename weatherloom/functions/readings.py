@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from weatherloom.functions.text import is_blank, quoted
+from weatherloom.functions.text import blank_sql, is_blank, quoted
 
 # The main elements and their standard units.
 UNITS = {"TMAX": "celsius", "TMIN": "celsius", "PRCP": "mm", "SNOW": "mm", "SNWD": "mm"}
@@ -18,6 +18,13 @@ UNKNOWN_ELEVATION = -999.9
 MAIN_ELEMENTS = tuple(UNITS)
 TEMPERATURES = ("TMAX", "TMIN")
 
+HAS_VALUE_SQL = f"data_value IS NOT NULL AND data_value != {MISSING_VALUE}"
+# A reading of a main element that has a value and passed the quality checks.
+IS_CLEAN_SQL = f"element IN ({quoted(MAIN_ELEMENTS)}) AND {HAS_VALUE_SQL} AND {blank_sql('q_flag')}"
+# A reading in degrees Celsius or millimetres, and that unit; null for anything but a main element.
+STANDARD_VALUE_SQL = f"data_value / if(element IN ({quoted(REPORTED_IN_TENTHS)}), 10, 1)"
+UNIT_SQL = "CASE element " + " ".join(f"WHEN '{element}' THEN '{unit}'" for element, unit in UNITS.items()) + " END"
+
 
 def is_element(*elements: str) -> Column:
     """True if ``element`` is exactly one of ``elements``; null if it is null."""
@@ -31,23 +38,7 @@ def is_flagged() -> Column:
 
 def has_value() -> Column:
     """True for a reading whose value is neither null nor the mark for a missing one."""
-    return F.expr(f"data_value IS NOT NULL AND data_value != {MISSING_VALUE}")
-
-
-def is_clean() -> Column:
-    """True for a reading of a main element that has a value and passed the quality checks."""
-    return is_element(*MAIN_ELEMENTS) & has_value() & is_blank("q_flag")
-
-
-def standard_value() -> Column:
-    """``data_value`` in degrees Celsius or millimetres."""
-    return F.expr(f"data_value / if(element IN ({quoted(REPORTED_IN_TENTHS)}), 10, 1) AS measurement_value")
-
-
-def unit() -> Column:
-    """The standard unit of ``element``; null for anything but a main element."""
-    cases = " ".join(f"WHEN '{element}' THEN '{name}'" for element, name in UNITS.items())
-    return F.expr(f"CASE element {cases} END AS unit")
+    return F.expr(HAS_VALUE_SQL)
 
 
 def tenths(value: str) -> Column:

@@ -18,8 +18,13 @@ def strip(text: Column | str) -> Column:
 
 def is_blank(column: str) -> Column:
     """True for null, empty or all-white-space text; never null."""
+    return F.expr(blank_sql(column))
+
+
+def blank_sql(column: str) -> str:
+    """``is_blank`` as SQL."""
     # All white space sorts before '!', so one comparison settles ordinary text without trimming it.
-    return F.expr(f"{column} IS NULL OR ({column} < '!' AND btrim({column}, '{WHITE_SPACE}') = '')")
+    return f"({column} IS NULL OR ({column} < '!' AND btrim({column}, '{WHITE_SPACE}') = ''))"
 
 
 def matches(column: str, pattern: str) -> Column:

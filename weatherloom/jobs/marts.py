@@ -7,15 +7,19 @@ current, and if not, which days have changed.
 from __future__ import annotations
 
 import logging
+import zlib
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from weatherloom.dataset import Dataset
-from weatherloom.operators import staging
-from weatherloom.operators.data_tests import MODEL_TESTS, run_suite
-from weatherloom.sizes import fits_broadcast, is_large
+from weatherloom.functions.dates import distinct_days
+from weatherloom.operators import gridding, staging
+from weatherloom.operators.changes import relisted_stations
+from weatherloom.operators.data_tests import MODEL_TESTS, count_offences, judge
+from weatherloom.session import materialize
+from weatherloom.sources.layout import Grain
 from weatherloom.sources.table import Table
 from weatherloom.sources.warehouse import Warehouse
 
@@ -36,15 +40,9 @@ class DataTestRun:
 
 
 def build_fact(warehouse: Warehouse) -> Table:
-    """Offer the two staging views, and replace the fact table by their join.
-
-    While the station list can be broadcast the readings stay in their periods, and nothing is shuffled.
-    """
-    data, table = Dataset(warehouse), warehouse.fact
-    sources = _fact_sources(warehouse)
-    readings, stations = data.view("staged_measurements"), data.view("staged_stations")
-    in_periods = fits_broadcast(stations) and (sources["measurements"] > 0 or not is_large(readings))
-    table.replace(staging.fact_rows(readings, stations), marks=sources, gather=not in_periods)
+    """Offer the two staging views, and replace the fact table by their join."""
+    data, table, sources = Dataset(warehouse), warehouse.fact, _fact_sources(warehouse)
+    table.replace(staging.fact_rows(data.view("staged_measurements"), data.view("staged_stations")), marks=sources)
     return table
 
 
@@ -60,21 +58,29 @@ def build_summary(warehouse: Warehouse) -> Table:
     return table
 
 
-def refresh_fact(warehouse: Warehouse) -> Table:
-    """Bring the fact table up to date, redoing only the days whose measurements have changed.
+def build_grid(warehouse: Warehouse) -> Table:
+    """Replace the daily weather grid."""
+    data, table = Dataset(warehouse).only(*gridding.ELEMENTS), warehouse.grid
+    table.replace(gridding.interpolate(data.station_days, data.positions))
+    return table
 
-    A new station list can change any day, so it causes a full build.
-    """
+
+def refresh_fact(warehouse: Warehouse) -> Table:
+    """Bring the fact table up to date, redoing only the days with changed measurements or relisted stations."""
     measurements, table = warehouse.measurements, warehouse.fact
     sources = _fact_sources(warehouse, measurements)
-    same_stations = table.marks.get("stations") == sources["stations"]
-    days = _changed_days(measurements, table.marks.get("measurements")) if same_stations else None
+    days = _changed_days(measurements, table.marks.get("measurements"))
     if days is None:
         return build_fact(warehouse)
-    if days:
-        staged = staging.stage_measurements(measurements.read_days(days))
-        rows = staging.fact_rows(staged, staging.stage_stations(warehouse.raw_stations()))
-        table.replace_days(days, rows, marks=sources)
+    if table.marks == sources:
+        return table
+    stations = staging.stage_stations(warehouse.raw_stations(sources["stations"]))
+    if table.marks["stations"] != sources["stations"]:
+        before = staging.stage_stations(warehouse.raw_stations(table.marks["stations"]))
+        relisted = materialize(relisted_stations(before, stations), "relisted-stations")
+        days.update(distinct_days(staging.with_listings(staging.stage_measurements(measurements.read()), relisted)))
+    staged = staging.stage_measurements(measurements.read_days(days))
+    table.replace_days(days, staging.fact_rows(staged, stations), marks=sources)
     return table
 
 
@@ -89,14 +95,27 @@ def refresh_summary(warehouse: Warehouse) -> Table:
     return table
 
 
+def refresh_station_totals(warehouse: Warehouse) -> Table:
+    """Bring the stations' monthly totals up to date, redoing only the months whose fact rows have changed."""
+    fact, table = warehouse.fact, warehouse.station_totals
+    days, marks = _changed_days(fact, table.marks.get("fact")), {"fact": fact.version}
+    if days is None:
+        table.replace(staging.monthly_station_totals(Dataset(warehouse).fact), marks=marks)
+    elif days:
+        months = {day and Grain.MONTH.start_of(day) for day in days}
+        days.update(day for month in months if month for day in Grain.MONTH.days_from(month))
+        table.replace_days(months, staging.monthly_station_totals(fact.read_days(days)), marks=marks)
+    return table
+
+
 def run_data_tests(warehouse: Warehouse) -> DataTestRun:
     """Run every declared test on the staging views and the fact table, and keep the results.
 
     A failing test neither raises nor removes rows; the caller decides what it means.
     """
-    data, table = Dataset(warehouse), warehouse.test_results
-    models = {"measurements": data.staged_measurements, "stations": data.staged_stations, "fact": data.fact}
-    table.replace(run_suite(models, MODEL_TESTS), gather=False)
+    stations = count_offences({"stations": Dataset(warehouse).staged_stations}, MODEL_TESTS)
+    table, readings = warehouse.test_results, _offences_of_readings(warehouse).select(*stations.columns)
+    table.replace(judge(stations.union(readings), MODEL_TESTS), gather=False)
     results = table.read()
     errors = sorted(f"{row.model}.{row.column_name}: {row.test}" for row in results.where("status = 'error'").collect())
     for error in errors:
@@ -104,10 +123,31 @@ def run_data_tests(warehouse: Warehouse) -> DataTestRun:
     return DataTestRun(results, errors)
 
 
+def _offences_of_readings(warehouse: Warehouse) -> DataFrame:
+    """The offences of the staged and the fact rows. They are stored by day, so only changed days are read."""
+    measurements, fact, table = warehouse.measurements, warehouse.fact, warehouse.table("marts/test_offences")
+    if not (measurements.version and fact.version):
+        data = Dataset(warehouse)
+        return count_offences({"measurements": data.staged_measurements, "fact": data.fact}, MODEL_TESTS)
+
+    def by_day(measurement_rows: DataFrame, fact_rows: DataFrame) -> DataFrame:
+        models = {"measurements": staging.stage_measurements(measurement_rows), "fact": fact_rows}
+        return count_offences(models, MODEL_TESTS, "measurement_date")
+
+    marks = {"measurements": measurements.version, "fact": fact.version, "tests": zlib.crc32(str(MODEL_TESTS).encode())}
+    tested = table.marks
+    changed = [_changed_days(measurements, tested.get("measurements")), _changed_days(fact, tested.get("fact"))]
+    if None in changed or tested["tests"] != marks["tests"]:
+        table.replace(by_day(measurements.read(), fact.read()), marks=marks)
+    elif days := set.union(*changed):
+        table.replace_days(days, by_day(measurements.read_days(days), fact.read_days(days)), marks=marks)
+    return table.read()
+
+
 def _fact_sources(warehouse: Warehouse, measurements: Table | None = None) -> dict[str, int]:
     return {"measurements": (measurements or warehouse.measurements).version, "stations": warehouse.stations.version}
 
 
-def _changed_days(source: Table, version_used: int | None) -> set[date] | None:
+def _changed_days(source: Table, version_used: int | None) -> set[date | None] | None:
     """None unless the target was built from a stored version of ``source`` and only some days have changed since."""
     return source.days_changed_since(version_used) if version_used else None

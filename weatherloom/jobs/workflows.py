@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from weatherloom.dataset import Dataset
 from weatherloom.jobs import load, marts
-from weatherloom.jobs.ingest import DEFAULT_YEARS, ingest, land_stations
+from weatherloom.jobs.ingest import DEFAULT_YEARS, ingest, land_stations, merge_station_list
+from weatherloom.operators.changes import station_effects
+from weatherloom.operators.staging import stage_stations
 from weatherloom.session import side_by_side
 from weatherloom.sources.downloads import Downloads
 from weatherloom.sources.warehouse import LAYOUTS, Warehouse
@@ -26,11 +30,11 @@ def files_to_dashboard(
 ) -> marts.DataTestRun:
     """Land the downloads, then build the measurements, the fact table, the test results and the summary.
 
-    Files that are landed and tables that are current are not done again. ``years=None`` takes every downloaded year.
+    Files that are landed and days that are current are not done again, and no merged or streamed row
+    is lost. ``years=None`` takes every downloaded year.
     """
     ingest(warehouse, downloads, years, force, header)
-    if load.is_behind_lake(warehouse):
-        load.rebuild_measurements(warehouse)
+    load.catch_up_with_lake(warehouse)
     return publish(warehouse)
 
 
@@ -54,19 +58,27 @@ def backfill_run(
 
 
 def apply_corrections(warehouse: Warehouse, delivery: DataFrame) -> list[date]:
-    """Merge a delivery and redo its days, which are returned, in the fact table and the summary."""
+    """Merge a delivery and redo its days, which are returned, in the fact table and the totals made from it."""
     days = load.merge_corrections(warehouse, delivery)
-    marts.refresh_fact(warehouse)
-    marts.refresh_summary(warehouse)
+    _refresh_marts(warehouse)
     return days
 
 
+def apply_station_list(warehouse: Warehouse, downloads: Downloads) -> DataFrame:
+    """Carry a newer station list through to the dashboard, and return the stations whose fact rows changed."""
+    before = stage_stations(warehouse.raw_stations(warehouse.fact.marks.get("stations")))
+    merge_station_list(warehouse, downloads)
+    _refresh_marts(warehouse)
+    data = Dataset(warehouse)
+    return station_effects(data.staged_measurements, before, data.staged_stations)
+
+
 def publish(warehouse: Warehouse) -> marts.DataTestRun:
-    """Bring the fact table up to date, then test it and summarise it."""
+    """Bring the fact table up to date, then test it and total it by country and by station."""
     marts.refresh_fact(warehouse)
-    tests, _ = side_by_side(
-        warehouse.spark, lambda: marts.run_data_tests(warehouse), lambda: marts.refresh_summary(warehouse)
-    )
+    steps = (marts.run_data_tests, marts.refresh_summary, marts.refresh_station_totals)
+    tests, *_ = side_by_side(warehouse.spark, *(partial(step, warehouse) for step in steps))
+    warehouse.republish()
     return tests
 
 
@@ -81,3 +93,11 @@ def compact(warehouse: Warehouse) -> list[str]:
         table.compact()
         unused += table.unused_folders()
     return unused
+
+
+def _refresh_marts(warehouse: Warehouse) -> None:
+    marts.refresh_fact(warehouse)
+    marts.refresh_summary(warehouse)
+    if warehouse.station_totals.version:
+        marts.refresh_station_totals(warehouse)
+    warehouse.republish()

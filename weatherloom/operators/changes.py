@@ -7,9 +7,15 @@ from pyspark.sql import functions as F
 
 from weatherloom.functions.countries import country_code
 from weatherloom.functions.readings import is_flagged
+from weatherloom.operators.joins import join_lookup
 from weatherloom.operators.ranking import first_row
+from weatherloom.operators.staging import listings
 from weatherloom.schemas import READING_KEY
 
+# A reading floods a batch if it has this many rows and is among the commonest few.
+FLOOD_ROWS = 10_000
+_COMMONEST = 1_000
+
 _STATION_NUMBERS = ("latitude", "longitude", "elevation_m")
 _STATION_DETAILS = (*_STATION_NUMBERS, "station_name")
 
@@ -24,25 +30,38 @@ def latest_deliveries(updates: DataFrame) -> DataFrame:
     return first_row(updates, READING_KEY, latest_first())
 
 
-def without_loaded_keys(batch: DataFrame, loaded: DataFrame) -> DataFrame:
+def without_loaded_keys(batch: DataFrame, loaded: DataFrame, may_flood: bool = True) -> DataFrame:
     """The batch's rows whose station, day and element are not loaded. Null elements equal each other.
 
-    Loaded keys are made distinct, so only the batch can be skewed, and that side Spark can split.
+    Each side is shuffled once at most, the loaded keys after their repeats have gone on the map side. The
+    rows of a reading that floods the batch aren't shuffled: a sketch finds those readings, and which of
+    them are loaded is broadcast. A batch with one row per reading can do without that look.
     """
-    keys = loaded.selectExpr(*(f"{name} AS loaded_{name}" for name in READING_KEY)).distinct()
-    same_key = "station_id = loaded_station_id AND measurement_date = loaded_measurement_date"
-    return batch.join(keys, F.expr(f"{same_key} AND element <=> loaded_element"), "left_anti")
+    key = F.xxhash64(*READING_KEY)
+    floods = _floods(batch.select(key.alias("key"))) if may_flood else []
+    if not floods:
+        return _anti_join(batch, _distinct_keys(loaded))
+    calm = _anti_join(batch.where(~key.isin(floods)), _distinct_keys(loaded))
+    flooded = F.broadcast(_distinct_keys(loaded.where(key.isin(floods))))
+    return calm.union(_anti_join(batch.where(key.isin(floods)), flooded))
 
 
-def upsert_latest(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """``stored`` with all the rows of each delivered reading replaced by its latest delivery.
+def upsert_latest(stored: DataFrame, winners: DataFrame) -> DataFrame:
+    """``stored`` with all the rows of each reading of ``winners``, which has one row for each, replaced by that row.
 
-    Stored rows that came from a delivery compete with the new ones, so the outcome is the same
-    however the updates are batched, ordered or repeated.
+    A stored row that came from a later delivery stays instead, so the outcome is the same however the
+    deliveries are batched, ordered or repeated.
     """
-    stored = stored.selectExpr(*updates.columns)
-    winners = latest_deliveries(updates.union(stored.where("update_id IS NOT NULL")))
-    return without_loaded_keys(stored.where("update_id IS NULL"), updates).union(winners)
+    stored = stored.selectExpr(*winners.columns)
+    delivered = latest_deliveries(winners.union(stored.where("update_id IS NOT NULL")))
+    return without_readings(stored.where("update_id IS NULL"), winners).unionByName(delivered)
+
+
+def without_readings(rows: DataFrame, readings: DataFrame) -> DataFrame:
+    """Those ``rows`` that are for none of the far fewer ``readings``. A flooded reading is spread over many tasks."""
+    keys = readings.select(*READING_KEY, F.lit(True).alias("is_replaced"))
+    marked = join_lookup(rows, keys, READING_KEY, spread_by=["data_value", "obs_time"], how="left")
+    return marked.where("is_replaced IS NULL").selectExpr(*rows.columns)
 
 
 def merge_stations(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -61,6 +80,38 @@ def merge_stations(old: DataFrame, new: DataFrame) -> DataFrame:
     return both.select("station_id", country_code(), *details, status.alias("status"))
 
 
+def relisted_stations(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each ``station_id`` whose rows differ between two station lists, in number or in any column."""
+    signed = before.withColumn("sign", F.lit(-1)).union(after.withColumn("sign", F.lit(1)))
+    balance = signed.groupBy(*before.columns).agg(F.sum("sign").alias("balance"))
+    return balance.where("balance != 0").select("station_id").distinct()
+
+
+def station_effects(staged_measurements: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """The stations whose fact rows change when the staged list ``before`` gives way to a merged one, ``after``.
+
+    A station has 'entered', has 'left' or is 'restated'. It comes with its number of fact rows before and
+    after, and with its new details. A NaN that became null is no change.
+    """
+    numbers = {name: F.expr(f"nanvl({name}, NULL)") for name in _STATION_NUMBERS}
+    readings = staged_measurements.groupBy("station_id").agg(F.count("*").alias("readings"))
+    return (
+        relisted_stations(before.withColumns(numbers), after.withColumns(numbers))
+        .join(readings, "station_id")
+        .join(listings(before), "station_id", "left")
+        .join(after, "station_id", "left")
+        .selectExpr(
+            "station_id",
+            "CASE WHEN listings IS NULL THEN 'entered' WHEN station_name IS NULL THEN 'left' ELSE 'restated' END"
+            " AS change_type",
+            "readings * coalesce(listings, 0) AS rows_before",
+            "if(station_name IS NULL, 0, readings) AS rows_after",
+            "station_name",
+            *_STATION_NUMBERS,
+        )
+    )
+
+
 def republication_diff(old: DataFrame, new: DataFrame) -> DataFrame:
     """The readings that a republished yearly file adds, removes or changes.
 
@@ -92,6 +143,26 @@ def republication_diff(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def _floods(keys: DataFrame) -> list[int]:
+    commonest = keys.selectExpr(f"approx_top_k(key, {_COMMONEST}, {8 * _COMMONEST}) AS top").selectExpr("inline(top)")
+    return [row.item for row in commonest.where(F.col("count") >= FLOOD_ROWS).collect()]
+
+
+def _element_key() -> Column:
+    """Never null, so that a join can use the partitioning by which the keys were made distinct."""
+    return F.expr("coalesce(concat('=', element), '')")
+
+
+def _distinct_keys(loaded: DataFrame) -> DataFrame:
+    keys = loaded.select("station_id", "measurement_date", _element_key())
+    return keys.toDF("loaded_station", "loaded_date", "loaded_element").distinct()
+
+
+def _anti_join(batch: DataFrame, keys: DataFrame) -> DataFrame:
+    same_day = F.expr("station_id = loaded_station AND measurement_date = loaded_date")
+    return batch.join(keys, same_day & (_element_key() == F.col("loaded_element")), "left_anti")
+
+
 def _one_per_station(stations: DataFrame, name: str) -> DataFrame:
     numbers = (f"nanvl({number}, NULL) AS {number}" for number in _STATION_NUMBERS)
     order = [F.asc_nulls_last(column) for column in _STATION_DETAILS]

@@ -20,6 +20,9 @@ from weatherloom.schemas import READING_KEY
 # An unexpected value is worth a warning; the other failures are errors.
 SEVERITY = {"not_null": "error", "unique": "error", "accepted_values": "warn"}
 
+_OFFENCE = ("source", "test", "column_name", "value")
+_OFFENDS = "test != 'unique' OR row_count > 1"
+
 
 @dataclass(frozen=True)
 class Expectations:
@@ -57,36 +60,38 @@ SOURCE_TESTS = {
 }
 
 
-def offending_values(tables: Mapping[str, DataFrame], suite: Mapping[str, Expectations]) -> DataFrame:
-    """One row per ``source``, test, column and offending value, with the rows that have it.
+def count_offences(tables: Mapping[str, DataFrame], suite: Mapping[str, Expectations], *by: str) -> DataFrame:
+    """The rows per ``source``, test, column, offending value and ``by``. Counts of parts of a table add up.
 
-    All of a table's tests that judge single rows share one scan, and only offences are shuffled.
+    All of a table's tests that judge single rows share one scan, and only offences are shuffled. A value
+    that must be unique is always counted, as it may recur in another part.
     """
     offences = [
         found.select(F.lit(name).alias("source"), "*")
-        for name, tests in suite.items()
-        for found in _candidates(tables[name], tests)
+        for name, rows in tables.items()
+        for found in _candidates(rows, suite[name], by)
     ]
-    return (
-        reduce(DataFrame.union, offences)
-        .groupBy("source", "test", "column_name", "value")
-        .agg(F.count("*").alias("row_count"))
-        .where("test != 'unique' OR row_count > 1")
-    )
+    return reduce(DataFrame.union, offences).groupBy(*_OFFENCE, *by).agg(F.count("*").alias("row_count"))
+
+
+def offending_values(tables: Mapping[str, DataFrame], suite: Mapping[str, Expectations]) -> DataFrame:
+    """One row per ``source``, test, column and offending value, with the rows that have it."""
+    return count_offences(tables, suite).where(_OFFENDS)
 
 
-def run_suite(tables: Mapping[str, DataFrame], suite: Mapping[str, Expectations]) -> DataFrame:
-    """One row per declared test, with its ``failures`` and a ``status`` of 'pass', 'warn' or 'error'.
+def judge(counts: DataFrame, suite: Mapping[str, Expectations]) -> DataFrame:
+    """From ``count_offences``, each declared test's ``failures`` and a ``status`` of 'pass', 'warn' or 'error'.
 
     Failures are rows for ``not_null``, and distinct offending values for the other tests.
     """
+    totals = counts.groupBy(*_OFFENCE).agg(F.sum("row_count").alias("row_count"))
     declared = ", ".join(
         f"({quoted([model, column, test])}, 0L)"
         for model, tests in suite.items()
         for test in SEVERITY
         for column in getattr(tests, test)
     )
-    found = offending_values(tables, suite).selectExpr(
+    found = totals.where(_OFFENDS).selectExpr(
         "source AS model", "column_name", "test", "if(test = 'not_null', row_count, 1) AS failures"
     )
     severity = F.expr(f"map({quoted(chain(*SEVERITY.items()))})[test] AS severity")
@@ -114,16 +119,16 @@ def grain_violations(staged_measurements: DataFrame, staged_stations: DataFrame)
     )
 
 
-def _candidates(rows: DataFrame, tests: Expectations) -> Iterator[DataFrame]:
+def _candidates(rows: DataFrame, tests: Expectations, by: tuple[str, ...]) -> Iterator[DataFrame]:
     """``test``, ``column_name`` and ``value`` of each failing row, and of each value that must be unique."""
     checks = [("not_null", name, F.isnull(name)) for name in tests.not_null]
     checks += [("accepted_values", name, ~F.col(name).isin(*values)) for name, values in tests.accepted_values.items()]
     if checks:
         failing = rows.where(reduce(or_, (fails for _, _, fails in checks)))
         offences = F.array(*(F.when(fails, _offence(test, name)) for test, name, fails in checks))
-        yield failing.select(F.inline(offences)).where("test IS NOT NULL")
+        yield failing.select(F.inline(offences), *by).where("test IS NOT NULL")
     for name in tests.unique:
-        yield rows.where(F.isnotnull(name)).select(F.inline(F.array(_offence("unique", name))))
+        yield rows.where(F.isnotnull(name)).select(F.inline(F.array(_offence("unique", name))), *by)
 
 
 def _offence(test: str, column: str) -> Column:

@@ -7,9 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weatherloom.sizes import fits_broadcast, scanned_bytes
-
-MAX_SALTS = 64
+from weatherloom.sizes import estimated_bytes, fits_broadcast
 
 
 def join_lookup(
@@ -19,13 +17,13 @@ def join_lookup(
 
     A lookup that is small enough is broadcast. Otherwise each key is salted by a hash of the
     ``spread_by`` columns, which is the same when a task is retried and lets filters pass. There
-    are as many salts as keep the lookup's copies to half the size of the rows. Nothing after the
-    join can reuse the salted partitioning, so adaptive execution is always free to split a
-    partition that is still too large, such as one of identical copies.
+    is a salt for every shuffle partition, as far as the lookup's copies stay within half the size of
+    the rows. Nothing after the join can reuse the salted partitioning, so adaptive execution is always
+    free to split a partition that is still too large, such as one of identical copies.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
-    salts = min(MAX_SALTS, max(2, scanned_bytes(rows) // (2 * scanned_bytes(lookup) + 1)))
+    salts = min(_shuffle_partitions(rows), max(2, estimated_bytes(rows) // (2 * estimated_bytes(lookup) + 1)))
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(salts)))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
@@ -37,4 +35,8 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     Adaptive execution sizes tasks by their input, so it would pack such rows into far too few. It
     leaves a stated number of partitions alone.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(_shuffle_partitions(rows), *keys)
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -2,19 +2,67 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weatherloom.functions import countries, readings
 from weatherloom.functions.dates import with_real_date
-from weatherloom.functions.text import is_blank
+from weatherloom.functions.text import blank_sql
 from weatherloom.operators.joins import join_lookup
-from weatherloom.schemas import DELIVERY, FACT, MEASUREMENTS, SUMMARY, SUMMARY_KEY
+from weatherloom.schemas import DELIVERY, FACT, MEASUREMENTS, MONTH, SUMMARY, SUMMARY_KEY
 
 # What spreads one station's readings over many tasks when the station list is too big to broadcast.
 _SPREAD = ("measurement_date", "measurement_value")
 
 
+@dataclass(frozen=True)
+class View:
+    """A filter and a projection in SQL, so that DataFrames and published views share one definition."""
+
+    condition: str
+    columns: tuple[str, ...]
+
+    def of(self, rows: DataFrame, *extra: str) -> DataFrame:
+        """The view of ``rows``, and any ``extra`` columns."""
+        return rows.where(self.condition).selectExpr(*self.columns, *extra)
+
+    def select_statement(self, source: str) -> str:
+        """A query for the view of the table named ``source``."""
+        return f"SELECT {', '.join(self.columns)} FROM {source} WHERE {self.condition}"
+
+
+STAGED_MEASUREMENTS = View(
+    readings.IS_CLEAN_SQL,
+    (
+        "country_code",
+        "station_id",
+        "measurement_date",
+        "element",
+        f"{readings.STANDARD_VALUE_SQL} AS measurement_value",
+        f"{readings.UNIT_SQL} AS unit",
+        "year(measurement_date) AS measurement_year",
+        "month(measurement_date) AS measurement_month",
+    ),
+)
+
+STAGED_STATIONS = View(
+    "latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180"
+    f" AND {countries.IS_KEPT_SQL} AND NOT {blank_sql('station_name')}",
+    (
+        "station_id",
+        "country_code",
+        f"{countries.label_sql(countries.NAME_BY_CODE)} AS country_name",
+        f"{countries.label_sql(countries.CONTINENT_BY_CODE)} AS continent",
+        "latitude",
+        "longitude",
+        "elevation_m",
+        "station_name",
+    ),
+)
+
+
 def type_dates(observations: DataFrame) -> DataFrame:
     """The observations of kept countries with a typed date. Text that names no day moves to ``malformed_date``."""
     kept = observations.select("*", countries.country_code()).where(countries.is_kept())
@@ -36,32 +84,12 @@ def usable_updates(updates: DataFrame) -> DataFrame:
 
 def stage_measurements(measurements: DataFrame, *extra: str) -> DataFrame:
     """The clean readings of the main elements in standard units, and any ``extra`` columns."""
-    return measurements.where(readings.is_clean()).select(
-        "country_code",
-        "station_id",
-        "measurement_date",
-        "element",
-        readings.standard_value(),
-        readings.unit(),
-        F.expr("year(measurement_date) AS measurement_year"),
-        F.expr("month(measurement_date) AS measurement_month"),
-        *extra,
-    )
+    return STAGED_MEASUREMENTS.of(measurements, *extra)
 
 
 def stage_stations(stations: DataFrame) -> DataFrame:
     """The named stations of kept countries with valid coordinates, with country name and continent."""
-    located = stations.where("latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180")
-    return located.where(countries.is_kept() & ~is_blank("station_name")).select(
-        "station_id",
-        "country_code",
-        countries.country_name(),
-        countries.continent(),
-        "latitude",
-        "longitude",
-        "elevation_m",
-        "station_name",
-    )
+    return STAGED_STATIONS.of(stations)
 
 
 def fact_rows(staged_measurements: DataFrame, staged_stations: DataFrame) -> DataFrame:
@@ -104,6 +132,18 @@ def daily_summary_of_views(staged_measurements: DataFrame, staged_stations: Data
     return named.selectExpr(*SUMMARY.names)
 
 
+def monthly_station_totals(fact: DataFrame) -> DataFrame:
+    """Count, sum and the ``square_sum`` of the tenths per station, country, hemisphere, month and element."""
+    station = ("station_id", "country_code", "country_name", "continent", F.expr("latitude < 0 AS south"))
+    month = (F.trunc("measurement_date", "month").alias("month_start"), *MONTH.names)
+    tenths = readings.tenths("measurement_value")
+    return fact.groupBy(*station, *month, "element").agg(
+        F.count("*").alias("reading_count"),
+        readings.exact_sum("measurement_value").alias("value_sum"),
+        F.sum(tenths * tenths).alias("square_sum"),
+    )
+
+
 def _summarize(rows: DataFrame, keys: list[str], weight: str) -> DataFrame:
     return rows.groupBy(*keys).agg(
         F.expr(f"sum({weight}) AS reading_count"),

@@ -7,12 +7,23 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weatherloom.plans import climate, dashboard, estimates, landing, learning, loading, quality, stations, streams
+from weatherloom.plans import (
+    climate,
+    dashboard,
+    estimates,
+    landing,
+    learning,
+    loading,
+    quality,
+    stations,
+    streams,
+    upkeep,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 # Every public function of these modules is a query.
-MODULES = (dashboard, quality, stations, climate, estimates, learning, landing, loading, streams)
+MODULES = (dashboard, quality, stations, climate, estimates, learning, landing, loading, upkeep, streams)
 
 QUERIES: dict[str, Query] = {
     name: member

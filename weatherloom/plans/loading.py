@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from weatherloom.dataset import open_data
 from weatherloom.jobs import load, marts, workflows
 from weatherloom.operators.profiles import load_balance
-from weatherloom.plans.trials import landed_warehouse, loaded_warehouse
+from weatherloom.plans.trials import built_warehouse, landed_warehouse, loaded_warehouse
 from weatherloom.schemas import MEASUREMENTS
 from weatherloom.sources.downloads import LineTables
 from weatherloom.sources.inputs import Inputs
@@ -47,9 +47,7 @@ def merge_corrections(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_touched_days(spark: SparkSession, folder: str) -> DataFrame:
     """Carry the delivered rows through to a built dashboard, and return the summary of the days redone."""
-    warehouse = loaded_warehouse(spark, folder)
-    marts.build_fact(warehouse)
-    marts.build_summary(warehouse)
+    warehouse = built_warehouse(spark, folder)
     days = workflows.apply_corrections(warehouse, Inputs(spark, folder).read("observation_updates"))
     return warehouse.summary.read_days(days)
 

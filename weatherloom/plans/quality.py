@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from weatherloom.dataset import open_data
-from weatherloom.functions.dates import distinct_days, is_on
+from weatherloom.functions.dates import distinct_days
 from weatherloom.functions.readings import TEMPERATURES
 from weatherloom.operators import audits, data_tests, profiles, sensor_checks, staging
 from weatherloom.sources.inputs import Inputs
@@ -71,7 +71,7 @@ def correction_preview(spark: SparkSession, folder: str) -> DataFrame:
     """How many readings a merge of the deliveries would add, correct, withdraw or restore, without merging them."""
     data = open_data(spark, folder)
     updates = staging.usable_updates(Inputs(spark, folder).read("observation_updates"))
-    return audits.merge_outcomes(data.measurements.where(is_on(distinct_days(updates))), updates)
+    return audits.merge_outcomes(data.measurements_on(distinct_days(updates)), updates)
 
 
 def thin_days(spark: SparkSession, folder: str) -> DataFrame:

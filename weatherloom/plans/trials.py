@@ -4,25 +4,38 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from weatherloom.jobs import marts
 from weatherloom.jobs.load import rebuild_measurements
 from weatherloom.session import scratch_folder
 from weatherloom.sources.inputs import Inputs
+from weatherloom.sources.layout import Grain
 from weatherloom.sources.warehouse import Warehouse
 
+# A trial writes all of history and changes it once, so a partition a day would only multiply its files.
+TRIAL_GRAIN = Grain.MONTH
 
-def empty_warehouse(spark: SparkSession) -> Warehouse:
+
+def empty_warehouse(spark: SparkSession, grain: Grain = TRIAL_GRAIN) -> Warehouse:
     """A warehouse without any tables."""
-    return Warehouse(spark, scratch_folder(spark, "warehouse"))
+    return Warehouse(spark, scratch_folder(spark, "warehouse"), grain)
 
 
-def landed_warehouse(spark: SparkSession, folder: str) -> Warehouse:
+def landed_warehouse(spark: SparkSession, folder: str, grain: Grain = TRIAL_GRAIN) -> Warehouse:
     """A warehouse whose lake is whatever ``folder`` has of ``raw_observations`` and ``raw_stations``."""
     inputs = Inputs(spark, folder)
-    return empty_warehouse(spark).adopt(inputs.find("raw_observations"), inputs.find("raw_stations"))
+    return empty_warehouse(spark, grain).adopt(inputs.find("raw_observations"), inputs.find("raw_stations"))
 
 
-def loaded_warehouse(spark: SparkSession, folder: str) -> Warehouse:
+def loaded_warehouse(spark: SparkSession, folder: str, grain: Grain = TRIAL_GRAIN) -> Warehouse:
     """A warehouse whose lake is that of ``folder``, with the measurement table built."""
-    warehouse = landed_warehouse(spark, folder)
+    warehouse = landed_warehouse(spark, folder, grain)
     rebuild_measurements(warehouse)
     return warehouse
+
+
+def built_warehouse(spark: SparkSession, folder: str) -> Warehouse:
+    """A warehouse whose lake is that of ``folder``, with the measurement table, the fact table and the summary."""
+    warehouse = loaded_warehouse(spark, folder)
+    marts.build_fact(warehouse)
+    marts.build_summary(warehouse)
+    return warehouse

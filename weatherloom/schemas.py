@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 STRING = T.StringType()
+BOOLEAN = T.BooleanType()
 INT = T.IntegerType()
 BIGINT = T.LongType()
 DOUBLE = T.DoubleType()
@@ -65,13 +66,31 @@ SUMMARY_KEY = schema(country_code=STRING, country_name=STRING, continent=STRING,
 
 SUMMARY = schema(SUMMARY_KEY, reading_count=BIGINT, value_sum=DOUBLE, value_min=DOUBLE, value_max=DOUBLE)
 
+STATION_TOTALS_KEY = schema(
+    schema(station_id=STRING, country_code=STRING, country_name=STRING, continent=STRING), MONTH, element=STRING
+)
+
+STATION_TOTALS = schema(
+    STATION_TOTALS_KEY, reading_count=BIGINT, value_sum=DOUBLE, square_sum=DOUBLE, south=BOOLEAN, month_start=DATE
+)
+
+READING_VERSIONS = schema(MEASUREMENTS, DELIVERY, valid_from=DATE, valid_to=DATE)
+
+WEATHER_GRID = schema(
+    cell_lat=INT, cell_lon=INT, measurement_date=DATE, element=STRING, station_count=BIGINT, value_estimate=DOUBLE
+)
+
+TEST_OFFENCES = schema(
+    source=STRING, test=STRING, column_name=STRING, value=STRING, measurement_date=DATE, row_count=BIGINT
+)
+
 TEST_RESULTS = schema(model=STRING, column_name=STRING, test=STRING, severity=STRING, failures=BIGINT, status=STRING)
 
 STATION_DAY = schema(station_id=STRING, measurement_date=DATE)
 
 CLEAN_READING = schema(STATION_DAY, element=STRING, measurement_value=DOUBLE)
 
-LATEST_READINGS = schema(CLEAN_READING, DELIVERY, unit=STRING, country_code=STRING)
+LATEST_READINGS = schema(CLEAN_READING, DELIVERY, unit=STRING, station_bucket=INT)
 
 RECORDS = schema(station_id=STRING, element=STRING, measurement_month=INT, record_value=DOUBLE)
 

@@ -4,32 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-# From this size on an input is read by dozens of tasks, and a few stray files from each add up.
-LARGE_BYTES = 8 * 2**30
 
-# This many stations take about 100 MB on each executor.
-MAX_BROADCAST_ROWS = 500_000
-# Rows are counted if their estimated size is at most this many times the broadcast threshold.
-_WORTH_COUNTING = 6
-
-
-def scanned_bytes(rows: DataFrame) -> int:
-    """The size of everything that ``rows`` reads. Inputs of unknown size count as huge."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(leaves.apply(index).computeStats().sizeInBytes())) for index in range(leaves.size()))
-
-
-def is_large(rows: DataFrame) -> bool:
-    """Whether ``rows`` reads at least ``LARGE_BYTES``."""
-    return scanned_bytes(rows) >= LARGE_BYTES
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of the size of ``rows``. Inputs of unknown size count as huge."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` are small enough to be sent to every executor.
-
-    They are if the optimizer's estimate is within ``spark.sql.autoBroadcastJoinThreshold``. If it
-    is not far above, they are counted: that is quick, and may save the shuffle of a far larger table.
-    """
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return estimate <= threshold or (estimate <= _WORTH_COUNTING * threshold and rows.count() <= MAX_BROADCAST_ROWS)
+    """Whether that estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from weatherloom import schemas
 from weatherloom.sources.storage import Folder
+from weatherloom.sources.table import select_from_files
 
 SCHEMAS = {
     "raw_observations": schemas.RAW_OBSERVATIONS,
@@ -17,6 +18,8 @@ SCHEMAS = {
     "dashboard_filters": schemas.DASHBOARD_FILTERS,
 }
 
+_YEAR_IN_NAME = "int(left(_metadata.file_name, 4))"
+
 
 class Inputs:
     """A folder that holds some of the tables of ``SCHEMAS``, each as ``<table>.parquet``."""
@@ -49,5 +52,12 @@ def read_archive(spark: SparkSession, table: str, path: str) -> DataFrame:
     columns = SCHEMAS[table]
     rows = spark.read.schema(columns).parquet(path)
     if "file_year" in columns.names and Folder(spark, path).find_last("[0-9][0-9][0-9][0-9].parquet"):
-        rows = rows.withColumn("file_year", F.expr("coalesce(file_year, int(left(_metadata.file_name, 4)))"))
+        rows = rows.withColumn("file_year", F.expr(f"coalesce(file_year, {_YEAR_IN_NAME})"))
     return rows.selectExpr(*columns.names)
+
+
+def archive_statement(spark: SparkSession, table: str, path: str) -> str:
+    """``read_archive`` as a query that runs in any session."""
+    columns, present = SCHEMAS[table], spark.read.parquet(path).columns
+    missing = {name: _YEAR_IN_NAME if name == "file_year" else "NULL" for name in columns.names if name not in present}
+    return select_from_files(path, columns, missing)

@@ -9,16 +9,13 @@ from enum import StrEnum
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from weatherloom.functions.dates import days_between
+
 # The partition column of dated tables, which holds the first day of the period.
 PERIOD = "period"
 # The partition column that separates the rows that were set aside from the others.
 REJECTED = "rejected"
 
-# From this many bytes a day, a day fills files of its own.
-_DAY_GRAIN_BYTES = 32 * 2**20
-# Below this many, opening a year's twelve monthly files takes longer than reading them.
-_MONTH_GRAIN_BYTES = 16 * 2**10
-
 
 class Grain(StrEnum):
     """The length of the periods that a dated table is partitioned by."""
@@ -27,13 +24,6 @@ class Grain(StrEnum):
     MONTH = "month"
     YEAR = "year"
 
-    @classmethod
-    def for_volume(cls, bytes_per_day: float) -> Grain:
-        """The shortest period that still gives files of a useful size."""
-        if bytes_per_day >= _DAY_GRAIN_BYTES:
-            return cls.DAY
-        return cls.MONTH if bytes_per_day >= _MONTH_GRAIN_BYTES else cls.YEAR
-
     def start_of(self, day: date) -> date:
         """The first day of the period that holds ``day``."""
         if self is Grain.DAY:
@@ -42,8 +32,7 @@ class Grain(StrEnum):
 
     def days_from(self, start: date) -> list[date]:
         """All the days of the period that begins on ``start``."""
-        rest_of_year = map(date.fromordinal, range(start.toordinal(), date(start.year, 12, 31).toordinal() + 1))
-        return [day for day in rest_of_year if self.start_of(day) == start]
+        return [day for day in days_between(start, date(start.year, 12, 31)) if self.start_of(day) == start]
 
 
 @dataclass(frozen=True)
@@ -54,8 +43,8 @@ class Layout:
         columns: The declared schema.
         partition_by: A column each of whose values gets a folder.
         dated_by: Instead of that, a date column each of whose periods gets a folder.
-        grain: The length of those periods, if it doesn't depend on the table's size.
-        cluster_by: The order of rows within a file, which lets Parquet skip what a filter on them rules out.
+        grain: The length of those periods.
+        cluster_by: The order of a partition's rows, which lets Parquet skip what a filter on them rules out.
         optional: Columns that are stored as null when the written rows lack them.
         rejected_text: An extra column. Rows that have it are set aside by the same write, and hidden from readers.
     """
@@ -97,7 +86,12 @@ class Layout:
         return rows.selectExpr(*(f"{value} AS {name}" for name, value in columns.items()))
 
     def gather(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows together. Unlike repartition, rebalance splits a partition that is too big."""
+        """Bring together the rows that belong in one file. A partition that is too big for one task is split.
+
+        Clustered rows are dealt out by ranges, so the files of a partition don't overlap.
+        """
+        if self.cluster_by:
+            return rows.repartitionByRange(*self.levels, *self.cluster_by)
         return rows.hint("rebalance", self.partition) if self.partition else rows.hint("rebalance")
 
     def write(self, rows: DataFrame, path: str) -> None:

@@ -27,7 +27,7 @@ class Manifest:
     grain: str | None = None
     folders: list[str] = field(default_factory=list)
     marks: dict[str, object] = field(default_factory=dict)
-    changed_days: list[str] | None = None
+    changed_days: list[str | None] | None = None
 
     @classmethod
     def load(cls, folder: Folder, version: int | None = None) -> Manifest:
@@ -35,6 +35,13 @@ class Manifest:
         name = folder.find_last("*.json") if version is None else _file_name(version)
         return cls(**json.loads(folder.read_text(name))) if name else cls()
 
+    def newest(self, folder: Folder) -> Manifest:
+        """The newest version, sought from this one on, so the search doesn't grow with the table's age."""
+        version = self.version
+        while folder.has(_file_name(version + 1)):
+            version += 1
+        return self if version == self.version else Manifest.load(folder, version)
+
     def save(self, folder: Folder) -> None:
         """Publish this version, unless another job has taken its number."""
         try:

@@ -47,6 +47,10 @@ class Folder:
         """The bytes in a file, or in all of a folder's files."""
         return self._files.getContentSummary(self._child(name)).getLength()
 
+    def count_files(self, name: str) -> int:
+        """The number of Parquet files in a folder."""
+        return len(self._glob(f"{name}/*.parquet"))
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._child(name))

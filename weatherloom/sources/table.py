@@ -12,30 +12,29 @@ A stopped job therefore changes nothing, and a running reader keeps the version
 
 from __future__ import annotations
 
+import copy
 import threading
 import uuid
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Iterable, Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from weatherloom.functions.dates import is_between, is_on
+from weatherloom.functions.dates import Days, distinct_days, is_between, is_on
 from weatherloom.schemas import DATE, STRING, schema
-from weatherloom.sizes import scanned_bytes
 from weatherloom.sources.layout import PERIOD, REJECTED, Grain, Layout
 from weatherloom.sources.manifests import Manifest
 from weatherloom.sources.storage import Folder
 
 Marks = Mapping[str, object]
 
-# Compaction joins folders of less than this size.
-SMALL_FOLDER_BYTES = 256 * 2**20
-
-# Rows whose days aren't known are taken to cover this many when a grain is chosen for them.
-_USUAL_RECORD_DAYS = 5 * 365
+# Compaction makes files of up to this size.
+TARGET_FILE_BYTES = 256 * 2**20
 
+# A mark whose name starts so tells when the rows of a partition last changed.
+_CHANGED = "changed "
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -46,20 +45,40 @@ class RejectedRowsError(ValueError):
 class Table:
     """One table, as of the version that was current when it was opened or that it last wrote.
 
-    Unless a ``grain`` is given, a dated table's is chosen by size whenever it is written whole. A
-    ``strict`` table refuses a write that would set rows aside.
+    A dated table has the grain of its layout, unless another ``grain`` is given when it is written
+    whole; later changes keep it. A ``strict`` table refuses a write that would set rows aside.
+    ``on_commit`` is told of every change.
 
     Writes ``gather`` each partition's rows, which is a shuffle and keeps the files few. Rows that
     already come by partition can do without.
     """
 
-    def __init__(self, folder: Folder, layout: Layout, grain: Grain | None = None, strict: bool = False):
+    def __init__(
+        self,
+        folder: Folder,
+        layout: Layout,
+        grain: Grain | None = None,
+        strict: bool = False,
+        on_commit: Callable[[], object] | None = None,
+    ):
         self.spark, self.path, self.layout = folder.spark, folder.path, layout
         self._folder, self._versions = folder, folder / "_versions"
-        self._fixed_grain, self._strict = grain, strict
+        self._given_grain, self._strict, self._on_commit = grain, strict, on_commit
         self._committing = threading.Lock()
         self._manifest = Manifest.load(self._versions)
 
+    def reopened(self) -> Table:
+        """The same table at its newest version. Unlike opening it anew, this doesn't list its history."""
+        table = copy.copy(self)
+        table._manifest = self._manifest.newest(self._versions)
+        return table
+
+    def at(self, version: int) -> Table:
+        """The same table as it was at an earlier version, for reading."""
+        table = copy.copy(self)
+        table._manifest = Manifest.load(self._versions, version) if version else Manifest()
+        return table
+
     @property
     def version(self) -> int:
         """The number of writes so far."""
@@ -72,8 +91,8 @@ class Table:
 
     @property
     def grain(self) -> Grain | None:
-        """The length of a dated table's periods, once it has been written."""
-        return self._manifest.grain and Grain(self._manifest.grain)
+        """The length of a dated table's periods."""
+        return Grain(self._manifest.grain) if self._manifest.grain else self._given_grain or self.layout.grain
 
     @property
     def folders(self) -> list[str]:
@@ -84,14 +103,18 @@ class Table:
         """The partitions that hold rows, each with the number of writes that it is made of."""
         return Counter(_partition_of(name) for name in self.folders if not _is_rejected(name))
 
-    def days_changed_since(self, version: int) -> set[date] | None:
+    def partition_versions(self) -> dict[str, int]:
+        """For each value that the partition column has had, a number that rises whenever its rows change."""
+        return {name.removeprefix(_CHANGED): mark for name, mark in self.marks.items() if name.startswith(_CHANGED)}
+
+    def days_changed_since(self, version: int) -> set[date | None] | None:
         """The days whose rows may differ from those of an earlier version; None if any row may."""
-        changed: set[date] = set()
+        changed = set()
         for later in range(version + 1, self.version + 1):
             days = Manifest.load(self._versions, later).changed_days
             if days is None:
                 return None
-            changed.update(map(date.fromisoformat, days))
+            changed.update(day and date.fromisoformat(day) for day in days)
         return changed
 
     def unused_folders(self) -> list[str]:
@@ -107,7 +130,7 @@ class Table:
         """The rows with one of ``values`` in the partition column."""
         return self._read(self._folders_of(values))
 
-    def read_days(self, days: Collection[date]) -> DataFrame:
+    def read_days(self, days: Days) -> DataFrame:
         """The rows of some days. Other periods' folders are not even listed."""
         return self._read(self._folders_on(days)).where(is_on(days, self.layout.dated_by))
 
@@ -115,13 +138,30 @@ class Table:
         """The rows of a range of days, both ends included."""
         return self._read(self._folders_between(start, end)).where(is_between(start, end, self.layout.dated_by))
 
+    def select_statement(self) -> str:
+        """A query for this version's rows that names their folders, so that it runs in any session."""
+        folders = [name for name in self.folders if not _is_rejected(name)]
+        if not folders:
+            return _no_rows(self.layout.columns)
+        root, column = self._folder.resolve(), self.layout.partition_by
+        if not column:
+            return select_from_files(f"{root}/{{{','.join(folders)}}}", self.layout.columns)
+        return " UNION ALL ".join(
+            select_from_files(
+                f"{root}/{{{','.join(name for name in folders if _partition_of(name) == value)}}}",
+                self.layout.columns,
+                {column: f"'{value}'"},
+            )
+            for value in self.partitions()
+        )
+
     def read_rejected(self) -> DataFrame:
         """The rows that were set aside, with the text that caused it."""
         return self._read(self.folders, rejected=True)
 
     def replace(self, rows: DataFrame, *, marks: Marks | None = None, gather: bool = True) -> None:
         """Put ``rows`` in the place of the whole table."""
-        grain = self._choose_grain(rows)
+        grain = self._given_grain or self.grain
         self._commit(self._write(rows, grain, gather), self.folders, grain, marks)
 
     def replace_partitions(
@@ -134,53 +174,66 @@ class Table:
         written = self._write(rows, None, gather)
         if strays := set(map(_partition_of, written)).difference(map(str, values)):
             raise ValueError(f"Some rows for {self.path} lie in other partitions: {sorted(strays)}.")
-        self._commit(written, self._folders_of(values), None, marks())
+        self._commit(written, self._folders_of(values), None, {**marks(), **self._changed(values)})
 
-    def replace_days(self, days: Collection[date], rows: DataFrame, *, marks: Marks | None = None) -> None:
+    def replace_days(self, days: Days, rows: DataFrame, *, marks: Marks | None = None) -> None:
         """Make ``rows`` the only ones of some days. Periods without any of those days stay untouched."""
-        grain = self.grain or self._choose_grain(rows, len(days))
         replaced = self._folders_on(days)
-        written = self._rewrite(replaced, is_on(days, self.layout.dated_by), rows, grain) if days else []
-        self._commit(written, replaced, grain, marks, days)
+        written = self._rewrite(replaced, is_on(days, self.layout.dated_by), rows) if days else []
+        self._commit(written, replaced, self.grain, marks, days)
 
     def replace_between(self, start: date, end: date, rows: DataFrame, *, marks: Marks | None = None) -> None:
         """Make ``rows`` the only ones of a range of days. Periods outside it stay untouched."""
-        grain = self.grain or self._choose_grain(rows)
         replaced = self._folders_between(start, end)
-        written = self._rewrite(replaced, is_between(start, end, self.layout.dated_by), rows, grain)
-        self._commit(written, replaced, grain, marks)
+        written = self._rewrite(replaced, is_between(start, end, self.layout.dated_by), rows)
+        self._commit(written, replaced, self.grain, marks)
 
     def append(self, rows: DataFrame, *, marks: Marks | None = None, gather: bool = True) -> DataFrame:
         """Add ``rows``, and return them as stored."""
-        grain = self.grain or self._choose_grain(rows)
-        written = self._write(rows, grain, gather)
-        self._commit(written, [], grain, marks, _days_in(written, grain))
-        return self._read(written)
-
-    def compact(self, min_writes: int = 2, small_bytes: int = SMALL_FOLDER_BYTES) -> list[str]:
-        """Join a partition's small folders wherever it has ``min_writes`` or more, and name those partitions.
-
-        Large folders are left alone, so the work doesn't grow with the table.
+        written = self._write(rows, self.grain, gather)
+        added = self._read(written)
+        if self.layout.partition_by:
+            marks = {**(marks or {}), **self._changed(map(_partition_of, written))}
+        self._commit(written, [], self.grain, marks, self.grain and distinct_days(added, self.layout.dated_by))
+        return added
+
+    def compact(self, min_writes: int = 2, target_bytes: int = TARGET_FILE_BYTES, days: Days = ()) -> list[str]:
+        """Join the small folders of the partitions with ``min_writes`` or more, or with any of ``days``; name those.
+
+        They become one file, unless they exceed ``target_bytes`` together. A folder that is larger than
+        that on its own is left alone, so the work doesn't grow with the table.
         """
-
-        def piled_up(folders: list[str]) -> list[str]:
-            writes = Counter(map(_without_write, folders))
-            return [name for name in folders if writes[_without_write(name)] >= min_writes]
-
-        small = piled_up([name for name in piled_up(self.folders) if self._folder.size(name) < small_bytes])
-        if small:
-            rows = self._read(small)
-            if self.layout.rejected_text:
-                rows = rows.unionByName(self._read(small, rejected=True), allowMissingColumns=True)
-            self._commit(self._write(rows, self.grain), small, self.grain, changed_days=())
-        return sorted(set(map(_partition_of, small)))
+        writes, wanted = Counter(map(_without_write, self.folders)), set(self._folders_on(days))
+        small: dict[str, dict[str, int]] = defaultdict(dict)
+        for name in self.folders:
+            is_due = name in wanted or writes[_without_write(name)] >= min_writes
+            if is_due and (size := self._folder.size(name)) < target_bytes:
+                small[_without_write(name)][name] = size
+        piles = [
+            pile
+            for pile in small.values()
+            if len(pile) >= min_writes or (wanted & pile.keys() and sum(map(self._folder.count_files, pile)) > 1)
+        ]
+        if not piles:
+            return []
+        single = [name for pile in piles if sum(pile.values()) <= target_bytes for name in pile]
+        split = [name for pile in piles if sum(pile.values()) > target_bytes for name in pile]
+        written = self._write(self._read_all(split), self.grain) if split else []
+        if single:
+            rows = self.layout.conform(self._read_all(single), self.grain)
+            written += self._save(rows.repartition(*self.layout.levels or [1]))
+        self._commit(written, single + split, self.grain, changed_days=())
+        return sorted(set(map(_partition_of, single + split)))
+
+    def _changed(self, values: Iterable[object]) -> Marks:
+        return {f"{_CHANGED}{value}": self.version + 1 for value in values}
 
     def _folders_of(self, values: Iterable[object]) -> list[str]:
         wanted = set(map(str, values))
         return [name for name in self.folders if _partition_of(name) in wanted]
 
-    def _folders_on(self, days: Iterable[date]) -> list[str]:
-        return self._folders_of(map(self.grain.start_of, days)) if self.folders else []
+    def _folders_on(self, days: Days) -> list[str]:
+        return self._folders_of(self.grain.start_of(day) if day else _NULL_PARTITION for day in days)
 
     def _folders_between(self, start: date, end: date) -> list[str]:
         return [name for name in self.folders if str(self.grain.start_of(start)) <= _partition_of(name) <= str(end)]
@@ -203,26 +256,28 @@ class Table:
             return rows.withColumn(layout.dated_by, rows[PERIOD]).selectExpr(*columns.names)
         return reader.schema(columns).parquet(*paths)
 
-    def _choose_grain(self, rows: DataFrame, days: int = _USUAL_RECORD_DAYS) -> Grain | None:
-        if not self.layout.dated_by:
-            return None
-        return self._fixed_grain or Grain.for_volume(scanned_bytes(rows) / max(days, 1))
-
-    def _rewrite(self, folders: list[str], selected: Column, rows: DataFrame, grain: Grain) -> list[str]:
-        """Write the selected ``rows``, together with what ``folders`` hold outside the selection."""
-        return self._write(rows.where(selected), grain, copied=self._read(folders).where(~selected))
-
-    def _write(
-        self, rows: DataFrame, grain: Grain | None, gather: bool = True, copied: DataFrame | None = None
-    ) -> list[str]:
-        """Write to a new folder and list its partitions. ``copied`` rows come from the table, so need no shuffle."""
-        layout, name = self.layout, f"write=v{self.version + 1}-{uuid.uuid4().hex}"
-        rows = layout.conform(rows, grain)
-        if gather:
-            rows = layout.gather(rows)
-        if copied is not None:
-            rows = rows.union(layout.conform(copied, grain))
-        layout.write(rows, f"{self.path}/{name}")
+    def _read_all(self, folders: list[str]) -> DataFrame:
+        """The folders' rows together with those that were set aside."""
+        rows = self._read(folders)
+        if not self.layout.rejected_text:
+            return rows
+        return rows.unionByName(self._read(folders, rejected=True), allowMissingColumns=True)
+
+    def _rewrite(self, folders: list[str], selected: Column, rows: DataFrame) -> list[str]:
+        """Write the selected days' ``rows``, together with the other days of ``folders``."""
+        rows = rows.where(selected)
+        if folders and self.grain is not Grain.DAY:
+            rows = rows.unionByName(self._read(folders).where(~selected), allowMissingColumns=True)
+        return self._write(rows, self.grain)
+
+    def _write(self, rows: DataFrame, grain: Grain | None, gather: bool = True) -> list[str]:
+        rows = self.layout.conform(rows, grain)
+        return self._save(self.layout.gather(rows) if gather else rows)
+
+    def _save(self, conformed: DataFrame) -> list[str]:
+        """Write to a new folder and list its partitions."""
+        name = f"write=v{self.version + 1}-{uuid.uuid4().hex}"
+        self.layout.write(conformed, f"{self.path}/{name}")
         written = self._find(name)
         if self._strict and any(map(_is_rejected, written)):
             raise RejectedRowsError(f"Nothing was changed, because of the rejected rows in {self.path}/{name}.")
@@ -234,25 +289,37 @@ class Table:
         removed: Iterable[str],
         grain: Grain | None,
         marks: Marks | None = None,
-        changed_days: Iterable[date] | None = None,
+        changed_days: Days | None = None,
     ) -> None:
         with self._committing:
-            folders = sorted(set(self.folders).difference(removed).union(added))
+            days = None if changed_days is None else sorted((day and str(day) for day in changed_days), key=str)
             manifest = Manifest(
                 version=self.version + 1,
-                grain=grain if folders else None,
-                folders=folders,
+                grain=grain,
+                folders=sorted(set(self.folders).difference(removed).union(added)),
                 marks={**self.marks, **(marks or {})},
-                changed_days=None if changed_days is None else sorted(map(str, changed_days)),
+                changed_days=days,
             )
             manifest.save(self._versions)
             self._manifest = manifest
+            if self._on_commit:
+                self._on_commit()
 
 
 def empty_rows(spark: SparkSession, columns: StructType) -> DataFrame:
     """No rows, in a form that the optimizer recognises as empty."""
+    return spark.sql(_no_rows(columns))
+
+
+def select_from_files(path: str, columns: StructType, given: Mapping[str, str] | None = None) -> str:
+    """A query for ``columns`` of the Parquet files at a path or pattern. ``given`` are expressions for some of them."""
+    typed = (f"cast({(given or {}).get(f.name, f.name)} AS {f.dataType.simpleString()}) AS {f.name}" for f in columns)
+    return f"SELECT {', '.join(typed)} FROM parquet.`{path.replace('`', '``')}`"
+
+
+def _no_rows(columns: StructType) -> str:
     nulls = ", ".join(f"cast(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in columns)
-    return spark.sql(f"SELECT {nulls} LIMIT 0")
+    return f"SELECT {nulls} LIMIT 0"
 
 
 def _without_write(folder: str) -> str:
@@ -265,11 +332,3 @@ def _partition_of(folder: str) -> str:
 
 def _is_rejected(folder: str) -> bool:
     return folder.endswith(f"/{REJECTED}=true")
-
-
-def _days_in(folders: Iterable[str], grain: Grain | None) -> list[date] | None:
-    """The days of the folders' periods; None if some of their rows have no date."""
-    periods = set(map(_partition_of, folders))
-    if not grain or _NULL_PARTITION in periods:
-        return None
-    return [day for period in periods for day in grain.days_from(date.fromisoformat(period))]

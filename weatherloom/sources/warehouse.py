@@ -4,20 +4,22 @@ from __future__ import annotations
 
 import json
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weatherloom import schemas
 from weatherloom.schemas import BIGINT, STRING, schema
-from weatherloom.session import tune
-from weatherloom.sources.inputs import Inputs, read_archive
+from weatherloom.sources.inputs import archive_statement, read_archive
 from weatherloom.sources.layout import Grain, Layout
 from weatherloom.sources.storage import Folder
 from weatherloom.sources.table import Table
 
 # Dashboards filter by date, country and element, so these are the keys that files can be skipped by.
-CLUSTERED = {"dated_by": "measurement_date", "cluster_by": ("country_code", "element")}
+CLUSTERED = {"dated_by": "measurement_date", "cluster_by": ("country_code", "element", "measurement_date")}
+# Tables of readings have a partition a day. The station splits a country's day if it is too big for one task.
+READINGS = {**CLUSTERED, "grain": Grain.DAY, "cluster_by": (*CLUSTERED["cluster_by"], "station_id")}
 
 LAYOUTS = {
     "lake/stations": Layout(schemas.RAW_STATIONS),
@@ -34,42 +36,59 @@ LAYOUTS = {
         schema(schemas.MEASUREMENTS, schemas.DELIVERY),
         optional=tuple(schemas.DELIVERY.names),
         rejected_text="malformed_date",
-        **CLUSTERED,
+        **READINGS,
     ),
-    "marts/fact": Layout(schemas.FACT, **CLUSTERED),
+    "marts/fact": Layout(schemas.FACT, **READINGS),
     # However many readings there are, a year's summary has only some 50,000 rows.
     "marts/summary": Layout(schemas.SUMMARY, grain=Grain.YEAR, **CLUSTERED),
+    "marts/station_totals": Layout(
+        schemas.STATION_TOTALS, dated_by="month_start", grain=Grain.MONTH, cluster_by=("element", "station_id")
+    ),
+    "marts/history": Layout(schemas.READING_VERSIONS, **READINGS),
+    "marts/grid": Layout(schemas.WEATHER_GRID, dated_by="measurement_date", grain=Grain.MONTH),
+    "marts/test_offences": Layout(schemas.TEST_OFFENCES, dated_by="measurement_date", grain=Grain.YEAR),
     "marts/test_results": Layout(schemas.TEST_RESULTS),
-    "live/latest_readings": Layout(schemas.LATEST_READINGS, partition_by="country_code"),
-    "live/deliveries": Layout(schema(schemas.MEASUREMENTS, schemas.DELIVERY), **CLUSTERED),
-    "live/summary": Layout(schemas.SUMMARY, grain=Grain.YEAR, **CLUSTERED),
+    "live/latest_readings": Layout(schemas.LATEST_READINGS, partition_by="station_bucket"),
+    "live/deliveries": Layout(schema(schemas.MEASUREMENTS, schemas.DELIVERY), **READINGS),
+    "live/summary": Layout(schemas.SUMMARY, grain=Grain.DAY, **CLUSTERED),
     "live/records": Layout(schemas.RECORDS),
     "live/record_alerts": Layout(schemas.RECORD_ALERTS),
-    "live/temperature_pairs": Layout(schemas.TEMPERATURE_PAIRS, dated_by="measurement_date"),
+    "live/temperature_pairs": Layout(schemas.TEMPERATURE_PAIRS, dated_by="measurement_date", grain=Grain.DAY),
     "live/delivery_quality": Layout(schemas.DELIVERY_QUALITY),
-    "live/sessions": Layout(schemas.SESSIONS, dated_by="last_day"),
+    "live/sessions": Layout(schemas.SESSIONS, dated_by="last_day", grain=Grain.DAY),
+}
+
+# The name under which a table is published in the catalog.
+PUBLISHED = {
+    "lake/observations": "ext_measurements",
+    "lake/stations": "ext_stations",
+    "marts/measurements": "measurements",
+    "marts/fact": "fact_weather_daily",
+    "marts/summary": "dashboard_summary",
 }
 
 # A year that is landed whole leaves its report in a mark whose name starts so.
 YEAR_REPORT = "year "
 
 _ARCHIVE_NOTE = "lake/archive.json"
+_CATALOG_NOTE = "catalog.json"
 
 
 class Warehouse:
-    """Opens tables by name. Each access opens the table anew, at its newest version.
+    """Opens tables by name. Each access gives the table at its newest version.
 
     Args:
-        grain: How dated tables are partitioned: by 'day', 'month' or 'year'. By default their size decides.
+        grain: 'month' or 'year' gives the tables that are declared with a partition a day these longer periods.
         strict: Fail on a line that cannot be typed or a malformed date, instead of setting the row aside.
     """
 
     def __init__(self, spark: SparkSession, root: str, grain: str | None = None, strict: bool = False):
-        self.spark = tune(spark)
+        self.spark = spark
         self._folder = Folder(spark, root)
         self.root = self._folder.path
         self._grain = Grain(grain) if grain else None
         self._strict = strict
+        self._opened: dict[str, Table] = {}
 
     def require_tables(self) -> Warehouse:
         """Fail unless the root holds some table, so that a mistyped path isn't taken for an empty warehouse."""
@@ -90,8 +109,33 @@ class Warehouse:
 
     def table(self, name: str) -> Table:
         """One of the tables in ``LAYOUTS``."""
-        layout = LAYOUTS[name]
-        return Table(self._folder / name, layout, layout.grain or self._grain, self._strict)
+        if name in self._opened:
+            table = self._opened[name].reopened()
+        else:
+            layout = LAYOUTS[name]
+            grain = self._grain if layout.grain is Grain.DAY else None
+            table = Table(self._folder / name, layout, grain, self._strict, partial(self.republish, [name]))
+        self._opened[name] = table
+        return table
+
+    @property
+    def database(self) -> str | None:
+        """The database of the catalog in which the tables are published, if they are."""
+        return json.loads(self._folder.read_text(_CATALOG_NOTE)) if self._folder.has(_CATALOG_NOTE) else None
+
+    def publish_in(self, database: str) -> None:
+        """From now on keep a view of each of ``PUBLISHED`` in ``database``. A warehouse has one such database."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        if database != self.database:
+            self._folder.create_text(_CATALOG_NOTE, json.dumps(database))
+        self.republish()
+
+    def republish(self, tables: Collection[str] = PUBLISHED.keys()) -> None:
+        """Point the published views of ``tables`` at their current rows. Every commit does this for its table."""
+        if (names := PUBLISHED.keys() & tables) and (database := self.database):
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+            for name in names:
+                self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{PUBLISHED[name]} AS {self._select_statement(name)}")
 
     @property
     def stations(self) -> Table:
@@ -128,14 +172,29 @@ class Warehouse:
         """The fact table's totals by country, day and element."""
         return self.table("marts/summary")
 
+    @property
+    def station_totals(self) -> Table:
+        """The fact table's totals by station, month and element."""
+        return self.table("marts/station_totals")
+
+    @property
+    def history(self) -> Table:
+        """Every version of each reading, with the days on which it was in force."""
+        return self.table("marts/history")
+
+    @property
+    def grid(self) -> Table:
+        """Each day's weather on a one-degree grid."""
+        return self.table("marts/grid")
+
     @property
     def test_results(self) -> Table:
         """The results of the last run of the data tests."""
         return self.table("marts/test_results")
 
-    def raw_stations(self) -> DataFrame:
-        """The lake's station list, landed or adopted."""
-        table = self.stations
+    def raw_stations(self, version: int | None = None) -> DataFrame:
+        """The lake's station list, landed or adopted, as it is now or was at an earlier ``version``."""
+        table = self.stations if version is None else self.stations.at(version)
         archived = None if table.version else self._archived("raw_stations")
         return table.read() if archived is None else archived
 
@@ -160,11 +219,25 @@ class Warehouse:
         """For each year that was landed whole, its rows, missing values, flagged rows and rejected lines."""
         return _year_reports(self.observations)
 
-    def _archived(self, table: str) -> DataFrame | None:
+    def _archive_path(self, table: str) -> str | None:
         paths = json.loads(self._folder.read_text(_ARCHIVE_NOTE)) if self._folder.has(_ARCHIVE_NOTE) else {}
-        if table in paths:
-            return read_archive(self.spark, table, paths[table])
-        return Inputs(self.spark, self.root).read(table) if self._folder.has(f"{table}.parquet") else None
+        beside = f"{table}.parquet"
+        return paths.get(table) or ((self._folder / beside).resolve() if self._folder.has(beside) else None)
+
+    def _archived(self, table: str) -> DataFrame | None:
+        return (path := self._archive_path(table)) and read_archive(self.spark, table, path)
+
+    def _select_statement(self, name: str) -> str:
+        table = self.table(name)
+        if name == "lake/stations" and not table.version and (path := self._archive_path("raw_stations")):
+            return archive_statement(self.spark, "raw_stations", path)
+        if name != "lake/observations":
+            return table.select_statement()
+        landed = f"SELECT * EXCEPT (line_no) FROM ({table.select_statement()})"
+        if not (path := self._archive_path("raw_observations")):
+            return landed
+        visible = " AND ".join(f"file_year != {year}" for year in _year_reports(table)) or "true"
+        return f"{archive_statement(self.spark, 'raw_observations', path)} WHERE {visible} UNION ALL {landed}"
 
 
 def _year_reports(observations: Table) -> dict[int, dict[str, int]]:

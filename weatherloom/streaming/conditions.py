@@ -21,22 +21,26 @@ from weatherloom.schemas import DELIVERY, LATEST_READINGS, STATION_DAY
 from weatherloom.sources.warehouse import Warehouse
 from weatherloom.streaming.runner import Batch, start_stream
 
+# The partitions of the latest readings. A table that exists must keep its number.
+STATION_BUCKETS = 64
+
 
 def keep_latest_readings(warehouse: Warehouse, updates: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep each station's newest clean reading of every main element. Rows dated after their arrival are ignored.
 
-    Weather services deliver by country, so that is the part of the table that a batch rewrites.
+    Stations are hashed into buckets of equal size, and a batch rewrites only those that it has rows for.
     """
 
     def upsert(batch: Batch) -> None:
         table = warehouse.table("live/latest_readings")
-        countries = [code for (code,) in batch.rows.select("country_code").distinct().collect()]
-        both = table.read_partitions(countries).unionByName(batch.rows)
+        buckets = [bucket for (bucket,) in batch.rows.select("station_bucket").distinct().collect()]
+        both = table.read_partitions(buckets).unionByName(batch.rows)
         newest = first_row(both, ["station_id", "element"], [F.desc("measurement_date"), *latest_first()])
-        table.replace_partitions(countries, newest)
+        table.replace_partitions(buckets, newest)
 
     current = _clean(updates).where(F.col("measurement_date") <= delivery_date())
-    rows = current.selectExpr(*LATEST_READINGS.names)
+    bucket = F.pmod(F.hash("station_id"), F.lit(STATION_BUCKETS))
+    rows = current.withColumn("station_bucket", bucket).selectExpr(*LATEST_READINGS.names)
     return start_stream(warehouse, "latest_readings", rows, upsert, every)
 
 

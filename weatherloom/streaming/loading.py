@@ -20,7 +20,7 @@ def land_lines(warehouse: Warehouse, lines: DataFrame, every: str | None = None,
             table.append(batch.rows, marks=batch.mark, gather=False)
         batch.tidy(table)
 
-    return start_stream(warehouse, "land_lines", parse_observations(lines, header), land, every)
+    return start_stream(warehouse, "land_lines", parse_observations(lines, header), land, every, rereads=False)
 
 
 def load_new_keys(warehouse: Warehouse, updates: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -26,7 +26,8 @@ def monitor_quality(warehouse: Warehouse, updates: DataFrame, every: str | None
     def publish(batch: Batch) -> None:
         warehouse.table("live/delivery_quality").replace(batch.rows, gather=False)
 
-    return start_stream(warehouse, "delivery_quality", delivery_quality(updates), publish, every, "complete")
+    counts = delivery_quality(updates)
+    return start_stream(warehouse, "delivery_quality", counts, publish, every, "complete", rereads=False)
 
 
 def delivery_reports(warehouse: Warehouse) -> DataFrame:

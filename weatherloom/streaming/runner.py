@@ -51,14 +51,19 @@ def start_stream(
     apply: Callable[[Batch], object],
     every: str | None = None,
     output_mode: str = "append",
+    rereads: bool = True,
 ) -> StreamingQuery:
     """Call ``apply`` on each micro-batch of ``rows``, with the checkpoint kept beside the warehouse's tables.
 
     With ``every``, such as '1 minute', the stream keeps running. Without, it ends once it has caught up.
+    If ``apply`` ``rereads`` a batch, the batch is cached meanwhile, so it is evaluated once.
     """
 
     def on_batch(batch_rows: DataFrame, number: int) -> None:
-        apply(Batch(name, number, batch_rows))
+        try:
+            apply(Batch(name, number, batch_rows.persist() if rereads else batch_rows))
+        finally:
+            batch_rows.unpersist()
 
     return (
         rows.writeStream.foreachBatch(on_batch)
