@@ -35,12 +35,14 @@ _STEP = 2**18
 class Forest:
     """What counts as a link, and the forest that finds the links.
 
-    ``recall`` is the chance with which a document should get all of its links. Each side of a tile
-    holds about ``block_docs`` documents or ``block_bytes`` of text, whichever is less.
+    With ``link_blank``, all texts without words are copies of each other. ``recall`` is the chance with
+    which a document should get all of its links. Each side of a tile holds about ``block_docs`` documents
+    or ``block_bytes`` of text, whichever is less.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
+    link_blank: bool = False
     recall: float = 0.99999
     trees: int = 40
     depth: int = 8
@@ -70,8 +72,8 @@ def jaccard_classes(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     Two documents are linked if the Jaccard similarity of their shingles is at least the threshold, a
     tie included. ``n_links`` counts the documents linked directly, ``class_id`` is the smallest id that
     links lead to, and that document is ``kept``. Words are lower-cased and end at white space. A text
-    too short for a shingle is one shingle; a null, empty or blank one links with nothing. Rows that share
-    an id are one document, with the text of greatest hash if they differ. Rows without an id are left out.
+    too short for a shingle is one shingle; a null, empty or blank one by default links with nothing. Rows that
+    share an id are one document, with the text of greatest hash if they differ. Rows without an id are left out.
     """
     texts = docs.where("doc_id IS NOT NULL").select(
         F.col("doc_id").cast("bigint").alias("id"), F.xxhash64("text").alias("version"), whole_text().alias("text")
@@ -168,11 +170,14 @@ def _labels(shingles: np.ndarray, offsets: np.ndarray, forest: Forest, length: i
 
 
 def _sketch(texts: pa.Array, forest: Forest) -> pa.Array:
-    """Each text's ``digest``, which is null if it has no word, and the key of its subtree in every tree."""
+    """Each text's ``digest``, which is null if it cannot link, and the key of its subtree in every tree."""
     digests, subtrees = [], []
     for block in blocks(texts):
         shingles, offsets = _shingles(texts[block], forest.shingle_words)
-        digests += [xxhash.xxh3_128_digest(shingles[a:b]) if shingles[a] else None for a, b in pairwise(offsets)]
+        digests += [
+            xxhash.xxh3_128_digest(shingles[start:stop]) if shingles[start] or forest.link_blank else None
+            for start, stop in pairwise(offsets)
+        ]
         keys = np.arange(forest.trees, dtype=np.uint64)[:, None] << np.uint64(32)
         for values in _labels(shingles, offsets, forest, forest.shortest_prefix):
             keys = chain_hash(keys, values)
