@@ -45,10 +45,10 @@ def test_table_distances_are_off_by_no_more_than_the_coding_error(cloud):
 
 
 def test_odd_vectors_link_with_nothing_and_ties_link(spark):
-    unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, NAN], [1.0, INFINITY], [3.0, 4.0, 0.0]]
+    unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, NAN], [1.0, INFINITY], [-INFINITY, 0.0]]
     rows = [(key, vector) for key, vector in enumerate(unusable * 2, 10)]
     rows += [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [4.0, 3.0]), (None, [1.0, 0.0])]
-    rows += [(3, [0.0, -1e300]), (4, [0.0, -1e-300])]
+    rows += [(3, [1e300, 0.0, 0.0]), (4, [1e-300, 0.0, 0.0])]
     found = bag(embedding_components(vectors(spark, rows, "double"), threshold=0.8))
     linked = [(1, 1, 1, True), (2, 1, 1, False), (3, 1, 3, True), (4, 1, 3, False)]
     assert sorted(found.elements()) == [*linked, *((key, 0, key, True) for key in range(10, 24))]

@@ -13,15 +13,19 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass, replace
+from functools import reduce
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from weatherloom.llm.arrays import matrix, row_lists
 from weatherloom.llm.frames import store
 from weatherloom.llm.links import TILE_REPORT, link_classes, report_tile
+from weatherloom.sources.table import empty_rows
 
 CODEWORDS = 256
 _LLOYD_STEPS = 8
@@ -31,6 +35,7 @@ _SAMPLE_PER_LIST = 16
 _CELLS = 2**20
 # Covers the error of adding up table entries in single precision.
 _SLACK = 1e-4
+_ENTRY = "probes array<int>, codes array<tinyint>, error float"
 
 
 @dataclass(frozen=True)
@@ -89,11 +94,11 @@ def embedding_components(
 
     Two rows are linked if the cosine of their ``embedding``, in double precision, is at least
     ``threshold``, a tie included. ``n_links`` counts the rows linked directly, ``component_id`` is the
-    smallest id that links lead to, and that row is ``kept``. The quantizer is fitted on at most
-    ``sample_size`` vectors, which also bounds the lists to a sixteenth of it; every vector is indexed.
+    smallest id that links lead to, and that row is ``kept``. Each length of vector has its own quantizer,
+    fitted on at most ``sample_size`` vectors and with at most a sixteenth as many lists; every vector is indexed.
 
-    A vector links with nothing if it is null, zero, holds a null or a non-finite value, or is not of the
-    commonest length. Rows that share an id are one row, with the greatest of their vectors. Rows
+    A vector links with nothing if it is null, zero, or holds a null or a non-finite value, and never with
+    one of another length. Rows that share an id are one row, with the greatest of their vectors. Rows
     without an id are left out, and other columns are ignored.
     """
     if not 0 < threshold <= 1:
@@ -111,20 +116,20 @@ def embedding_components(
         .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")),
         "originals",
     )
-    commonest = originals.groupBy(F.size("vector").alias("length")).agg(F.sum("copies").alias("rows"), F.count("*"))
-    if not (found := commonest.orderBy(F.desc("rows"), "length").first()):
-        return members.selectExpr("id AS vec_id", "0L AS n_links", "id AS component_id", "true AS kept")
-
-    length, _, count = found
-    originals = originals.where(F.size("vector") == length)
-    sample = matrix(originals.orderBy("digest").select("vector").limit(sample_size).toArrow()["vector"])
-    lists = max(1, min(math.isqrt(count), len(sample) // _SAMPLE_PER_LIST))
-    quantizer = fit_quantizer(sample, lists, subspaces, threshold, recall)
-
-    file = F.arrow_udf(lambda batch: _file(batch, quantizer), "probes array<int>, codes array<tinyint>, error float")
-    index = originals.withColumn("entry", file("vector")).select("id", "copies", "vector", "entry.*")
-    tiles = _tiles(store(index, "inverted-lists"), block_rows).groupBy("list", "member_block", "visitor_block")
-    reports = tiles.applyInArrow(lambda tile: _search(tile, quantizer, threshold), TILE_REPORT)
+
+    def search(length: int, count: int) -> DataFrame:
+        alike = originals.where(F.size("vector") == length)
+        sample = matrix(alike.orderBy("digest").select("vector").limit(sample_size).toArrow()["vector"])
+        lists = max(1, min(math.isqrt(count), len(sample) // _SAMPLE_PER_LIST))
+        quantizer = fit_quantizer(sample, lists, subspaces, threshold, recall)
+        file = F.arrow_udf(lambda batch: _file(batch, quantizer), _ENTRY)
+        index = alike.withColumn("entry", file("vector")).select("id", "copies", "vector", "entry.*")
+        tiles = _tiles(store(index, "inverted-lists"), block_rows).groupBy("list", "member_block", "visitor_block")
+        return tiles.applyInArrow(lambda tile: _search(tile, quantizer, threshold), TILE_REPORT)
+
+    lengths = originals.groupBy(F.size("vector")).count().where("count > 1").collect()
+    nothing = empty_rows(vectors.sparkSession, StructType.fromDDL(TILE_REPORT))
+    reports = reduce(DataFrame.union, starmap(search, lengths), nothing)
     classes = link_classes(members.select("id", "digest"), originals.drop("vector"), reports)
     return classes.selectExpr("id AS vec_id", "n_links", "class_id AS component_id", "id = class_id AS kept")
 
