@@ -32,7 +32,7 @@ def replaced(original: Sequence[str], places: Iterable[int]) -> str:
     return " ".join(f"other{place}" if place in places else word for place, word in enumerate(original))
 
 
-def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]], id_column: str = "doc_id") -> DataFrame:
+def documents(spark: SparkSession, rows: Iterable[tuple], id_column: str = "doc_id") -> DataFrame:
     """Pairs of id and text as a DataFrame of a few partitions."""
     columns = pa.schema([(id_column, pa.int64()), ("text", pa.string())])
     table = pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], columns)

@@ -35,7 +35,10 @@ def test_every_window_with_up_to_two_substitutions_is_found_and_no_other(spark_w
     short, long = corpus.words(chance, 13), corpus.words(chance, 50)
     passages = [corpus.replaced(short, places) for count in range(4) for places in combinations(range(13), count)]
     passages += [corpus.replaced(long, chance.sample(range(50), chance.randint(0, 16))) for _ in range(60)]
-    texts = [f"{corpus.prose(chance, chance.randrange(9))} {one} {corpus.prose(chance, n % 3)}" for n, one in enumerate(passages)]
+    texts = [
+        f"{corpus.prose(chance, chance.randrange(9))} {passage} {corpus.prose(chance, number % 3)}"
+        for number, passage in enumerate(passages)
+    ]
     benchmark = [" ".join(short), " ".join(long)]
 
     session = spark_without_broadcast

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from weatherloom.llm.frames import row_key, salted_join, store, with_findings
 
 # Words are runs of letters, marks and digits. Scripts that are written without spaces count by character.
-WORD = r"[぀-ヿ㐀-鿿]|[\p{L}\p{M}\p{N}&&[^぀-ヿ㐀-鿿]]+"
+WORD = r"[\x{3040}-\x{30FF}\x{3400}-\x{9FFF}]|[\p{L}\p{M}\p{N}&&[^\x{3040}-\x{30FF}\x{3400}-\x{9FFF}]]+"
 
 
 @dataclass(frozen=True)
@@ -112,7 +112,7 @@ def find_overlaps(texts: DataFrame, benchmark: DataFrame, seeds: Seeds, block_se
 
 
 def _seeded(texts: DataFrame, seeds: Seeds) -> DataFrame:
-    """One row for each ``place`` in the ``words`` of a text and each mask that fits there, with its hash as ``seed``."""
+    """A row for each ``place`` in a text's ``words`` and each mask that fits there, with its hash as ``seed``."""
     hashes = []
     for number, mask in enumerate(seeds.masks):
         chosen = ", ".join(f"get(words, place + {at})" for at, bit in enumerate(mask) if bit == "1")

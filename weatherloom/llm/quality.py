@@ -189,7 +189,7 @@ def _features(texts: pa.Array, tags: pa.Array, buckets: int) -> Features:
 
 
 def _statistics(texts: pa.Array, words: Words, totals: np.ndarray, rows: np.ndarray, repeats: np.ndarray) -> np.ndarray:
-    """The ``STATISTICS`` of texts with ``totals`` words, whose distinct words are in ``rows`` with their ``repeats``."""
+    """The ``STATISTICS`` of texts with ``totals`` words, given each distinct word's row and ``repeats``."""
     count = len(texts)
     data, offsets = joined_bytes(texts)
     classes = np.zeros((256, 1 + len(BYTE_CLASSES)))
