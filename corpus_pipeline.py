@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from weatherloom.llm.decontamination import drop_contaminated
 from weatherloom.llm.frames import store
 from weatherloom.llm.line_dedup import drop_common_lines
-from weatherloom.llm.lsh_forest import drop_near_duplicates
+from weatherloom.llm.lsh_forest import Forest, drop_near_duplicates
 from weatherloom.llm.quality import quality_score
 from weatherloom.llm.queries import GOOD_SCORE, corpus_quality_model, read_table, tokenized
 
@@ -25,7 +25,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def cut_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines that ten documents share, and recount ``n_chars`` where any went. Every row stays, even if empty."""
+    """Cut the lines that ten documents share, and recount ``n_chars`` where any went. Even empty rows stay."""
     others = F.struct("*").withField("text", F.lit(None).cast("string"))
     cleaned = drop_common_lines(docs.select("doc_id", "text", others.alias("row")))
     n_chars = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
@@ -34,8 +34,11 @@ def cut_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of exact copies, near copies and repeated rows, keep one of the smallest id. Texts without words all stay."""
-    return drop_near_duplicates(docs)
+    """Of exact copies, near copies and repeated rows, keep one of the smallest id. Rows without an id all stay.
+
+    Null and blank texts, of which the stage before leaves many, count as copies of each other.
+    """
+    return drop_near_duplicates(docs, Forest(link_blank=True))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
