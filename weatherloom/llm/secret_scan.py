@@ -15,6 +15,7 @@ from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,7 +40,7 @@ class CharacterClass(NamedTuple):
 
 
 SHAPES = (
-    Shape("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
+    Shape("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
     Shape("access", r"(AKIA[A-Z0-9]+)", 20),
     Shape("hex", r"([0-9a-f]{24,})", 24),
 )
@@ -70,11 +71,13 @@ def find_secrets(
 
     Spans of one kind never overlap, and spans of different kinds may. They are ordered by start, and ties
     by kind as listed, shapes first. The span of an assignment is its value. ``allowed`` suppresses only
-    what entropy finds, never a known shape. A null or empty text has no spans.
+    what entropy finds, never a known shape. A null or empty text has no spans. Shapes and classes must
+    be valid in RE2 as well, which sifts out the texts without any candidate in one pass.
     """
-    known = [(shape, re.compile(shape.pattern)) for shape in shapes]
+    known = [(shape, re.compile(shape.pattern, re.ASCII)) for shape in shapes]
     runs = [(each, re.compile(f"[{each.characters}]{{{each.window},}}")) for each in classes]
     harmless = [re.compile(pattern) for pattern in allowed]
+    any_candidate = "|".join(f"(?:{pattern.pattern})" for _, pattern in known + runs)
 
     def spans_of(text: str) -> Iterator[tuple[str, int, int]]:
         for shape, pattern in known:
@@ -88,7 +91,8 @@ def find_secrets(
                         yield each.kind, run.start() + start, run.start() + end
 
     def scan(texts: pa.Array) -> pa.Array:
-        return pa.array([sorted(spans_of(text.as_py()), key=lambda span: span[1]) for text in texts], pa.list_(_SPAN))
+        sifted = pc.if_else(pc.match_substring_regex(texts, any_candidate), texts, "")
+        return pa.array([sorted(spans_of(text.as_py()), key=lambda span: span[1]) for text in sifted], pa.list_(_SPAN))
 
     return F.arrow_udf(scan, "array<struct<kind: string, start: int, end: int>>")(whole_text())
 
