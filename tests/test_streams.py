@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import arrow_table, assert_same_rows, bag, by_sql
+from weatherloom import Warehouse
 from weatherloom.jobs.load import rebuild_measurements
 from weatherloom.schemas import MEASUREMENTS, OBSERVATION, OBSERVATION_UPDATES, READING_KEY
 from weatherloom.sources.inputs import Inputs
@@ -77,7 +78,7 @@ def test_each_new_key_is_loaded_once_from_one_of_its_deliveries(warehouse, awkwa
     def distinct(name, columns):
         return {tuple(row[column] for column in columns) for row in by_sql(name, awkward_folder).to_pylist()}
 
-    before = rebuild_measurements(warehouse).read()
+    before = rebuild_measurements(Warehouse(warehouse.spark, warehouse.root, "year")).read()
     run_in_batches(loading.load_new_keys)
     after = warehouse.measurements.read()
     appended, columns = after.where("update_id IS NOT NULL"), [*MEASUREMENTS.names, "update_id"]
