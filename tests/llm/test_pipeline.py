@@ -50,7 +50,9 @@ def test_stages_pass_on_odd_rows_and_extra_columns(spark, corpus_folder):
     rows += [(key, f"{BANNER}\n{key}") for key in range(310, 320)]
     nulls = ("string(NULL) AS lang", "string(NULL) AS source", "bigint(NULL) AS n_chars")
     docs = first = corpus.with_clashing_columns(corpus.documents(spark, rows).selectExpr("*", *nulls), "n_lines")
-    for name, stage in corpus_pipeline.STAGES[:-1]:
+    good = corpus_pipeline.keep_good_documents(spark, docs, corpus_folder)
+    assert good.dtypes == first.dtypes and [row.doc_id for row in good.collect()].count(302) == 2
+    for name, stage in corpus_pipeline.STAGES[1:-1]:
         docs = store(stage(spark, docs, corpus_folder), name)
         assert docs.dtypes == first.dtypes
     found = docs.collect()

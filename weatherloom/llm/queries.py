@@ -63,10 +63,10 @@ def held_out() -> Column:
     return F.expr("coalesce(crc32(binary(string(doc_id))) % 3 = 1, true) AS held_out")
 
 
-def corpus_quality_model(spark: SparkSession, docs: DataFrame, folder: str) -> QualityModel:
-    """The classifier that the folder's ``labels`` teach on those of ``docs`` that are not held out."""
+def corpus_quality_model(spark: SparkSession, folder: str) -> QualityModel:
+    """The classifier that the folder's ``labels`` teach on those of its documents that are not held out."""
     labels = read_table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"), held_out())
-    return fit_quality(docs, labels.where("NOT held_out"), QUALITY_METADATA)
+    return fit_quality(read_table(spark, folder, "documents"), labels.where("NOT held_out"), QUALITY_METADATA)
 
 
 def tokenized(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
@@ -114,7 +114,7 @@ def common_lines(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's chance of being good, and whether that makes it so."""
     docs = read_table(spark, folder, "documents")
-    scored = docs.select("doc_id", held_out(), quality_score(corpus_quality_model(spark, docs, folder)).alias("score"))
+    scored = docs.select("doc_id", held_out(), quality_score(corpus_quality_model(spark, folder)).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
 
 
