@@ -20,8 +20,11 @@ from weatherloom.llm.queries import GOOD_SCORE, corpus_quality_model, read_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that score below one half, null and empty texts like any other. Without labels, all stay."""
-    return docs.where(quality_score(corpus_quality_model(spark, docs, sf_dir)) >= GOOD_SCORE)
+    """Drop the rows that score below one half, by a model of the folder's labelled documents.
+
+    Null and empty texts are scored like any other. If the folder has no labels, all rows stay.
+    """
+    return docs.where(quality_score(corpus_quality_model(spark, sf_dir)) >= GOOD_SCORE)
 
 
 def cut_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
