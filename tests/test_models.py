@@ -141,6 +141,12 @@ def test_every_distinct_temperature_reading_is_scored_once(spark, awkward_folder
     assert all(0 <= row.score <= 1 for row in found)
 
 
+def test_a_regression_that_has_not_converged_fails(spark, monkeypatch):
+    monkeypatch.setattr("weatherloom.models.regression._NEWTON_STEPS", 1)
+    with pytest.raises(ArithmeticError):
+        fit_logistic(spark.range(10), ["1", "id"], "id > 6", ridge=0.1)
+
+
 def shifted_network(spark, planted, years):
     """The series of eight neighbours, a remote and a new station with ``planted`` shifts, and their differences."""
     places = [*((f"S{number}", 50 + number / 10, 8.0) for number in range(8)), ("REMOTE", -40.0, 170.0)]

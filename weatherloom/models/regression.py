@@ -81,5 +81,5 @@ def fit_logistic(rows: DataFrame, features: Sequence[str], label: str, ridge: fl
             step /= 2
         weights -= step
         if np.abs(step).max() < 1e-9:
-            break
-    return LinearModel(tuple(features), tuple(weights.tolist()), int(totals.sum()))
+            return LinearModel(tuple(features), tuple(weights.tolist()), int(totals.sum()))
+    raise ArithmeticError(f"The regression has not converged after {_NEWTON_STEPS} steps; try a larger ridge.")

@@ -33,6 +33,7 @@ _GRID = (
     clamp("rint((profile[9] - profile[3]) / 8)", 2),
 )
 
+# The trials only choose where the clustering starts, so one that is still moving after this many passes will do.
 _TRIAL_PASSES = 100
 
 
