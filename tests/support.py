@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import contextlib
-import io
 import math
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
@@ -70,10 +68,8 @@ def bag(rows: DataFrame, *columns: str) -> Counter:
 
 
 def plan_of(rows: DataFrame) -> str:
-    """The physical plan as text."""
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
+    """The physical plan as text. ``explain`` would print it, and several threads cannot capture that at once."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 def pandas_by_sql(name: str, folder: str | Path) -> pd.DataFrame:
