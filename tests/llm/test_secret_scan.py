@@ -17,7 +17,7 @@ ACCESS = "AKIA" + "MADEUP00" * 2
 
 def spans(spark, texts, **options):
     docs = corpus.with_clashing_columns(corpus.documents(spark, [(None, text) for text in texts]))
-    return [[tuple(span) for span in found] for (found,) in docs.select(find_secrets(**options)).collect()]
+    return [[span[:3] for span in found] for (found,) in docs.select(find_secrets(**options)).collect()]
 
 
 def test_incremental_entropy_equals_that_of_each_window_alone():
@@ -32,16 +32,26 @@ def test_known_shapes_are_found_in_code_points_and_short_ones_dropped(spark):
     cases = {
         None: [],
         "": [],
-        "🌍 PassWord' : 'abc.12' token=abcde": [("assign", 15, 21)],
+        "🌍 PassWord' : 'abc.12' token=abcde": [("assign", 2, 21)],
         "to\N{KELVIN SIGN}en=abcdefg token\t=abcdefg": [],
-        "token=secret=abcdef": [("assign", 6, 19)],
-        f"ApiKey={ACCESS} {ACCESS[:-1]}": [("assign", 7, 27), ("access", 7, 27)],
+        "token=secret=abcdef": [("assign", 0, 19)],
+        f"ApiKey={ACCESS} {ACCESS[:-1]}": [("assign", 0, 27), ("access", 7, 27)],
         f"{'a' * 23} {'a' * 24}": [("hex", 24, 48)],
-        f"{'word ' * 100_000}secret:{HEX}": [(kind, 500_007, 500_031) for kind in ("assign", "hex", "entropy_hex")],
+        f"{'word ' * 100_000}secret:{HEX}": [
+            ("assign", 500_000, 500_031),
+            ("hex", 500_007, 500_031),
+            ("entropy_hex", 500_007, 500_031),
+        ],
     }
     assert spans(spark, [*cases, *cases]) == [*cases.values()] * 2
 
 
+def test_a_span_tells_where_its_value_begins(spark):
+    text = f"é token = '{KEY}'"
+    (found,) = corpus.documents(spark, [(1, text)]).select(find_secrets()).first()
+    assert [text[span.value_start : span.end] for span in found] == [KEY, KEY]
+
+
 def test_random_stretches_are_found_inside_dull_strings(spark):
     [[(kind, start, end)]] = spans(spark, ["x" * 100 + KEY + "x" * 100])
     assert kind == "entropy_base64" and 90 < start <= 100 and 124 <= end < 134

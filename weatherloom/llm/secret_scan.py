@@ -23,7 +23,7 @@ from weatherloom.llm.frames import whole_text
 
 
 class Shape(NamedTuple):
-    """A known kind of secret: the last group of ``pattern``, if it has at least ``min_length`` characters."""
+    """A known kind of secret: a match of ``pattern`` whose last group, the value, has at least ``min_length``."""
 
     kind: str
     pattern: str
@@ -41,8 +41,8 @@ class CharacterClass(NamedTuple):
 
 SHAPES = (
     Shape("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
-    Shape("access", r"(AKIA[A-Z0-9]+)", 20),
-    Shape("hex", r"([0-9a-f]{24,})", 24),
+    Shape("access", r"AKIA[A-Z0-9]+", 20),
+    Shape("hex", r"[0-9a-f]{24,}", 24),
 )
 
 CHARACTER_CLASSES = (
@@ -59,7 +59,7 @@ ALLOWED = (
     r"(?i).*(example|placeholder|abcdefgh|01234567).*",  # sample values and alphabets
 )
 
-_SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
+_SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("value_start", pa.int32())])
 
 
 def find_secrets(
@@ -69,32 +69,35 @@ def find_secrets(
 ) -> Column:
     """The secrets in ``text`` as spans of ``kind``, ``start`` and ``end``, in code points and with the end excluded.
 
+    The span of an assignment includes its name; ``value_start`` tells where the part to redact begins.
     Spans of one kind never overlap, and spans of different kinds may. They are ordered by start, and ties
-    by kind as listed, shapes first. The span of an assignment is its value. ``allowed`` suppresses only
-    what entropy finds, never a known shape. A null or empty text has no spans. Shapes and classes must
-    be valid in RE2 as well, which sifts out the texts without any candidate in one pass.
+    by kind as listed, shapes first. ``allowed`` suppresses only what entropy finds, never a known shape.
+    Shapes and classes must be valid in RE2 as well, which sifts out the texts without any candidate.
+
+    The result depends on the whole text alone, however long, so repeated rows get the same one and no
+    other column matters. A null or empty text has no spans.
     """
     known = [(shape, re.compile(shape.pattern, re.ASCII)) for shape in shapes]
     runs = [(each, re.compile(f"[{each.characters}]{{{each.window},}}")) for each in classes]
     harmless = [re.compile(pattern) for pattern in allowed]
     any_candidate = "|".join(f"(?:{pattern.pattern})" for _, pattern in known + runs)
 
-    def spans_of(text: str) -> Iterator[tuple[str, int, int]]:
+    def spans_of(text: str) -> Iterator[tuple[str, int, int, int]]:
         for shape, pattern in known:
-            for start, end in (found.span(pattern.groups) for found in pattern.finditer(text)):
-                if end - start >= shape.min_length:
-                    yield shape.kind, start, end
+            for found in pattern.finditer(text):
+                if len(found[pattern.groups]) >= shape.min_length:
+                    yield shape.kind, *found.span(), found.start(pattern.groups)
         for each, pattern in runs:
             for run in pattern.finditer(text):
                 if not any(rule.fullmatch(run[0]) for rule in harmless):
                     for start, end in _random_stretches(run[0], each):
-                        yield each.kind, run.start() + start, run.start() + end
+                        yield each.kind, run.start() + start, run.start() + end, run.start() + start
 
     def scan(texts: pa.Array) -> pa.Array:
         sifted = pc.if_else(pc.match_substring_regex(texts, any_candidate), texts, "")
         return pa.array([sorted(spans_of(text.as_py()), key=lambda span: span[1]) for text in sifted], pa.list_(_SPAN))
 
-    return F.arrow_udf(scan, "array<struct<kind: string, start: int, end: int>>")(whole_text())
+    return F.arrow_udf(scan, "array<struct<kind: string, start: int, end: int, value_start: int>>")(whole_text())
 
 
 def window_entropies(text: str, window: int) -> Iterator[float]:
