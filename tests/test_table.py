@@ -32,6 +32,7 @@ def values(rows):
 def test_readings_have_a_partition_a_day_however_few_they_are(spark, warehouse):
     warehouse.measurements.append(readings(spark, [JANUARY_1]))
     assert warehouse.measurements.grain is Grain.DAY and warehouse.summary.grain is Grain.YEAR
+    assert warehouse.measurements.days_changed_since(0) == {JANUARY_1}
 
 
 def test_a_chosen_grain_stays_and_an_append_marks_only_its_own_days(spark, warehouse):

@@ -194,7 +194,7 @@ class Table:
         added = self._read(written)
         if self.layout.partition_by:
             marks = {**(marks or {}), **self._changed(map(_partition_of, written))}
-        self._commit(written, [], self.grain, marks, self.grain and distinct_days(added, self.layout.dated_by))
+        self._commit(written, [], self.grain, marks, self._days_in(written, added))
         return added
 
     def compact(self, min_writes: int = 2, target_bytes: int = TARGET_FILE_BYTES, days: Days = ()) -> list[str]:
@@ -228,6 +228,12 @@ class Table:
     def _changed(self, values: Iterable[object]) -> Marks:
         return {f"{_CHANGED}{value}": self.version + 1 for value in values}
 
+    def _days_in(self, folders: list[str], rows: DataFrame) -> Days | None:
+        """The days of the ``rows`` in ``folders``. Daily partitions tell them without being read."""
+        if self.grain is not Grain.DAY:
+            return self.grain and distinct_days(rows, self.layout.dated_by)
+        return {None if day == _NULL_PARTITION else date.fromisoformat(day) for day in map(_partition_of, folders)}
+
     def _folders_of(self, values: Iterable[object]) -> list[str]:
         wanted = set(map(str, values))
         return [name for name in self.folders if _partition_of(name) in wanted]
