@@ -57,8 +57,11 @@ def flag_contamination(
     ``benchmark`` has ``item_id`` and ``text``. Case and punctuation are ignored. An item shorter than the
     window must occur whole and unchanged; one that is null or shorter than every mask matches nothing. Of
     items that share a passage the smallest id is named, and an item without an id counts but isn't named.
-    A null or empty text is clean. Every row is judged on its own text, whatever its id. The corpus is read
-    once for every ``block_seeds`` distinct seeds of the benchmark, which are all that is broadcast.
+    A null or empty text is clean, as is every text if the benchmark is empty. Every row, repeated or not, is
+    judged on its own whole text, whatever its id. Other columns pass through unless they have the name of an
+    added one, and a table without rows gives none.
+
+    The corpus is read once for every ``block_seeds`` distinct seeds of the benchmark, which are broadcast.
     """
     overlaps = find_overlaps(docs.select(row_key().alias("key"), "text"), benchmark, seeds, block_seeds)
     verdict = F.struct(

@@ -85,7 +85,8 @@ def identify_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
 
     A text that is null or has no letter is ``und`` with a score of 0, as is every text if no language was
     learned. A tie, as with letters of an unknown script, goes to the commoner language. The result
-    depends on the whole text alone, so repeated rows get the same one.
+    depends on the whole text alone, however long, so repeated rows get the same one. Other columns pass
+    through unless they have the name of an added one, and a table without rows gives none.
     """
 
     def identify(texts: pa.Array) -> pa.Array:

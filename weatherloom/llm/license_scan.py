@@ -66,7 +66,8 @@ def scan_licenses(docs: DataFrame, known: DataFrame, max_broadcast: int = MAX_BR
     ``known`` has a ``license`` name and a ``text`` for each wording. A match has the ``first_line`` and
     ``last_line``, counted from 1, and the ``license``; a wording with several names gives them all. Known
     rows with a null or no words are ignored, and repeated ones count once. A null or empty document has
-    no licence. Every row is judged on its own text, whatever its id.
+    no licence. Every row, repeated or not, is judged on its own whole text, whatever its id. Other columns
+    pass through unless they have the name of an added one, and a table without rows gives none.
     """
     digest = F.arrow_udf(lambda texts: pa.array(map(text_digest, texts.to_pylist()), pa.binary()), "binary")
     digests = store(known.select("license", digest(whole_text()).alias("digest")).dropna().distinct(), "licenses")

@@ -23,7 +23,10 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, min_length: int
 
     A null or empty text is one empty line, and stays as it is; a text that loses every line becomes
     empty. Rows with the same id and text count as one document and each get its result. That holds for a
-    null id too. Only hashes of lines are shuffled to count them, and the texts move at most once.
+    null id too. Texts may be of any length, other columns pass through unless they have the name of an
+    added one, and a table without rows gives none.
+
+    Only hashes of lines are shuffled to count them, and the texts move once.
     """
     key = F.translate(F.btrim("line", F.lit(PADDING)), ascii_uppercase, ascii_lowercase)
     lines = store(

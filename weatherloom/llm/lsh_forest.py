@@ -74,6 +74,7 @@ def jaccard_classes(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     links lead to, and that document is ``kept``. Words are lower-cased and end at white space. A text
     too short for a shingle is one shingle; a null, empty or blank one by default links with nothing. Rows that
     share an id are one document, with the text of greatest hash if they differ. Rows without an id are left out.
+    Texts of any length are compared whole, and a table without rows gives none.
     """
     texts = docs.where("doc_id IS NOT NULL").select(
         F.col("doc_id").cast("bigint").alias("id"), F.xxhash64("text").alias("version"), whole_text().alias("text")

@@ -99,7 +99,7 @@ def embedding_components(
 
     A vector links with nothing if it is null, zero, or holds a null or a non-finite value, and never with
     one of another length. Rows that share an id are one row, with the greatest of their vectors. Rows
-    without an id are left out, and other columns are ignored.
+    without an id are left out, other columns are ignored, and a table without rows gives none.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")

@@ -109,7 +109,8 @@ def fit_quality(
 def quality_score(model: QualityModel) -> Column:
     """The chance, from 0 to 1, that a document is good. A null or empty text is scored as one without words.
 
-    The score depends on the whole text and the model's metadata alone, so equal rows get equal scores.
+    The score depends on the whole text, however long, and on the model's metadata. No other column matters,
+    whatever its name, and equal rows get equal scores.
     """
     buckets = len(model.weights) - STATISTICS
 
