@@ -64,12 +64,12 @@ def flag_contamination(
     The corpus is read once for every ``block_seeds`` distinct seeds of the benchmark, which are broadcast.
     """
     overlaps = find_overlaps(docs.select(row_key().alias("key"), "text"), benchmark, seeds, block_seeds)
-    verdict = F.struct(
+    columns = F.struct(
         F.col("overlap_words").isNotNull().alias("contaminated"),
         F.expr("coalesce(overlap_words, 0) AS overlap_words"),
         F.expr("coalesce(item_ids, array()) AS item_ids"),
     )
-    return with_findings(docs, overlaps, row_key(), verdict)
+    return with_findings(docs, overlaps, row_key(), columns)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds()) -> DataFrame:

@@ -48,6 +48,12 @@ def store(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """At most ``size`` rows: those whose unique ``key`` hashes lowest. Only about twice as many leave their tasks."""
+    share = (2 * size + 100) / max(rows.count(), 1)
+    return rows.where(F.xxhash64(key) / 2.0**64 + 0.5 <= share).orderBy(F.xxhash64(key), key).limit(size)
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
     """Join ``rows`` with ``lookup`` so that a key with any share of the rows is spread over all tasks.
 

@@ -23,14 +23,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from weatherloom.llm.arrays import matrix, row_lists
-from weatherloom.llm.frames import store
+from weatherloom.llm.frames import bounded_sample, store
 from weatherloom.llm.links import TILE_REPORT, link_classes, report_tile
 from weatherloom.sources.table import empty_rows
 
 CODEWORDS = 256
 _LLOYD_STEPS = 8
-# A centroid is fitted on at least this many vectors.
-_SAMPLE_PER_LIST = 16
+# The sample has this many vectors for the codebooks and the measuring of probes, and this many more per list.
+_BASE_SAMPLE, _SAMPLE_PER_LIST = 30_000, 16
 # Distance matrices are worked out in pieces of about this many cells.
 _CELLS = 2**20
 # Covers the error of adding up table entries in single precision.
@@ -48,8 +48,13 @@ class Quantizer:
 
     def nearest_lists(self, units: np.ndarray) -> np.ndarray:
         """The lists that each vector probes, its own first."""
-        pieces = _pieces(units, self.centroids)
-        return np.concatenate([np.argsort(_squares(part, self.centroids))[:, : self.probes].copy() for part in pieces])
+        lists = []
+        for part in _pieces(units, self.centroids):
+            squares = _squares(part, self.centroids)
+            nearest = np.argpartition(squares, self.probes - 1)[:, : self.probes]
+            order = np.argsort(np.take_along_axis(squares, nearest, axis=1))
+            lists.append(np.take_along_axis(nearest, order, axis=1))
+        return np.concatenate(lists)
 
     def encode(self, residuals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each residual's codes, and its distance from the vector that they stand for."""
@@ -87,7 +92,7 @@ def embedding_components(
     threshold: float = 0.95,
     recall: float = 0.9995,
     subspaces: int = 8,
-    sample_size: int = 32_768,
+    max_sample: int = 2**20,
     block_rows: int = 1024,
 ) -> DataFrame:
     """One row per id of ``vectors``: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
@@ -95,7 +100,8 @@ def embedding_components(
     Two rows are linked if the cosine of their ``embedding``, in double precision, is at least
     ``threshold``, a tie included. ``n_links`` counts the rows linked directly, ``component_id`` is the
     smallest id that links lead to, and that row is ``kept``. Each length of vector has its own quantizer,
-    fitted on at most ``sample_size`` vectors and with at most a sixteenth as many lists; every vector is indexed.
+    whose lists grow with the root of the vectors' number. It is fitted on at most ``max_sample`` of them,
+    which also bounds the lists to a sixteenth of that; every vector is indexed.
 
     A vector links with nothing if it is null, zero, or holds a null or a non-finite value, and never with
     one of another length. Rows that share an id are one row, with the greatest of their vectors. Rows
@@ -119,7 +125,8 @@ def embedding_components(
 
     def search(length: int, count: int) -> DataFrame:
         alike = originals.where(F.size("vector") == length)
-        sample = matrix(alike.orderBy("digest").select("vector").limit(sample_size).toArrow()["vector"])
+        size = min(max_sample, _BASE_SAMPLE + _SAMPLE_PER_LIST * math.isqrt(count))
+        sample = matrix(bounded_sample(alike, "digest", size).select("vector").toArrow()["vector"])
         lists = max(1, min(math.isqrt(count), len(sample) // _SAMPLE_PER_LIST))
         quantizer = fit_quantizer(sample, lists, subspaces, threshold, recall)
         file = F.arrow_udf(lambda batch: _file(batch, quantizer), _ENTRY)

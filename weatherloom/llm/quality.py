@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weatherloom.llm.arrays import Words, blocks, joined_bytes, matrix, ranges, split_words
-from weatherloom.llm.frames import whole_text
+from weatherloom.llm.frames import bounded_sample, store, whole_text
 
 # The shares of a text's bytes in these classes describe its structure. All other bytes count as letters.
 BYTE_CLASSES = (string.ascii_uppercase, string.digits, " \t\r", "\n", ".,;:'\"()-", "!?", "#$%&*+/<=>@[\\]^_`{|}~")
@@ -87,7 +87,7 @@ def fit_quality(
     """
     known = labels.where("label IN (0, 1)").join(docs.select("doc_id"), "doc_id", "left_semi")
     known = known.groupBy("doc_id").agg(F.min("label").cast("int").alias("label"))
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    chosen = bounded_sample(store(known, "labels"), "doc_id", max_examples)
     describe = F.arrow_udf(
         lambda texts, tags: _feature_lists(texts, tags, buckets), "columns array<int>, values array<float>"
     )
