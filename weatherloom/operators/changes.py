@@ -12,9 +12,9 @@ from weatherloom.operators.ranking import first_row
 from weatherloom.operators.staging import listings
 from weatherloom.schemas import READING_KEY
 
-# A reading floods a batch if it has this many rows and is among the commonest few.
+# A reading floods a batch if a sample shows it to have about this many rows, and to be among the commonest few.
 FLOOD_ROWS = 10_000
-_COMMONEST = 1_000
+_SAMPLED_SHARE, _COMMONEST = 0.001, 1_000
 
 _STATION_NUMBERS = ("latitude", "longitude", "elevation_m")
 _STATION_DETAILS = (*_STATION_NUMBERS, "station_name")
@@ -34,8 +34,9 @@ def without_loaded_keys(batch: DataFrame, loaded: DataFrame, may_flood: bool = T
     """The batch's rows whose station, day and element are not loaded. Null elements equal each other.
 
     Each side is shuffled once at most, the loaded keys after their repeats have gone on the map side. The
-    rows of a reading that floods the batch aren't shuffled: a sketch finds those readings, and which of
-    them are loaded is broadcast. A batch with one row per reading can do without that look.
+    rows of a reading that floods the batch aren't shuffled: a sample finds those readings, and which of
+    them are loaded is broadcast. The sample picks only the way that a row takes, never its fate, and a
+    batch with one row per reading can do without.
     """
     key = F.xxhash64(*READING_KEY)
     floods = _floods(batch.select(key.alias("key"))) if may_flood else []
@@ -144,8 +145,9 @@ def republication_diff(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def _floods(keys: DataFrame) -> list[int]:
-    commonest = keys.selectExpr(f"approx_top_k(key, {_COMMONEST}, {8 * _COMMONEST}) AS top").selectExpr("inline(top)")
-    return [row.item for row in commonest.where(F.col("count") >= FLOOD_ROWS).collect()]
+    counts = keys.sample(_SAMPLED_SHARE, seed=0).groupBy("key").count()
+    floods = counts.where(F.col("count") >= FLOOD_ROWS * _SAMPLED_SHARE).orderBy(F.desc("count"))
+    return [row.key for row in floods.take(_COMMONEST)]
 
 
 def _element_key() -> Column:
