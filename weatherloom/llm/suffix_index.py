@@ -88,10 +88,10 @@ class SuffixIndex:
         self._drop(list(self.levels))
 
     def repeated_spans(self, docs: DataFrame) -> DataFrame:
-        """Of ``docs``, which are all that were added, each ``doc_id`` with repeats and its ``spans`` of them."""
+        """Of ``docs``, which are all that were added, each ``doc_id`` with a match and its ``spans`` of repeats."""
         length = self.min_length
-        matches = reduce(DataFrame.union, self._matches)
-        contexts = store(self._first_contexts(_as_bytes(docs), matches), "contexts")
+        matched = store(self._matches_by_document(), "matched-documents").hint("merge")
+        contexts = store(_first_contexts(_as_bytes(docs), matched, length), "first-contexts")
         windows = contexts.agg(F.sum("windows")).first()[0] or 0
         groups = max(math.ceil(windows / WINDOWS_PER_GROUP), shuffle_partitions(self.spark))
         by_prefix = (
@@ -106,24 +106,18 @@ class SuffixIndex:
             .groupBy("shard")
             .applyInArrow(lambda runs: _stretches(_earliest(_unpack(runs["entries"], length))), _STRETCHES)
         )
-        return store(_spans(matches, by_prefix.union(by_window), length), "repeated-spans")
+        return store(_spans(matched, by_prefix.union(by_window), length), "repeated-spans")
 
-    def _first_contexts(self, texts: DataFrame, matches: DataFrame) -> DataFrame:
-        """The bytes under the windows of each matched suffix. Of equal ones, only the earliest is listed."""
+    def _matches_by_document(self) -> DataFrame:
+        """Each document's ``matches``, marked where their prefix is ``crowded``."""
+        matches = reduce(DataFrame.union, self._matches)
         counts = matches.groupBy("anchor").count()
         crowds = counts.where(F.col("count") > self.crowd).select("anchor", F.lit(True).alias("crowded"))
-        per_document = (
+        return (
             salted_join(matches, crowds, "anchor", "doc_id", "left")
             .groupBy("doc_id")
-            .agg(F.expr("collect_list(struct(anchor, crowded IS NOT NULL AS crowded, first, windows)) AS matches"))
-        )
-        return (
-            texts.join(store(per_document, "matched-documents"), "doc_id")
-            .selectExpr("doc_id", "bytes", "inline(matches)")
-            .withColumn("context", F.expr(f"substring(bytes, first + 1, windows + {self.min_length - 1})"))
-            .groupBy("anchor", "crowded", "windows", "context")
-            .agg(F.min(F.struct("doc_id", "first")).alias("place"))
-            .select("anchor", "crowded", "windows", "context", "place.*")
+            .agg(F.expr("collect_list(struct(first, windows, anchor, crowded IS NOT NULL AS crowded)) AS matches"))
+            .withColumn("matches", F.sort_array("matches"))
         )
 
     def _write(self, batches: int, shards: DataFrame) -> Level:
@@ -155,14 +149,15 @@ def remove_repeats(docs: DataFrame, min_length: int = 100, batches: int = 4, cro
 
     Null, empty and short texts lose nothing. A repeated row is one document and gets its result each
     time. A row whose id is null or names different texts has no place in the order, so it is neither
-    searched nor cut.
+    searched nor cut. Texts may be of any length, other columns pass through unless they have the name of
+    an added one, and a table without rows gives none.
     """
     by_id = docs.groupBy("doc_id").agg(
         F.max(F.octet_length("text")).alias("size"), F.expr("min(xxhash64(text)) != max(xxhash64(text)) AS unclear")
     )
     by_id = store(by_id.where("doc_id IS NOT NULL"), "document-sizes")
     shares = F.array(*(F.lit(number / batches) for number in range(batches)))
-    size, starts = by_id.agg(F.sum("size"), F.approx_percentile("doc_id", shares)).first()
+    size, starts = by_id.agg(F.sum("size"), F.approx_percentile("doc_id", shares, accuracy=200)).first()
     unclear = store(by_id.where("unclear").select("doc_id"), "unclear-ids")
     ordered = docs.select("doc_id", "text").where("doc_id IS NOT NULL").join(unclear, "doc_id", "left_anti")
 
@@ -174,29 +169,45 @@ def remove_repeats(docs: DataFrame, min_length: int = 100, batches: int = 4, cro
         index.add(ordered.where(this & ~following))
     index.close()
     spans = index.repeated_spans(ordered).withColumnRenamed("doc_id", "key")
-    return with_findings(docs, spans, F.col("doc_id"), _cut())
+    return with_findings(docs, spans.hint("merge"), F.col("doc_id"), _cut())
 
 
 def _as_bytes(docs: DataFrame) -> DataFrame:
     return docs.selectExpr("bigint(doc_id) AS doc_id", "binary(coalesce(text, '')) AS bytes")
 
 
-def _spans(matched: DataFrame, first_seen: DataFrame, length: int) -> DataFrame:
-    """The bytes under those ``matched`` windows that are not ``first_seen``, as maximal spans per document."""
-    stretches = (
-        matched.selectExpr("doc_id", "first", "windows", "1 AS sign")
-        .distinct()
-        .union(first_seen.selectExpr("*", "-1"))
+def _first_contexts(texts: DataFrame, matched: DataFrame, length: int) -> DataFrame:
+    """The bytes under the windows of each matched suffix. Of equal ones, only the earliest is listed."""
+    contexts = (
+        texts.join(matched, "doc_id")
+        .selectExpr("doc_id", "bytes", "inline(matches)")
+        .withColumn("context", F.expr(f"substring(bytes, first + 1, windows + {length - 1})"))
+        .drop("bytes")
     )
-    # Where as many stretches end as begin nothing changes. The other places open and close repeats in turn.
-    edges = (
-        stretches.selectExpr("doc_id", "stack(2, first, sign, first + windows, -sign) AS (place, change)")
-        .groupBy("doc_id", "place")
-        .agg(F.sum("change").alias("change"))
-        .where("change != 0")
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list("place")).alias("edges"))
+    # Neighbouring contexts overlap, so this table is small, and it frees the shuffle of the texts before the next.
+    return (
+        store(contexts, "contexts")
+        .groupBy("anchor", "crowded", "windows", "context")
+        .agg(F.min(F.struct("doc_id", "first")).alias("place"))
+        .select("anchor", "crowded", "windows", "context", "place.*")
     )
+
+
+def _in_just_one(these: Column, those: Column) -> Column:
+    return F.concat(F.array_except(these, those), F.array_except(those, these))
+
+
+def _edges(stretches: str) -> Column:
+    """Where the union of stretches that don't overlap begins or ends."""
+    return _in_just_one(F.col(f"{stretches}.first"), F.expr(f"transform({stretches}, s -> s.first + s.windows)"))
+
+
+def _spans(matched: DataFrame, first_seen: DataFrame, length: int) -> DataFrame:
+    """The bytes under those ``matched`` windows that are not ``first_seen``, as maximal spans per document."""
+    firsts = first_seen.groupBy("doc_id").agg(F.collect_list(F.struct("first", "windows")).alias("firsts"))
+    # At an edge of both kinds of window nothing changes. The other edges open and close repeats in turn.
+    changes = _in_just_one(_edges("matches"), F.coalesce(_edges("firsts"), F.array()))
+    edges = matched.join(firsts, "doc_id", "left").select("doc_id", F.sort_array(changes).alias("edges"))
     tail = length - 1
     starts = f"filter(edges, (at, i) -> i % 2 = 0 AND (at <= get(edges, i - 1) + {tail}) IS NOT TRUE)"
     ends = f"filter(edges, (at, i) -> i % 2 = 1 AND (get(edges, i + 1) <= at + {tail}) IS NOT TRUE)"
@@ -308,7 +319,7 @@ def _sorted_runs(batches: Iterator[pa.RecordBatch], length: int, shards: int) ->
 
 
 def _scan(shard: pa.Table, length: int, size: int) -> pa.Table:
-    """Scan one shard of the new batch against each level, and merge it with the levels of fewer batches than ``size``."""
+    """Scan one shard of the new batch against each level, and merge it with the levels smaller than ``size``."""
     kinds = shard["kind"].to_numpy()
 
     def entries_of(kind: int) -> np.ndarray:
