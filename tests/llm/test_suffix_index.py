@@ -7,6 +7,7 @@ import re
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from tests.llm import corpus
 from weatherloom.llm.suffix_index import SuffixIndex, remove_repeats
@@ -74,5 +75,16 @@ def test_repeated_rows_count_once_and_rows_without_a_clear_id_stay_whole(spark):
     corpus.assert_clashing_columns_survive(found)
 
 
+def test_tasks_that_die_halfway_change_nothing(spark, texts):
+    def die_after_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+
+    docs = corpus.documents(spark, texts.items()).repartition(2)
+    unreliable = docs.mapInArrow(die_after_first_attempt, docs.schema)
+    assert cuts(remove_repeats(unreliable, batches=1).collect()) == expected_cuts(texts, 100)
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeats(corpus.documents(spark, [])).collect() == []

@@ -75,7 +75,9 @@ class SuffixIndex:
         size, length, shards = 1, self.min_length, self.shards
         for level in reversed(self.levels):
             size += level.batches if level.batches == size else 0
-        runs = _as_bytes(batch).mapInArrow(lambda batches: _sorted_runs(batches, length, shards), _RUNS)
+        # A task that is run again must cut the same blocks, as some shards may have read its first attempt.
+        texts = _as_bytes(batch).sortWithinPartitions("doc_id")
+        runs = texts.mapInArrow(lambda batches: _sorted_runs(batches, length, shards), _RUNS)
         stored = [level.shards.select("shard", F.lit(level.batches), "entries") for level in self.levels]
         together = reduce(DataFrame.union, stored, runs.repartition(self.buckets, "shard"))
         level = self._write(size, together.groupBy("shard").applyInArrow(lambda x: _scan(x, length, size), _SHARD))
