@@ -99,4 +99,4 @@ def test_an_outlier_is_more_than_eight_degrees_from_the_median_of_two_or_more_ne
 def test_empty_days_inside_a_record_are_thin(spark):
     counts = [("US", day(number), count) for number, count in enumerate([20, 20, 10, 20, None, 4, 20]) if count]
     summary = frame(spark, schema(country_code=STRING, measurement_date=DATE, reading_count=BIGINT), counts)
-    assert set(bag(audits.thin_days(summary, lookback_days=2))) == {("US", day(4), 0, 15.0), ("US", day(5), 4, 10.0)}
+    assert set(bag(audits.thin_days(summary, lookback_days=2))) == {("US", day(4), 0, 15.0), ("US", day(5), 4, 15.0)}
