@@ -65,14 +65,15 @@ def test_ids_are_the_librarys_and_decode_to_the_text(spark, path, tokenizer):
     texts += ["".join(chance.choices(pieces, k=40)) for _ in range(300)]
     texts += ["".join(f"a{point}'s 1{point}" for point in chance.sample(points, 500)) for _ in range(20)]
     rows = [*enumerate(texts), (None, "no id"), (1, "")]
-    docs = corpus.with_clashing_columns(corpus.documents(spark, rows), "ids").withColumn("ids", bpe.encode(tokenizer))
-    found = docs.withColumn("decoded", bpe.decode(tokenizer, "ids")).collect()
+    docs = corpus.with_clashing_columns(corpus.documents(spark, rows), "token_ids").selectExpr("*", "text AS original")
+    found = bpe.encode(docs, tokenizer, round_trip=True).collect()
 
     library = tokenizers.Tokenizer.from_file(str(path))
     assert len(found) == len(rows)
     for row in found:
-        assert unpacked(row.ids) == library.encode(row.text or "", add_special_tokens=False).ids
-        assert row.decoded == (row.text or "")
+        assert unpacked(row.token_ids) == library.encode(row.original or "", add_special_tokens=False).ids
+        assert row.decoded == (row.original or "")
+    corpus.assert_clashing_columns_survive(found)
 
 
 def test_any_ids_decode_as_in_the_library(spark, path, tokenizer):
@@ -85,7 +86,7 @@ def test_any_ids_decode_as_in_the_library(spark, path, tokenizer):
 
 
 def test_no_documents_give_no_rows(spark, tokenizer):
-    assert corpus.documents(spark, []).select(bpe.decode(tokenizer, bpe.encode(tokenizer))).collect() == []
+    assert bpe.encode(corpus.documents(spark, []), tokenizer).select(bpe.decode(tokenizer, "token_ids")).collect() == []
 
 
 def test_other_kinds_of_tokenizer_and_disordered_merges_are_refused(path):

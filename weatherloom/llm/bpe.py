@@ -23,12 +23,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers.pre_tokenizers import ByteLevel
 
 from weatherloom.llm.arrays import blocks, joined_bytes
-from weatherloom.llm.frames import whole_text
+from weatherloom.llm.frames import flattened, whole_text
 
 # How byte-level tokenizers split a text into words.
 WORD = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -175,15 +176,26 @@ def load_tokenizer(path: str) -> Tokenizer:
     return Tokenizer(automaton, labels, special, _unassigned())
 
 
-def encode(tokenizer: Tokenizer) -> Column:
-    """The token ids of ``text``, packed as little-endian unsigned 32-bit integers. A null or empty text has none."""
+def encode(docs: DataFrame, tokenizer: Tokenizer, round_trip: bool = False) -> DataFrame:
+    """``docs`` with ``token_ids``, packed as little-endian unsigned 32-bit integers, in the place of ``text``.
 
-    def encode_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    A ``round_trip`` also adds the text that the ids are ``decoded`` to. A null or empty text has no ids.
+    Every row, repeated or not, is encoded whole and on its own, whatever its id. Other columns pass through
+    unless they have the name of an added one, and a table without rows gives none.
+    """
+    rows = docs.select(F.struct("*").dropFields("text").alias("doc"), whole_text().alias("text"))
+    added = StructType.fromDDL("token_ids binary, decoded string" if round_trip else "token_ids binary")
+
+    def encode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _Encoder(tokenizer)
-        for texts in batches:
-            yield pa.array((encoder.encode(text.as_py()) for text in texts), pa.binary(), size=len(texts))
+        for batch in batches:
+            for block in blocks(batch["text"]):
+                ids = pa.array([encoder.encode(text) for text in batch["text"][block].to_pylist()], pa.binary())
+                fields = [ids, _spell(ids, tokenizer.labels)] if round_trip else [ids]
+                columns = [batch["doc"][block], pa.StructArray.from_arrays(fields, added.names)]
+                yield pa.record_batch(columns, ["doc", "added"])
 
-    return F.arrow_udf(encode_all, "binary")(whole_text())
+    return flattened(rows.mapInArrow(encode_all, StructType([rows.schema["doc"]]).add("added", added)))
 
 
 def decode(tokenizer: Tokenizer, ids: Column | str) -> Column:
@@ -208,9 +220,10 @@ def _spell(packed: pa.Array, labels: pa.Array) -> pa.Array:
 
 
 def _unassigned() -> frozenset[str]:
-    new = "".join(point for point in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(point) == "Cn")
+    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    known = (found[0] for found in regex.finditer(r"[\p{L}\p{N}]", everything))
     split = ByteLevel(add_prefix_space=False).pre_tokenize_str
-    return frozenset(point for point in regex.findall(r"[\p{L}\p{N}]", new) if len(split("!" + point)) == 1)
+    return frozenset(point for point in known if unicodedata.category(point) == "Cn" and len(split("!" + point)) == 1)
 
 
 class _Encoder(dict):

@@ -71,15 +71,16 @@ def with_findings(docs: DataFrame, findings: DataFrame, key: Column, added: Colu
     columns, which are null for a document without findings, and the document's own as ``doc.<name>``.
     """
     joined = docs.select(F.struct("*").alias("doc"), key.alias("key")).join(findings, "key", "left")
-    return _flattened(joined.select("doc", added.alias("added")))
+    return flattened(joined.select("doc", added.alias("added")))
 
 
 def with_fields(docs: DataFrame, added: Column) -> DataFrame:
     """Every row of ``docs``, with the fields of the struct ``added`` as columns."""
-    return _flattened(docs.select(F.struct("*").alias("doc"), added.alias("added")))
+    return flattened(docs.select(F.struct("*").alias("doc"), added.alias("added")))
 
 
-def _flattened(pairs: DataFrame) -> DataFrame:
+def flattened(pairs: DataFrame) -> DataFrame:
+    """The fields of the structs ``doc`` and ``added`` as columns. Of two with one name, the added one stays."""
     replaced = {name.lower() for name in pairs.schema["added"].dataType.names}
     others = [name for name in pairs.schema["doc"].dataType.names if name.lower() not in replaced]
     return pairs.select(*(F.col("doc")[name].alias(name) for name in others), "added.*")

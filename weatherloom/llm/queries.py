@@ -75,11 +75,11 @@ def tokenized(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame
     The tokenizer is read from ``tokenizer_folder``, or else from the folder that ``TOKENIZER_DIR`` names.
     """
     tokenizer = bpe.load_tokenizer(os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-    return docs.select("doc_id", bpe.encode(tokenizer).alias("token_ids")).select(
+    return bpe.encode(docs.select("doc_id", "text"), tokenizer, round_trip=True).select(
         "doc_id",
         F.expr(f"length(token_ids) DIV {bpe.ID_BYTES} AS n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(tokenizer, "token_ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "token_ids",
     )
 
