@@ -10,6 +10,7 @@ import pytest
 from pyspark import TaskContext
 
 from tests.llm import corpus
+from tests.support import plan_of
 from weatherloom.llm.suffix_index import SuffixIndex, remove_repeats
 
 
@@ -31,6 +32,10 @@ def cuts(rows):
     return {row.doc_id: ([tuple(span) for span in row.removed_spans], bytes(row.kept_bytes)) for row in rows}
 
 
+def level_folders(index):
+    return {path.name for path in Path(index.folder.path).glob("level-*")}
+
+
 @pytest.fixture(scope="module")
 def texts():
     """Shared passages of around 100 bytes, copies, runs of one character, and cuts inside characters."""
@@ -53,18 +58,45 @@ def test_exactly_the_later_occurrences_are_cut(spark_without_broadcast, texts, b
 def test_levels_merge_like_a_binary_counter_and_batches_may_come_in_any_order(spark):
     chance = random.Random(5)
     texts = {key: "".join(chance.choices("ab", k=chance.randrange(120))) for key in chance.sample(range(60), 60)}
-    index, sizes, paths = SuffixIndex(spark, shards=3, min_length=13, crowd=12), [], set()
+    index, sizes = SuffixIndex(spark, shards=3, min_length=13, crowd=12), []
     for batch in range(6):
         index.add(corpus.documents(spark, list(texts.items())[batch::6]))
         sizes.append([level.batches for level in index.levels])
-        paths.update(level.path for level in index.levels)
     assert sizes == [[1], [2], [2, 1], [4], [4, 1], [4, 2]]
-    assert {path for path in paths if Path(path).exists()} == {level.path for level in index.levels}
+    assert level_folders(index) == {level.name for level in index.levels}
     found = index.repeated_spans(corpus.documents(spark, texts.items())).collect()
     expected = {key: spans for key, (spans, _) in expected_cuts(texts, 13).items() if spans}
     assert {row.doc_id: [tuple(span) for span in row.spans] for row in found if row.spans} == expected
 
 
+def test_a_later_job_extends_a_saved_index_even_after_one_that_stopped(spark, cluster, texts, tmp_path):
+    folder, rows = str(tmp_path / "the corpus's index"), list(texts.items())
+    with pytest.raises(FileNotFoundError):
+        SuffixIndex.open(spark, folder)
+    first = SuffixIndex(spark, shards=12, folder=folder)
+    first.add(corpus.documents(spark, rows[::2]))
+    first.save()
+    saved = level_folders(first)
+
+    first.add(corpus.documents(spark, [(-100, "a" * 200)]))
+    first.close()
+    assert level_folders(first) == saved
+    with pytest.raises(ValueError, match="closed"):
+        first.save()
+
+    later = SuffixIndex.open(cluster, folder)
+    assert (later.batches, later.buckets) == (1, first.buckets)
+    assert "Exchange" not in plan_of(later.levels[0].shards.groupBy("shard").count())
+    later.add(corpus.documents(cluster, rows[1::2]))
+    later.save()
+    assert [level.batches for level in later.levels] == [2]
+    assert level_folders(later) > saved
+
+    found = SuffixIndex.open(spark, folder).repeated_spans(corpus.documents(spark, rows)).collect()
+    expected = {key: spans for key, (spans, _) in expected_cuts(texts, 100).items() if spans}
+    assert {row.doc_id: [tuple(span) for span in row.spans] for row in found if row.spans} == expected
+
+
 def test_repeated_rows_count_once_and_rows_without_a_clear_id_stay_whole(spark):
     text = corpus.prose(random.Random(6), 40)
     rows = [(None, text), (1, text), (1, text + "!"), (2, text), (2, text), (3, text), (3, text)]

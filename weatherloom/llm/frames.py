@@ -41,8 +41,12 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
 
 def store(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once, into a table in the shared folder that outlives any executor, and return it."""
+    return store_at(rows, scratch_folder(rows.sparkSession, label))
+
+
+def store_at(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` to a folder that doesn't exist yet, and return them as read from there."""
     spark = rows.sparkSession
-    path = scratch_folder(spark, label)
     with freeing_shuffles(spark):
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)

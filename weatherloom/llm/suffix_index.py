@@ -11,13 +11,16 @@ and stored in buckets: adding a batch shuffles that batch alone, and a task hold
 A level keeps one entry per prefix, so a passage that is in every document makes no shard larger.
 
 The windows of the matched suffixes are at last compared byte for byte, to find which came first.
+
+An index can be saved, and opened by a later job that adds the next batch without indexing the old ones again.
 """
 
 from __future__ import annotations
 
+import json
 import math
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 from itertools import pairwise
 from typing import NamedTuple
@@ -29,8 +32,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weatherloom.llm.arrays import GOLDEN, blocks, chain_hash, joined_bytes, ranges, run_starts
-from weatherloom.llm.frames import freeing_shuffles, salted_join, shuffle_partitions, store, with_findings
+from weatherloom.llm.frames import freeing_shuffles, salted_join, shuffle_partitions, store, store_at, with_findings
 from weatherloom.session import scratch_folder
+from weatherloom.sources.storage import Folder
 
 # The text that one shard indexes, the shards in one bucket, and the windows that are compared at once.
 SHARD_TEXT_BYTES = 4 * 2**20
@@ -43,35 +47,74 @@ _BLOCK_WINDOWS = 2**17
 # What a run of entries is, unless it belongs to a level; then its kind is the level's number of batches.
 _NEW, _MATCHED = 0, -1
 _RUNS = "shard int, kind int, entries binary"
-_SHARD = "shard int, entries binary, matches array<struct<anchor: bigint, doc_id: bigint, first: int, windows: int>>"
+_MATCHES = "anchor bigint, doc_id bigint, first int, windows int"
+_SHARD = f"shard int, entries binary, matches array<struct<{_MATCHES}>>"
 _STRETCHES = "doc_id bigint, first int, windows int"
 
 
 class Level(NamedTuple):
-    """The suffix array of some ``batches``: its ``shards``, and the folder that holds them."""
+    """The suffix array of some ``batches``: its ``shards``, and the ``name`` of their folder within the index's."""
 
     batches: int
     shards: DataFrame
-    path: str
+    name: str
 
 
 class SuffixIndex:
-    """An index in the shared folder to which documents are added batch by batch.
+    """An index to which documents are added batch by batch. It lies in ``folder``, or else in the shared folder.
 
     Choose ``shards`` for the corpus's final size, one per ``SHARD_TEXT_BYTES``. A prefix that is matched
     more than ``crowd`` times is too common for one task, so its windows are spread by their own content.
     """
 
-    def __init__(self, spark: SparkSession, shards: int, min_length: int = 100, crowd: int = 2000):
+    def __init__(
+        self, spark: SparkSession, shards: int, min_length: int = 100, crowd: int = 2000, folder: str | None = None
+    ):
         if min_length < 8:
             raise ValueError("Repeats must be at least 8 bytes long.")
         self.spark, self.shards, self.min_length, self.crowd = spark, shards, min_length, crowd
         self.buckets = max(math.ceil(shards / SHARDS_PER_BUCKET), min(shards, shuffle_partitions(spark)))
+        self.folder = Folder(spark, folder or scratch_folder(spark, "suffix-index"))
         self.levels: list[Level] = []
-        self._matches: list[DataFrame] = []
+        self._matches: list[str] = []
+        # The paths of the levels that this object wrote and that no saved state names. Only these are ever deleted.
+        self._unsaved: dict[str, str] = {}
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> SuffixIndex:
+        """The index in ``folder`` as it was last saved. Batches that were added after that must be added again."""
+        states = Folder(spark, folder) / "_states"
+        if not (newest := states.find_last("*.json")):
+            raise FileNotFoundError(f"No index was saved in {folder}.")
+        state = json.loads(states.read_text(newest))
+        index = cls(spark, **state["settings"], folder=folder)
+        index.buckets, index._matches = state["buckets"], state["matches"]
+        index.levels = [index._read(batches, name) for batches, name in state["levels"]]
+        return index
+
+    @property
+    def batches(self) -> int:
+        """The number of batches that have been added."""
+        return len(self._matches)
+
+    def save(self) -> None:
+        """Let later jobs ``open`` the index as it is now. Its levels then stay on disk, even once they are merged.
+
+        No data is copied. Raises ``FileExistsError`` if a state of equally many batches was saved before.
+        """
+        self._require_levels()
+        state = {
+            "settings": {"shards": self.shards, "min_length": self.min_length, "crowd": self.crowd},
+            "buckets": self.buckets,
+            "levels": [(level.batches, level.name) for level in self.levels],
+            "matches": self._matches,
+        }
+        self._unsaved.clear()
+        (self.folder / "_states").create_text(f"{self.batches:010d}.json", json.dumps(state, indent=1))
 
     def add(self, batch: DataFrame) -> None:
         """Index ``batch``, in which each ``doc_id`` is new and names one ``text``, and note what it matches."""
+        self._require_levels()
         size, length, shards = 1, self.min_length, self.shards
         for level in reversed(self.levels):
             size += level.batches if level.batches == size else 0
@@ -81,12 +124,14 @@ class SuffixIndex:
         stored = [level.shards.select("shard", F.lit(level.batches), "entries") for level in self.levels]
         together = reduce(DataFrame.union, stored, runs.repartition(self.buckets, "shard"))
         level = self._write(size, together.groupBy("shard").applyInArrow(lambda x: _scan(x, length, size), _SHARD))
-        self._matches.append(store(level.shards.select(F.inline("matches")), "suffix-matches"))
+        matches = f"matches-{uuid.uuid4().hex}"
+        store_at(level.shards.select(F.inline("matches")), (self.folder / matches).path)
+        self._matches.append(matches)
         self._drop([old for old in self.levels if old.batches < size])
         self.levels.append(level)
 
     def close(self) -> None:
-        """Free the levels, after which nothing may be added. ``repeated_spans`` doesn't need them."""
+        """Free the unsaved levels, after which nothing may be added. ``repeated_spans`` doesn't need them."""
         self._drop(list(self.levels))
 
     def repeated_spans(self, docs: DataFrame) -> DataFrame:
@@ -112,7 +157,7 @@ class SuffixIndex:
 
     def _matches_by_document(self) -> DataFrame:
         """Each document's ``matches``, marked where their prefix is ``crowded``."""
-        matches = reduce(DataFrame.union, self._matches)
+        matches = self.spark.read.schema(_MATCHES).parquet(*((self.folder / name).path for name in self._matches))
         counts = matches.groupBy("anchor").count()
         crowds = counts.where(F.col("count") > self.crowd).select("anchor", F.lit(True).alias("crowded"))
         return (
@@ -122,23 +167,39 @@ class SuffixIndex:
             .withColumn("matches", F.sort_array("matches"))
         )
 
+    def _require_levels(self) -> None:
+        if self.batches and not self.levels:
+            raise ValueError("The index has been closed.")
+
     def _write(self, batches: int, shards: DataFrame) -> Level:
-        # Spark writes buckets only under a table name. The DataFrame keeps them once the name is dropped.
-        name, path = f"suffix_level_{uuid.uuid4().hex}", scratch_folder(self.spark, "suffix-level")
+        name = f"level-{uuid.uuid4().hex}"
+        path = self._unsaved[name] = (self.folder / name).path
+        writer = shards.write.bucketBy(self.buckets, "shard").option("parquet.enable.dictionary", "false")
+        with freeing_shuffles(self.spark):
+            written = self._bucketed(lambda table: writer.saveAsTable(table, "parquet", path=path, compression="zstd"))
+        return Level(batches, written, name)
+
+    def _read(self, batches: int, name: str) -> Level:
+        path = (self.folder / name).resolve().replace("\\", "\\\\").replace("'", "\\'")
+        layout = f"({_SHARD}) USING parquet CLUSTERED BY (shard) INTO {self.buckets} BUCKETS LOCATION '{path}'"
+        return Level(batches, self._bucketed(lambda table: self.spark.sql(f"CREATE TABLE {table} {layout}")), name)
+
+    def _bucketed(self, create: Callable[[str], object]) -> DataFrame:
+        """Spark knows buckets only under a table name. The DataFrame keeps them once the name is dropped."""
+        table = f"suffix_level_{uuid.uuid4().hex}"
         try:
-            with freeing_shuffles(self.spark):
-                writer = shards.write.bucketBy(self.buckets, "shard").option("parquet.enable.dictionary", "false")
-                writer.saveAsTable(name, "parquet", path=path, compression="zstd")
-            return Level(batches, self.spark.table(name), path)
+            create(table)
+            return self.spark.table(table)
         finally:
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
 
     def _drop(self, levels: list[Level]) -> None:
-        """Remove levels together with their folders, each of which this index made itself."""
+        """Forget levels, and delete those that this object wrote itself and hasn't saved."""
         for level in levels:
             self.levels.remove(level)
-            path = self.spark._jvm.org.apache.hadoop.fs.Path(level.path)
-            path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+            if level.name in self._unsaved:
+                path = self.spark._jvm.org.apache.hadoop.fs.Path(self._unsaved.pop(level.name))
+                path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
 
 
 def remove_repeats(docs: DataFrame, min_length: int = 100, batches: int = 4, crowd: int = 2000) -> DataFrame:
