@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import textwrap
 from collections import Counter
+from importlib import metadata
 
 import pytest
 
 from tests.llm import corpus
 from weatherloom.llm import license_texts
-from weatherloom.llm.license_scan import scan_licenses, text_digest
-from weatherloom.llm.license_texts import MIT, known_licenses
+from weatherloom.llm.license_scan import fingerprint, scan_licenses
+from weatherloom.llm.license_texts import MIT, known_digests, known_licenses, licenses_in_folder
 
 BSD = license_texts.BSD_CONDITIONS + license_texts.BSD_NO_ENDORSEMENT + license_texts.BSD_DISCLAIMER
 
@@ -27,7 +28,7 @@ BSD = license_texts.BSD_CONDITIONS + license_texts.BSD_NO_ENDORSEMENT + license_
     ],
 )
 def test_equivalent_wordings_share_a_digest(original, variant):
-    assert text_digest(variant) == text_digest(original)
+    assert fingerprint(variant) == fingerprint(original)
 
 
 @pytest.mark.parametrize("max_broadcast", [1_000_000, 0], ids=["broadcast", "salted"])
@@ -44,6 +45,10 @@ def test_whole_texts_paragraphs_and_lines_are_recognised(spark_without_broadcast
         (7, "ours", [(1, 1, "One"), (1, 1, "Other")]),
         (8, None, []),
         (9, "", []),
+        (10, textwrap.indent(MIT, "# ", lambda line: True) + "\n\ncode()", [(1, 13, "MIT")]),
+        (11, f"one\n\n{MIT}\n\ntwo\n\nMIT License\n\n{MIT}\n\nend", [(3, 15, "MIT"), (19, 33, "MIT")]),
+        (12, "code()\n\n" + MIT.replace("\n\n", "\n\nNo military use.\n\n", 1), []),
+        (13, "code()\n\n" + MIT.replace("free of charge", "fees to charge"), []),
     ]
     session = spark_without_broadcast
     extra = [("One", "Ours"), ("One", "Ours"), ("Other", "ours!"), ("Blank", "..."), ("Null", None), (None, "text")]
@@ -57,6 +62,23 @@ def test_whole_texts_paragraphs_and_lines_are_recognised(spark_without_broadcast
     corpus.assert_clashing_columns_survive(found)
 
 
+def test_a_long_licence_is_known_by_its_digest_alone(spark):
+    # This file holds the Apache licence, followed by those of the code that the package bundles.
+    bundle = next(file for file in metadata.files("pyarrow") if file.name == "LICENSE.txt").read_text()
+    terms = bundle.partition("END OF TERMS")[0]
+    docs = corpus.documents(spark, [(1, bundle), (2, terms.lower()), (3, terms.replace("irrevocable", "revocable"))])
+    found = scan_licenses(docs, known_licenses(spark).limit(0), digested=known_digests(spark)).collect()
+    assert {row.doc_id: row.licenses for row in found} == {1: ["Apache-2.0"], 2: ["Apache-2.0"], 3: []}
+
+
+def test_a_folder_of_texts_serves_as_a_catalogue(spark, tmp_path):
+    (tmp_path / "Our Terms-1.0+.txt").write_text("Share freely.\n\nName the source.\n")
+    (tmp_path / "notes.md").write_text("Preface")
+    docs = corpus.documents(spark, [(1, "Preface\n\nShare freely!\n\nName the\nsource")])
+    found = scan_licenses(docs, licenses_in_folder(spark, str(tmp_path))).first()
+    assert list(map(tuple, found.matches)) == [(3, 6, "Our Terms-1.0+")]
+
+
 def test_empty_tables(spark):
     assert scan_licenses(corpus.documents(spark, []), known_licenses(spark)).collect() == []
     assert scan_licenses(corpus.documents(spark, [(1, MIT)]), known_licenses(spark).limit(0)).first().licenses == []

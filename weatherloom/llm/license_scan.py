@@ -3,7 +3,9 @@
 Case, punctuation, spacing, list markers, copyright lines and equivalent spellings are normalised away,
 much as the SPDX matching guidelines describe. What is left must equal a known licence word for word, so
 a licence with a changed term is never taken for the original. A document is looked up as a whole, and so
-is each of its paragraphs and lines, which finds the notices inside other text. Only digests are joined.
+is each of its paragraphs and lines, which finds the notices inside other text. So is every run of paragraphs
+that is exactly as long as a known licence, which finds one above a program or among others. Only digests
+are joined.
 """
 
 from __future__ import annotations
@@ -11,11 +13,12 @@ from __future__ import annotations
 import hashlib
 import re
 import unicodedata
+from bisect import bisect_right
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import accumulate, groupby
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weatherloom.llm.frames import row_key, salted_join, store, whole_text, with_findings
@@ -57,22 +60,36 @@ _WORD = re.compile(r"[^\W_]+")
 _LIST_MARKER = re.compile(r"\W*+(\d{1,2}|[a-z]|[ivx]{2,4})[.)]\s")
 _COPYRIGHT = re.compile(r"[^\w©(]*+(copyright\s*+(\(c\)|©|\d|[<\[{])|©|\(c\)\s*+\d)")
 _RESERVED = "all rights reserved"
+_FINGERPRINT = pa.struct([("digest", pa.binary()), ("length", pa.int32())])
 _UNIT = pa.struct([("first_line", pa.int32()), ("last_line", pa.int32()), ("digest", pa.binary())])
 
 
-def scan_licenses(docs: DataFrame, known: DataFrame, max_broadcast: int = MAX_BROADCAST_DIGESTS) -> DataFrame:
+def scan_licenses(
+    docs: DataFrame, known: DataFrame, max_broadcast: int = MAX_BROADCAST_DIGESTS, digested: DataFrame | None = None
+) -> DataFrame:
     """``docs`` with the sorted ``licenses`` that they carry, and the ``matches`` that show where.
 
-    ``known`` has a ``license`` name and a ``text`` for each wording. A match has the ``first_line`` and
-    ``last_line``, counted from 1, and the ``license``; a wording with several names gives them all. Known
-    rows with a null or no words are ignored, and repeated ones count once. A null or empty document has
-    no licence. Every row, repeated or not, is judged on its own whole text, whatever its id. Other columns
-    pass through unless they have the name of an added one, and a table without rows gives none.
+    ``known`` has a ``license`` name and a ``text`` for each wording. ``digested`` adds wordings without their
+    texts, as the ``license`` with the ``digest`` and ``length`` that ``fingerprint`` gives. Known rows with a
+    null or no words are ignored, and repeated ones count once.
+
+    A match has the ``first_line`` and ``last_line``, counted from 1, and the ``license``; a wording with
+    several names gives them all, and a match within another of the same licence isn't listed. A null or empty
+    document has no licence. Every row, repeated or not, is judged on its own whole text, whatever its id. Other
+    columns pass through unless they have the name of an added one, and a table without rows gives none.
     """
-    digest = F.arrow_udf(lambda texts: pa.array(map(text_digest, texts.to_pylist()), pa.binary()), "binary")
-    digests = store(known.select("license", digest(whole_text()).alias("digest")).dropna().distinct(), "licenses")
+    describe = F.arrow_udf(
+        lambda texts: pa.array(map(fingerprint, texts.to_pylist()), _FINGERPRINT), "digest binary, length int"
+    )
+    wordings = known.select("license", describe(whole_text()).alias("wording")).select("license", "wording.*")
+    if digested is not None:
+        wordings = wordings.union(digested.select(*wordings.columns))
+    wordings = store(wordings.dropna().where("length > 0").distinct(), "licenses")
+    # There are no more lengths than the longest licence has characters.
+    lengths = sorted(row.length for row in wordings.select("length").distinct().collect())
+    digests = wordings.drop("length")
     cut = F.arrow_udf(
-        lambda texts: pa.array([list(_units(text.as_py())) for text in texts], pa.list_(_UNIT)),
+        lambda texts: pa.array([list(_units(text.as_py(), lengths)) for text in texts], pa.list_(_UNIT)),
         "array<struct<first_line: int, last_line: int, digest: binary>>",
     )
     units = docs.select(row_key().alias("key"), F.inline_outer(cut(whole_text())))
@@ -80,7 +97,7 @@ def scan_licenses(docs: DataFrame, known: DataFrame, max_broadcast: int = MAX_BR
         matches = units.join(F.broadcast(digests), "digest")
     else:
         matches = salted_join(store(units, "license-units"), digests, "digest", "key")
-    found = matches.groupBy("key").agg(F.collect_set(F.struct("first_line", "last_line", "license")).alias("found"))
+    found = _outermost(matches).groupBy("key").agg(F.expr("array_agg(struct(first_line, last_line, license)) AS found"))
     columns = F.struct(
         F.expr("coalesce(sort_array(array_distinct(found.license)), array()) AS licenses"),
         F.expr("coalesce(sort_array(found), array()) AS matches"),
@@ -101,21 +118,47 @@ def canonical_lines(text: str) -> list[str]:
     return lines
 
 
-def text_digest(text: str) -> bytes | None:
-    """The SHA-256 of a whole text's canonical words, if it has any."""
+def fingerprint(text: str) -> tuple[bytes, int]:
+    """The SHA-256 of a whole text's canonical words, and their length with a space after each."""
     lines = canonical_lines(text)
-    return _digest(lines) if any(lines) else None
+    return _digest(lines), _length(lines)
+
+
+def _outermost(matches: DataFrame) -> DataFrame:
+    """The distinct matches that lie within no other of their document and licence."""
+    earlier = (
+        Window.partitionBy("key", "license")
+        .orderBy("first_line", F.desc("last_line"))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    reached = matches.drop("digest").distinct().withColumn("reached", F.max("last_line").over(earlier))
+    return reached.where("last_line > coalesce(reached, 0)")
 
 
 def _digest(lines: list[str]) -> bytes:
     return hashlib.sha256(" ".join(filter(None, lines)).encode()).digest()
 
 
-def _units(text: str) -> Iterator[tuple[int, int, bytes]]:
-    """The first line, last line and digest of the whole text, of each paragraph and of each line."""
+def _length(lines: list[str]) -> int:
+    return sum(len(line) + 1 for line in lines if line)
+
+
+def _units(text: str, lengths: list[int]) -> Iterator[tuple[int, int, bytes]]:
+    """The first line, last line and digest of the whole text, of each paragraph and line, and of the ``_runs``."""
     lines = canonical_lines(text)
-    filled = [number for number, line in enumerate(lines, 1) if line]
-    paragraphs = ([n for _, n in run] for _, run in groupby(enumerate(filled), lambda pair: pair[1] - pair[0]))
-    units = {(unit[0], unit[-1]) for unit in (filled, *paragraphs) if unit} | {(n, n) for n in filled}
-    for first, last in units:
+    if not (filled := [number for number, line in enumerate(lines, 1) if line]):
+        return
+    numbers = ([n for _, n in run] for _, run in groupby(enumerate(filled), lambda pair: pair[1] - pair[0]))
+    paragraphs = [(each[0], each[-1]) for each in numbers]
+    for first, last in {(filled[0], filled[-1]), *paragraphs, *zip(filled, filled), *_runs(lines, paragraphs, lengths)}:
         yield first, last, _digest(lines[first - 1 : last])
+
+
+def _runs(lines: list[str], paragraphs: list[tuple[int, int]], lengths: list[int]) -> Iterator[tuple[int, int]]:
+    """The first and last line of each run of paragraphs that has one of the ascending ``lengths``."""
+    offsets = list(accumulate((_length(lines[first - 1 : last]) for first, last in paragraphs), initial=0))
+    last_lines = {end: last for end, (_, last) in zip(offsets[1:], paragraphs)}
+    for start, (first, _) in zip(offsets, paragraphs[:-1]):
+        for length in lengths[: bisect_right(lengths, offsets[-1] - start)]:
+            if last := last_lines.get(start + length):
+                yield first, last

@@ -1,6 +1,6 @@
-"""A starter catalogue for the licence scan: short licences in full, standard headers, and one-line notices.
+"""A starter catalogue for the licence scan: long licences by digest, short ones, headers and one-line notices.
 
-For wider coverage, add rows for any other texts, such as those of the SPDX licence list.
+For wider coverage, add ``licenses_in_folder`` of any other texts, such as those of the SPDX licence list.
 """
 
 from __future__ import annotations
@@ -82,6 +82,30 @@ TEXTS = {
     "LicenseRef-All-Rights-Reserved": ("All rights reserved.",),
 }
 
+# The ``fingerprint`` of each long licence as published. Further ones are of its terms without the appendix.
+DIGESTS = (
+    ("Apache-2.0", "b48f7d0924339f16fabf50e39ee91a358c55e641b2736af871e7b2f94c399f87", 9863),
+    ("Apache-2.0", "fbd703b5d5a1d4f583abfb290515afb9ddd801c6861302196c26a53d2922bcf7", 8847),
+    ("Apache-2.0", "8588242a265444e111d7e7cb814726f4a5e0232475ed82a576d18318d107bd27", 8819),
+    ("Artistic-1.0-Perl", "4834e699353522cfb463bd8b374752ecf02156bb3f5dfb53d0edb502a112a651", 5797),
+    ("CC0-1.0", "f3cde3e32dc7fe4173bcc75ba6b6192de0de3ab30f40209aadda37dc268c0076", 6661),
+    ("GFDL-1.2", "d3827e250a7f4d267f567f9699484691d22c04849d0f0e209e56accb20090555", 19533),
+    ("GFDL-1.3", "c545c674bffbd63e43a795243aef3be43e063e57e34f000674cff5179c8a7a57", 21963),
+    ("GPL-1.0", "4be3694d86a613c2c6d2fae4c63452019b14dc123b72c4ff89a7dc09de25f1b0", 11730),
+    ("GPL-1.0", "3e829fe07f2cb20fc8776e43a713b82c01e21031f3ff2376775650c35ca94c38", 9380),
+    ("GPL-2.0", "1393854cc559b9ee36cc316165fcc8d5cd255c34bedc7be56f3eac72624652c8", 17078),
+    ("GPL-2.0", "60d36fe68dc36323867ebbda03deec99989fb05ff359af7000482c0cb19c5a3c", 14444),
+    ("GPL-3.0", "3695e90f7fe4b461853cec533de5675ab2b6b1fcafcb504d6c64ded76f675d64", 33329),
+    ("GPL-3.0", "8c24ccf35998bd73317aa0801f6e6cbd865514baf55f246a48a8e890d1abc3d1", 30891),
+    ("LGPL-2.0", "f1b02b1f545e6e367fd460efb7fe5baf21905be75713d20ab70a7107c479d388", 24072),
+    ("LGPL-2.0", "bd3c152041f11104d95054a0f80ad410904a33c9c7fd2170dc4f5cc1315d9656", 22219),
+    ("LGPL-2.1", "dbd767c49e01f65368c897566b432546d3107760701aad01c53805761017d7b5", 25157),
+    ("LGPL-2.1", "171ad9f995886868ec0371bfba5e6f389510a6a28bdf2458f7c2fecab923a83f", 23305),
+    ("LGPL-3.0", "cb8c0f424bdd5c42a0b18285893829d988e9fb9a00d0cd604a59ebe8da7eeb45", 7065),
+    ("MPL-1.1", "c05b8249afa3d188a718df35eafad3ca25b6c3c02b3397a9de3a9a0c12029b95", 22406),
+    ("MPL-2.0", "4074582e336aeac91d2b04e03a142feabd6443bbdcea95252932ec1a657ebc4e", 14300),
+)
+
 # What titles and notices call each licence, by its SPDX identifier.
 NAMES = {
     "AGPL-3.0": ("GNU Affero General Public License, version 3", "AGPLv3"),
@@ -109,7 +133,7 @@ NOTICE_ARTICLES = ("", "the", "a", "the terms of the")
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """The catalogue, as one ``license`` and ``text`` for each wording."""
+    """The short licences, headers and notices, as one ``license`` and ``text`` for each wording."""
     rows = [(name, text) for name, texts in TEXTS.items() for text in texts]
     rows += [(name, f"SPDX-License-Identifier: {name}") for name in NAMES | TEXTS]
     for name, aliases in NAMES.items():
@@ -122,3 +146,17 @@ def known_licenses(spark: SparkSession) -> DataFrame:
                 for article in NOTICE_ARTICLES
             ]
     return spark.createDataFrame(pa.table(list(zip(*rows)), ["license", "text"]))
+
+
+def known_digests(spark: SparkSession) -> DataFrame:
+    """The long licences, as one ``license``, binary ``digest`` and ``length`` for each wording."""
+    rows = [(name, bytes.fromhex(digest), length) for name, digest, length in DIGESTS]
+    return spark.createDataFrame(pa.table(list(zip(*rows)), ["license", "digest", "length"]))
+
+
+def licenses_in_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """One ``license`` and ``text`` for each file ``<license>.txt`` of a folder."""
+    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.txt")
+    # Spark gives the name as part of a URI, in which a plus sign stands for itself.
+    name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+    return files.selectExpr(f"regexp_replace({name}, '[.]txt$', '') AS license", "value AS text")

@@ -15,7 +15,7 @@ from weatherloom.llm import bpe
 from weatherloom.llm.decontamination import flag_contamination
 from weatherloom.llm.language import fit_languages, identify_language
 from weatherloom.llm.license_scan import scan_licenses
-from weatherloom.llm.license_texts import known_licenses
+from weatherloom.llm.license_texts import known_digests, known_licenses
 from weatherloom.llm.line_dedup import drop_common_lines
 from weatherloom.llm.lsh_forest import jaccard_classes
 from weatherloom.llm.product_quantization import embedding_components
@@ -121,7 +121,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """The known licences that each document carries, joined by commas, and the lines that state them."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return scan_licenses(docs, known_licenses(spark)).selectExpr(
+    return scan_licenses(docs, known_licenses(spark), digested=known_digests(spark)).selectExpr(
         "doc_id",
         "bigint(size(licenses)) AS n_licenses",
         "array_join(licenses, ',') AS licenses",
