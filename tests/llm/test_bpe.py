@@ -89,6 +89,12 @@ def test_no_documents_give_no_rows(spark, tokenizer):
     assert bpe.encode(corpus.documents(spark, []), tokenizer).select(bpe.decode(tokenizer, "token_ids")).collect() == []
 
 
+def test_a_table_of_texts_alone_is_encoded(spark, path, tokenizer):
+    (row,) = bpe.encode(corpus.documents(spark, [(1, "no other column")]).select("text"), tokenizer).collect()
+    assert list(row.asDict()) == ["token_ids"]
+    assert unpacked(row.token_ids) == tokenizers.Tokenizer.from_file(str(path)).encode("no other column").ids
+
+
 def test_other_kinds_of_tokenizer_and_disordered_merges_are_refused(path):
     with pytest.raises(ValueError, match="byte-level"):
         bpe.load_tokenizer(path.with_name("word_bpe_49k.json"))

@@ -29,7 +29,7 @@ from pyspark.sql.types import StructType
 from tokenizers.pre_tokenizers import ByteLevel
 
 from weatherloom.llm.arrays import blocks, joined_bytes
-from weatherloom.llm.frames import flattened, whole_text
+from weatherloom.llm.frames import flattened, textless_row, whole_text
 
 # How byte-level tokenizers split a text into words.
 WORD = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -183,7 +183,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, round_trip: bool = False) -> D
     Every row, repeated or not, is encoded whole and on its own, whatever its id. Other columns pass through
     unless they have the name of an added one, and a table without rows gives none.
     """
-    rows = docs.select(F.struct("*").dropFields("text").alias("doc"), whole_text().alias("text"))
+    rows = docs.select(textless_row().alias("doc"), whole_text().alias("text"))
     added = StructType.fromDDL("token_ids binary, decoded string" if round_trip else "token_ids binary")
 
     def encode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,7 +195,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, round_trip: bool = False) -> D
                 columns = [batch["doc"][block], pa.StructArray.from_arrays(fields, added.names)]
                 yield pa.record_batch(columns, ["doc", "added"])
 
-    return flattened(rows.mapInArrow(encode_all, StructType([rows.schema["doc"]]).add("added", added)))
+    return flattened(rows.mapInArrow(encode_all, StructType([rows.schema["doc"]]).add("added", added))).drop("text")
 
 
 def decode(tokenizer: Tokenizer, ids: Column | str) -> Column:

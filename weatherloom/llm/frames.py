@@ -18,6 +18,11 @@ def whole_text() -> Column:
     return F.coalesce(F.make_valid_utf8("text"), F.lit(""))
 
 
+def textless_row() -> Column:
+    """All columns as one struct, in which ``text`` keeps its place but is null."""
+    return F.struct("*").withField("text", F.lit(None).cast("string"))
+
+
 def row_key() -> Column:
     """Equal for rows with the same id and text, even if either is null."""
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
