@@ -4,19 +4,27 @@ Each stage takes a session, the documents that the stage before it kept, and the
 the last return the columns that they were given, extra ones included. A stage's result is written to the
 shared folder before the next one reads it, so a lost executor never costs more than the running stage.
 A table without rows passes through every stage.
+
+    spark-submit --py-files weatherloom.zip corpus_pipeline.py /data/corpus /data/corpus-prepared
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weatherloom.llm.decontamination import drop_contaminated
-from weatherloom.llm.frames import store
+from weatherloom.llm.frames import textless_row
 from weatherloom.llm.line_dedup import drop_common_lines
 from weatherloom.llm.lsh_forest import Forest, drop_near_duplicates
+from weatherloom.llm.progress import Progress
 from weatherloom.llm.quality import quality_score
 from weatherloom.llm.queries import GOOD_SCORE, corpus_quality_model, read_table, tokenized
+from weatherloom.session import build_session, scratch_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,8 +37,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def cut_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the lines that ten documents share, and recount ``n_chars`` where any went. Even empty rows stay."""
-    others = F.struct("*").withField("text", F.lit(None).cast("string"))
-    cleaned = drop_common_lines(docs.select("doc_id", "text", others.alias("row")))
+    cleaned = drop_common_lines(docs.select("doc_id", "text", textless_row().alias("row")))
     n_chars = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
     row = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
     return cleaned.select(row.alias("row")).select("row.*")
@@ -63,9 +70,31 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply every stage to the folder's ``documents``, and return the token ids of those that are left."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply every stage to the folder's ``documents``, and return the token ids of those that are left.
+
+    With an ``output`` folder the results are kept there, and the stages that it holds already are not run again.
+    """
+    progress = Progress(spark, output or scratch_folder(spark, "corpus"), sf_dir)
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+        docs = progress.result(name, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline, and print how many documents each stage kept and where they are."""
+    parser = ArgumentParser(description="Filter, deduplicate, decontaminate and tokenize a corpus.")
+    parser.add_argument("corpus", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="the folder for the results; give it again to resume a stopped run")
+    options = parser.parse_args(arguments)
+    spark = build_session()
+    run(spark, options.corpus, options.output)
+    progress = Progress(spark, options.output, options.corpus)
+    for name, _ in STAGES:
+        path = progress.path(name)
+        print(name, spark.read.parquet(path).count(), path, sep="\t")
+
+
+if __name__ == "__main__":
+    main()
