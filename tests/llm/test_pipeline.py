@@ -7,6 +7,7 @@ import random
 
 import pandas as pd
 import pytest
+from pyspark.errors import PySparkException
 
 import corpus_pipeline
 from tests.llm import corpus
@@ -44,6 +45,30 @@ def test_junk_banners_copies_and_leaks_go_and_the_rest_is_tokenized(spark, corpu
     assert all(len(row.token_ids) == 4 * row.n_tokens > 0 for row in found)
 
 
+def test_a_stopped_run_goes_on_after_its_last_whole_stage(spark, corpus_folder, tmp_path, monkeypatch, capsys):
+    started = []
+
+    def keeping(condition):
+        def stage(spark, docs, folder):
+            started.append(condition)
+            return docs.where(condition)
+
+        return stage
+
+    first, failing, second = "doc_id < 10", "1 / (doc_id - 9) < 0", "doc_id < 4"
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", keeping(first)), ("second", keeping(failing))])
+    with pytest.raises(PySparkException, match="DIVIDE_BY_ZERO"):
+        corpus_pipeline.run(spark, corpus_folder, str(tmp_path))
+
+    corpus_pipeline.STAGES[1] = ("second", keeping(second))
+    corpus_pipeline.main([corpus_folder, str(tmp_path)])
+    assert [line.split()[:2] for line in capsys.readouterr().out.splitlines()] == [["first", "10"], ["second", "4"]]
+    assert corpus_pipeline.run(spark, f"{corpus_folder}/", str(tmp_path)).count() == 4
+    assert started == [first, failing, second]
+    with pytest.raises(FileExistsError, match="holds the results for"):
+        corpus_pipeline.run(spark, str(tmp_path.parent), str(tmp_path))
+
+
 def test_stages_pass_on_odd_rows_and_extra_columns(spark, corpus_folder):
     long = corpus.prose(random.Random(21), 40_000)
     rows = [(None, "no id"), (300, None), (302, long), (302, long), (301, "")]
