@@ -7,8 +7,11 @@ is verified on its two sets of n-grams, so no link is ever below the threshold.
 
 Spark cuts the tries into subtrees at the shortest prefix that a search may need. A subtree goes to the
 task of its smallest document, its leader, so that near copies travel once instead of once per tree. A
-leader with a crowd is split into tiles of bounded size. Counting the links within a crowd of different
-texts takes time that grows with the square of its size; exact copies are merged first and cost nothing.
+leader with a crowd is split into tiles of bounded size. Exact copies are merged first and cost nothing.
+
+Jaccard distance obeys the triangle inequality, so the texts within half the allowed distance of one leader,
+its core, are all linked with each other. Each is verified against the leader alone, and their links are
+counted without any two of them meeting. Only the rest of a crowd is compared with all of it.
 """
 
 from __future__ import annotations
@@ -29,6 +32,8 @@ from weatherloom.llm.links import TILE_REPORT, link_classes, report_tile
 
 # Array steps work on about this many values at a time, which stay in the processor's cache.
 _STEP = 2**18
+# Keeps rounding from letting a text into a core.
+_SLACK = 1e-9
 
 
 @dataclass(frozen=True)
@@ -93,17 +98,19 @@ def jaccard_classes(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
         .agg(F.min("id").alias("id"), F.count("*").alias("copies")),
         "originals",
     )
-    seats = store(_seats(members.join(originals.drop("digest"), "id"), forest), "seats")
+    followers = store(_followers(members.join(originals.drop("digest"), "id"), forest), "followers")
+    cores = store(_cores(texts, followers, forest), "cores")
+    seats = store(_seats(followers.join(cores.drop("copies"), "id", "left")), "seats")
     reports = (
         texts.join(seats.hint("merge"), ["id", "version"])
         .dropDuplicates(["id", "version"])
-        .selectExpr("id", "copies", "text", "inline(seats)")
-        .selectExpr("*", "explode(sequence(0, blocks - 1)) AS partner")
+        .selectExpr("id", "copies", "core", "text", "inline(seats)")
+        .selectExpr("*", "explode(sequence(0, partners - 1)) AS partner")
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
         .groupBy("leader", "low", "high")
         .applyInArrow(lambda tile: _search(tile, forest), TILE_REPORT)
     )
-    classes = link_classes(members.select("id", "digest"), originals, reports)
+    classes = link_classes(members.select("id", "digest"), originals, reports.union(_core_reports(cores)))
     return classes.selectExpr("id AS doc_id", "class_id", "n_links", "id = class_id AS kept")
 
 
@@ -116,8 +123,8 @@ def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFram
     return kept.select("doc.*").union(docs.where("doc_id IS NULL"))
 
 
-def _seats(originals: DataFrame, forest: Forest) -> DataFrame:
-    """For each text that shares a subtree, its ``seats``: a leader, their common trees as bits, and a block there."""
+def _followers(originals: DataFrame, forest: Forest) -> DataFrame:
+    """Each text with each ``leader`` of its shared subtrees, those ``trees`` as bits, and its ``share`` of a block."""
     leaves = originals.select("id", F.posexplode("subtrees").alias("tree", "subtree"))
     leaders = (
         leaves.groupBy("subtree")
@@ -126,19 +133,66 @@ def _seats(originals: DataFrame, forest: Forest) -> DataFrame:
         .select("subtree", "leader")
     )
     share = F.greatest(F.col("size") / forest.block_bytes, F.lit(1 / forest.block_docs))
-    followers = store(
+    return (
         salted_join(leaves, leaders, "subtree", "id")
         .groupBy("leader", "id")
         .agg(F.expr("bit_or(shiftleft(1L, tree)) AS trees"))
-        .join(originals.select("id", "version", "copies", share.cast("decimal(18, 6)").alias("share")), "id"),
-        "followers",
+        .join(originals.select("id", "version", "copies", share.cast("decimal(18, 6)").alias("share")), "id")
+    )
+
+
+def _cores(texts: DataFrame, followers: DataFrame, forest: Forest) -> DataFrame:
+    """The texts that lie in the ``core`` of their smallest leader with more than one block of followers."""
+    crowds = followers.groupBy("leader").agg(F.expr("bigint(ceil(sum(share))) AS blocks")).where("blocks > 1")
+    candidates = (
+        salted_join(followers, crowds, "leader", "id")
+        .groupBy("id", "version", "copies")
+        .agg(F.min("leader").alias("leader"), F.min_by("blocks", "leader").alias("blocks"))
+    )
+    centres = followers.where("id = leader").join(crowds, "leader").select(*candidates.columns)
+    roles = candidates.selectExpr("*", "false AS is_centre").union(centres.selectExpr("*", "true"))
+    return (
+        texts.join(store(roles, "crowds"), ["id", "version"])
+        .dropDuplicates(["id", "is_centre"])
+        .withColumn("block", F.expr("explode(if(is_centre, sequence(0, blocks - 1), array(pmod(hash(id), blocks))))"))
+        .groupBy("leader", "block")
+        .applyInArrow(lambda block: _near_centre(block, forest), "id bigint, copies bigint, leader bigint")
+        .withColumnRenamed("leader", "core")
+    )
+
+
+def _core_reports(cores: DataFrame) -> DataFrame:
+    """What tiles would report about the links within each core."""
+    sizes = cores.groupBy("core").agg(F.sum("copies").alias("size"))
+    return salted_join(cores, sizes, "core", "id").selectExpr("id", "size - copies AS links", "core AS root")
+
+
+def _seats(followers: DataFrame) -> DataFrame:
+    """For each text that has to meet others, its ``seats``: a leader, their trees, a block there, and its partners.
+
+    A block meets the first ``partners`` blocks. Those of the leader's largest core come last, and meet only the rest.
+    """
+    sizes = (
+        followers.groupBy("leader", "core")
+        .agg(F.sum("share").alias("share"))
+        .groupBy("leader")
+        .agg(F.sum("share").alias("total"), F.expr("max(nvl2(core, struct(share, core), NULL)) AS largest"))
+        .selectExpr(
+            "leader",
+            "largest.core AS largest_core",
+            "bigint(ceil(coalesce(largest.share, 0))) AS core_blocks",
+            "bigint(ceil(total - coalesce(largest.share, 0))) AS other_blocks",
+        )
     )
-    sizes = followers.groupBy("leader").agg(F.ceil(F.sum("share")).cast("bigint").alias("blocks"))
+    inside, lot = F.col("core") == F.col("largest_core"), F.xxhash64("leader", "id")
+    others, own = F.col("other_blocks"), F.col("core_blocks")
     return (
         salted_join(followers, sizes, "leader", "id")
-        .withColumn("block", F.pmod(F.xxhash64("leader", "id"), "blocks"))
-        .groupBy("id", "version", "copies")
-        .agg(F.collect_list(F.struct("leader", "trees", "block", "blocks")).alias("seats"))
+        .withColumn("block", F.when(inside, others + F.pmod(lot, own)).otherwise(F.pmod(lot, others)))
+        .withColumn("partners", F.when(inside, others).otherwise(others + own))
+        .where("partners > 0")
+        .groupBy("id", "version", "copies", "core")
+        .agg(F.collect_list(F.struct("leader", "trees", "block", "partners")).alias("seats"))
     )
 
 
@@ -236,8 +290,23 @@ class _ShingleSets:
         return both / (self.sizes[left] + self.sizes[right] - both)
 
 
+def _near_centre(block: pa.Table, forest: Forest) -> pa.Table:
+    """The rows that are within half the allowed distance of the block's centre."""
+    is_centre = block["is_centre"].to_numpy()
+    rows = np.flatnonzero(~is_centre)
+    sets = _ShingleSets(*_shingles(block["text"].combine_chunks(), forest.shingle_words))
+    near = sets.jaccard(rows, np.full(len(rows), is_centre.argmax())) > (1 + forest.threshold) / 2 + _SLACK
+    return block.select(["id", "copies", "leader"]).take(rows[near])
+
+
+def _in_one_core(cores: pa.ChunkedArray) -> np.ndarray:
+    """For each pair of rows, whether both have a core and it is the same."""
+    numbers = cores.combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
+    return (numbers[:, None] == numbers) & (numbers >= 0)
+
+
 def _search(tile: pa.Table, forest: Forest) -> pa.Table:
-    """Find the links between a tile's two blocks, or within its one."""
+    """Find the links between a tile's two blocks, or within its one, but for those within a core."""
     ids, copies, trees, block = (tile[name].to_numpy() for name in ("id", "copies", "trees", "block"))
     shingles, offsets = _shingles(tile["text"].combine_chunks(), forest.shingle_words)
     tries, sets = _Tries(_labels(shingles, offsets, forest, forest.depth)), _ShingleSets(shingles, offsets)
@@ -246,7 +315,7 @@ def _search(tile: pa.Table, forest: Forest) -> pa.Table:
 
     searching = np.ones(len(ids), bool)
     links, similarities = np.empty((2, 0), np.int64), np.empty(0)
-    for prefix, left, right, tree in tries.ascend(side[:, None] < side, prefixes):
+    for prefix, left, right, tree in tries.ascend((side[:, None] < side) & ~_in_one_core(tile["core"]), prefixes):
         # A pair may sit with several leaders. It belongs to the one whose subtree joins it first.
         wanted = (trees[left] >> tree & 1 == 1) & (searching[left] | searching[right])
         pairs = np.stack([left[wanted], right[wanted]])
