@@ -180,12 +180,13 @@ def _seats(followers: DataFrame) -> DataFrame:
         .selectExpr(
             "leader",
             "largest.core AS largest_core",
-            "bigint(ceil(coalesce(largest.share, 0))) AS core_blocks",
+            "bigint(ceil(total)) AS blocks",
             "bigint(ceil(total - coalesce(largest.share, 0))) AS other_blocks",
         )
     )
-    inside, lot = F.col("core") == F.col("largest_core"), F.xxhash64("leader", "id")
-    others, own = F.col("other_blocks"), F.col("core_blocks")
+    # The core never adds a block. It gets those that the rest leave over, which hold less than twice the usual.
+    others, own = F.col("other_blocks"), F.col("blocks") - F.col("other_blocks")
+    inside, lot = (F.col("core") == F.col("largest_core")) & (own > 0), F.xxhash64("leader", "id")
     return (
         salted_join(followers, sizes, "leader", "id")
         .withColumn("block", F.when(inside, others + F.pmod(lot, own)).otherwise(F.pmod(lot, others)))
