@@ -19,12 +19,16 @@ from weatherloom.operators import gridding, staging
 from weatherloom.operators.changes import relisted_stations
 from weatherloom.operators.data_tests import MODEL_TESTS, count_offences, judge
 from weatherloom.session import materialize
+from weatherloom.sizes import broadcast_limit, fits_broadcast
 from weatherloom.sources.layout import Grain
 from weatherloom.sources.table import Table
 from weatherloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# Broadcasting the stations saves shuffling all the readings, which is worth a hash table of some 250 MB.
+BROADCAST_STATIONS = 1_200_000
+
 
 @dataclass(frozen=True)
 class DataTestRun:
@@ -42,7 +46,10 @@ class DataTestRun:
 def build_fact(warehouse: Warehouse) -> Table:
     """Offer the two staging views, and replace the fact table by their join."""
     data, table, sources = Dataset(warehouse), warehouse.fact, _fact_sources(warehouse)
-    table.replace(staging.fact_rows(data.view("staged_measurements"), data.view("staged_stations")), marks=sources)
+    staged, is_stored = data.view("staged_measurements"), bool(sources["measurements"])
+    readings = data.measurements if is_stored else data.raw_observations
+    stations, broadcast = _stations_for(readings, data.view("staged_stations"))
+    table.replace(staging.fact_rows(staged, stations, broadcast), marks=sources, gather=not (is_stored and broadcast))
     return table
 
 
@@ -79,8 +86,10 @@ def refresh_fact(warehouse: Warehouse) -> Table:
         before = staging.stage_stations(warehouse.raw_stations(table.marks["stations"]))
         relisted = materialize(relisted_stations(before, stations), "relisted-stations")
         days.update(distinct_days(staging.with_listings(staging.stage_measurements(measurements.read()), relisted)))
-    staged = staging.stage_measurements(measurements.read_days(days))
-    table.replace_days(days, staging.fact_rows(staged, stations), marks=sources)
+    readings = measurements.read_days(days)
+    stations, broadcast = _stations_for(readings, stations)
+    rows = staging.fact_rows(staging.stage_measurements(readings), stations, broadcast)
+    table.replace_days(days, rows, marks=sources, gather=not broadcast)
     return table
 
 
@@ -144,6 +153,18 @@ def _offences_of_readings(warehouse: Warehouse) -> DataFrame:
     return table.read()
 
 
+def _stations_for(readings: DataFrame, stations: DataFrame) -> tuple[DataFrame, bool]:
+    """At least the ``stations`` that have ``readings``, and whether they are few enough to broadcast.
+
+    If so, stored measurements become fact rows where they lie, already partitioned and in order.
+    """
+    if (fits := fits_broadcast(stations)) or broadcast_limit(stations.sparkSession) < 0:
+        return stations, fits
+    ids = readings.select("station_id").distinct()
+    reporting = materialize(stations.join(ids, "station_id", "left_semi"), "reporting-stations")
+    return reporting, reporting.count() <= BROADCAST_STATIONS
+
+
 def _fact_sources(warehouse: Warehouse, measurements: Table | None = None) -> dict[str, int]:
     return {"measurements": (measurements or warehouse.measurements).version, "stations": warehouse.stations.version}
 
