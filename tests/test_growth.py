@@ -102,3 +102,8 @@ def test_small_tasks_last_until_the_last_write_ends_even_by_failing(tight):
         assert int(tight.conf.get("spark.sql.files.maxPartitionBytes")) == 4 * 2**20
         raise InterruptedError
     assert tight.conf.getAll == before
+
+
+def test_quantiles_sort_no_readings_to_find_their_stations(cluster, month):
+    plan = plan_of(QUERIES["approx_value_quantiles"](cluster, month))
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
