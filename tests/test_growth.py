@@ -107,3 +107,9 @@ def test_small_tasks_last_until_the_last_write_ends_even_by_failing(tight):
 def test_quantiles_sort_no_readings_to_find_their_stations(cluster, month):
     plan = plan_of(QUERIES["approx_value_quantiles"](cluster, month))
     assert "ShuffledHashJoin" in plan and "Sort" not in plan
+
+
+def test_a_new_station_list_reaches_the_facts_without_shuffling_them(tight, month, writes):
+    changed = QUERIES["refresh_changed_stations"](tight, month)
+    assert bag(changed, "rows_before", "rows_after", "station_name") == {(25, 25, "CITY"): 1, (50, 25, "TOWN"): 1}
+    assert list(map(is_shuffled, writes("marts/fact"))) == [False, False]
