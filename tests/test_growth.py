@@ -113,3 +113,13 @@ def test_a_new_station_list_reaches_the_facts_without_shuffling_them(tight, mont
     changed = QUERIES["refresh_changed_stations"](tight, month)
     assert bag(changed, "rows_before", "rows_after", "station_name") == {(25, 25, "CITY"): 1, (50, 25, "TOWN"): 1}
     assert list(map(is_shuffled, writes("marts/fact"))) == [False, False]
+
+
+def joins_single_readings(rows) -> bool:
+    """Whether readings meet the station list before they are grouped."""
+    steps = re.findall(r"Join (?:LeftSemi|LeftAnti|Inner)|Aggregate|Generate|Scan", plan_of(rows).split("\n\n")[0])
+    return any(step.startswith("Join") and below in ("Generate", "Scan") for step, below in zip(steps, steps[1:]))
+
+
+def test_orphans_are_sought_among_stations_and_not_among_readings(spark, month):
+    assert not joins_single_readings(QUERIES["orphan_stations"](spark, month))

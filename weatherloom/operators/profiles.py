@@ -146,8 +146,11 @@ def orphan_stations(staged_measurements: DataFrame, staged_stations: DataFrame,
         F.max("measurement_date").alias("last_date"),
     )
     listed = raw_stations.select("station_id", F.lit("filtered_out").alias("reason")).distinct()
+    usable = staged_stations.select("station_id", F.lit(True).alias("is_usable")).distinct()
+    # Spark would move an anti join below the totals, where it meets every reading instead of every station.
     return (
-        reporting.join(staged_stations.select("station_id").distinct(), "station_id", "left_anti")
+        reporting.join(usable, "station_id", "left")
+        .where("is_usable IS NULL")
         .join(listed, "station_id", "left")
         .select(
             "station_id",
