@@ -123,3 +123,9 @@ def joins_single_readings(rows) -> bool:
 
 def test_orphans_are_sought_among_stations_and_not_among_readings(spark, month):
     assert not joins_single_readings(QUERIES["orphan_stations"](spark, month))
+
+
+def test_published_facts_follow_a_merge_without_being_shuffled(tight, month, writes):
+    described = QUERIES["publish_catalog"](tight, month).where("table_name = 'fact_weather_daily'")
+    assert set(bag(described, "row_count")) == {1026}
+    assert list(map(is_shuffled, writes("marts/fact"))) == [False, False]
