@@ -129,3 +129,21 @@ def test_published_facts_follow_a_merge_without_being_shuffled(tight, month, wri
     described = QUERIES["publish_catalog"](tight, month).where("table_name = 'fact_weather_daily'")
     assert set(bag(described, "row_count")) == {1026}
     assert list(map(is_shuffled, writes("marts/fact"))) == [False, False]
+
+
+def test_a_merge_joins_only_the_rows_that_it_may_replace(tight, month, monkeypatch):
+    joined = rows_given(monkeypatch, load, "upsert_latest", 0)
+    assert_same_rows(QUERIES["refresh_touched_days"](tight, month), by_sql("refresh_touched_days", month))
+    assert joined == [1]
+
+
+@pytest.mark.parametrize("words", [1, 2**20], ids=["crowded filter", "roomy filter"])
+def test_sifting_keeps_every_row_and_misses_no_reading(spark, monkeypatch, words):
+    monkeypatch.setattr(changes, "_FILTER_WORDS", words)
+    days = [None, *(datetime(year, 1, 1).date() for year in (1763, 2025))]
+    keys = [("US", station, day, element) for station in [None, *STATIONS] for day in days for element in (None, "X")]
+    rows = frame(spark, MEASUREMENTS, keys * 2)
+    wanted = [key for key in keys if all(key)][::3]
+    maybe, others = changes.sift(rows, frame(spark, MEASUREMENTS, wanted))
+    assert bag(maybe) + bag(others) == bag(rows)
+    assert not set(wanted) & {row[:4] for row in bag(others)}
