@@ -147,3 +147,8 @@ def test_sifting_keeps_every_row_and_misses_no_reading(spark, monkeypatch, words
     maybe, others = changes.sift(rows, frame(spark, MEASUREMENTS, wanted))
     assert bag(maybe) + bag(others) == bag(rows)
     assert not set(wanted) & {row[:4] for row in bag(others)}
+
+
+def test_the_daily_run_computes_no_table_twice_to_sample_it(tight, month, writes):
+    assert sum(bag(QUERIES["daily_run_to_dashboard"](tight, month), "reading_count").elements()) == 1027
+    assert {"rangepartitioning" in plan for plan in writes("marts/")} == {False}
