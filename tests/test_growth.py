@@ -152,3 +152,8 @@ def test_sifting_keeps_every_row_and_misses_no_reading(spark, monkeypatch, words
 def test_the_daily_run_computes_no_table_twice_to_sample_it(tight, month, writes):
     assert sum(bag(QUERIES["daily_run_to_dashboard"](tight, month), "reading_count").elements()) == 1027
     assert {"rangepartitioning" in plan for plan in writes("marts/")} == {False}
+
+
+def test_data_tests_sort_no_readings_to_find_their_stations(cluster, month, writes):
+    assert_same_rows(QUERIES["run_data_tests"](cluster, month), by_sql("run_data_tests", month))
+    assert ["SortMergeJoin" in plan for plan in writes("marts/test_results")] == [False]
