@@ -157,3 +157,7 @@ def test_the_daily_run_computes_no_table_twice_to_sample_it(tight, month, writes
 def test_data_tests_sort_no_readings_to_find_their_stations(cluster, month, writes):
     assert_same_rows(QUERIES["run_data_tests"](cluster, month), by_sql("run_data_tests", month))
     assert ["SortMergeJoin" in plan for plan in writes("marts/test_results")] == [False]
+
+
+def test_extreme_days_meet_the_station_list_only_once_they_are_grouped(spark, month):
+    assert not joins_single_readings(QUERIES["top_extreme_days"](spark, month))

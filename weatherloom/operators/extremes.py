@@ -98,10 +98,11 @@ def top_extreme_days(staged_measurements: DataFrame, staged_stations: DataFrame,
     """
     group = ["country_code", "element"]
     readings = staged_measurements.where(is_element(*RANKED_ELEMENTS)).where("measurement_date IS NOT NULL")
+    # Spark would move a semi join below the grouping, where it meets every reading. An inner join stays above.
     listed = staged_stations.select("station_id").distinct()
     best = F.max(severity()).alias("score")
 
-    station_bests = readings.groupBy("station_id", "element").agg(best).join(listed, "station_id", "left_semi")
+    station_bests = readings.groupBy("station_id", "element").agg(best).join(listed, "station_id")
     leaders = top_rows(station_bests.select("*", country_code()), group, [F.desc("score")], count)
     # At most one row per kept country and ranked element, so it is safe to broadcast.
     floors = F.broadcast(leaders.where(F.col("place") == count).select(*group, F.col("score").alias("floor")))
@@ -111,7 +112,7 @@ def top_extreme_days(staged_measurements: DataFrame, staged_stations: DataFrame,
         .where(F.isnull("floor") | (severity() >= F.col("floor")))
         .groupBy(*group, "station_id", "measurement_date")
         .agg(best)
-        .join(listed, "station_id", "left_semi")
+        .join(listed, "station_id")
     )
     ranked = top_rows(days, group, [F.desc("score"), "measurement_date", "station_id"], count)
     value = severity("score").alias("measurement_value")
