@@ -161,3 +161,8 @@ def test_data_tests_sort_no_readings_to_find_their_stations(cluster, month, writ
 
 def test_extreme_days_meet_the_station_list_only_once_they_are_grouped(spark, month):
     assert not joins_single_readings(QUERIES["top_extreme_days"](spark, month))
+
+
+def test_facts_from_the_lake_are_shuffled_once(tight, month, writes):
+    assert_same_rows(QUERIES["build_fact_table"](tight, month), by_sql("build_fact_table", month))
+    assert [len(re.findall(r"\) Exchange", plan)) for plan in writes("marts/fact")] == [1]
