@@ -166,3 +166,10 @@ def test_extreme_days_meet_the_station_list_only_once_they_are_grouped(spark, mo
 def test_facts_from_the_lake_are_shuffled_once(tight, month, writes):
     assert_same_rows(QUERIES["build_fact_table"](tight, month), by_sql("build_fact_table", month))
     assert [len(re.findall(r"\) Exchange", plan)) for plan in writes("marts/fact")] == [1]
+
+
+def test_a_merge_does_not_copy_its_keys_for_every_partition(cluster, month, writes):
+    assert_same_rows(QUERIES["merge_corrections"](cluster, month), by_sql("merge_corrections", month))
+    plan = writes("marts/measurements")[-1]
+    assert "rangepartitioning" not in plan
+    assert int(re.search(r"pmod\(hash\(data_value.*?\), (\d+)\)", plan)[1]) < 8
