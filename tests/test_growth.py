@@ -173,3 +173,9 @@ def test_a_merge_does_not_copy_its_keys_for_every_partition(cluster, month, writ
     plan = writes("marts/measurements")[-1]
     assert "rangepartitioning" not in plan
     assert int(re.search(r"pmod\(hash\(data_value.*?\), (\d+)\)", plan)[1]) < 8
+
+
+def test_the_history_joins_only_the_rows_that_a_delivery_may_close(tight, month, monkeypatch):
+    joined = rows_given(monkeypatch, history, "look_up_readings", 0)
+    assert_same_rows(QUERIES["reading_history"](tight, month), by_sql("reading_history", month))
+    assert joined == [1]

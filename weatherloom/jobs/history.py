@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weatherloom.functions.dates import delivery_date, distinct_days
-from weatherloom.operators.changes import latest_first
-from weatherloom.operators.joins import join_lookup
+from weatherloom.operators.changes import latest_first, look_up_readings, sift
 from weatherloom.operators.ranking import first_row
 from weatherloom.operators.staging import to_measurements, usable_updates
 from weatherloom.schemas import MEASUREMENTS, READING_KEY, READING_VERSIONS
@@ -41,9 +40,9 @@ def record_deliveries(warehouse: Warehouse, delivery: DataFrame) -> Table:
     following = F.lead("valid_from").over(Window.partitionBy(*READING_KEY).orderBy("valid_from"))
     delivered = materialize(delivered.withColumn("valid_to", following), "delivered-versions")
     replaced_on = delivered.groupBy(*READING_KEY).agg(F.min("valid_from").alias("valid_to"))
-    landed = stored.where("update_id IS NULL")
-    closed = join_lookup(landed, replaced_on, READING_KEY, spread_by=["data_value", "obs_time"], how="left")
-    table.replace_days(days, closed.unionByName(delivered))
+    landed, others = sift(stored.where("update_id IS NULL"), delivered)
+    changed = table.gather(look_up_readings(landed, replaced_on).unionByName(delivered))
+    table.replace_days(days, others.unionByName(changed, allowMissingColumns=True), gather=False)
     return table
 
 
