@@ -179,3 +179,9 @@ def test_the_history_joins_only_the_rows_that_a_delivery_may_close(tight, month,
     joined = rows_given(monkeypatch, history, "look_up_readings", 0)
     assert_same_rows(QUERIES["reading_history"](tight, month), by_sql("reading_history", month))
     assert joined == [1]
+
+
+def test_a_stream_compares_its_keys_only_with_those_that_may_be_equal(tight, month, monkeypatch):
+    compared = rows_given(monkeypatch, load, "without_loaded_keys", 1)
+    assert bag(QUERIES["stream_load_new_keys"](tight, month), "update_id") == {28: 1}
+    assert compared == [1]
