@@ -185,3 +185,8 @@ def test_a_stream_compares_its_keys_only_with_those_that_may_be_equal(tight, mon
     compared = rows_given(monkeypatch, load, "without_loaded_keys", 1)
     assert bag(QUERIES["stream_load_new_keys"](tight, month), "update_id") == {28: 1}
     assert compared == [1]
+
+
+def test_the_daily_load_computes_its_rows_once(tight, month, writes):
+    assert bag(QUERIES["daily_load"](tight, month), "data_value") == {30: 1}
+    assert ["rangepartitioning" in plan for plan in writes("marts/measurements")] == [False, False]
