@@ -11,6 +11,7 @@ from pyspark import TaskContext
 
 from tests.llm import corpus
 from tests.support import plan_of
+from weatherloom.llm import suffix_index
 from weatherloom.llm.suffix_index import SuffixIndex, remove_repeats
 
 
@@ -55,6 +56,20 @@ def test_exactly_the_later_occurrences_are_cut(spark_without_broadcast, texts, b
     assert cuts(remove_repeats(docs, 100, batches, crowd).collect()) == expected_cuts(texts, 100)
 
 
+def test_a_crowd_of_near_copies_gives_a_row_per_new_passage_and_not_per_byte(cluster, monkeypatch):
+    passage, spans, counts = corpus.prose(random.Random(7), 100), suffix_index._spans, []
+    texts = {key: f"{passage[: 150 + key]}<{key}>{passage[150 + key :]}" for key in range(60)}
+
+    def count_first(matched, first_seen, length):
+        counts.append(first_seen.count())
+        return spans(matched, first_seen, length)
+
+    monkeypatch.setattr(suffix_index, "_spans", count_first)
+    found = remove_repeats(corpus.documents(cluster, texts.items()), batches=1, crowd=1)
+    assert cuts(found.collect()) == expected_cuts(texts, 100)
+    assert counts[0] <= 3 * len(texts)
+
+
 def test_levels_merge_like_a_binary_counter_and_batches_may_come_in_any_order(spark):
     chance = random.Random(5)
     texts = {key: "".join(chance.choices("ab", k=chance.randrange(120))) for key in chance.sample(range(60), 60)}

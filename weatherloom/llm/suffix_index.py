@@ -50,6 +50,7 @@ _RUNS = "shard int, kind int, entries binary"
 _MATCHES = "anchor bigint, doc_id bigint, first int, windows int"
 _SHARD = f"shard int, entries binary, matches array<struct<{_MATCHES}>>"
 _STRETCHES = "doc_id bigint, first int, windows int"
+_PLACE = np.dtype([("doc_id", "<i8"), ("first", "<i4")])
 
 
 class Level(NamedTuple):
@@ -151,7 +152,9 @@ class SuffixIndex:
             contexts.where("crowded")
             .mapInArrow(lambda batches: _window_runs(batches, length, groups), _RUNS)
             .groupBy("shard")
-            .applyInArrow(lambda runs: _stretches(_earliest(_unpack(runs["entries"], length))), _STRETCHES)
+            .applyInArrow(lambda runs: _first_places(runs, length, groups), _RUNS)
+            .groupBy("shard")
+            .applyInArrow(lambda runs: _rejoined(runs), _STRETCHES)
         )
         return store(_spans(matched, by_prefix.union(by_window), length), "repeated-spans")
 
@@ -441,3 +444,18 @@ def _window_runs(batches: Iterator[pa.RecordBatch], length: int, groups: int) ->
         for block in blocks(batch["context"], 2 * _BLOCK_WINDOWS):
             windows = _earliest(_windows(batch[block], length))
             yield _deal(windows, _prefix_hashes(windows) % groups, _NEW)
+
+
+def _first_places(runs: pa.Table, length: int, groups: int) -> pa.Table:
+    """Where each distinct window first occurs, spread by document so that neighbouring windows meet again."""
+    windows = _earliest(_unpack(runs["entries"], length))
+    places = np.empty(len(windows), _PLACE)
+    places["doc_id"], places["first"] = windows["doc_id"], windows["first"]
+    spread = chain_hash(places["doc_id"].astype(np.uint64), GOLDEN) >> np.uint64(32)
+    return pa.Table.from_batches([_deal(places, spread % groups, _NEW)])
+
+
+def _rejoined(runs: pa.Table) -> pa.Table:
+    """The places of single windows as stretches: a row for each new passage, not for each of its bytes."""
+    places = joined_bytes(runs["entries"])[0].view(_PLACE)
+    return _stretches(places.take(np.lexsort((places["first"], places["doc_id"]))))
