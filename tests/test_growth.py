@@ -190,3 +190,11 @@ def test_a_stream_compares_its_keys_only_with_those_that_may_be_equal(tight, mon
 def test_the_daily_load_computes_its_rows_once(tight, month, writes):
     assert bag(QUERIES["daily_load"](tight, month), "data_value") == {30: 1}
     assert ["rangepartitioning" in plan for plan in writes("marts/measurements")] == [False, False]
+
+
+@pytest.mark.parametrize(("limit", "searches"), [(42, 0), (41, 2)])
+def test_the_daily_run_seeks_reporting_stations_only_in_a_long_list(tight, month, writes, monkeypatch, limit, searches):
+    monkeypatch.setattr(marts, "BROADCAST_STATIONS", limit)
+    assert sum(bag(QUERIES["daily_run_to_dashboard"](tight, month), "reading_count").elements()) == 1027
+    assert len(writes("reporting-stations")) == searches
+    assert list(map(is_shuffled, writes("marts/fact"))) == [False, False]

@@ -160,6 +160,8 @@ def _stations_for(readings: DataFrame, stations: DataFrame) -> tuple[DataFrame,
     """
     if (fits := fits_broadcast(stations)) or broadcast_limit(stations.sparkSession) < 0:
         return stations, fits
+    if stations.count() <= BROADCAST_STATIONS:
+        return stations, True
     ids = readings.select("station_id").distinct()
     reporting = materialize(stations.join(ids, "station_id", "left_semi"), "reporting-stations")
     return reporting, reporting.count() <= BROADCAST_STATIONS
