@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -198,3 +198,18 @@ def test_the_daily_run_seeks_reporting_stations_only_in_a_long_list(tight, month
     assert sum(bag(QUERIES["daily_run_to_dashboard"](tight, month), "reading_count").elements()) == 1027
     assert len(writes("reporting-stations")) == searches
     assert list(map(is_shuffled, writes("marts/fact"))) == [False, False]
+
+
+def test_the_days_of_relisted_stations_are_found_without_shuffling_readings(tight, month, monkeypatch):
+    plans, find = [], marts.distinct_days
+    monkeypatch.setattr(marts, "distinct_days", lambda rows: plans.append(plan_of(rows)) or find(rows))
+    assert QUERIES["refresh_changed_stations"](tight, month).count() == 2
+    assert list(map(is_shuffled, plans)) == [False]
+
+
+@pytest.mark.parametrize(("first_day", "kept"), [(1, 0), (2, len(STATIONS))])
+def test_a_period_is_read_only_if_some_of_its_days_stay(tight, month, writes, first_day, kept):
+    table, days = loaded_warehouse(tight, month).measurements, [date(2025, 1, day) for day in range(first_day, 32)]
+    table.replace_days(days, frame(tight, MEASUREMENTS, [("US", STATIONS[0], days[-1], "TMAX", 99)]))
+    assert sorted(bag(table.read(), "data_value").elements()) == [1] * kept + [99]
+    assert ("Scan parquet" in writes("marts/measurements")[-1]) == bool(kept)

@@ -85,7 +85,9 @@ def refresh_fact(warehouse: Warehouse) -> Table:
     if table.marks["stations"] != sources["stations"]:
         before = staging.stage_stations(warehouse.raw_stations(table.marks["stations"]))
         relisted = materialize(relisted_stations(before, stations), "relisted-stations")
-        days.update(distinct_days(staging.with_listings(staging.stage_measurements(measurements.read()), relisted)))
+        stored = measurements.read()
+        relisted, broadcast = _stations_for(stored, relisted)
+        days.update(distinct_days(staging.with_listings(staging.stage_measurements(stored), relisted, broadcast)))
     readings = measurements.read_days(days)
     stations, broadcast = _stations_for(readings, stations)
     rows = staging.fact_rows(staging.stage_measurements(readings), stations, broadcast)
