@@ -13,7 +13,7 @@ from pyspark.sql import DataFrameWriter
 from tests.support import assert_same_rows, bag, by_sql, frame, plan_of, station_line, write_inputs
 from weatherloom import session
 from weatherloom.jobs import history, load, marts
-from weatherloom.operators import changes
+from weatherloom.operators import changes, joins
 from weatherloom.plans.catalog import QUERIES
 from weatherloom.plans.trials import loaded_warehouse
 from weatherloom.schemas import MEASUREMENTS
@@ -213,3 +213,15 @@ def test_a_period_is_read_only_if_some_of_its_days_stay(tight, month, writes, fi
     table.replace_days(days, frame(tight, MEASUREMENTS, [("US", STATIONS[0], days[-1], "TMAX", 99)]))
     assert sorted(bag(table.read(), "data_value").elements()) == [1] * kept + [99]
     assert ("Scan parquet" in writes("marts/measurements")[-1]) == bool(kept)
+
+
+def test_data_tests_shuffle_no_readings_to_find_their_stations(tight, month, writes):
+    assert_same_rows(QUERIES["run_data_tests"](tight, month), by_sql("run_data_tests", month))
+    (plan,) = writes("marts/test_results")
+    assert set(re.findall(r"\) (\w+Join)", plan)) == {"BroadcastHashJoin"}
+
+
+def test_more_rows_never_turn_a_hashed_lookup_into_a_sort(cluster):
+    rows, lookup = cluster.range(10**12).selectExpr("id % 1000000 AS id", "id AS value"), cluster.range(10**7)
+    plan = plan_of(joins.join_lookup(rows, lookup, ["id"], ["value"]))
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan

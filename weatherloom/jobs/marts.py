@@ -139,7 +139,12 @@ def _offences_of_readings(warehouse: Warehouse) -> DataFrame:
     measurements, fact, table = warehouse.measurements, warehouse.fact, warehouse.table("marts/test_offences")
     if not (measurements.version and fact.version):
         data = Dataset(warehouse)
-        return count_offences({"measurements": data.staged_measurements, "fact": data.fact}, MODEL_TESTS)
+        if fact.version:
+            facts = data.fact
+        else:
+            readings = data.measurements if measurements.version else data.raw_observations
+            facts = staging.fact_rows(data.staged_measurements, *_stations_for(readings, data.staged_stations))
+        return count_offences({"measurements": data.staged_measurements, "fact": facts}, MODEL_TESTS)
 
     def by_day(measurement_rows: DataFrame, fact_rows: DataFrame) -> DataFrame:
         models = {"measurements": staging.stage_measurements(measurement_rows), "fact": fact_rows}
