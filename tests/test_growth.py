@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from datetime import date, datetime
+from itertools import groupby, product
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_same_rows, bag, by_sql, frame, plan_of, station_line, write_inputs
-from weatherloom import session
+from weatherloom import Warehouse, session
 from weatherloom.jobs import history, load, marts
 from weatherloom.operators import changes, joins
 from weatherloom.plans.catalog import QUERIES
@@ -225,3 +226,34 @@ def test_more_rows_never_turn_a_hashed_lookup_into_a_sort(cluster):
     rows, lookup = cluster.range(10**12).selectExpr("id % 1000000 AS id", "id AS value"), cluster.range(10**7)
     plan = plan_of(joins.join_lookup(rows, lookup, ["id"], ["value"]))
     assert "ShuffledHashJoin" in plan and "Sort" not in plan
+
+
+def stored_order(table, *columns: str) -> list[list[tuple]]:
+    """Some columns of each of a table's files, in the order of their rows."""
+    files = (pq.ParquetFile(name.removeprefix("file://")).read() for name in table.read().inputFiles())
+    return [list(zip(*(file[name].to_pylist() for name in columns))) for file in files]
+
+
+def is_clustered(rows: list[tuple]) -> bool:
+    """Whether rows of country, element, station and day are sorted by the first two, each station's days in one run."""
+    pairs = [[(cell is not None, cell) for cell in row[:2]] for row in rows]
+    runs = [[row[3] for row in run] for _, run in groupby(rows, lambda row: row[:3])]
+    is_whole = len(runs) == len({row[:3] for row in rows})
+    return pairs == sorted(pairs) and is_whole and all(days == sorted(days) for days in runs)
+
+
+def test_the_daily_load_sorts_its_readings_by_one_number_first(tight, month, writes):
+    assert bag(QUERIES["daily_load"](tight, month), "data_value") == {30: 1}
+    assert [bool(re.search(r"\[_key#\d+L ASC", plan)) for plan in writes("marts/measurements")] == [True, True]
+
+
+@pytest.mark.parametrize("grain", layout.Grain)
+def test_files_are_clustered_whatever_their_values_and_however_many_a_task_writes(spark, tmp_path, grain):
+    codes, elements = [None, "", "AR", "AS", "B", "US", "us", "Ü"], [None, "PRCP", "TAVG", "TAXN", "TMAX", "WT01"]
+    days = [date(year, 12, day) for year in (1763, *range(1958, 1982)) for day in (31, 1)]
+    rows = list(product(codes, [None, *STATIONS[:3]], days, elements))[::-1]
+    table = Warehouse(spark, str(tmp_path), grain).measurements
+    table.replace(frame(spark, MEASUREMENTS, rows).coalesce(1), gather=False)
+    files = stored_order(table, *table.layout.cluster_by)
+    assert len(files) == len(set(map(grain.start_of, days))) and sum(map(len, files)) == len(rows)
+    assert all(map(is_clustered, files))
