@@ -257,3 +257,14 @@ def test_files_are_clustered_whatever_their_values_and_however_many_a_task_write
     files = stored_order(table, *table.layout.cluster_by)
     assert len(files) == len(set(map(grain.start_of, days))) and sum(map(len, files)) == len(rows)
     assert all(map(is_clustered, files))
+
+
+def test_published_facts_are_not_sorted_again(tight, month, writes):
+    described = QUERIES["publish_catalog"](tight, month).where("table_name = 'fact_weather_daily'")
+    assert set(bag(described, "row_count")) == {1026}
+    assert [") Sort" in plan for plan in writes("marts/fact")] == [False, False]
+
+
+def test_facts_keep_the_order_of_their_measurements(tight, month):
+    table = marts.build_fact(loaded_warehouse(tight, month))
+    assert list(map(is_clustered, stored_order(table, *table.layout.cluster_by))) == [True]

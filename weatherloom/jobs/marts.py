@@ -49,7 +49,8 @@ def build_fact(warehouse: Warehouse) -> Table:
     staged, is_stored = data.view("staged_measurements"), bool(sources["measurements"])
     readings = data.measurements if is_stored else data.raw_observations
     stations, broadcast = _stations_for(readings, data.view("staged_stations"))
-    table.replace(staging.fact_rows(staged, stations, broadcast), marks=sources, gather=not (is_stored and broadcast))
+    is_shuffled = not (is_stored and broadcast)
+    table.replace(staging.fact_rows(staged, stations, broadcast), marks=sources, gather=is_shuffled, sort=is_shuffled)
     return table
 
 
@@ -91,7 +92,7 @@ def refresh_fact(warehouse: Warehouse) -> Table:
     readings = measurements.read_days(days)
     stations, broadcast = _stations_for(readings, stations)
     rows = staging.fact_rows(staging.stage_measurements(readings), stations, broadcast)
-    table.replace_days(days, rows, marks=sources, gather=not broadcast)
+    table.replace_days(days, rows, marks=sources, gather=not broadcast, sort=not broadcast)
     return table
 
 
