@@ -16,7 +16,7 @@ from weatherloom import Warehouse, session
 from weatherloom.jobs import history, load, marts
 from weatherloom.operators import changes, joins
 from weatherloom.plans.catalog import QUERIES
-from weatherloom.plans.trials import loaded_warehouse
+from weatherloom.plans.trials import landed_warehouse, loaded_warehouse
 from weatherloom.schemas import MEASUREMENTS
 from weatherloom.sources import layout
 
@@ -268,3 +268,11 @@ def test_published_facts_are_not_sorted_again(tight, month, writes):
 def test_facts_keep_the_order_of_their_measurements(tight, month):
     table = marts.build_fact(loaded_warehouse(tight, month))
     assert list(map(is_clustered, stored_order(table, *table.layout.cluster_by))) == [True]
+
+
+def test_station_details_join_the_lake_s_readings_after_the_shuffle_and_the_sort(tight, month, writes):
+    table = marts.build_fact(landed_warehouse(tight, month))
+    assert_same_rows(table.read(), by_sql("build_fact_table", month))
+    (plan,) = writes("marts/fact")
+    assert re.findall(r"\) (Exchange|Sort|\w+Join)", plan) == ["Exchange", "Sort", "BroadcastHashJoin"]
+    assert list(map(is_clustered, stored_order(table, *table.layout.cluster_by))) == [True]

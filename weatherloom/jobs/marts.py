@@ -49,8 +49,8 @@ def build_fact(warehouse: Warehouse) -> Table:
     staged, is_stored = data.view("staged_measurements"), bool(sources["measurements"])
     readings = data.measurements if is_stored else data.raw_observations
     stations, broadcast = _stations_for(readings, data.view("staged_stations"))
-    is_shuffled = not (is_stored and broadcast)
-    table.replace(staging.fact_rows(staged, stations, broadcast), marks=sources, gather=is_shuffled, sort=is_shuffled)
+    rows = staging.fact_rows(table.arrange(staged) if broadcast and not is_stored else staged, stations, broadcast)
+    table.replace(rows, marks=sources, gather=not broadcast, sort=not broadcast)
     return table
 
 
