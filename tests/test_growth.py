@@ -19,6 +19,7 @@ from weatherloom.plans.catalog import QUERIES
 from weatherloom.plans.trials import landed_warehouse, loaded_warehouse
 from weatherloom.schemas import MEASUREMENTS
 from weatherloom.sources import layout
+from weatherloom.sources.inputs import Inputs
 
 STATIONS = [f"US{number:09d}" for number in range(40)]
 
@@ -276,3 +277,13 @@ def test_station_details_join_the_lake_s_readings_after_the_shuffle_and_the_sort
     (plan,) = writes("marts/fact")
     assert re.findall(r"\) (Exchange|Sort|\w+Join)", plan) == ["Exchange", "Sort", "BroadcastHashJoin"]
     assert list(map(is_clustered, stored_order(table, *table.layout.cluster_by))) == [True]
+
+
+def test_a_merge_sorts_only_the_rows_that_it_changes(tight, month, monkeypatch):
+    warehouse = loaded_warehouse(tight, month)
+    sorted_rows = rows_given(monkeypatch, layout.Layout, "sort", 1)
+    load.merge_corrections(warehouse, Inputs(tight, month).read("observation_updates"))
+    table = warehouse.measurements
+    assert sorted_rows == [2]
+    assert_same_rows(table.read().drop("received_at"), by_sql("merge_corrections", month))
+    assert all(map(is_clustered, stored_order(table, *table.layout.cluster_by)))

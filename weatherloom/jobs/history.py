@@ -42,7 +42,7 @@ def record_deliveries(warehouse: Warehouse, delivery: DataFrame) -> Table:
     replaced_on = delivered.groupBy(*READING_KEY).agg(F.min("valid_from").alias("valid_to"))
     landed, others = sift(stored.where("update_id IS NULL"), delivered)
     changed = table.gather(look_up_readings(landed, replaced_on).unionByName(delivered))
-    table.replace_days(days, others.unionByName(changed, allowMissingColumns=True), gather=False)
+    table.replace_days(days, others.unionByName(changed, allowMissingColumns=True), gather=False, sort=False)
     return table
 
 
