@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import os
+import pickle
 import random
 from itertools import product
 from pathlib import Path
@@ -100,3 +102,20 @@ def test_other_kinds_of_tokenizer_and_disordered_merges_are_refused(path):
         bpe.load_tokenizer(path.with_name("word_bpe_49k.json"))
     with pytest.raises(ValueError, match="earlier"):
         bpe.compile_merges(BYTES, [(b"ab", b"c"), (b"a", b"b")])
+
+
+def test_a_job_is_started_without_compiling_or_sending_the_tables(spark, path, monkeypatch):
+    monkeypatch.delattr(bpe, "compile_merges")
+    tokenizer = bpe.load_tokenizer(path)
+    assert len(pickle.dumps(tokenizer)) < path.stat().st_size
+    (row,) = bpe.encode(corpus.documents(spark, [(1, "some words")]), tokenizer, round_trip=True).collect()
+    assert row.decoded == "some words"
+
+
+def test_faulty_merges_are_refused_before_any_job_starts(path, tmp_path):
+    settings = json.loads(path.read_bytes())
+    # This fault is made up for the test.
+    settings["model"]["merges"].reverse()
+    (tmp_path / "faulty.json").write_text(json.dumps(settings))
+    with pytest.raises(ValueError, match="earlier"):
+        bpe.load_tokenizer(tmp_path / "faulty.json")

@@ -61,3 +61,17 @@ def test_without_examples_every_score_is_one_half(spark):
     model = fit_quality(corpus.documents(spark, []), labels(spark, []))
     assert scores(corpus.documents(spark, [(1, "any text"), (2, None)]), model) == {1: 0.5, 2: 0.5}
     assert scores(corpus.documents(spark, []), model) == {}
+
+
+def test_only_the_model_is_collected_and_it_does_not_depend_on_the_partitions(spark, monkeypatch):
+    docs = corpus.documents(spark, [(key, corpus.prose(random.Random(key), 30)) for key in range(60)])
+    taught, collected = labels(spark, [(key, key % 2) for key in range(60)]), []
+
+    def counting(action):
+        return lambda rows: collected.append(len(found := action(rows))) or found
+
+    for name in ("collect", "toArrow", "toPandas"):
+        monkeypatch.setattr(type(docs), name, counting(getattr(type(docs), name)))
+    first, second = (fit_quality(docs.repartition(tasks), taught, buckets=64) for tasks in (1, 5))
+    assert collected == [1, 1]
+    assert first.weights.any() and (first.weights == second.weights).all() and (first.factors == second.factors).all()

@@ -6,7 +6,8 @@ then adds a gadget: an arc ``uv`` beside every path ``u``, ``v``, and a fresh st
 the arc ``v``. Every word is spelled by exactly one path, so encoding follows arcs and never ranks or
 merges pairs, and decoding emits the labels of a path.
 
-Both run where the rows are read, without a shuffle. The tables' size depends on the vocabulary alone.
+Both run where the rows are read, without a shuffle. The tables' size depends on the vocabulary alone,
+and they are compiled there too, once per Python worker.
 """
 
 from __future__ import annotations
@@ -14,10 +15,12 @@ from __future__ import annotations
 import json
 import sys
 import unicodedata
+import zlib
 from array import array
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +41,9 @@ ID_BYTES = 4
 # A task remembers the encodings of this many words, if they are no longer than this.
 _REMEMBERED_WORDS, _REMEMBERED_LENGTH = 300_000, 64
 
+# The format writes a printable byte as itself, and the others as the characters from U+0100 on.
+_HIDDEN_BYTES = dict(enumerate((byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()), 256))
+
 
 @dataclass(frozen=True)
 class Automaton:
@@ -84,15 +90,12 @@ class Automaton:
 
 def compile_merges(vocabulary: Mapping[bytes, int], merges: Sequence[tuple[bytes, bytes]]) -> Automaton:
     """Build the automaton of ``merges``, each of which makes a new token of single bytes or earlier tokens."""
+    _check_merges(vocabulary, merges)
     alphabet = [bytes([byte]) for byte in range(256)]
     extensions: dict[bytes, list[bytes]] = {token: [] for token in alphabet}
     for left, right in merges:
-        if left not in extensions or right not in extensions or left + right in extensions:
-            raise ValueError(f"The merge of {left!r} and {right!r} doesn't make a new token of earlier ones.")
         extensions[left].append(left + right)
         extensions[left + right] = []
-    if unknown := extensions.keys() - vocabulary.keys():
-        raise ValueError(f"The vocabulary lacks {min(unknown)!r}.")
 
     # A state that lacks an arc never gains the arcs that later merges grow from it to the right. In this
     # order they come straight after it, latest first, and end at its limit.
@@ -128,6 +131,17 @@ def compile_merges(vocabulary: Mapping[bytes, int], merges: Sequence[tuple[bytes
     return automaton
 
 
+def _check_merges(vocabulary: Iterable[bytes], merges: Iterable[tuple[bytes, bytes]]) -> None:
+    tokens = {bytes([byte]) for byte in range(256)}
+    for left, right in merges:
+        if left not in tokens or right not in tokens or left + right in tokens:
+            raise ValueError(f"The merge of {left!r} and {right!r} doesn't make a new token of earlier ones.")
+        tokens.add(left + right)
+    tokens.difference_update(vocabulary)
+    if tokens:
+        raise ValueError(f"The vocabulary lacks {min(tokens)!r}.")
+
+
 def _without(gaps: array, start: int, stop: int) -> array:
     """A fresh copy of a state that also lacks the arcs from ``start`` to before ``stop``."""
     low, high = bisect_left(gaps, start), bisect_right(gaps, stop)
@@ -136,21 +150,32 @@ def _without(gaps: array, start: int, stop: int) -> array:
 
 @dataclass(frozen=True)
 class Tokenizer:
-    """An ``automaton``, the ``labels`` of all ids, and the ``special`` tokens, which are found before words are.
+    """A tokenizer's compressed ``source``, and its ``special`` tokens, which are found before words are.
 
     ``unassigned`` are letters and digits so new to Unicode that the tokenizer's own format takes them for symbols.
+    The tables take many times the memory of their source, so only a process that uses them compiles them.
     """
 
-    automaton: Automaton
-    labels: pa.Array
+    source: bytes = field(repr=False)
     special: dict[str, int]
     unassigned: frozenset[str]
 
+    @property
+    def automaton(self) -> Automaton:
+        """The automaton of the merges."""
+        return _tables(self.source)[0]
+
+    @property
+    def labels(self) -> pa.Array:
+        """The bytes of each id, and after them an empty label for unknown ids."""
+        return _tables(self.source)[1]
+
 
 def load_tokenizer(path: str) -> Tokenizer:
-    """Compile a ``tokenizer.json`` of plain byte-level BPE. Its truncation, padding and templates are not used."""
-    with open(path, encoding="utf-8") as file:
-        settings = json.load(file)
+    """Check a ``tokenizer.json`` of plain byte-level BPE. Its truncation, padding and templates are not used."""
+    with open(path, "rb") as file:
+        source = file.read()
+    settings = json.loads(source)
     model, split, added = settings["model"], settings["pre_tokenizer"] or {}, settings["added_tokens"]
     options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
     if (
@@ -159,21 +184,10 @@ def load_tokenizer(path: str) -> Tokenizer:
         or any(token[flag] for token in added for flag in ("single_word", "lstrip", "rstrip"))
     ):
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer.")
-
-    # The format writes a printable byte as itself, and the others as the characters from U+0100 on.
-    hidden = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
-    shown = dict(enumerate(hidden, 256))
-
-    def spelled(token: str) -> bytes:
-        return token.translate(shown).encode("latin-1")
-
+    _check_merges(map(_spelled, model["vocab"]), _merges_of(model))
     special = {token["content"]: token["id"] for token in added}
-    vocabulary = {spelled(token): number for token, number in model["vocab"].items()}
-    pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-    automaton = compile_merges(vocabulary, [(spelled(left), spelled(right)) for left, right in pairs])
-    by_id = {number: token for token, number in vocabulary.items()} | {n: t.encode() for t, n in special.items()}
-    labels = pa.array([by_id.get(number, b"") for number in range(max(by_id) + 2)], pa.binary())
-    return Tokenizer(automaton, labels, special, _unassigned())
+    del settings, model
+    return Tokenizer(zlib.compress(source), special, _unassigned())
 
 
 def encode(docs: DataFrame, tokenizer: Tokenizer, round_trip: bool = False) -> DataFrame:
@@ -200,9 +214,9 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, round_trip: bool = False) -> D
 
 def decode(tokenizer: Tokenizer, ids: Column | str) -> Column:
     """The text that packed ``ids`` spell. Null or unknown ids give nothing, and broken characters U+FFFD."""
-    labels = tokenizer.labels
 
     def decode_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        labels = tokenizer.labels
         for packed in batches:
             packed = packed.fill_null(b"")
             yield pa.concat_arrays([_spell(packed[block], labels) for block in blocks(packed)])
@@ -210,6 +224,25 @@ def decode(tokenizer: Tokenizer, ids: Column | str) -> Column:
     return F.arrow_udf(decode_all, "string")(ids)
 
 
+@lru_cache(maxsize=2)
+def _tables(source: bytes) -> tuple[Automaton, pa.Array]:
+    settings = json.loads(zlib.decompress(source))
+    vocabulary = {_spelled(token): number for token, number in settings["model"]["vocab"].items()}
+    automaton = compile_merges(vocabulary, list(_merges_of(settings.pop("model"))))
+    by_id = {number: token for token, number in vocabulary.items()}
+    by_id |= {token["id"]: token["content"].encode() for token in settings["added_tokens"]}
+    return automaton, pa.array([by_id.get(number, b"") for number in range(max(by_id) + 2)], pa.binary())
+
+
+def _merges_of(model: Mapping) -> Iterator[tuple[bytes, bytes]]:
+    pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
+    return ((_spelled(left), _spelled(right)) for left, right in pairs)
+
+
+def _spelled(token: str) -> bytes:
+    return token.translate(_HIDDEN_BYTES).encode("latin-1")
+
+
 def _spell(packed: pa.Array, labels: pa.Array) -> pa.Array:
     data, offsets = joined_bytes(packed)
     if (offsets % ID_BYTES).any():
@@ -230,13 +263,13 @@ class _Encoder(dict):
     """Splits texts into words, and maps words to their packed ids, remembering those that it has met."""
 
     def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer = tokenizer
+        self.tokenizer, self.automaton = tokenizer, tokenizer.automaton
         self.word = regex.compile(WORD)
         longest_first = sorted(tokenizer.special, key=len, reverse=True)
         self.special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.tokenizer.automaton.encode(word.encode())
+        ids = self.automaton.encode(word.encode())
         if len(self) >= _REMEMBERED_WORDS:
             self.clear()
         if len(word) <= _REMEMBERED_LENGTH:

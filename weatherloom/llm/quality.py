@@ -28,6 +28,7 @@ STATISTICS = 1 + len(BYTE_CLASSES) + len(WORD_STATISTICS)
 
 _STEPS, _BATCH, _LEARNING_RATE = 400, 96, 0.03
 _WEIGHT_PENALTY, _FACTOR_PENALTY = 2e-3, 1e-2
+_PARAMETERS = ("centres", "scales", "bias", "weights", "factors")
 
 
 class Features(NamedTuple):
@@ -84,6 +85,8 @@ def fit_quality(
     categories. The model is fitted on the ``max_examples`` labelled documents whose ids hash lowest, each
     reduced to at most ``buckets`` features. Other labels are ignored, an id with both counts as 0, and a
     repeated document counts once. Without any example the model scores every text 0.5.
+
+    That bounded sample is fitted on an executor, and only the model is collected.
     """
     known = labels.where("label IN (0, 1)").join(docs.select("doc_id"), "doc_id", "left_semi")
     known = known.groupBy("doc_id").agg(F.min("label").cast("int").alias("label"))
@@ -98,12 +101,14 @@ def fit_quality(
         .groupBy("doc_id", "label")
         .agg(F.max("features").alias("features"))
         .select("doc_id", "label", "features.*")
-        .toArrow()
-        .sort_by("doc_id")
     )
-    sizes = pc.list_value_length(examples["columns"]).to_numpy()
-    features = Features(sizes, *(pc.list_flatten(examples[name]).to_numpy() for name in ("columns", "values")))
-    return _train(features, examples["label"].to_numpy(), tuple(metadata), STATISTICS + buckets, rank)
+    width, packed = STATISTICS + buckets, ", ".join(f"{name} binary" for name in _PARAMETERS)
+    fitted = examples.groupBy().applyInArrow(lambda sample: _fit_sample(sample, width, rank), packed)
+    model = _untrained(tuple(metadata), width, rank)
+    for row in fitted.collect():
+        for name in _PARAMETERS:
+            getattr(model, name).flat = np.frombuffer(row[name])
+    return model
 
 
 def quality_score(model: QualityModel) -> Column:
@@ -126,12 +131,24 @@ def _tags(metadata: Sequence[str]) -> Column:
     return F.array(*tags).cast("array<bigint>")
 
 
+def _untrained(metadata: tuple[str, ...], width: int, rank: int) -> QualityModel:
+    bias, weights, factors = np.zeros(1), np.zeros(width), np.zeros((width, rank))
+    return QualityModel(metadata, np.zeros(width), np.ones(width), bias, weights, factors)
+
+
+def _fit_sample(sample: pa.Table, width: int, rank: int) -> pa.Table:
+    """One row with the bytes of each of the fitted ``_PARAMETERS``, whatever the order of the examples."""
+    examples = sample.sort_by("doc_id")
+    sizes = pc.list_value_length(examples["columns"]).to_numpy()
+    features = Features(sizes, *(pc.list_flatten(examples[name]).to_numpy() for name in ("columns", "values")))
+    model = _train(features, examples["label"].to_numpy(), (), width, rank)
+    return pa.table({name: [getattr(model, name).tobytes()] for name in _PARAMETERS})
+
+
 def _train(features: Features, labels: np.ndarray, metadata: tuple[str, ...], width: int, rank: int) -> QualityModel:
     """Minimise the penalised logistic loss with Adam, on batches drawn in a fixed order."""
-    bias, weights, factors = np.zeros(1), np.zeros(width), np.zeros((width, rank))
-    model = QualityModel(metadata, np.zeros(width), np.ones(width), bias, weights, factors)
-    if not len(labels):
-        return model
+    model = _untrained(metadata, width, rank)
+    bias, weights, factors = model.bias, model.weights, model.factors
     random = np.random.default_rng(0)
     statistics = features.values[features.starts[:, None] + np.arange(STATISTICS)]
     model.centres[:STATISTICS] = statistics.mean(axis=0)
